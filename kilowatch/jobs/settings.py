@@ -11,6 +11,8 @@ from kilowatch.profile import DEFAULT_NAMING, Naming
 from kilowatch.sources import filesystem
 from kilowatch.sources.tables import load_aliases, load_feeds
 
+DEFAULT_TABLE = "kilowatch.rates"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -18,7 +20,7 @@ class Settings:
 
     feeds: DataFrame
     aliases: DataFrame
-    table: str = "kilowatch.rates"
+    table: str = DEFAULT_TABLE
     naming: Naming = DEFAULT_NAMING
     day_first_feeds: tuple[str, ...] = ()
     strict: bool = False
