@@ -1,5 +1,7 @@
 """Helpers for addressing and computing columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def is_one_of(name: str, texts: Iterable[str]) -> Column:
+    """``isin`` for thousands of texts, which that would hand to the JVM one at a time."""
+    literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
+    return F.expr(f"CAST({name} AS BINARY) IN ({literals})") if literals else F.lit(False)
+
+
 def compute_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that a filter reads afterwards.
 

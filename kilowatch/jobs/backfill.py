@@ -9,10 +9,10 @@ from kilowatch.jobs.settings import Outputs, Settings
 from kilowatch.operators.conform import standardize
 from kilowatch.operators.drops import find_drops, one_drop_per_day
 from kilowatch.operators.joins import lookup
-from kilowatch.profile import STANDARD_END, STANDARD_NAMES
+from kilowatch.profile import STANDARD_END, STANDARD_NAMES, TARIFF_COLUMNS
 from kilowatch.sources import filesystem, sinks
 from kilowatch.sources.landing import LandingFolder
-from kilowatch.sources.sheets import Sheets, other_cells, tariff_cells
+from kilowatch.sources.sheets import Sheets, other_cells
 from kilowatch.workspace import materialize, stage
 
 
@@ -41,7 +41,7 @@ def backfill_history(
         drops.join(sheets.files.drop("header"), "path", "left").withColumn("outcome", outcome.otherwise(F.col("outcome")))
     )
     loaded = files.where(F.col("outcome") == "loaded").select("path", "feed", "drop_date")
-    raw = lookup(sheets.lines, loaded, "path").select("feed", "drop_date", "path", "row_no", *tariff_cells(), other_cells())
+    raw = lookup(sheets.lines, loaded, "path").select("feed", "drop_date", "path", "row_no", *TARIFF_COLUMNS, other_cells())
     lines = stage(standardize(raw, settings.aliases))
     _replace_drops(lines, loaded.drop("path"), outputs.history)
     _update_quarantine(files, outputs.file_quarantine)
@@ -67,8 +67,8 @@ def _replace_drops(lines: DataFrame, drops: DataFrame, history: str) -> None:
     if rewritten:
         earlier = spark.read.schema(lines.schema).parquet(history).where(F.col("drop_date").isin(sorted(rewritten)))
         lines = lines.unionByName(stage(lookup(earlier, drops, ["feed", "drop_date"], "anti")))
-    writer = lines.hint("rebalance", "drop_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("drop_date").parquet(history)
+    writer = sinks.in_ranges(lines, "drop_date", "path", "row_no").write.partitionBy("drop_date")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(history)
     # A dynamic overwrite passes over a day for which no line is left.
     for day in sorted(rewritten - _days(lines) if rewritten else ()):
         sinks.write_snapshot(lines.drop("drop_date").limit(0), f"{history}/drop_date={day}")

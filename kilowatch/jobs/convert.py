@@ -23,7 +23,8 @@ def convert_workbooks(
     settings = settings or Settings.default(spark)
     outputs = Outputs.apart_from(spark, landing, output_root)
     folder = LandingFolder(spark, landing)
-    intake = Intake.read(folder, newest_workbooks(folder.paths(), settings.feeds, settings.naming), settings)
+    newest = newest_workbooks(folder.paths(), settings.feeds, settings.naming)
+    intake = Intake.read(folder, newest, settings, layout=["cells"])
 
     report_folder = sinks.run_folder(outputs.conversion_reports, run_id or new_run_id())
     copies = intake.outcomes().withColumn("csv_path", F.when(F.col("outcome") == "loaded", csv_path("path")))
@@ -31,7 +32,7 @@ def convert_workbooks(
     announce_failures(report, report_folder, settings.strict)
 
     headers = intake.sheets.readable.select("path", F.lit(0).alias("row_no"), F.col("header").alias("cells"))
-    records = intake.sheets.lines.drop("names").unionByName(headers).select(
+    records = intake.sheets.lines.unionByName(headers).select(
         csv_path("path").alias("path"), "row_no", to_record("cells").cast("binary").alias("content")
     )
     # One task writes a whole copy, which the row limit of a sheet bounds.

@@ -15,7 +15,6 @@ from kilowatch.operators.freshness import expiry_counts
 from kilowatch.sources import filesystem, sinks
 from kilowatch.sources.catalog import register_table
 from kilowatch.sources.landing import LandingFolder
-from kilowatch.sources.sheets import cell
 
 
 class DailyRun:
@@ -68,7 +67,7 @@ class DailyRun:
 
     def write_raw(self, intake: Intake, ensure: tuple[str, ...] = ()) -> DataFrame:
         """Write the feed report and replace the raw snapshot, with at least the columns in ``ensure``."""
-        ends = intake.sheets.lines.select("path", parse_us_date(cell("fin_tarifa")).alias("end_date"))
+        ends = intake.sheets.lines.select("path", parse_us_date("fin_tarifa").alias("end_date"))
         counts = ends.groupBy("path").agg(*expiry_counts("end_date", self.as_of))
         outcomes = intake.outcomes()
         report = outcomes.join(counts, "path", "left").select(*outcomes.columns, *counts.columns[1:]).fillna(0)

@@ -1,6 +1,7 @@
 """Reading each feed's newest file, and accounting for the feeds where that fails."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.jobs.settings import Settings
 from kilowatch.sources.landing import LandingFolder
-from kilowatch.sources.sheets import Sheets
+from kilowatch.sources.sheets import BY_NAME, Sheets
 from kilowatch.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -27,9 +28,9 @@ class Intake:
     sheets: Sheets
 
     @classmethod
-    def read(cls, landing: LandingFolder, newest: DataFrame, settings: Settings) -> "Intake":
+    def read(cls, landing: LandingFolder, newest: DataFrame, settings: Settings, layout: Sequence[str] = BY_NAME) -> "Intake":
         newest = materialize(newest)
-        return cls(newest, Sheets.staged(landing.read(newest.dropna(subset="path"), settings.day_first)))
+        return cls(newest, Sheets.staged(landing.read(newest.dropna(subset="path"), settings.day_first), layout))
 
     def outcomes(self) -> DataFrame:
         """Per feed, ``loaded`` or why not. ``path`` is the chosen file or an undated one.

@@ -23,8 +23,7 @@ def export_feeds(lines: DataFrame, output_root: str) -> DataFrame:
     """Replace ``feed_lists``, a folder of CSV per feed with its current lines; return them as read back."""
     folder = f"{output_root}/feed_lists"
     current = current_lines(lines).select("line_id", "feed", *TARIFF_COLUMNS, "observaciones")
-    # Rebalancing gathers each small feed into one file and splits a large one over many tasks.
-    sinks.write_csv(current.hint("rebalance", "feed"), folder, ["feed"])
+    sinks.write_csv(sinks.in_ranges(current, "feed", "line_id"), folder, ["feed"])
     return sinks.read_csv(lines.sparkSession, folder, current.schema).select(*current.columns)
 
 

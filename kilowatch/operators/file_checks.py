@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions import paths
 from kilowatch.profile import TARIFF_COLUMNS
-from kilowatch.sources.sheets import Sheets, tariff_cells
+from kilowatch.sources.sheets import Sheets
 
 
 def header_drift(drops: DataFrame, sheets: Sheets) -> DataFrame:
@@ -44,7 +44,7 @@ def compare_twins(sheets: Sheets) -> DataFrame:
     """
     in_workbook = paths.is_workbook("path")
     pair = F.regexp_replace("path", r"\.csv\z", ".xlsx").alias("workbook")
-    kinds = sheets.lines.groupBy(pair, *tariff_cells()).agg(
+    kinds = sheets.lines.groupBy(pair, *TARIFF_COLUMNS).agg(
         F.count_if(in_workbook).alias("in_workbook"), F.count_if(~in_workbook).alias("in_csv")
     )
     surplus = F.col("in_workbook") - F.col("in_csv")

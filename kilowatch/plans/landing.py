@@ -16,6 +16,7 @@ from kilowatch.operators.conform import require_columns, standard_view, union_by
 from kilowatch.operators.drops import find_drops
 from kilowatch.operators.history import arrived_before
 from kilowatch.operators.joins import lookup
+from kilowatch.profile import TARIFF_COLUMNS
 from kilowatch.sources import csv_files, filesystem, sheets, sinks
 from kilowatch.sources.catalog import scan_table
 from kilowatch.sources.landing import LandingFolder
@@ -59,13 +60,13 @@ def convert_workbooks(spark: SparkSession, data_dir: str, strict: bool = False)
     report = convert.convert_workbooks(spark, replay.landing, replay.outputs.root, settings=replay.settings)
     copies = report.select("feed", F.col("csv_path").alias("path")).dropna()
     rows = LandingFolder(spark, replay.outputs.converted).read(copies).where(F.col("row_no") > 0)
-    return lookup(rows, copies, "path").select("feed", F.col("path").alias("csv_path"), *sheets.tariff_cells())
+    return lookup(rows, copies, "path").select("feed", F.col("path").alias("csv_path"), *TARIFF_COLUMNS)
 
 
 def build_raw_snapshot(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Merge every feed's newest file by column name; the stored lines, further columns as a list."""
     run = Replay(spark, data_dir, strict).land().run()
-    return sheets.as_rows(run.write_raw(run.read_newest())).select(*sheets.tariff_cells(), sheets.other_cells())
+    return sheets.by_name(run.write_raw(run.read_newest())).select(*TARIFF_COLUMNS, sheets.other_cells())
 
 
 def _standardized_run(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple[DailyRun, DataFrame]:
@@ -151,8 +152,8 @@ def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV files, aligned by the names in each file's own header."""
     files = Archive(spark, data_dir).spread("drop_files").where(is_csv("path"))
-    lines = sheets.csv_rows(csv_files.whole_files(files)).where(F.col("row_no") > 0)
-    return lines.select("path", F.col("row_no").alias("line_no"), *sheets.tariff_cells(), sheets.other_cells())
+    lines = sheets.csv_rows(csv_files.archived_files(files)).where(F.col("row_no") > 0)
+    return lines.select("path", F.col("row_no").alias("line_no"), *TARIFF_COLUMNS, sheets.other_cells())
 
 
 def dated_drops(archive: Archive) -> DataFrame:
@@ -163,7 +164,7 @@ def dated_drops(archive: Archive) -> DataFrame:
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each file adds, removes, moves or lacks."""
     drops = dated_drops(Archive(spark, data_dir))
-    return file_checks.header_drift(drops, sheets.Sheets.staged(sheets.file_facts(sheets.file_rows(drops))))
+    return file_checks.header_drift(drops, sheets.Sheets.staged(sheets.file_facts(sheets.file_rows(drops)), layout=()))
 
 
 def reconcile_workbook_twins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,4 +172,4 @@ def reconcile_workbook_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     paired = file_checks.twins(archive.read("drop_files")).select("path")
     files = lookup(archive.spread("drop_files"), paired, "path", "semi")
-    return file_checks.compare_twins(sheets.Sheets.staged(sheets.file_rows(files)))
+    return file_checks.compare_twins(sheets.Sheets.staged(sheets.file_rows(files), TARIFF_COLUMNS))

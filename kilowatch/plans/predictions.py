@@ -38,6 +38,6 @@ def predict_stale_feeds(
 def classify_csv_columns(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 1)) -> DataFrame:
     """What each column of the CSV drops from ``cutoff`` on holds, judged by its values alone."""
     files = dated_drops(Archive(spark, data_dir)).where(is_csv("path"))
-    columns = column_classifier.describe_columns(sheets.csv_rows(csv_files.whole_files(files)))
+    columns = column_classifier.describe_columns(sheets.csv_rows(csv_files.archived_files(files)))
     earlier = name_date("path") < cutoff
     return column_classifier.classify_columns(columns.where(earlier), columns.where(~earlier))

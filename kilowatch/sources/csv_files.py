@@ -5,13 +5,18 @@ may hold line breaks. Here any number of files share one scan and are cut into r
 by expressions. A large file is split first, at line ends that lie outside quotes.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import ColumnOrName
-from kilowatch.operators.joins import lookup
+from kilowatch.operators.joins import lookup, shuffle_partitions
 from kilowatch.workspace import materialize, stage
 
+SPLIT_BYTES = 16 * 1024 * 1024
+LINES_PER_PIECE = 25_000
+
 _BOM = r"\x{FEFF}"
 # A quote opens a cell only as its first character; anywhere else it is plain text.
 _QUOTED = r'"((?:[^"]++|"")*+)'
@@ -26,23 +31,44 @@ def whole_files(files: DataFrame) -> DataFrame:
     return records.select("path", cells(F.get("records", 0)).alias("header"), F.lit(0).alias("first_row"), "records")
 
 
+def archived_files(
+    files: DataFrame, split_bytes: int = SPLIT_BYTES, lines_per_piece: int = LINES_PER_PIECE
+) -> DataFrame:
+    """Like `whole_files`, with the records of every large file dealt out to many tasks.
+
+    A file that is stored as one value is read by one task, which then only finds its records.
+    """
+    is_large = F.length("content") > split_bytes
+    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(lines_per_piece))
+
+    def piece(start: Column) -> Column:
+        return F.struct(start.alias("first_row"), F.slice("records", start + 1, lines_per_piece).alias("records"))
+
+    pieces = whole_files(files.where(is_large)).select("path", "header", F.inline(F.transform(starts, piece)))
+    dealt = pieces.repartition(shuffle_partitions(files.sparkSession), "path", "first_row")
+    return whole_files(files.where(~is_large)).unionByName(dealt)
+
+
 def split_files(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     """Like `whole_files`, in several pieces per file.
 
-    ``lines`` comes straight from the text source, as ``path``, ``value`` and the ``block`` of the
-    file that the line was read from.
+    ``lines`` comes straight from the text source, as ``path``, ``value``, the file's ``size_bytes``
+    and the ``block`` of it that the line was read from.
     """
     numbered = lines.withColumn("position", F.monotonically_increasing_id())
     chunk = F.struct("block", F.expr(f"position div {lines_per_piece}").alias("part")).alias("chunk")
-    texts = numbered.groupBy("path", chunk).agg(_joined("position", F.concat("value", F.lit("\n"))).alias("text"))
+    texts = numbered.groupBy("path", "size_bytes", chunk).agg(_joined("position", F.concat("value", F.lit("\n"))).alias("text"))
     chunks = stage(
         texts.withColumns({
             "opens": F.col("text").rlike(_ENDS_IN_QUOTES),
             "stays": F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES),
+            "bytes": F.octet_length("text"),
         })
     )
-    whole = chunks.select("path", "chunk", "text").join(_piece_numbers(chunks), ["path", "chunk"])
-    joined = whole.groupBy("path", "piece").agg(_records(_joined("chunk", F.col("text"))).alias("records"))
+    outline = _with_piece_numbers(_without_added_line_end(chunks.drop("text")))
+    whole = chunks.select("path", "chunk", "text").join(outline, ["path", "chunk"])
+    text = F.substr(F.col("text").cast("binary"), F.lit(1), "bytes").cast("string")
+    joined = whole.groupBy("path", "piece").agg(_records(_joined("chunk", text)).alias("records"))
     pieces = stage(joined.withColumns({"size": F.size("records"), "opening": F.get("records", 0)}))
 
     in_order = Window.partitionBy("path").orderBy("piece")
@@ -88,7 +114,18 @@ def _joined(order: str, text: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
 
 
-def _piece_numbers(chunks: DataFrame) -> DataFrame:
+def _without_added_line_end(chunks: DataFrame) -> DataFrame:
+    """Take one of the ``bytes`` off a file's last chunk if the file did not end with a line end.
+
+    The text source does not tell, but the file's size does, given that it skips a byte-order mark.
+    """
+    in_order = Window.partitionBy("path").orderBy("chunk")
+    surplus = F.sum("bytes").over(in_order) - F.col("size_bytes")
+    is_added = F.lead("chunk").over(in_order).isNull() & surplus.isin(1, 1 - len(codecs.BOM_UTF8))
+    return chunks.withColumn("bytes", F.col("bytes") - is_added.cast("int"))
+
+
+def _with_piece_numbers(chunks: DataFrame) -> DataFrame:
     """Number the chunks so that one which starts inside a quoted cell joins the one before it.
 
     ``opens`` and ``stays`` tell whether a chunk ends inside quotes if it starts outside or inside
@@ -96,8 +133,8 @@ def _piece_numbers(chunks: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("path").orderBy("chunk")
     flipped = F.count_if(F.col("opens") & ~F.col("stays")).over(in_order) % 2 == 1
-    flags = chunks.select("path", "chunk", "opens", "stays", flipped.alias("flipped"))
+    flags = chunks.withColumn("flipped", flipped)
     settled = F.when(F.col("opens") == F.col("stays"), F.col("opens") != F.col("flipped"))
     ends_inside = F.coalesce(F.last(settled, ignorenulls=True).over(in_order), F.lit(False)) != F.col("flipped")
     piece = F.count_if(~F.col("ends_inside")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return flags.withColumn("ends_inside", ends_inside).select("path", "chunk", piece.alias("piece"))
+    return flags.withColumn("ends_inside", ends_inside).select(*chunks.columns, piece.alias("piece"))

@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,6 +44,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark lists folders with one task per core, unless configured otherwise.
+
+    By default it starts a task for every folder, which takes far longer than listing a small one.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` in one call to the JVM, instead of one for each file."""
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return [uri for uri in strings.join("\n", scan._jdf.inputFiles()).split("\n") if uri]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _resolve(spark, path)

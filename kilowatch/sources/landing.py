@@ -1,14 +1,18 @@
 """The folder into which senders upload their files."""
 
+from functools import cached_property
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch.functions.columns import is_one_of
 from kilowatch.functions.paths import is_workbook
+from kilowatch.operators.conform import union_by_name
 from kilowatch.sources import csv_files, filesystem, sheets
+from kilowatch.sources.csv_files import LINES_PER_PIECE, SPLIT_BYTES
 
-SPLIT_BYTES = 32 * 1024 * 1024
-LINES_PER_PIECE = 50_000
+_WORKBOOKS_PER_TASK = 100
 
 
 class LandingFolder:
@@ -26,11 +30,12 @@ class LandingFolder:
         self._split_bytes = split_bytes
         self._lines_per_piece = lines_per_piece
         self._prefix = filesystem.absolute_part(spark, root).rstrip("/") + "/"
-        self._scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+        with filesystem.listing_per_core(spark):
+            self._scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
 
     def paths(self) -> DataFrame:
         """The ``path`` of every file. It comes from Spark's file index, as scans skip empty files."""
-        uris = self.spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
+        uris = self.spark.createDataFrame(pa.table({"uri": pa.array(filesystem.input_files(self._scan), pa.string())}))
         return uris.select(self._relative(F.col("uri")).alias("path"))
 
     def manifest(self) -> DataFrame:
@@ -46,25 +51,40 @@ class LandingFolder:
         Spark prunes files only by literal names, so the names are fetched. They are a subset of
         the file index that the session already holds.
         """
-        paths = [row.path for row in wanted.select("path").collect()]
-        chosen = self._scan.where(self._path.isin(paths))
-        is_large = (F.col("_metadata.file_size") > self._split_bytes) & ~is_workbook(self._path)
-
-        whole = chosen.where(~is_large)
-        workbooks = whole.where(is_workbook(self._path)).select(self._path.alias("path"), "content")
-        texts = whole.where(~is_workbook(self._path)).select(self._path.alias("path"), "content")
-        pieces = csv_files.whole_files(texts)
-        if large := [row.path for row in chosen.where(is_large).select("path").collect()]:
+        named = wanted.select("path", is_workbook("path").alias("workbook")).collect()
+        # A scan passes over empty files, so every file also gets a row that says it exists.
+        parts = [
+            self._csv_rows([row.path for row in named if not row.workbook]),
+            self._workbook_rows([row.path for row in named if row.workbook], day_first),
+            wanted.select("path", F.lit(0).cast("long").alias("row_no")),
+        ]
+        return union_by_name(parts)
+
+    def _files(self, paths: list[str]) -> DataFrame:
+        details = [F.col("path").alias("uri"), F.col("_metadata.file_size").alias("size_bytes"), "content"]
+        return self._scan.select(self._path.alias("path"), *details).where(is_one_of("path", paths))
+
+    def _csv_rows(self, paths: list[str]) -> DataFrame:
+        files, is_large = self._files(paths), F.col("size_bytes") > self._split_bytes
+        pieces = csv_files.whole_files(files.where(~is_large))
+        if large := [row.uri for row in files.where(is_large).select("uri").collect()]:
             pieces = pieces.unionByName(csv_files.split_files(self._lines(large), self._lines_per_piece))
-        rows = sheets.csv_rows(pieces).unionByName(sheets.workbook_rows(workbooks, day_first))
-        return rows.unionByName(sheets.empty_rows(wanted))
+        return sheets.csv_rows(pieces)
+
+    def _workbook_rows(self, paths: list[str], day_first: Column | None) -> DataFrame | None:
+        if not paths:
+            return None
+        # A scan gives the largest files to one task, and decoding costs far more than dealing them out.
+        tasks = max(min(len(paths), self.spark.sparkContext.defaultParallelism), len(paths) // _WORKBOOKS_PER_TASK)
+        return sheets.workbook_rows(self._files(paths).repartition(tasks, "path"), day_first)
 
     def _lines(self, files: list[str]) -> DataFrame:
         literal = ["".join("\\" + c if c in "\\*?[]{}" else c for c in file) for file in files]
         text = self.spark.read.text(literal, lineSep="\n")
-        return text.select(self._path.alias("path"), F.col("_metadata.file_block_start").alias("block"), "value")
+        details = [F.col("_metadata.file_size").alias("size_bytes"), F.col("_metadata.file_block_start").alias("block")]
+        return text.select(self._path.alias("path"), *details, "value")
 
-    @property
+    @cached_property
     def _path(self) -> Column:
         return self._relative(F.col("_metadata.file_path"))
 

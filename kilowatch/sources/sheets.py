@@ -1,7 +1,11 @@
 """CSV files and workbooks as one table of rows, whatever their headers.
 
-A row has its file's ``path``, a ``row_no``, the file's lower-case column ``names`` and the ``cells``
-in that order. Rows numbered 0 hold no cells and describe the file: its ``header`` or a ``problem``.
+A row has its file's ``path`` and a ``row_no``. Rows numbered 0 hold no values and describe the file:
+its ``header`` or a ``problem``. The others hold their values in two layouts, of which Spark computes
+only the one that is read:
+
+- `BY_POSITION`: the file's lower-case column ``names``, and the ``cells`` in that order.
+- `BY_NAME`: the eleven tariff columns, and all further ones as ``other_names`` and ``other_values``.
 """
 
 from collections.abc import Sequence
@@ -20,26 +24,27 @@ from kilowatch.sources.workbooks import decode_workbooks
 from kilowatch.workspace import materialize, stage
 
 MAX_COLUMNS = 16_384
+BY_POSITION = ("names", "cells")
+BY_NAME = (*TARIFF_COLUMNS, "other_names", "other_values")
+_FACTS = ("path", "row_no", "header", "problem")
 
 
 def file_rows(files: DataFrame) -> DataFrame:
     """The rows of files given as ``path`` and ``content``. What is no workbook is read as CSV."""
     workbooks = workbook_rows(files.where(is_workbook("path")))
-    return csv_rows(csv_files.whole_files(files.where(~is_workbook("path")))).unionByName(workbooks)
+    return csv_rows(csv_files.archived_files(files.where(~is_workbook("path")))).unionByName(workbooks)
 
 
 def csv_rows(pieces: DataFrame) -> DataFrame:
     """The rows of CSV files that `csv_files` has cut into records, counted from 1 in each file."""
     records = _with_names(pieces).select("*", F.posexplode_outer("records").alias("offset", "record"))
     row_no = F.coalesce(F.col("first_row").cast("long") + F.col("offset"), F.lit(0))
-    return records.select(
-        "path",
-        row_no.alias("row_no"),
-        F.when(row_no == 0, F.col("header")).alias("header"),
-        "names",
-        F.when(row_no > 0, F.slice(csv_files.cells("record"), 1, F.size("names"))).alias("cells"),
-        F.lit(None).cast("string").alias("problem"),
-    )
+    return _in_both_layouts(records.withColumns({
+        "row_no": row_no,
+        "header": F.when(row_no == 0, F.col("header")),
+        "cells": F.when(row_no > 0, F.slice(csv_files.cells("record"), 1, F.size("names"))),
+        "problem": F.lit(None).cast("string"),
+    }))
 
 
 def workbook_rows(files: DataFrame, day_first: Column | None = None) -> DataFrame:
@@ -47,8 +52,7 @@ def workbook_rows(files: DataFrame, day_first: Column | None = None) -> DataFram
 
     ``day_first`` is a condition on ``path`` for the files whose date texts put the day first.
     """
-    chunks = _with_names(decode_workbooks(files))
-    rows = chunks.select("path", "header", "names", "problem", F.inline_outer("rows"))
+    rows = _with_names(decode_workbooks(files)).select("*", F.inline_outer("rows"))
 
     def normalized(name: Column, value: Column) -> Column:
         day = coerce_date(value)
@@ -60,22 +64,17 @@ def workbook_rows(files: DataFrame, day_first: Column | None = None) -> DataFram
         return F.when(after.isNull() & (F.trim(before) != ""), F.concat(F.lit("not a date: "), before))
 
     dated = rows.withColumn("dated", F.zip_with("header", "cells", normalized))
-    return dated.select(
-        "path",
-        F.coalesce(F.col("row_no").cast("long"), F.lit(0)).alias("row_no"),
-        F.when(F.col("row_no").isNull(), F.col("header")).alias("header"),
-        "names",
-        F.col("dated").alias("cells"),
-        F.coalesce("problem", F.array_min(F.zip_with("cells", "dated", lost))).alias("problem"),
-    )
+    return _in_both_layouts(dated.withColumns({
+        "row_no": F.coalesce(F.col("row_no").cast("long"), F.lit(0)),
+        "header": F.when(F.col("row_no").isNull(), F.col("header")),
+        "cells": F.col("dated"),
+        "problem": F.coalesce("problem", F.array_min(F.zip_with("cells", "dated", lost))),
+    }))
 
 
-def empty_rows(paths: DataFrame) -> DataFrame:
-    """A row for each path that says only that the file exists."""
-    nothing = F.lit(None).cast("array<string>")
-    return paths.select("path", F.lit(0).cast("long").alias("row_no")).withColumns(
-        {"header": nothing, "names": nothing, "cells": nothing, "problem": F.lit(None).cast("string")}
-    )
+def in_layout(rows: DataFrame, layout: Sequence[str] = BY_NAME) -> DataFrame:
+    """The rows with their values in one layout only, for storing."""
+    return rows.select(*_FACTS, *layout)
 
 
 def file_facts(rows: DataFrame) -> DataFrame:
@@ -83,14 +82,28 @@ def file_facts(rows: DataFrame) -> DataFrame:
     return rows.where((F.col("row_no") == 0) | F.col("problem").isNotNull())
 
 
-def as_rows(table: DataFrame) -> DataFrame:
-    """A table of text columns as ``names`` and ``cells``."""
-    names = F.array(*[F.lower(F.lit(name)) for name in table.columns])
-    return table.select(names.alias("names"), F.array(*map(named, table.columns)).alias("cells"))
+def by_name(table: DataFrame) -> DataFrame:
+    """A table of text columns in the layout `BY_NAME`. The inverse of `Sheets.table`."""
+    present = {name.lower() for name in table.columns}
+    others = [name for name in table.columns if name.lower() not in TARIFF_COLUMNS]
+    return table.select(
+        *[(F.col(name) if name in present else F.lit(None).cast("string")).alias(name) for name in TARIFF_COLUMNS],
+        F.array(*[F.lower(F.lit(name)) for name in others]).cast("array<string>").alias("other_names"),
+        F.array(*map(named, others)).cast("array<string>").alias("other_values"),
+    )
+
+
+def other_cells() -> Column:
+    """A row's values outside the tariff columns, as a sorted array of ``name=value``."""
+    pairs = F.zip_with("other_names", "other_values", lambda name, value: F.concat(name, F.lit("="), value))
+    return F.sort_array(F.array_compact(pairs)).alias("other_cells")
 
 
 def _with_names(files: DataFrame) -> DataFrame:
-    """Name blank columns ``_c<position>`` and append its position to every repeated name."""
+    """Work out, once per file, what its columns are called and where the tariff columns are.
+
+    A blank name becomes ``_c<position>``, and a repeated one has its position appended.
+    """
 
     def unique(name: Column, position: Column) -> Column:
         repeated = F.size(F.filter("header", lambda other: F.lower(other) == F.lower(name))) > 1
@@ -98,26 +111,29 @@ def _with_names(files: DataFrame) -> DataFrame:
         return F.when(name.isNull() | repeated, numbered).otherwise(name)
 
     renamed = files.withColumn("header", F.transform("header", unique))
-    return renamed.withColumn("names", F.transform("header", lambda name: F.lower(name)))
-
-
-def cell(name: str) -> Column:
-    """A row's cell in the column of this name, ignoring case, null if its file has none."""
-    return F.get("cells", (F.array_position("names", F.lower(F.lit(name))) - 1).cast("int"))
-
-
-def tariff_cells() -> list[Column]:
-    """The eleven tariff columns of a row."""
-    return [cell(name).alias(name) for name in TARIFF_COLUMNS]
+    wanted = f"array{TARIFF_COLUMNS}"
+    return renamed.selectExpr("*", "transform(header, name -> lower(name)) AS names").selectExpr(
+        "*",
+        f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS places",
+        f"array_compact(transform(names, (name, at) -> IF(array_contains({wanted}, name), NULL, at))) AS other_places",
+    )
 
 
-def other_cells() -> Column:
-    """A row's values outside the tariff columns, as a sorted array of ``name=value``."""
+def _in_both_layouts(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        *_FACTS,
+        *BY_POSITION,
+        *[f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(TARIFF_COLUMNS)],
+        "transform(other_places, at -> names[at]) AS other_names",
+        "transform(other_places, at -> get(cells, at)) AS other_values",
+    )
 
-    def pair(name: Column, value: Column) -> Column:
-        return F.when(~name.isin(*TARIFF_COLUMNS), F.concat(name, F.lit("="), value))
 
-    return F.sort_array(F.array_compact(F.zip_with("names", "cells", pair))).alias("other_cells")
+def _cell(name: str) -> Column:
+    """A row's value in the column of this name, ignoring case, null if its file has none."""
+    if name.lower() in TARIFF_COLUMNS:
+        return F.col(name.lower())
+    return F.get("other_values", (F.array_position("other_names", F.lower(F.lit(name))) - 1).cast("int"))
 
 
 class Sheets:
@@ -130,9 +146,9 @@ class Sheets:
         self.rows = stored_rows
 
     @classmethod
-    def staged(cls, rows: DataFrame) -> "Sheets":
+    def staged(cls, rows: DataFrame, layout: Sequence[str] = BY_NAME) -> "Sheets":
         """Decode the rows once, into the shared folder."""
-        return cls(stage(rows))
+        return cls(stage(in_layout(rows, layout)))
 
     @cached_property
     def files(self) -> DataFrame:
@@ -149,7 +165,7 @@ class Sheets:
     def lines(self) -> DataFrame:
         """The rows below the headers of the readable files."""
         unreadable = self.files.where(F.col("problem").isNotNull()).select("path")
-        rows = self.rows.where(F.col("row_no") > 0).select("path", "row_no", "names", "cells")
+        rows = self.rows.where(F.col("row_no") > 0).drop("header", "problem")
         return lookup(rows, unreadable, "path", "anti")
 
     @cached_property
@@ -166,4 +182,4 @@ class Sheets:
         """All lines under all columns, and those in ``ensure``: a union by name, padded with nulls."""
         present = {name.lower() for name in self.columns}
         names = self.columns + [name for name in ensure if name not in present]
-        return self.lines.select(*[cell(name).alias(name) for name in names or TARIFF_COLUMNS])
+        return self.lines.select(*[_cell(name).alias(name) for name in names or TARIFF_COLUMNS])

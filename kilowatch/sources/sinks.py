@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilowatch.functions.dates import ISO_FORMAT
+from kilowatch.operators.joins import shuffle_partitions
+from kilowatch.sources.filesystem import listing_per_core
 
 # Quotes are doubled, as other programs expect, and no space is trimmed.
 _CSV_OPTIONS = {
@@ -22,6 +24,11 @@ _CSV_OPTIONS = {
 _LINES_PER_CSV = 1_000_000
 
 
+def in_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """Rows laid out for a partitioned write: a small partition gets one task and a large one many."""
+    return df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+
+
 def write_snapshot(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet table, and return it as stored."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -42,7 +49,8 @@ def write_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> N
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """What `write_csv` wrote. Empty text comes back as null."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(folder)
+    with listing_per_core(spark):
+        return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(folder)
 
 
 def run_folder(root: str, run_id: str) -> str:

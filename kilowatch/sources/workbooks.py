@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import cache
 from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -25,6 +26,7 @@ from kilowatch.profile import MISSING_TOKENS
 
 _CHUNK_SCHEMA = "path string, header array<string>, problem string, rows array<struct<row_no int, cells array<string>>>"
 _ROWS_PER_CHUNK = 5_000
+_XML_BLOCK_BYTES = 64 * 1024
 _MISSING = frozenset(MISSING_TOKENS)
 # The built-in number formats that show a day (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)])
@@ -79,19 +81,21 @@ def _sheet_rows(archive: zipfile.ZipFile, sheet: int) -> Iterator[tuple[int, dic
         target = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target
     links = {name.rpartition("}")[2]: value for name, value in book.findall(".//{*}sheet")[sheet].items()}
-    strings = [_text(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
+    strings = [_text(item) for item in _children(archive, parts["sharedStrings"], "*")] if "sharedStrings" in parts else ()
     date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"]))) if "styles" in parts else ()
     from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
 
+    column_index, serial_day = cache(_column_index), cache(_serial_day)
     row_no = 0
-    for row in _elements(archive, parts[links["id"]], "row"):
+    for row in _children(archive, parts[links["id"]], "*/{*}sheetData"):
         row_no, column, texts = int(row.get("r", row_no + 1)), -1, {}
         value_tag = row.tag.removesuffix("row") + "v"
         for cell in row:
-            column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+            address = cell.get("r")
+            column = column_index(address.rstrip("0123456789")) if address else column + 1
             kind, value = cell.get("t", "n"), cell.findtext(value_tag)
             if kind == "inlineStr":
-                value = "".join(_text(item) for item in cell if item.tag.endswith("}is"))
+                value = "".join([_text(item) for item in cell if item.tag.endswith("}is")])
             elif not value or kind == "e":
                 continue
             elif kind == "s":
@@ -100,39 +104,47 @@ def _sheet_rows(archive: zipfile.ZipFile, sheet: int) -> Iterator[tuple[int, dic
                 value = str(value in ("1", "true"))
             elif kind == "d":
                 value = value.partition("T")[0]
-            elif kind == "n" and int(cell.get("s", 0)) in date_styles:
-                value = _serial_day(value, from_1904)
+            elif kind == "n" and cell.get("s", "0") in date_styles:
+                value = serial_day(value, from_1904)
             if value:
                 texts[column] = value
         if texts:
             yield row_no, texts
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, emptying each after use."""
-    if part is not None:
-        for _, element in ElementTree.iterparse(archive.open(part)):
-            if element.tag.endswith("}" + name):
-                yield element
-                element.clear()
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Element]:
+    """Stream the children of one element of an XML part, keeping only a block of them in memory."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    with archive.open(part) as stream:
+        while block := stream.read(_XML_BLOCK_BYTES):
+            parser.feed(block)
+            for growing in document.iterfind(parent):
+                # The last child may still lack its end.
+                yield from growing[:-1]
+                del growing[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent}/*")
 
 
 def _text(item: Element) -> str:
     """A plain or rich string, without its phonetic guides."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return item[0].text or ""
     runs = (run for child in item if not child.tag.endswith("}rPh") for run in child.iter())
     return "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
     if not 1 <= index <= 16_384:
-        raise ValueError(f"no cell is called {address!r}")
+        raise ValueError(f"no column is called {letters!r}")
     return index - 1
 
 
-def _date_styles(styles: Element) -> set[int]:
+def _date_styles(styles: Element) -> set[str]:
     """The positions of the cell styles that show a number as a day."""
     formats = set(_DATE_FORMAT_IDS)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
@@ -140,7 +152,7 @@ def _date_styles(styles: Element) -> set[int]:
         is_day = re.search("[dy]", code) or ("m" in code and not re.search("[hs]", code))
         (formats.add if is_day else formats.discard)(int(custom.attrib["numFmtId"]))
     cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
-    return {position for position, style in cell_styles if int(style.get("numFmtId", 0)) in formats}
+    return {str(position) for position, style in cell_styles if int(style.get("numFmtId", 0)) in formats}
 
 
 def _serial_day(serial: str, from_1904: bool) -> str:

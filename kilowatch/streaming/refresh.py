@@ -9,7 +9,7 @@ from kilowatch.operators.joins import lookup
 from kilowatch.profile import REQUIRED_COLUMNS
 from kilowatch.sources import filesystem
 from kilowatch.sources.landing import LandingFolder
-from kilowatch.sources.sheets import Sheets
+from kilowatch.sources.sheets import Sheets, in_layout
 from kilowatch.streaming.runner import StreamHome
 from kilowatch.workspace import materialize
 
@@ -25,8 +25,9 @@ def refresh_incrementally(run: DailyRun) -> DataFrame:
     """
     home = StreamHome(run.spark, run.outputs.incremental)
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    arrivals = run.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(run.landing)
-    home.start(arrivals.select("path"), lambda _batch, _batch_id: _refresh(run, home)).awaitTermination()
+    with filesystem.listing_per_core(run.spark):
+        arrivals = run.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(run.landing)
+        home.start(arrivals.select("path"), lambda _batch, _batch_id: _refresh(run, home)).awaitTermination()
     if not filesystem.exists(run.spark, run.outputs.standardized):
         _refresh(run, home)
     run.publish()
@@ -47,7 +48,8 @@ def _refresh(run: DailyRun, home: StreamHome) -> None:
     known = chosen.limit(0)
     if earlier is not None:
         known = materialize(chosen.join(earlier.where(F.col("row_no") == 0), _IDENTITY, "semi"))
-    rows = lookup(landing.read(chosen.join(known, "path", "anti"), run.settings.day_first), chosen, "path")
+    unknown = chosen.join(known, "path", "anti")
+    rows = lookup(in_layout(landing.read(unknown, run.settings.day_first)), chosen, "path")
     if earlier is not None:
         rows = rows.unionByName(lookup(earlier, known.select("path"), "path", "semi"))
 
