@@ -129,19 +129,49 @@ def expiry_calendar(current: DataFrame, first: date, last: date) -> DataFrame:
     return days.withColumns({"running_count": running, "running_share": share}).dropna(subset="end_date")
 
 
-def replay_checks(lines: DataFrame, first: date, last: date) -> DataFrame:
-    """The verdict that a check would have given on each day, from the lines known by then.
-
-    A drop is in the snapshot from its first arrival until a newer one arrives. Each count therefore
-    rises on one day and falls on another, and a running sum of those steps gives all days at once.
-    """
+def _arrivals(lines: DataFrame) -> DataFrame:
+    """Each drop's lines, counted by their ``day`` of arrival and their first day as expired."""
     arrivals = lines.groupBy(*DROP_KEY, F.to_date("arrived_at").alias("day"), "fin_tarifa").count()
     end = parse_us_date("fin_tarifa")
     dated = arrivals.select(*DROP_KEY, "day", "count", F.when(end.isNotNull(), F.greatest("day", end)).alias("expiry"))
-    steps = dated.groupBy(*DROP_KEY, "day", "expiry").agg(F.sum("count").alias("count"))
-    drops = steps.groupBy(*DROP_KEY).agg(F.min("day").alias("since"), F.min("expiry").alias("stale_since"))
+    return dated.groupBy(*DROP_KEY, "day", "expiry").agg(F.sum("count").alias("count"))
+
+
+def _reigns(arrivals: DataFrame) -> DataFrame:
+    """A drop is in the snapshot ``since`` its first arrival and ``until`` a newer one arrives."""
+    drops = arrivals.groupBy(*DROP_KEY).agg(F.min("day").alias("since"), F.min("expiry").alias("stale_since"))
     newer = Window.partitionBy("feed").orderBy(F.desc("drop_date")).rowsBetween(Window.unboundedPreceding, -1)
-    reigns = drops.withColumn("until", F.min("since").over(newer))
+    return drops.withColumn("until", F.min("since").over(newer))
+
+
+def stale_episodes(lines: DataFrame, as_of: date) -> DataFrame:
+    """Each unbroken stretch of days, up to ``as_of``, on which a feed held expired lines.
+
+    The daily check repeats its alert every day, whereas an episode is one incident to follow up.
+    ``drop_count`` above 1 means that new drops came without ending it.
+    """
+    spans = _reigns(_arrivals(lines)).withColumn("stale_until", F.least(F.date_sub("until", 1), F.lit(as_of)))
+    stale = spans.where(F.col("stale_since") <= F.col("stale_until"))
+    continues = F.datediff("stale_since", F.lag("stale_until").over(per_feed())) == 1
+    numbered = stale.withColumn("opens", F.when(continues, 0).otherwise(1)).withColumn("episode", F.sum("opens").over(per_feed()))
+    first, last = F.min("stale_since"), F.max("stale_until")
+    return numbered.groupBy("feed", "episode").agg(
+        first.alias("first_day"),
+        last.alias("last_day"),
+        (F.datediff(last, first) + 1).cast("long").alias("day_count"),
+        F.count("*").alias("drop_count"),
+        (last == as_of).alias("ongoing"),
+    ).drop("episode")
+
+
+def replay_checks(lines: DataFrame, first: date, last: date) -> DataFrame:
+    """The verdict that a check would have given on each day, from the lines known by then.
+
+    Each count rises on the day that a line arrives or expires, and falls when a newer drop comes.
+    A running sum of those steps gives all days at once.
+    """
+    steps = materialize(_arrivals(lines))
+    reigns = _reigns(steps)
 
     def counted(**starts: Column) -> Column:
         return F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), day.alias("start")) for name, day in starts.items()]))

@@ -11,6 +11,7 @@ from kilowatch.functions.columns import named
 from kilowatch.workspace import materialize
 
 _SLICES_PER_PARTITION = 4
+_BITMAP_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,7 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
     else:
-        joined = salted_join(rows, table, keys, how)
+        joined = salted_join(likely_matches(rows, table, keys) if how == "semi" else rows, table, keys, how)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*map(named, rows.columns + added))
 
@@ -39,6 +40,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` that have a partner in ``table`` and few that do not, found without a shuffle.
+
+    The table's keys are hashed into a bitmap of fixed size, which can be broadcast however many
+    they are. With ten million keys it still stops six in seven of the rows that have no partner.
+    """
+    key_hash = _key_hash(rows, keys)
+    word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS)), F.pmod(key_hash, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "semi")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is spread over as many tasks as it needs.
 
@@ -46,7 +60,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     slices, which bounds both the broadcast list and the table rows that are copied.
     """
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(rows, keys)
     counts = rows.groupBy(key_hash.alias("_key_hash")).count()
     ways = F.ceil(F.col("count") * slices / counts.agg(F.sum("count")).scalar())
     hot = materialize(counts.select("_key_hash", ways.alias("_ways")).where(F.col("_ways") > 1))
@@ -66,6 +80,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal numbers of different types hash differently, so both sides use the types of ``rows``."""
+    return F.xxhash64(*[named(name).try_cast(kind) for name, kind in rows.select(*keys).dtypes])
+
+
 def _value_bytes(field: StructField) -> Column:
     value = named(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):

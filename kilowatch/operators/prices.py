@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import compute_once
@@ -11,8 +11,8 @@ from kilowatch.functions.names import country_code
 from kilowatch.functions.numbers import MICROS, PRICE_DIGITS, from_micros, parse_price, to_micros
 from kilowatch.operators.conform import with_short_name
 from kilowatch.operators.joins import lookup
-from kilowatch.operators.ranking import middle_values, top_per_group
-from kilowatch.operators.tariffs import per_feed, per_tariff, periods, with_validity
+from kilowatch.operators.ranking import greatest_per_group, middle_values, top_per_group
+from kilowatch.operators.tariffs import per_feed, per_tariff, periods, with_prices, with_validity
 from kilowatch.operators.validity import in_force
 from kilowatch.profile import TARIFF_KEY
 from kilowatch.workspace import materialize, stage
@@ -45,6 +45,22 @@ def price_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def price_corrections(lines: DataFrame) -> DataFrame:
+    """Every drop that gives a period another price than the last drop that priced it did.
+
+    ``days_in_force`` is how much of the period had passed by then, and was billed at the old price.
+    """
+    new, old = F.col("precio_kwh"), F.col("old_price")
+    priced = with_validity(with_prices(lines, _ENERGY).where(new > 0)).where(F.col("start_date") <= F.col("end_date"))
+    period = [*TARIFF_KEY, "start_date"]
+    stated = greatest_per_group(priced, [*period, "drop_date"], ["line_id", "end_date", "precio_kwh"])
+    paired = stated.withColumn("old_price", F.lag(new).over(Window.partitionBy(F.xxhash64(*period), *period).orderBy("drop_date")))
+    passed = F.least(F.datediff("drop_date", "start_date"), F.datediff("end_date", "start_date") + 1)
+    return paired.where(new != old).select(
+        "line_id", *period, "drop_date", old, new.alias("new_price"), F.greatest(passed, F.lit(0)).alias("days_in_force")
+    )
+
+
 def monthly_prices(lines: DataFrame, first: date, last: date) -> DataFrame:
     """The mean price per country, charge type and month, each period weighted by its days in it."""
     spans = priced_periods(lines, "pais").groupBy(

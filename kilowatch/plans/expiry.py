@@ -61,6 +61,11 @@ def replay_daily_checks(spark: SparkSession, data_dir: str, first: date = ARCHIV
     return freshness.replay_checks(Archive(spark, data_dir).read("rate_lines"), first, last)
 
 
+def stale_episodes(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END) -> DataFrame:
+    """Each stretch of days on which a feed kept the alert firing, and whether it still does."""
+    return freshness.stale_episodes(Archive(spark, data_dir).read("rate_lines"), as_of)
+
+
 def unrenewed_tariffs(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END) -> DataFrame:
     """The expired tariffs for which the current list holds no later period."""
     return freshness.unrenewed_tariffs(_current(spark, data_dir), as_of)

@@ -1,10 +1,11 @@
 """Queries on the energy price."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilowatch.operators import prices
+from kilowatch.operators import bands, prices
 from kilowatch.operators.tariffs import current_lines
 from kilowatch.plans import ARCHIVE_END, ARCHIVE_START
 from kilowatch.sources.tables import Archive
@@ -15,6 +16,11 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_changes(Archive(spark, data_dir).spread("rate_lines"))
 
 
+def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price that a later drop changed for the same period, and the days already billed at it."""
+    return prices.price_corrections(Archive(spark, data_dir).spread("rate_lines"))
+
+
 def monthly_prices(spark: SparkSession, data_dir: str, first: date = ARCHIVE_START, last: date = ARCHIVE_END) -> DataFrame:
     """The mean price per country, charge type and month, weighted by days of validity."""
     return prices.monthly_prices(Archive(spark, data_dir).spread("rate_lines"), first, last)
@@ -31,6 +37,18 @@ def cheapest_suppliers(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE
     return prices.cheapest_suppliers(current_lines(archive.read("rate_lines")), archive.read("supplier_aliases"), as_of)
 
 
+def monthly_bills(
+    spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END, consumptions: Sequence[int] = (100, 400, 2000)
+) -> DataFrame:
+    """What 100, 400 and 2000 kWh a month cost under each supplier's categories, band by band."""
+    return bands.monthly_bills(current_lines(Archive(spark, data_dir).read("rate_lines")), as_of, consumptions)
+
+
+def band_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limits at which the current consumption bands leave kWh unpriced or price them twice."""
+    return bands.band_breaks(current_lines(Archive(spark, data_dir).read("rate_lines")))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that are off by an order of magnitude, such as decimal slips or a foreign currency."""
     return prices.price_outliers(Archive(spark, data_dir).spread("rate_lines"))

@@ -21,6 +21,17 @@ lines AS (
 current_lines AS (
     SELECT * FROM lines QUALIFY drop_date = max(drop_date) OVER (PARTITION BY feed)
 ),
+-- The current lines with the kWh above which their band starts and up to which it runs.
+banded AS (
+    SELECT *, CASE WHEN consumo IS NULL OR trim(consumo, ' ') = 'Todo' THEN 0
+                   WHEN regexp_full_match(consumo, ' *>\d{1,9} *') THEN low
+                   WHEN low <= up_to THEN greatest(low - 1, 0) END AS above
+    FROM (
+        SELECT *, try_cast(regexp_extract(consumo, '\d+') AS BIGINT) AS low,
+               try_cast(regexp_extract(consumo, '^ *\d{1,9}-(\d{1,9}) *$', 1) AS BIGINT) AS up_to
+        FROM current_lines
+    )
+),
 standardized AS (
     SELECT line_id, feed, drop_date, arrived_at, report_date AS rprt_dt, ctry_cd, proveedor AS sply_nm_full,
            categoria AS rt, tipo_de_cargo AS tp_chrg, consumo AS cnsmpt, precio_kwh AS prc_per_kwh_wh_iva_pbl_rt,

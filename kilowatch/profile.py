@@ -27,6 +27,10 @@ REQUIRED_COLUMNS = ("pais", "proveedor", *DATE_COLUMNS)
 # A tariff is one combination of these columns, compared as exact text, with nulls equal.
 TARIFF_KEY = ("feed", "proveedor", "categoria", "tipo_de_cargo", "consumo")
 
+# The charge type of a price per kWh at any time of day, and the band that covers all consumption.
+ENERGY_CHARGE = "Energía"
+WHOLE_BAND = "Todo"
+
 # The feeds used when none are configured, and whether each sends workbooks.
 DEFAULT_FEEDS = {"bo": True, "gt": True, "hn": True, "sv": False}
 

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilowatch.operators import conform, freshness
+from kilowatch.operators.bands import band_breaks, monthly_bills
 from kilowatch.operators.components import connected_components
 from kilowatch.operators.fuzzy import near_pairs
-from kilowatch.operators.joins import fits_broadcast, lookup, salted_join
+from kilowatch.operators.joins import fits_broadcast, likely_matches, lookup, salted_join
 from kilowatch.operators.ranking import middle_values, top_per_group
 from kilowatch.profile import DEFAULT_SUPPLIERS, STANDARD_END
 from kilowatch.sources.tables import load_aliases
@@ -34,6 +35,18 @@ def test_a_lookup_gives_the_rows_of_a_plain_join_with_or_without_broadcast(spark
         assert_same_rows(joined, rows_of(rows.join(table, "key", how).select(*joined.columns)))
 
 
+@pytest.mark.parametrize("how", ["inner", "semi"])
+def test_keys_of_a_narrower_type_find_their_partners(hostile_spark, how):
+    rows, table = skewed(hostile_spark), hostile_spark.range(9).select(F.col("id").cast("int").alias("key"))
+    assert_same_rows(lookup(rows, table, "key", how), rows_of(rows.where(F.col("key") < 9)))
+
+
+def test_rows_without_a_partner_are_stopped_before_the_shuffle(spark):
+    kept = likely_matches(spark.range(200_000), spark.range(0, 200_000, 20), ["id"])
+    partners, others = kept.agg(F.count_if(F.col("id") % 20 == 0), F.count_if(F.col("id") % 20 != 0)).first()
+    assert partners == 10_000 and others < 100
+
+
 def test_a_table_beyond_the_limit_is_not_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
@@ -145,3 +158,23 @@ def test_normalising_dates_twice_changes_nothing(spark):
 def test_strict_normalising_fails_on_junk(spark):
     with pytest.raises(Exception, match="Not a date in fin_tarifa"):
         conform.normalize_dates(spark.createDataFrame([("junk",)], "fin_tarifa string"), strict=True).collect()
+
+
+def test_a_bill_adds_up_its_blocks_and_a_broken_ladder_gives_none(spark):
+    energy = [("0-50", "0.10"), ("51-100", "0,20"), (">100", "1")]
+    ladders = {"sound": energy, "gap": energy[::2], "twice": [*energy, ("Todo", "5")], "prose": [("0 a 250", "1")]}
+    rows = [(name, "Energía", band, price, None) for name, bands in ladders.items() for band, price in bands]
+    rows += [("sound", "Cargo Fijo", None, None, "7"), ("sound", "Energía Punta", "Todo", "9", None)]
+    columns = "categoria string, tipo_de_cargo string, consumo string, precio_kwh string, tarifa_cargo string"
+    lines = spark.createDataFrame(rows, columns).withColumns({
+        "line_id": F.monotonically_increasing_id(),
+        "drop_date": F.lit(date(2024, 1, 1)),
+        **dict.fromkeys(["feed", "proveedor"], F.lit("x")),
+        **dict.fromkeys(["inicio_tarifa", "fin_tarifa"], F.lit("1/1/2024")),
+    })
+    bills = monthly_bills(lines, date(2024, 1, 1), [40, 120]).dropna(subset="total")
+    assert_same_rows(bills.select("categoria", "kwh", F.col("total").cast("int")), [("sound", 40, 11), ("sound", 120, 42), ("gap", 40, 4)])
+    assert_same_rows(
+        band_breaks(lines).select("categoria", "limit_kwh", "bands_ending", "bands_starting"),
+        [("gap", 50, 1, 0), ("gap", 100, 0, 1), ("twice", 0, 0, 2)],
+    )
