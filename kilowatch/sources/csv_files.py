@@ -21,7 +21,9 @@ _BOM = r"\x{FEFF}"
 # A quote opens a cell only as its first character; anywhere else it is plain text.
 _QUOTED = r'"((?:[^"]++|"")*+)'
 _CELL = rf'(?:{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?!\A{_BOM}|\r?\n|\r?\z){_CELL}(?:,{_CELL})*+"
+# Most lines hold no quote, and are matched at once instead of cell by cell.
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"(?!\A{_BOM}|\r?\n|\r?\z)(?:{_PLAIN_LINE}|{_CELL}(?:,{_CELL})*+)"
 _ENDS_IN_QUOTES = rf'\A{_BOM}?+(?:(?:{_QUOTED}"|(?!"))[^,\n]*+[,\n])*+{_QUOTED}\z'
 
 
@@ -57,13 +59,17 @@ def split_files(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     """
     numbered = lines.withColumn("position", F.monotonically_increasing_id())
     chunk = F.struct("block", F.expr(f"position div {lines_per_piece}").alias("part")).alias("chunk")
-    texts = numbered.groupBy("path", "size_bytes", chunk).agg(_joined("position", F.concat("value", F.lit("\n"))).alias("text"))
+    line = F.concat("value", F.lit("\n"))
+    texts = numbered.groupBy("path", "size_bytes", chunk).agg(
+        _joined("position", line).alias("text"),
+        _joined("position", F.when(F.col("value").contains('"'), line)).alias("with_quotes"),
+    )
     chunks = stage(
         texts.withColumns({
-            "opens": F.col("text").rlike(_ENDS_IN_QUOTES),
-            "stays": F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES),
+            "opens": F.col("with_quotes").rlike(_ENDS_IN_QUOTES),
+            "stays": F.concat(F.lit('"'), "with_quotes").rlike(_ENDS_IN_QUOTES),
             "bytes": F.octet_length("text"),
-        })
+        }).drop("with_quotes")
     )
     outline = _with_piece_numbers(_without_added_line_end(chunks.drop("text")))
     whole = chunks.select("path", "chunk", "text").join(outline, ["path", "chunk"])
@@ -84,14 +90,18 @@ def split_files(lines: DataFrame, lines_per_piece: int) -> DataFrame:
 
 def cells(record: ColumnOrName) -> Column:
     """The cells of one record. Empty ones are null; all other text is kept as it is."""
+    return F.transform(cell_texts(record), lambda text: F.when(text != "", text))
+
+
+def cell_texts(record: ColumnOrName) -> Column:
+    """Like `cells`, with empty text for an empty cell."""
 
     def unquoted(cell: Column) -> Column:
         inner = F.replace(F.regexp_replace(cell, rf'^{_QUOTED}"?', "$1"), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), inner).otherwise(cell)
 
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1), unquoted)
-    texts = F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
-    return F.transform(texts, lambda text: F.when(text != "", text))
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
 
 
 def to_record(values: ColumnOrName) -> Column:
@@ -111,7 +121,8 @@ def _records(text: Column) -> Column:
 
 
 def _joined(order: str, text: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+    parts = F.collect_list(F.when(text.isNotNull(), F.struct(order, text.alias("text"))))
+    return F.array_join(F.sort_array(parts)["text"], "")
 
 
 def _without_added_line_end(chunks: DataFrame) -> DataFrame:

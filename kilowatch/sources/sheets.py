@@ -42,7 +42,7 @@ def csv_rows(pieces: DataFrame) -> DataFrame:
     return _in_both_layouts(records.withColumns({
         "row_no": row_no,
         "header": F.when(row_no == 0, F.col("header")),
-        "cells": F.when(row_no > 0, F.slice(csv_files.cells("record"), 1, F.size("names"))),
+        "cells": F.when(row_no > 0, csv_files.cell_texts("record")),
         "problem": F.lit(None).cast("string"),
     }))
 
@@ -120,12 +120,14 @@ def _with_names(files: DataFrame) -> DataFrame:
 
 
 def _in_both_layouts(rows: DataFrame) -> DataFrame:
+    """Empty cells become null, and those beyond the header are dropped."""
     return rows.selectExpr(
         *_FACTS,
-        *BY_POSITION,
-        *[f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(TARIFF_COLUMNS)],
+        "names",
+        "transform(slice(cells, 1, array_size(names)), cell -> nullif(cell, '')) AS cells",
+        *[f"nullif(get(cells, places[{number}]), '') AS {name}" for number, name in enumerate(TARIFF_COLUMNS)],
         "transform(other_places, at -> names[at]) AS other_names",
-        "transform(other_places, at -> get(cells, at)) AS other_values",
+        "transform(other_places, at -> nullif(get(cells, at), '')) AS other_values",
     )
 
 
