@@ -170,7 +170,7 @@ def replay_checks(lines: DataFrame, first: date, last: date) -> DataFrame:
     Each count rises on the day that a line arrives or expires, and falls when a newer drop comes.
     A running sum of those steps gives all days at once.
     """
-    steps = materialize(_arrivals(lines))
+    steps = _arrivals(lines)
     reigns = _reigns(steps)
 
     def counted(**starts: Column) -> Column:
