@@ -72,6 +72,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder with all that is in it. Only for folders that the caller made itself."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def write_files(chunks: DataFrame, folder: str) -> None:
     """Write rows of ``path`` and ``content`` as named files under ``folder``, from the executors.
 
