@@ -55,6 +55,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
+    date_formats = {}
+    for feed, pattern in args.date_format:
+        date_formats.setdefault(feed, []).append(pattern)
     return Settings(
         feeds=load_feeds(spark, args.feeds),
         aliases=load_aliases(spark, args.aliases),
@@ -62,6 +65,7 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
         naming=Naming(args.folder_prefix, args.file_prefix),
         day_first_feeds=tuple(args.day_first),
         strict=args.strict,
+        date_formats=date_formats,
     )
 
 
@@ -83,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--folder-prefix", default=DEFAULT_NAMING.folder_prefix, help="default: %(default)s")
     files.add_argument("--file-prefix", default=DEFAULT_NAMING.file_prefix, help="default: %(default)s")
     files.add_argument("--day-first", nargs="+", default=[], metavar="FEED", help="feeds with day-first workbooks")
+    files.add_argument(
+        "--date-format", nargs=2, action="append", default=[], metavar=("FEED", "PATTERN"), help="a further date spelling in a feed's workbooks"
+    )
     files.add_argument("--strict", action="store_true", help="abort if a feed fails, instead of reporting it")
 
     parser = argparse.ArgumentParser(prog="kilowatch", description="Consolidate tariff lists and watch for expiry.")

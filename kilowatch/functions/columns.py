@@ -1,6 +1,6 @@
 """Helpers for addressing and computing columns."""
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,9 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def is_one_of(name: str, texts: Iterable[str]) -> Column:
-    """``isin`` for thousands of texts, which that would hand to the JVM one at a time."""
-    literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
-    return F.expr(f"CAST({name} AS BINARY) IN ({literals})") if literals else F.lit(False)
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even where it is read inside a function of arrays."""
+    return F.transform(F.array(value), use)[0]
 
 
 def compute_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -4,6 +4,7 @@ Each parser rearranges the text into year-month-day and casts it. That gives the
 every time zone, ANSI mode and parser policy, so no session setting has to be changed.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ from kilowatch.profile import MISSING_TOKENS
 US_FORMAT = "MM/dd/yyyy"
 ISO_FORMAT = "yyyy-MM-dd"
 
+DateReader = Callable[[Column], Column]
+
 _DAY = r"(0?[1-9]|[12]\d|3[01])"
 _MONTH = r"(0?[1-9]|1[0-2])"
 _YEAR = r"(?!0000)(\d{4})"
@@ -41,13 +44,15 @@ def parse_compact_date(text: ColumnOrName) -> Column:
     return _parse(text, rf"{_YEAR}(\d\d)(\d\d)\z", "$1-$2-$3")
 
 
-def coerce_date(text: ColumnOrName, day_first: bool = False) -> Column:
+def coerce_date(text: ColumnOrName, day_first: bool = False, formats: Sequence[str] = ()) -> Column:
     """A spreadsheet date, yyyy-MM-dd or month/day/year with an optional time, else null.
 
     The order of day and month is never guessed; pass ``day_first`` for senders known to use it.
+    ``formats`` are further Spark datetime patterns, such as ``yyyy/MM/dd``, tried in order after these.
     """
     slashed, order = (f"{_DAY}/{_MONTH}", "$2$5-$3$4") if day_first else (f"{_MONTH}/{_DAY}", "$2$4-$3$5")
-    return _parse(text, rf" *(?:{_YEAR}-(\d\d)-(\d\d)|{slashed}/{_YEAR})(?: |\z)", f"$1$6-{order}")
+    usual = _parse(text, rf" *(?:{_YEAR}-(\d\d)-(\d\d)|{slashed}/{_YEAR})(?: |\z)", f"$1$6-{order}")
+    return F.coalesce(usual, *(F.try_to_date(F.trim(text), pattern) for pattern in formats))
 
 
 def is_blank(text: ColumnOrName) -> Column:

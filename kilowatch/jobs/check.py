@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kilowatch.functions.dates import resolve_as_of
 from kilowatch.jobs.settings import Outputs, new_run_id
 from kilowatch.operators import freshness
+from kilowatch.operators.conform import MissingColumns
 from kilowatch.profile import STANDARD_END
 from kilowatch.sources import sinks
 from kilowatch.sources.catalog import scan_table
@@ -20,11 +21,13 @@ def check_table(
     """Check a catalog table for tariffs that have expired by ``as_of``, by default today.
 
     All expired rows are exported, and if there are any the outbox gets one alert. Returns one row
-    with the status, the counts and the JSON ``payload``. A missing table or a failed query raises;
-    it is never taken for "up to date".
+    with the status, the counts and the JSON ``payload``. A missing table, a table without end dates
+    or a failed query raises; it is never taken for "up to date".
     """
     as_of, run_id, outputs = resolve_as_of(as_of), run_id or new_run_id(), Outputs(output_root)
     rates = scan_table(spark, table)
+    if STANDARD_END not in map(str.upper, rates.columns):
+        raise MissingColumns(f"{table} has no {STANDARD_END}: no file has the column fin_tarifa")
     expired = freshness.expired(rates, STANDARD_END, as_of)
     sinks.export_result(expired, outputs.exports, run_id)
 

@@ -7,7 +7,7 @@ from kilowatch.functions.paths import csv_path
 from kilowatch.jobs.intake import Intake, announce_failures
 from kilowatch.jobs.settings import Outputs, Settings, new_run_id
 from kilowatch.operators.drops import newest_workbooks
-from kilowatch.sources import filesystem, sinks
+from kilowatch.sources import sinks, stores
 from kilowatch.sources.csv_files import to_record
 from kilowatch.sources.landing import LandingFolder
 
@@ -36,5 +36,5 @@ def convert_workbooks(
         csv_path("path").alias("path"), "row_no", to_record("cells").cast("binary").alias("content")
     )
     # One task writes a whole copy, which the row limit of a sheet bounds.
-    filesystem.write_files(records.repartition("path").sortWithinPartitions("path", "row_no"), outputs.converted)
+    stores.write_files(records.repartition("path").sortWithinPartitions("path", "row_no"), outputs.converted)
     return report

@@ -1,5 +1,6 @@
 """The daily run: landed files, raw snapshot, standardised snapshot, catalog table, expiry alert."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from kilowatch.jobs.settings import Outputs, Settings, new_run_id
 from kilowatch.operators.conform import require_columns, standardize
 from kilowatch.operators.drops import find_drops, newest_drops
 from kilowatch.operators.freshness import expiry_counts
+from kilowatch.profile import STANDARD_END
 from kilowatch.sources import filesystem, sinks
 from kilowatch.sources.catalog import register_table
 from kilowatch.sources.landing import LandingFolder
@@ -44,14 +46,14 @@ class DailyRun:
     def execute(self, resume: bool = False) -> DataFrame:
         """Run all stages, and return the feed report with the run's ``status_code``.
 
-        With ``resume``, a snapshot that this run has written and no other has replaced is kept.
+        With ``resume``, a raw snapshot that this run has written and no other has replaced is kept,
+        and so is a standardised one that was made from that very raw snapshot.
         """
-        if not (resume and self._has_written(self.outputs.raw)):
+        if not (resume and self._marks(self.outputs.raw)):
             intake = self.read_newest()
             require_columns(intake.sheets.columns)
             self.write_raw(intake)
-            resume = False
-        if not (resume and self._has_written(self.outputs.standardized)):
+        if self._marks(self.outputs.standardized) != self._marks(self.outputs.raw):
             self.write_standardized()
         self.publish()
         return self.report().withColumn("status_code", F.lit(self.check().select("status_code").first()[0]))
@@ -63,7 +65,8 @@ class DailyRun:
     def read_newest(self) -> Intake:
         """Decode every feed's newest drop. No output is written yet."""
         landing = LandingFolder(self.spark, self.landing)
-        return Intake.read(landing, self.choose(landing), self.settings)
+        intake = Intake.read(landing, self.choose(landing), self.settings)
+        return Intake(intake.newest, intake.sheets.within_column_limit())
 
     def write_raw(self, intake: Intake, ensure: tuple[str, ...] = ()) -> DataFrame:
         """Write the feed report and replace the raw snapshot, with at least the columns in ``ensure``."""
@@ -72,11 +75,16 @@ class DailyRun:
         outcomes = intake.outcomes()
         report = outcomes.join(counts, "path", "left").select(*outcomes.columns, *counts.columns[1:]).fillna(0)
         announce_failures(sinks.write_snapshot(report, self._report_folder), self._report_folder, self.settings.strict)
-        return self._replace(intake.sheets.table(ensure), self.outputs.raw)
+        return self._replace(intake.sheets.table(ensure), self.outputs.raw, [f"_run_{self.run_id}@{uuid.uuid4().hex}"])
 
     def write_standardized(self) -> DataFrame:
+        """Replace the standardised snapshot. If the raw one has no end dates, neither has this, and its check fails."""
         raw = sinks.read_snapshot(self.spark, self.outputs.raw)
-        return self._replace(standardize(raw, self.settings.aliases), self.outputs.standardized)
+        if "fin_tarifa" in map(str.lower, raw.columns):
+            table = standardize(raw, self.settings.aliases)
+        else:
+            table = standardize(raw.withColumn("fin_tarifa", F.lit("")), self.settings.aliases).drop(STANDARD_END)
+        return self._replace(table, self.outputs.standardized, self._marks(self.outputs.raw))
 
     def publish(self) -> DataFrame:
         return register_table(self.spark, self.settings.table, self.outputs.standardized)
@@ -88,11 +96,12 @@ class DailyRun:
         """One row per configured feed: its outcome, file, reason for failing and line counts."""
         return sinks.read_snapshot(self.spark, self._report_folder)
 
-    def _replace(self, df: DataFrame, folder: str) -> DataFrame:
-        # The mark lies inside the snapshot, so it goes when any run replaces that.
+    def _replace(self, df: DataFrame, folder: str, marks: list[str]) -> DataFrame:
+        # A mark names one write of the raw snapshot. It lies inside, so it goes when any run replaces that.
         stored = sinks.write_snapshot(df, folder)
-        filesystem.touch(self.spark, f"{folder}/_run_{self.run_id}")
+        for mark in marks:
+            filesystem.touch(self.spark, f"{folder}/{mark}")
         return stored
 
-    def _has_written(self, folder: str) -> bool:
-        return filesystem.exists(self.spark, f"{folder}/_run_{self.run_id}")
+    def _marks(self, folder: str) -> list[str]:
+        return filesystem.matching_names(self.spark, folder, f"_run_{self.run_id}@*")

@@ -30,7 +30,7 @@ class Intake:
     @classmethod
     def read(cls, landing: LandingFolder, newest: DataFrame, settings: Settings, layout: Sequence[str] = BY_NAME) -> "Intake":
         newest = materialize(newest)
-        return cls(newest, Sheets.staged(landing.read(newest.dropna(subset="path"), settings.day_first), layout))
+        return cls(newest, Sheets.staged(landing.read(newest.dropna(subset="path"), settings.read_date), layout))
 
     def outcomes(self) -> DataFrame:
         """Per feed, ``loaded`` or why not. ``path`` is the chosen file or an undated one.

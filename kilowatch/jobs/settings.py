@@ -1,11 +1,14 @@
 """What the jobs are configured with, and where they put their outputs."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kilowatch.functions.dates import coerce_date
 from kilowatch.functions.paths import folder_feed
 from kilowatch.profile import DEFAULT_NAMING, Naming
 from kilowatch.sources import filesystem
@@ -16,7 +19,11 @@ DEFAULT_TABLE = "kilowatch.rates"
 
 @dataclass(frozen=True)
 class Settings:
-    """``strict`` makes a failed feed abort the run; otherwise it is reported and left out."""
+    """``strict`` makes a failed feed abort the run; otherwise it is reported and left out.
+
+    ``day_first_feeds`` and ``date_formats``, Spark datetime patterns by feed, tell how else a feed's
+    workbooks may spell dates.
+    """
 
     feeds: DataFrame
     aliases: DataFrame
@@ -24,15 +31,19 @@ class Settings:
     naming: Naming = DEFAULT_NAMING
     day_first_feeds: tuple[str, ...] = ()
     strict: bool = False
+    date_formats: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Settings":
         return cls(load_feeds(spark), load_aliases(spark))
 
-    @property
-    def day_first(self) -> Column | None:
-        """The condition for a workbook's date texts to be read with the day first."""
-        return folder_feed("path", self.naming).isin(*self.day_first_feeds) if self.day_first_feeds else None
+    def read_date(self, cell: Column) -> Column:
+        """The day in a workbook's cell, by the spellings of the feed to which its ``path`` belongs."""
+        day = coerce_date(cell)
+        for feed in sorted({*self.day_first_feeds, *self.date_formats}):
+            own = coerce_date(cell, feed in self.day_first_feeds, self.date_formats.get(feed, ()))
+            day = F.when(folder_feed("path", self.naming) == feed, own).otherwise(day)
+        return day
 
 
 class Outputs:

@@ -58,13 +58,13 @@ def with_short_name(
 def standardize(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rename the tariff columns, parse the dates, code the country and add the short supplier name.
 
-    Further columns pass through. One that already has a name which this step gives to another
-    column is kept with the suffix ``_as_sent``. No row is added or lost, and prices stay text.
+    Further columns pass through. One that already has the new name of a tariff column is kept with
+    the suffix ``_as_sent``, and a sent short name is replaced. No row is added or lost, and prices stay text.
     """
     require_columns(raw.columns)
     present = {name.lower() for name in raw.columns}
-    taken = [new for old, new in STANDARD_NAMES.items() if old in present] + [SHORT_NAME]
-    renamed = rename_columns(raw, {**{name: f"{name}_as_sent" for name in taken}, **STANDARD_NAMES})
+    taken = [new for old, new in STANDARD_NAMES.items() if old in present]
+    renamed = rename_columns(raw.drop(SHORT_NAME), {**{name: f"{name}_as_sent" for name in taken}, **STANDARD_NAMES})
     country = STANDARD_NAMES["pais"]
     typed = renamed.withColumns({**{name: parse_us_date(name) for name in _STANDARD_DATES}, country: country_code(country)})
     return with_short_name(typed, aliases, STANDARD_NAMES["proveedor"], SHORT_NAME)
@@ -73,7 +73,8 @@ def standardize(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 def standard_view(table: DataFrame, *leading: str) -> DataFrame:
     """The ``leading`` and the twelve standard columns, in lower case. Absent ones are null."""
     present = {name.upper() for name in table.columns}
-    values = [F.col(name) if name in present else F.lit(None).cast("string") for name in STANDARD_COLUMNS]
+    absent = {name: F.lit(None).cast("date" if name in _STANDARD_DATES else "string") for name in STANDARD_COLUMNS}
+    values = [F.col(name) if name in present else absent[name] for name in STANDARD_COLUMNS]
     return table.select(*leading, *[value.alias(name.lower()) for name, value in zip(STANDARD_COLUMNS, values)])
 
 

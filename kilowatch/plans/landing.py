@@ -1,5 +1,6 @@
 """The file jobs, run on a landing folder that is restored from the archived ``drop_files``."""
 
+import logging
 import uuid
 from datetime import date, datetime
 
@@ -12,12 +13,12 @@ from kilowatch.jobs.backfill import backfill_history
 from kilowatch.jobs.daily import DailyRun
 from kilowatch.jobs.settings import Outputs, Settings
 from kilowatch.operators import file_checks
-from kilowatch.operators.conform import require_columns, standard_view, union_by_name
+from kilowatch.operators.conform import MissingColumns, require_columns, standard_view, union_by_name
 from kilowatch.operators.drops import find_drops
 from kilowatch.operators.history import arrived_before
 from kilowatch.operators.joins import lookup
 from kilowatch.profile import TARIFF_COLUMNS
-from kilowatch.sources import csv_files, filesystem, sheets, sinks
+from kilowatch.sources import csv_files, sheets, sinks, stores
 from kilowatch.sources.catalog import scan_table
 from kilowatch.sources.landing import LandingFolder
 from kilowatch.sources.tables import Archive
@@ -25,6 +26,8 @@ from kilowatch.sources.workbooks import decode_workbooks
 from kilowatch.streaming.refresh import refresh_incrementally
 from kilowatch.workspace import scratch_folder, stage
 
+log = logging.getLogger(__name__)
+
 LANDING_END = date(2024, 6, 30)
 LAST_MONTH = datetime(2024, 6, 1)
 
@@ -47,7 +50,7 @@ class Replay:
 
     def land(self, files: DataFrame | None = None) -> "Replay":
         """Restore these files, by default all."""
-        filesystem.write_files(self.files if files is None else files, self.landing)
+        stores.write_files(self.files if files is None else files, self.landing)
         return self
 
     def run(self, run_id: str | None = None, as_of: date = LANDING_END) -> DailyRun:
@@ -103,7 +106,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str, restart_at: datetime
     replay = Replay(spark, data_dir)
     early = arrived_before(restart_at, "modified_at")
     for wave in (early, ~early):
-        refresh_incrementally(replay.land(replay.files.where(wave)).run())
+        try:
+            refresh_incrementally(replay.land(replay.files.where(wave)).run())
+        except MissingColumns as failed_check:
+            log.warning("The snapshot is current but cannot be checked: %s", failed_check)
     return standard_view(scan_table(spark, replay.settings.table))
 
 
@@ -138,10 +144,12 @@ def backfill_drop_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_history(spark, replay.landing, replay.outputs.root, settings=replay.settings)
 
 
-def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value in every workbook, by sheet position. Broken workbooks go to an error report."""
+def read_workbook_cells(spark: SparkSession, data_dir: str, error_report: str | None = None) -> DataFrame:
+    """Every value in every workbook, by sheet position. Broken workbooks are listed in the folder ``error_report``."""
+    error_report = error_report or scratch_folder(spark, "workbook-errors")
+    log.info("Broken workbooks are listed in %s", error_report)
     chunks = stage(decode_workbooks(Archive(spark, data_dir).spread("drop_files").where(is_workbook("path"))))
-    errors = sinks.write_snapshot(chunks.select("path", "problem").dropna(), scratch_folder(spark, "workbook-errors"))
+    errors = sinks.write_snapshot(chunks.select("path", "problem").dropna(), error_report)
     rows = lookup(chunks, errors.select("path"), "path", "anti").select("path", "header", F.inline("rows"))
     cells = rows.select("path", "row_no", "header", F.posexplode("cells").alias("position", "value")).dropna(subset="value")
     return cells.select(

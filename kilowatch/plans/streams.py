@@ -59,7 +59,7 @@ def stream_standardize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     aliases = archive.read("supplier_aliases")
     home = _replay(lambda rows, home: lines.follow_history(rows, aliases, home), archive.spread("rate_lines"))
-    return standard_view(home.table().all(), "line_id", "feed", "drop_date")
+    return standard_view(home.history().all(), "line_id", "feed", "drop_date")
 
 
 def stream_feed_verdicts(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END) -> DataFrame:

@@ -16,6 +16,7 @@ from kilowatch.workspace import materialize, stage
 
 SPLIT_BYTES = 16 * 1024 * 1024
 LINES_PER_PIECE = 25_000
+CANNOT_OPEN = "the file cannot be opened"
 
 _BOM = r"\x{FEFF}"
 # A quote opens a cell only as its first character; anywhere else it is plain text.
@@ -23,14 +24,18 @@ _QUOTED = r'"((?:[^"]++|"")*+)'
 _CELL = rf'(?:{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 # Most lines hold no quote, and are matched at once instead of cell by cell.
 _PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
-_RECORD = rf"(?!\A{_BOM}|\r?\n|\r?\z)(?:{_PLAIN_LINE}|{_CELL}(?:,{_CELL})*+)"
-_ENDS_IN_QUOTES = rf'\A{_BOM}?+(?:(?:{_QUOTED}"|(?!"))[^,\n]*+[,\n])*+{_QUOTED}\z'
+_RECORD = rf"(?!\r?\n|\r?\z)(?:{_PLAIN_LINE}|{_CELL}(?:,{_CELL})*+)"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,\n]*+[,\n])*+{_QUOTED}\z'
 
 
 def whole_files(files: DataFrame) -> DataFrame:
-    """Cut files, given as ``path`` and ``content``, into ``header``, ``first_row`` and ``records``."""
-    records = files.select("path", _records(F.col("content").cast("string")).alias("records"))
-    return records.select("path", cells(F.get("records", 0)).alias("header"), F.lit(0).alias("first_row"), "records")
+    """Cut files, given as ``path`` and ``content``, into ``header``, ``first_row`` and ``records``.
+
+    A null content is a ``problem``.
+    """
+    records = files.select("path", _records(_text(F.col("content"), F.lit(True))).alias("records"))
+    problem = F.when(F.col("records").isNull(), CANNOT_OPEN).alias("problem")
+    return records.select("path", cells(F.get("records", 0)).alias("header"), problem, F.lit(0).alias("first_row"), "records")
 
 
 def archived_files(
@@ -46,35 +51,25 @@ def archived_files(
     def piece(start: Column) -> Column:
         return F.struct(start.alias("first_row"), F.slice("records", start + 1, lines_per_piece).alias("records"))
 
-    pieces = whole_files(files.where(is_large)).select("path", "header", F.inline(F.transform(starts, piece)))
+    pieces = whole_files(files.where(is_large)).select("path", "header", "problem", F.inline(F.transform(starts, piece)))
     dealt = pieces.repartition(shuffle_partitions(files.sparkSession), "path", "first_row")
     return whole_files(files.where(~is_large)).unionByName(dealt)
 
 
-def split_files(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Like `whole_files`, in several pieces per file.
-
-    ``lines`` comes straight from the text source, as ``path``, ``value``, the file's ``size_bytes``
-    and the ``block`` of it that the line was read from.
-    """
-    numbered = lines.withColumn("position", F.monotonically_increasing_id())
-    chunk = F.struct("block", F.expr(f"position div {lines_per_piece}").alias("part")).alias("chunk")
-    line = F.concat("value", F.lit("\n"))
-    texts = numbered.groupBy("path", "size_bytes", chunk).agg(
-        _joined("position", line).alias("text"),
-        _joined("position", F.when(F.col("value").contains('"'), line)).alias("with_quotes"),
-    )
+def split_files(chunks: DataFrame) -> DataFrame:
+    """Like `whole_files`, in several pieces per file, from each ``chunk`` of whole lines in its ``content``."""
+    texts = chunks.select("path", "chunk", _text(F.col("content"), F.col("chunk") == 0).alias("text"))
+    # Only the lines that hold a quote can open or close a quoted cell.
+    with_quotes = F.array_join(F.regexp_extract_all("text", F.lit(r'(?dm)^[^"\n]*+"[^\n]*+\n?'), 0), "")
     chunks = stage(
-        texts.withColumns({
+        texts.withColumn("with_quotes", with_quotes).withColumns({
             "opens": F.col("with_quotes").rlike(_ENDS_IN_QUOTES),
             "stays": F.concat(F.lit('"'), "with_quotes").rlike(_ENDS_IN_QUOTES),
-            "bytes": F.octet_length("text"),
         }).drop("with_quotes")
     )
-    outline = _with_piece_numbers(_without_added_line_end(chunks.drop("text")))
-    whole = chunks.select("path", "chunk", "text").join(outline, ["path", "chunk"])
-    text = F.substr(F.col("text").cast("binary"), F.lit(1), "bytes").cast("string")
-    joined = whole.groupBy("path", "piece").agg(_records(_joined("chunk", text)).alias("records"))
+    whole = chunks.select("path", "chunk", "text").join(_with_piece_numbers(chunks.drop("text")), ["path", "chunk"])
+    problem = F.when(F.bool_or(F.col("text").isNull()), CANNOT_OPEN).alias("problem")
+    joined = whole.groupBy("path", "piece").agg(_records(_joined("chunk", F.col("text"))).alias("records"), problem)
     pieces = stage(joined.withColumns({"size": F.size("records"), "opening": F.get("records", 0)}))
 
     in_order = Window.partitionBy("path").orderBy("piece")
@@ -84,8 +79,8 @@ def split_files(lines: DataFrame, lines_per_piece: int) -> DataFrame:
         cells(F.first("opening", ignorenulls=True).over(in_order)).alias("header"),
         (F.sum("size").over(in_order) - F.col("size")).alias("first_row"),
     )
-    placed = lookup(pieces.select("path", "piece", "records"), materialize(places), ["path", "piece"])
-    return placed.select("path", "header", "first_row", "records")
+    placed = lookup(pieces.select("path", "piece", "problem", "records"), materialize(places), ["path", "piece"])
+    return placed.select("path", "header", "problem", "first_row", "records")
 
 
 def cells(record: ColumnOrName) -> Column:
@@ -116,8 +111,14 @@ def to_record(values: ColumnOrName) -> Column:
     return F.concat(F.coalesce(line, F.lit('""')), F.lit("\n"))
 
 
+def _text(content: Column, opens_file: Column) -> Column:
+    """Bytes as text. A byte-order mark is dropped only where it opens the file."""
+    has_mark = opens_file & F.startswith(content, F.lit(codecs.BOM_UTF8))
+    return F.make_valid_utf8(F.when(has_mark, F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(content).cast("string"))
+
+
 def _records(text: Column) -> Column:
-    return F.regexp_extract_all(F.make_valid_utf8(text), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def _joined(order: str, text: Column) -> Column:
@@ -125,17 +126,6 @@ def _joined(order: str, text: Column) -> Column:
     return F.array_join(F.sort_array(parts)["text"], "")
 
 
-def _without_added_line_end(chunks: DataFrame) -> DataFrame:
-    """Take one of the ``bytes`` off a file's last chunk if the file did not end with a line end.
-
-    The text source does not tell, but the file's size does, given that it skips a byte-order mark.
-    """
-    in_order = Window.partitionBy("path").orderBy("chunk")
-    surplus = F.sum("bytes").over(in_order) - F.col("size_bytes")
-    is_added = F.lead("chunk").over(in_order).isNull() & surplus.isin(1, 1 - len(codecs.BOM_UTF8))
-    return chunks.withColumn("bytes", F.col("bytes") - is_added.cast("int"))
-
-
 def _with_piece_numbers(chunks: DataFrame) -> DataFrame:
     """Number the chunks so that one which starts inside a quoted cell joins the one before it.
 

@@ -1,16 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -26,9 +19,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toString()
 
 
-def absolute_part(spark: SparkSession, path: str) -> str:
-    """The qualified path without its scheme and host."""
-    return _resolve(spark, path)[1].toUri().getPath()
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    return spark._jsparkSession.sessionState().newHadoopConf().get(name)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +36,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Those of `child_names` that match a glob pattern, picked out before they reach Python."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))]
+
+
 @contextmanager
 def listing_per_core(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark lists folders with one task per core, unless configured otherwise.
@@ -60,10 +60,9 @@ def listing_per_core(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM, instead of one for each file."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return [uri for uri in strings.join("\n", scan._jdf.inputFiles()).split("\n") if uri]
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -86,34 +85,3 @@ def delete_folder(spark: SparkSession, folder: str) -> None:
     """Delete a scratch folder with all that is in it. Only for folders that the caller made itself."""
     system, location = _resolve(spark, folder)
     system.delete(location, True)
-
-
-def write_files(chunks: DataFrame, folder: str) -> None:
-    """Write rows of ``path`` and ``content`` as named files under ``folder``, from the executors.
-
-    Spark's writers choose their own file names, while a drop is known by its name. Consecutive
-    rows with one path make one file. It is written under a hidden name and then renamed, so a
-    lost or repeated task never leaves half a file in sight.
-    """
-    hadoop, location = _resolve(chunks.sparkSession, folder)
-    hadoop.mkdirs(location)
-    # Arrow calls the scheme s3 where Hadoop calls it s3a.
-    root = re.sub(r"^s3a:", "s3:", location.toString())
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = root.startswith("file:")
-        system, base = (fs.LocalFileSystem(), root.removeprefix("file:")) if local else fs.FileSystem.from_uri(root)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, parts in groupby(rows, key=itemgetter(0)):
-            if path.startswith("/") or ".." in path.split("/"):
-                raise ValueError(f"The path {path!r} leads out of its folder")
-            target = posixpath.join(base, path)
-            partial = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.partial")
-            system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(partial, compression=None) as stream:
-                for _, content in parts:
-                    stream.write(content)
-            system.move(partial, target)
-        yield from ()
-
-    chunks.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()

@@ -1,93 +1,60 @@
 """The folder into which senders upload their files."""
 
-from functools import cached_property
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.functions.columns import is_one_of
+from kilowatch.functions.dates import DateReader, coerce_date
 from kilowatch.functions.paths import is_workbook
 from kilowatch.operators.conform import union_by_name
-from kilowatch.sources import csv_files, filesystem, sheets
-from kilowatch.sources.csv_files import LINES_PER_PIECE, SPLIT_BYTES
+from kilowatch.sources import csv_files, sheets, stores
+from kilowatch.sources.csv_files import SPLIT_BYTES
+from kilowatch.workspace import materialize
 
-_WORKBOOKS_PER_TASK = 100
+_FILES_PER_TASK = 100
 
 
 class LandingFolder:
-    """The files under ``root`` as they are listed when this object is made.
+    """All files under ``root``, whatever their names, as listed when this object is made.
 
-    Paths are relative to the root. As everywhere in Spark, files and folders whose names start
-    with ``_`` or ``.`` are hidden. CSV files above ``split_bytes`` are read by many tasks.
+    Paths are relative to the root. The listing is a table that the executors make and read, so it
+    may be of any length. CSV files above ``split_bytes`` are read by many tasks, to the same rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES, lines_per_piece: int = LINES_PER_PIECE
-    ):
+    def __init__(self, spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES):
         self.spark = spark
         self.root = root
         self._split_bytes = split_bytes
-        self._lines_per_piece = lines_per_piece
-        self._prefix = filesystem.absolute_part(spark, root).rstrip("/") + "/"
-        with filesystem.listing_per_core(spark):
-            self._scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+        self._manifest = materialize(stores.list_files(spark, root))
 
     def paths(self) -> DataFrame:
-        """The ``path`` of every file. It comes from Spark's file index, as scans skip empty files."""
-        uris = self.spark.createDataFrame(pa.table({"uri": pa.array(filesystem.input_files(self._scan), pa.string())}))
-        return uris.select(self._relative(F.col("uri")).alias("path"))
+        return self._manifest.select("path")
 
     def manifest(self) -> DataFrame:
-        """`paths` with each file's ``size_bytes`` and, unless it is empty, ``modified_at``."""
-        details = self._scan.select(
-            self._path.alias("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
-        )
-        return self.paths().join(details, "path", "left").fillna(0, "size_bytes")
+        """Each file's ``path``, ``size_bytes`` and ``modified_at``."""
+        return self._manifest
 
-    def read(self, wanted: DataFrame, day_first: Column | None = None) -> DataFrame:
+    def read(self, wanted: DataFrame, read_date: DateReader = coerce_date) -> DataFrame:
         """The `sheets` rows of the files named in ``wanted.path``. No other file is opened.
 
-        Spark prunes files only by literal names, so the names are fetched. They are a subset of
-        the file index that the session already holds.
+        A file that cannot be opened is unreadable, and affects no other.
         """
-        named = wanted.select("path", is_workbook("path").alias("workbook")).collect()
-        # A scan passes over empty files, so every file also gets a row that says it exists.
-        parts = [
-            self._csv_rows([row.path for row in named if not row.workbook]),
-            self._workbook_rows([row.path for row in named if row.workbook], day_first),
-            wanted.select("path", F.lit(0).cast("long").alias("row_no")),
-        ]
-        return union_by_name(parts)
-
-    def _files(self, paths: list[str]) -> DataFrame:
-        details = [F.col("path").alias("uri"), F.col("_metadata.file_size").alias("size_bytes"), "content"]
-        return self._scan.select(self._path.alias("path"), *details).where(is_one_of("path", paths))
-
-    def _csv_rows(self, paths: list[str]) -> DataFrame:
-        files, is_large = self._files(paths), F.col("size_bytes") > self._split_bytes
-        pieces = csv_files.whole_files(files.where(~is_large))
-        if large := [row.uri for row in files.where(is_large).select("uri").collect()]:
-            pieces = pieces.unionByName(csv_files.split_files(self._lines(large), self._lines_per_piece))
-        return sheets.csv_rows(pieces)
-
-    def _workbook_rows(self, paths: list[str], day_first: Column | None) -> DataFrame | None:
-        if not paths:
-            return None
-        # A scan gives the largest files to one task, and decoding costs far more than dealing them out.
-        tasks = max(min(len(paths), self.spark.sparkContext.defaultParallelism), len(paths) // _WORKBOOKS_PER_TASK)
-        return sheets.workbook_rows(self._files(paths).repartition(tasks, "path"), day_first)
-
-    def _lines(self, files: list[str]) -> DataFrame:
-        literal = ["".join("\\" + c if c in "\\*?[]{}" else c for c in file) for file in files]
-        text = self.spark.read.text(literal, lineSep="\n")
-        details = [F.col("_metadata.file_size").alias("size_bytes"), F.col("_metadata.file_block_start").alias("block")]
-        return text.select(self._path.alias("path"), *details, "value")
-
-    @cached_property
-    def _path(self) -> Column:
-        return self._relative(F.col("_metadata.file_path"))
-
-    def _relative(self, uri: Column) -> Column:
-        escaped = F.replace(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
-        return F.substr(F.url_decode(escaped), F.lit(len(self._prefix) + 1))
+        path, size = F.col("path"), F.coalesce("size_bytes", F.lit(0))
+        is_compressed = F.concat(F.lit("."), F.substring_index(path, ".", -1)).isin(*stores.COMPRESSED_ENDINGS)
+        kind = F.when(is_workbook(path), "workbook").when(is_compressed | (size > self._split_bytes), "long").otherwise("short")
+        listed = wanted.select("path").distinct().join(self._manifest, "path", "left")
+        files = materialize(listed.select("path", size.alias("size_bytes"), kind.alias("kind")))
+        loads = {kind: load for kind, *load in files.groupBy("kind").agg(F.count("*"), F.sum("size_bytes")).collect()}
+
+        def dealt(kind: str, rows: DataFrame, *keys: str) -> DataFrame:
+            count, total = loads.get(kind, (1, 0))
+            tasks = max(min(count, self.spark.sparkContext.defaultParallelism), count // _FILES_PER_TASK, total // self._split_bytes)
+            return rows.where(F.col("kind") == kind).repartition(tasks, "path", *keys)
+
+        pieces = [csv_files.whole_files(stores.read_files(dealt("short", files), self.root))]
+        if "long" in loads:
+            blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(size / self._split_bytes))))
+            pieces.append(csv_files.split_files(stores.read_chunks(dealt("long", blocks, "block"), self.root, self._split_bytes)))
+        rows = [sheets.csv_rows(union_by_name(pieces))]
+        if "workbook" in loads:
+            rows.append(sheets.workbook_rows(stores.read_files(dealt("workbook", files), self.root), read_date))
+        return union_by_name(rows)

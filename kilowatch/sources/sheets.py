@@ -8,14 +8,14 @@ only the one that is read:
 - `BY_NAME`: the eleven tariff columns, and all further ones as ``other_names`` and ``other_values``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.functions.columns import named
-from kilowatch.functions.dates import coerce_date, format_date
+from kilowatch.functions.columns import let, named
+from kilowatch.functions.dates import DateReader, coerce_date, format_date
 from kilowatch.functions.paths import is_workbook
 from kilowatch.operators.joins import lookup
 from kilowatch.profile import DATE_COLUMNS, TARIFF_COLUMNS
@@ -43,22 +43,18 @@ def csv_rows(pieces: DataFrame) -> DataFrame:
         "row_no": row_no,
         "header": F.when(row_no == 0, F.col("header")),
         "cells": F.when(row_no > 0, csv_files.cell_texts("record")),
-        "problem": F.lit(None).cast("string"),
     }))
 
 
-def workbook_rows(files: DataFrame, day_first: Column | None = None) -> DataFrame:
+def workbook_rows(files: DataFrame, read_date: DateReader = coerce_date) -> DataFrame:
     """The rows of workbooks, numbered as in the sheet, with the date columns as MM/dd/yyyy.
 
-    ``day_first`` is a condition on ``path`` for the files whose date texts put the day first.
+    ``read_date`` turns a cell into a day, and may do so differently by the file's ``path``.
     """
     rows = _with_names(decode_workbooks(files)).select("*", F.inline_outer("rows"))
 
     def normalized(name: Column, value: Column) -> Column:
-        day = coerce_date(value)
-        if day_first is not None:
-            day = F.when(day_first, coerce_date(value, day_first=True)).otherwise(day)
-        return F.when(name.isin(*DATE_COLUMNS), format_date(day)).otherwise(value)
+        return F.when(name.isin(*DATE_COLUMNS), format_date(read_date(value))).otherwise(value)
 
     def lost(before: Column, after: Column) -> Column:
         return F.when(after.isNull() & (F.trim(before) != ""), F.concat(F.lit("not a date: "), before))
@@ -102,15 +98,28 @@ def other_cells() -> Column:
 def _with_names(files: DataFrame) -> DataFrame:
     """Work out, once per file, what its columns are called and where the tariff columns are.
 
-    A blank name becomes ``_c<position>``, and a repeated one has its position appended.
+    A blank name becomes ``_c<position>``, and a repeated one has its position appended. If that gives
+    a name which is taken, the position is appended once more, after a run of ``_`` that no name has.
     """
 
-    def unique(name: Column, position: Column) -> Column:
-        repeated = F.size(F.filter("header", lambda other: F.lower(other) == F.lower(name))) > 1
-        numbered = F.concat(F.coalesce(name, F.lit("_c")), position.cast("string"))
-        return F.when(name.isNull() | repeated, numbered).otherwise(name)
+    def numbered(names: Column, separator: Column, may_change: Callable[[Column], Column]) -> Column:
+        def repeats(ordered: Column) -> Column:
+            return F.array_distinct(F.filter(ordered, lambda name, at: name == F.get(ordered, at + 1)))
 
-    renamed = files.withColumn("header", F.transform("header", unique))
+        def renamed(repeated: Column) -> Column:
+            def unique(name: Column, at: Column) -> Column:
+                changes = name.isNull() | (F.array_contains(repeated, F.lower(name)) & may_change(at))
+                return F.when(changes, F.concat(F.coalesce(name, F.lit("_c")), separator, at.cast("string"))).otherwise(name)
+
+            return F.transform(names, unique)
+
+        return let(let(F.sort_array(F.transform(names, lambda name: F.lower(name))), repeats), renamed)
+
+    def without_clashes(names: Column) -> Column:
+        longest = F.coalesce(F.array_max(F.regexp_extract_all(F.array_join(names, ","), F.lit("_+"), 0)), F.lit(""))
+        return numbered(names, F.concat(longest, F.lit("_")), lambda at: ~F.get(names, at).eqNullSafe(F.get("header", at)))
+
+    renamed = files.withColumn("header", let(numbered(F.col("header"), F.lit(""), lambda at: F.lit(True)), without_clashes))
     wanted = f"array{TARIFF_COLUMNS}"
     return renamed.selectExpr("*", "transform(header, name -> lower(name)) AS names").selectExpr(
         "*",
@@ -171,14 +180,34 @@ class Sheets:
         return lookup(rows, unreadable, "path", "anti")
 
     @cached_property
+    def _first_columns(self) -> list[str]:
+        firsts = self._names().groupBy(F.lower("name")).agg(F.min(F.struct("path", "position", "name")).alias("first"))
+        return [row.name for row in firsts.orderBy("first").select("first.name").take(MAX_COLUMNS + 1)]
+
+    def _names(self) -> DataFrame:
+        return self.readable.select("path", F.size("header").alias("width"), F.posexplode("header").alias("position", "name"))
+
+    @property
     def columns(self) -> list[str]:
         """The names in the readable files' headers, ignoring case, as and where they first appear."""
-        names = self.readable.select("path", F.posexplode("header").alias("position", "name"))
-        firsts = names.groupBy(F.lower("name")).agg(F.min(F.struct("path", "position", "name")).alias("first"))
-        columns = [row.name for row in firsts.orderBy("first").select("first.name").take(MAX_COLUMNS + 1)]
-        if len(columns) > MAX_COLUMNS:
+        if len(self._first_columns) > MAX_COLUMNS:
             raise ValueError(f"The files have more than {MAX_COLUMNS} different columns between them")
-        return columns
+        return self._first_columns
+
+    def within_column_limit(self) -> "Sheets":
+        """These files, with the widest made unreadable if all would not fit one table of `MAX_COLUMNS`.
+
+        Files are admitted from the narrowest on. After the first that does not fit, only those
+        that bring no new column are.
+        """
+        if len(self._first_columns) <= MAX_COLUMNS:
+            return self
+        names = self._names().select(F.lower("name").alias("name"), F.struct("width", "path").alias("file"))
+        firsts = materialize(names.groupBy("name").agg(F.min("file").alias("first")))
+        overflowing = firsts.orderBy("first").limit(MAX_COLUMNS + 1).agg(F.max("first")).scalar()
+        refused = lookup(names, materialize(firsts.where(F.col("first") >= overflowing)), "name", "semi").select("file.path").distinct()
+        problems = refused.select("path", F.lit(0).cast("long").alias("row_no"), F.lit("too many columns").alias("problem"))
+        return Sheets(self.rows.unionByName(materialize(problems), allowMissingColumns=True))
 
     def table(self, ensure: Sequence[str] = ()) -> DataFrame:
         """All lines under all columns, and those in ``ensure``: a union by name, padded with nulls."""

@@ -1,46 +1,116 @@
-"""Tables that change by numbered steps, on plain Parquet."""
+"""Tables that change by numbered steps, on plain Parquet.
 
-from pyspark.sql import DataFrame, SparkSession
+A step that dies half way is not seen, and one that is repeated changes nothing. Using a stream's
+batch id as the version thus applies every batch exactly once. No step's work grows with the number
+of steps before it.
+"""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilowatch.sources import filesystem
 from kilowatch.sources.sinks import write_snapshot
 
+_MARK = "_version_"
 
-class VersionedTable:
-    """A folder of ``version=<n>`` tables, each of which counts only once it is marked complete.
 
-    A step that dies half way is not seen, and one that is repeated changes nothing. Using a
-    stream's batch id as the version thus applies every batch exactly once.
-    """
+class VersionedTable:
+    """A table that is written whole. Its two folders take turns, so only the last two versions are kept."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self._slots = [f"{folder}/slot={slot}" for slot in (0, 1)]
 
-    def versions(self, before: int | None = None) -> list[int]:
-        complete = sorted(map(int, filesystem.child_names(self.spark, f"{self.folder}/_complete")))
-        return [version for version in complete if before is None or version < before]
+    def versions(self, before: int | None = None) -> dict[int, str]:
+        """The folder of each complete version."""
+        marks = ((name, slot) for slot in self._slots for name in filesystem.matching_names(self.spark, slot, f"{_MARK}*"))
+        complete = {int(name.removeprefix(_MARK)): slot for name, slot in marks}
+        return {version: slot for version, slot in complete.items() if before is None or version < before}
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as this version, or as the next, and return that version as stored."""
         complete = self.versions()
-        if version is None:
-            version = max(complete, default=-1) + 1
+        newest = max(complete, default=-1)
+        version = newest + 1 if version is None else version
         if version in complete:
-            return self.spark.read.parquet(self._path(version))
-        stored = write_snapshot(df, self._path(version))
-        filesystem.touch(self.spark, f"{self.folder}/_complete/{version}")
+            return self.spark.read.parquet(complete[version])
+        if version < newest:
+            raise ValueError(f"Version {version} is older than the stored version {newest}")
+        slot = next(slot for slot in self._slots if slot != complete.get(newest))
+        stored = write_snapshot(df, slot)
+        filesystem.touch(self.spark, f"{slot}/{_MARK}{version}")
         return stored
 
     def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest version, for tables that are written whole. None if there is none yet."""
-        versions = self.versions(before)
-        return self.spark.read.parquet(self._path(versions[-1])) if versions else None
+        """The newest version. None if there is none yet."""
+        complete = self.versions(before)
+        return self.spark.read.parquet(complete[max(complete)]) if complete else None
+
+
+class AppendedTable:
+    """A table to which each step adds a ``version=<n>`` folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def append(self, df: DataFrame, version: int) -> None:
+        mark = f"{self.folder}/_complete/{version}"
+        if not filesystem.exists(self.spark, mark):
+            write_snapshot(df, f"{self.folder}/version={version}")
+            filesystem.touch(self.spark, mark)
+
+    def all(self) -> DataFrame | None:
+        """The rows of all complete steps. None if there is none yet."""
+        versions = filesystem.child_names(self.spark, f"{self.folder}/_complete")
+        return self.spark.read.parquet(*(f"{self.folder}/version={version}" for version in versions)) if versions else None
+
+
+class DatedTable:
+    """A table of which a step opens and rewrites only the periods that it touches.
+
+    Each period of ``days`` days has two folders that take turns. A `VersionedTable` with one row
+    per period says which of them counts, so a step takes effect when it has written that index.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, day: Column, days: int = 7):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self._day, self._days = day, days
+        self._index = VersionedTable(spark, f"{folder}/index")
+
+    def periods(self, rows: DataFrame, margin: int = 0) -> set[int]:
+        """The periods of these rows, and of the days up to ``margin`` before and after them."""
+        around = rows.select(self._day.alias("day")).distinct().withColumn("shift", F.explode(F.sequence(F.lit(-margin), F.lit(margin))))
+        return {row[0] for row in around.select(self._period(F.date_add("day", "shift"))).collect()}
+
+    def read(self, periods: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of these periods, by default of all, as they were before a version."""
+        return self._read(self._slots(before), periods)
+
+    def merge(self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace each period of ``rows`` by ``combine`` of those and the stored ones, which must keep some."""
+        if version in self._index.versions():
+            return
+        slots, touched = self._slots(version), self.periods(rows)
+        merged = combine(self._read(slots, touched).unionByName(rows)).withColumn("period", self._period(self._day))
+        second = [period for period in touched if slots.get(period) == 0]
+        placed = merged.withColumn("slot", F.col("period").isin(second).cast("int")).hint("rebalance", "period")
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period", "slot").parquet(f"{self.folder}/rows")
+        slots |= {period: int(period in second) for period in touched}
+        entries = F.lit([list(entry) for entry in slots.items()]).cast("array<array<int>>")
+        self._index.write(self.spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry")), version)
+
+    def _period(self, day: Column) -> Column:
+        return F.coalesce(F.floor(F.unix_date(day) / self._days).cast("int"), F.lit(-(2**31)))
 
-    def all(self, before: int | None = None) -> DataFrame | None:
-        """The rows of all versions, for tables that are appended to. None if there is none yet."""
-        versions = self.versions(before)
-        return self.spark.read.parquet(*map(self._path, versions)) if versions else None
+    def _slots(self, before: int | None) -> dict[int, int]:
+        index = self._index.latest(before)
+        return {} if index is None else dict(row.entry for row in index.collect())
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+    def _read(self, slots: dict[int, int], periods: Iterable[int] | None) -> DataFrame:
+        chosen = sorted(slots.keys() & set(slots if periods is None else periods))
+        folders = [f"{self.folder}/rows/period={period}/slot={slots[period]}" for period in chosen]
+        with filesystem.listing_per_core(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*folders)

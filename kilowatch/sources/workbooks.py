@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from kilowatch.profile import MISSING_TOKENS
+from kilowatch.sources.csv_files import CANNOT_OPEN
 
 _CHUNK_SCHEMA = "path string, header array<string>, problem string, rows array<struct<row_no int, cells array<string>>>"
 _ROWS_PER_CHUNK = 5_000
@@ -52,9 +53,9 @@ def decode_workbooks(files: DataFrame, sheet: int = 0) -> DataFrame:
     return files.select("path", "content").mapInArrow(decode, _CHUNK_SCHEMA)
 
 
-def _chunks(content: bytes, sheet: int) -> Iterator[dict]:
+def _chunks(content: bytes | None, sheet: int) -> Iterator[dict]:
     if not content:
-        yield {"problem": "empty file"}
+        yield {"problem": CANNOT_OPEN if content is None else "empty file"}
         return
     try:
         rows = _sheet_rows(zipfile.ZipFile(io.BytesIO(content)), sheet)

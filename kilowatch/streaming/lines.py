@@ -17,10 +17,10 @@ _COUNTS = ("line_count", "expired_count", "undated_count")
 
 
 def follow_history(lines: DataFrame, aliases: DataFrame, home: StreamHome) -> StreamingQuery:
-    """Standardise every line and append it, exactly once, to ``home.table().all()``."""
+    """Standardise every line and append it, exactly once, to ``home.history().all()``."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        home.table().write(standardize(batch, aliases), batch_id)
+        home.history().append(standardize(batch, aliases), batch_id)
 
     return home.start(lines, step)
 

@@ -13,33 +13,31 @@ from kilowatch.sources.sheets import Sheets, in_layout
 from kilowatch.streaming.runner import StreamHome
 from kilowatch.workspace import materialize
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _IDENTITY = ["path", "size_bytes", "modified_at"]
 
 
 def refresh_incrementally(run: DailyRun) -> DataFrame:
-    """Refresh the snapshots if files have landed that no earlier call has seen, then check them.
+    """Refresh the snapshots if files have landed or changed since the last call, then check them.
 
-    The check runs either way, since tariffs expire while nothing arrives; its row is returned. A
-    file that is overwritten under its old name starts no refresh, but the next one reads it again.
+    The check runs either way, since tariffs expire while nothing arrives; its row is returned. If
+    no file has an end date column, the snapshots are kept and the check raises `MissingColumns`.
+    The listing is stored only after the refresh, so a call that dies is made up for by the next.
     """
-    home = StreamHome(run.spark, run.outputs.incremental)
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    with filesystem.listing_per_core(run.spark):
-        arrivals = run.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(run.landing)
-        home.start(arrivals.select("path"), lambda _batch, _batch_id: _refresh(run, home)).awaitTermination()
-    if not filesystem.exists(run.spark, run.outputs.standardized):
-        _refresh(run, home)
+    home, landing = StreamHome(run.spark, run.outputs.incremental), LandingFolder(run.spark, run.landing)
+    seen = home.table("seen")
+    before = seen.latest() if filesystem.exists(run.spark, run.outputs.standardized) else None
+    if before is None or not landing.manifest().join(before, _IDENTITY, "anti").isEmpty():
+        _refresh(run, home, landing)
+        seen.write(landing.manifest())
     run.publish()
     return run.check()
 
 
-def _refresh(run: DailyRun, home: StreamHome) -> None:
+def _refresh(run: DailyRun, home: StreamHome, landing: LandingFolder) -> None:
     """Choose among all files, not just the new ones, so that a late old drop displaces nothing.
 
     Only chosen files that are new or changed are decoded; the others' rows are carried over.
     """
-    landing = LandingFolder(run.spark, run.landing)
     newest = materialize(run.choose(landing))
     chosen = materialize(landing.manifest().join(newest, "path", "semi"))
 
@@ -49,10 +47,11 @@ def _refresh(run: DailyRun, home: StreamHome) -> None:
     if earlier is not None:
         known = materialize(chosen.join(earlier.where(F.col("row_no") == 0), _IDENTITY, "semi"))
     unknown = chosen.join(known, "path", "anti")
-    rows = lookup(in_layout(landing.read(unknown, run.settings.day_first)), chosen, "path")
+    rows = lookup(in_layout(landing.read(unknown, run.settings.read_date)), chosen, "path")
     if earlier is not None:
         rows = rows.unionByName(lookup(earlier, known.select("path"), "path", "semi"))
 
-    # The first files to land need not have all the columns between them.
-    run.write_raw(Intake(newest, Sheets(decoded.write(rows))), ensure=REQUIRED_COLUMNS)
+    # The first files to land need not have all the columns between them, but an end date is never made up.
+    padded = tuple(name for name in REQUIRED_COLUMNS if name != "fin_tarifa")
+    run.write_raw(Intake(newest, Sheets(decoded.write(rows)).within_column_limit()), ensure=padded)
     run.write_standardized()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kilowatch.sources.versions import VersionedTable
+from kilowatch.sources.versions import AppendedTable, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,9 @@ class StreamHome:
     def table(self, name: str = "result") -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
+    def history(self) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/history")
+
     def start(self, stream: DataFrame, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``step`` with each micro-batch and its id. After a crash it gets the last one again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

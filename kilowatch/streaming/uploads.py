@@ -11,12 +11,14 @@ from kilowatch.operators.joins import lookup
 from kilowatch.operators.tariffs import DROP_KEY
 from kilowatch.operators.uploads import latest_uploads
 from kilowatch.profile import DEFAULT_NAMING, Naming
+from kilowatch.sources.versions import DatedTable
 from kilowatch.streaming.runner import StreamHome
 from kilowatch.workspace import materialize
 
 _LOAD_HOURS = 24
 _UPLOAD = ("path", "uploaded_at", "upload_id", "size_bytes")
 _TOTALS = ("upload_count", "total_bytes", "empty_count")
+_EVENT = "upload_id bigint, feed string, drop_date date, at timestamp_ntz"
 
 
 def follow_latest_drops(
@@ -36,25 +38,25 @@ def follow_latest_drops(
 def follow_upload_counts(uploads: DataFrame, home: StreamHome) -> StreamingQuery:
     """Keep the uploads, bytes and empty files per day and kind in ``home.table().latest()``.
 
-    The ids seen so far are appended to a table of their own. A repeat has the same upload day as
-    its original, so a batch only reads the ids of the days that it spans.
+    The ids seen so far are kept by the week of their upload. A repeat has the same upload day as
+    its original, so a batch only opens the weeks that it touches.
     """
-    seen, totals = home.table("seen"), home.table()
+    seen = DatedTable(home.spark, f"{home.folder}/seen", "upload_id bigint, upload_day date", F.col("upload_day"))
+    totals = home.table()
     kind = F.when(paths.is_workbook("path"), "xlsx").when(paths.is_csv("path"), "csv").otherwise("other")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("upload_id", F.to_date("uploaded_at").alias("upload_day"), kind.alias("kind"), "size_bytes")
-        fresh = arrived.distinct()
-        if (earlier := seen.all(before=batch_id)) is not None:
-            days = arrived.agg(F.min("upload_day"), F.max("upload_day")).first()
-            fresh = fresh.join(earlier.where(F.col("upload_day").between(*days)), "upload_id", "anti")
-        added = seen.write(fresh, batch_id).groupBy("upload_day", "kind").agg(
+        arrived = materialize(arrived.distinct())
+        fresh = arrived.join(seen.read(seen.periods(arrived), before=batch_id), "upload_id", "anti")
+        added = fresh.groupBy("upload_day", "kind").agg(
             F.count("*").alias("upload_count"),
             F.sum("size_bytes").alias("total_bytes"),
             F.count_if(F.col("size_bytes") == 0).alias("empty_count"),
         )
         both = union_by_name([added, totals.latest(before=batch_id)])
         totals.write(both.groupBy("upload_day", "kind").agg(*[F.sum(name).alias(name) for name in _TOTALS]), batch_id)
+        seen.merge(arrived.select("upload_id", "upload_day"), batch_id, DataFrame.distinct)
 
     return home.start(uploads, step)
 
@@ -64,10 +66,10 @@ def follow_loads(
 ) -> StreamingQuery:
     """Match each upload of a drop with the first load of that drop in the following 24 hours.
 
-    Either may be read first. Each batch appends its uploads and loads to a table of events, and
+    Either may be read first. Each batch adds its uploads and loads to the events of their weeks, and
     matches again only the drops that it touches. Read the outcome with `load_latency`.
     """
-    events, matches = home.table("events"), home.table()
+    events, matches = DatedTable(home.spark, f"{home.folder}/events", _EVENT, F.to_date("at")), _matches(home)
     stream = union_by_name([
         uploads.select("upload_id", "path", F.col("uploaded_at").alias("at")),
         lines.select(*DROP_KEY, F.col("arrived_at").alias("at")),
@@ -77,22 +79,27 @@ def follow_loads(
         rows = materialize(batch.distinct())
         is_upload = F.col("upload_id").isNotNull()
         drops = find_drops(rows.where(is_upload).drop(*DROP_KEY), feeds, naming).dropna(subset="drop_date")
-        fresh = union_by_name([drops, rows.where(~is_upload)]).select("upload_id", *DROP_KEY, "at")
-        related = fresh = events.write(fresh, batch_id)
-        if (earlier := events.all(before=batch_id)) is not None:
-            day = F.to_date("at")
-            first, last = fresh.agg(F.date_sub(F.min(day), 1), F.date_add(F.max(day), 2)).first()
-            nearby = earlier.where(F.col("at").between(*[F.lit(end).cast("timestamp_ntz") for end in (first, last)]))
-            related = fresh.unionByName(lookup(nearby, fresh.select(*DROP_KEY).distinct(), DROP_KEY, "semi"))
-        matches.write(_next_loads(related), batch_id)
+        fresh = materialize(union_by_name([drops, rows.where(~is_upload)]).select("upload_id", *DROP_KEY, "at"))
+        nearby = events.read(events.periods(fresh, margin=1), before=batch_id)
+        related = materialize(fresh.unionByName(lookup(nearby, fresh.select(*DROP_KEY).distinct(), DROP_KEY, "semi")))
+        matches.merge(materialize(_next_loads(related)), batch_id, _earliest_loads)
+        events.merge(fresh, batch_id, DataFrame.distinct)
 
     return home.start(stream, step)
 
 
 def load_latency(home: StreamHome) -> DataFrame:
     """Every upload that `follow_loads` has seen, with its load and the wait, or nulls if it has none."""
-    best = home.table().all().groupBy("upload_id", *DROP_KEY, "at").agg(F.min("loaded_at").alias("loaded_at"))
-    return best.select("upload_id", *DROP_KEY, "loaded_at", F.timestamp_diff("SECOND", "at", "loaded_at").alias("wait_seconds"))
+    wait = F.timestamp_diff("SECOND", "at", "loaded_at").alias("wait_seconds")
+    return _matches(home).read().select("upload_id", *DROP_KEY, "loaded_at", wait)
+
+
+def _matches(home: StreamHome) -> DatedTable:
+    return DatedTable(home.spark, f"{home.folder}/matches", f"{_EVENT}, loaded_at timestamp_ntz", F.to_date("at"))
+
+
+def _earliest_loads(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("upload_id", *DROP_KEY, "at").agg(F.min("loaded_at").alias("loaded_at"))
 
 
 def _next_loads(events: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Reading CSV files and workbooks. The files, and the damage in them, are made up."""
 
+import bz2
+import gzip
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from kilowatch.sources import csv_files, filesystem, sheets, sinks
+from kilowatch.sources import csv_files, sheets, sinks, stores
 from kilowatch.sources.landing import LandingFolder
 from kilowatch.sources.workbooks import decode_workbooks
 from tests.archives import BOM, csv_file, land, workbook, workbook_from_xml
@@ -31,6 +33,7 @@ def tangled() -> dict[str, bytes]:
     return {
         "unix.csv": csv_file(rows, lineterminator="\n") + b'5" pipe,x,y\n\n' + csv_file(rows[:50]),
         "odd [name] {1}+%20.csv": (BOM + "\r\n" * 9).encode() + csv_file(rows) + b'1,2,"cut\nshort',
+        "marks.csv": (BOM + "a,b,c\n" + f"{BOM}x,{BOM}y,z\n" * 40).encode(),
         "cut in a letter.csv": csv_file(rows[:20]) + b'1,2,"Espa\xc3',
         "cut after a line.csv": BOM.encode() + csv_file(rows[:20]) + b'1,2,"cut\n',
     }
@@ -41,11 +44,22 @@ def expected_lines(files: dict[str, bytes]) -> list[tuple]:
     return [(path, number, table[0], cells) for path, table in tables.items() for number, cells in enumerate(table) if number]
 
 
-def test_a_landed_file_reads_the_same_when_split_over_tasks(spark, tmp_path, tangled):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    landing = LandingFolder(session, land(tmp_path, tangled), split_bytes=100, lines_per_piece=7)
-    assert_same_rows(numbered_lines(landing.read(landing.paths())), expected_lines(tangled))
+@pytest.mark.parametrize("split_bytes", [150, 10**6])
+def test_a_landed_file_reads_the_same_however_it_is_split_or_compressed(spark, tmp_path, tangled, split_bytes):
+    plain = tangled | {"a.csv.gz": tangled["unix.csv"], "b.csv.bz2": tangled["marks.csv"], "misnamed.csv.gz": tangled["marks.csv"]}
+    landed = plain | {"a.csv.gz": gzip.compress(plain["a.csv.gz"]), "b.csv.bz2": bz2.compress(plain["b.csv.bz2"])}
+    landing = LandingFolder(spark, land(tmp_path, landed), split_bytes)
+    assert_same_rows(numbered_lines(landing.read(landing.paths())), expected_lines(plain))
+
+
+def test_a_file_that_cannot_be_opened_is_the_only_one_to_fail(spark, tmp_path):
+    whole = gzip.compress(b"a\n" + b"".join(b"%d\n" % number for number in range(5000)))
+    landing = LandingFolder(spark, land(tmp_path, {"torn.csv.gz": whole[:-99], "empty.csv.gz": b"", "10:30 fine.csv": "a\n1"}), 1000)
+    wanted = landing.paths().union(spark.createDataFrame([("gone.csv",), ("gone.xlsx",), ("gone.csv.gz",)], "path string"))
+    read = sheets.Sheets.staged(landing.read(wanted))
+    failed = dict.fromkeys(["torn.csv.gz", "gone.csv", "gone.xlsx", "gone.csv.gz"], csv_files.CANNOT_OPEN)
+    assert dict(rows_of(read.files.select("path", "problem"))) == failed | {"empty.csv.gz": "no header", "10:30 fine.csv": None}
+    assert read.lines.count() == 1
 
 
 def test_an_archived_file_reads_the_same_when_dealt_out(spark, tangled):
@@ -80,14 +94,22 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, tmp_path
     assert_same_rows(sinks.read_csv(spark, str(tmp_path / "export"), table.schema), rows)
 
 
-def test_the_manifest_lists_empty_files_too(spark, tmp_path):
-    landing = LandingFolder(spark, land(tmp_path, {"a/b c/full.csv": "x\n", "a/empty.csv": "", "_hidden": "x"}))
-    assert_same_rows(landing.manifest().select("path", "size_bytes"), [("a/b c/full.csv", 2), ("a/empty.csv", 0)])
+def test_the_manifest_lists_every_file_that_a_sender_made(spark, tmp_path):
+    sent = {"a/b c/full.csv": "x\n", "a/empty.csv": "", "_hidden": "x", ".a/_b/.c": "x", "a/10:30.csv": "x", "a/.lone.crc": "x"}
+    landing = LandingFolder(spark, land(tmp_path, sent | {"a/.empty.csv.crc": "x", f"a/.{'0' * 32}.partial": "x"}))
+    assert_same_rows(landing.manifest().select("path", "size_bytes"), [(path, len(text)) for path, text in sent.items()])
+
+
+def test_generated_column_names_never_clash(spark):
+    files = {"1.csv": b"a,b,c,d,e,f,x,x,x6,,_C9,x6_6\n0,1,2,3,4,5,6,7,8,9,10,11"}
+    table = sheets.Sheets.staged(sheets.file_rows(as_files(spark, files))).table()
+    assert table.columns[6:] == ["x6__6", "x7", "x6", "_c9__9", "_C9", "x6_6"]
+    assert_same_rows(table, [tuple(map(str, range(12)))])
 
 
 def test_no_file_is_written_outside_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leads out of its folder"):
-        filesystem.write_files(as_files(spark, {"../escaped.csv": b"x"}), str(tmp_path / "inside"))
+        stores.write_files(as_files(spark, {"../escaped.csv": b"x"}), str(tmp_path / "inside"))
     assert not (tmp_path / "escaped.csv").exists()
 
 

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kilowatch.functions import dates, names, numbers, paths
-from kilowatch.functions.columns import is_one_of
 from kilowatch.profile import Naming
 from tests.brute_force import us_date
 
@@ -113,7 +112,8 @@ def test_only_the_last_extension_of_a_workbook_changes(spark):
     assert_maps(spark, paths.csv_path, {"a.xlsx/b.xlsx": "a.xlsx/b.csv", "b.XLSX": None, "b.csv": None})
 
 
-def test_membership_survives_quotes_and_backslashes(spark):
-    listed = [f"file {number}" for number in range(30)] + ["it's", "a\\b", "ñ ${x}"]
-    expected = dict.fromkeys(listed, True) | {"its": False, "a\\\\b": False, "": False}
-    assert_maps(spark, lambda name: is_one_of(name, listed), expected)
+def test_further_date_formats_have_to_be_asked_for(spark):
+    day = date(2024, 1, 5)
+    expected = {"2024/01/05": day, " 2024-01-05T10:00:00": day, "1/5/2024": day, "2024/13/05": None, "5.1.2024": None}
+    assert_maps(spark, lambda text: dates.coerce_date(text, formats=["yyyy/MM/dd", "yyyy-MM-dd'T'HH:mm:ss"]), expected)
+    assert_maps(spark, dates.coerce_date, {"2024/01/05": None})

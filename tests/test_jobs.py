@@ -1,5 +1,6 @@
 """What the file jobs write, replace and leave alone. All files are made up."""
 
+import gzip
 import json
 import uuid
 from dataclasses import replace
@@ -17,7 +18,7 @@ from kilowatch.jobs.daily import DailyRun
 from kilowatch.jobs.intake import FailedFeeds
 from kilowatch.jobs.settings import Settings
 from kilowatch.operators.conform import MissingColumns
-from kilowatch.sources import sinks
+from kilowatch.sources import sheets, sinks
 from kilowatch.sources.catalog import register_table
 from kilowatch.streaming.refresh import refresh_incrementally
 from tests.archives import csv_file, land, workbook
@@ -103,6 +104,54 @@ def test_a_resumed_run_continues_from_its_raw_snapshot(site):
     assert list(site.alerts()) == ["run"]
 
 
+def test_a_resumed_repeat_does_not_keep_the_first_attempts_snapshot(site):
+    site.land({"hn_20240501.csv": drop("12/31/2030")}).run("day").execute()
+    stopped = site.land({"hn_20240601.csv": drop("1/1/2024")}).run("day")
+    stopped.write_raw(stopped.read_newest())
+    assert {row.status_code for row in site.run("day").execute(resume=True).collect()} == {200}
+    assert site.ends() == [date(2024, 1, 1)]
+
+    snapshot = files_in(f"{site.output}/standardized")
+    site.run("day").execute(resume=True)
+    assert files_in(f"{site.output}/standardized") == snapshot
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_the_newest_drop_wins_whatever_its_path(site, incremental):
+    def status(run_id: str) -> int:
+        return (refresh_incrementally(site.run(run_id)) if incremental else site.run(run_id).execute()).first().status_code
+
+    site.land({f"{feed}_20240401.csv": drop("12/31/2030") for feed in ("hn", "sv", "gt", "bo")})
+    assert status("first") == 204
+    expired = csv_file(drop("6/1/2024"))
+    paths = ["rates_hn/_new/rate_hn_20240601.csv", "rates_sv/.rate_sv_20240601.csv", "rates_gt/10:30 rate_gt_20240601.csv"]
+    land(site.landing, dict.fromkeys(paths, expired) | {"rates_bo/rate_bo_20240601.csv.gz": gzip.compress(expired)})
+    assert status("second") == 200 and site.ends() == [date(2024, 6, 1)] * 4
+
+
+def test_a_very_wide_header_fails_only_its_own_feed(site):
+    wide = drop("6/1/2024", **{f"column {number}": "x" for number in range(sheets.MAX_COLUMNS)})
+    report = site.land({"hn_20240501.csv": drop("9/1/2024", nota="x"), "sv_20240501.csv": wide}).run().execute()
+    assert_same_rows(report.dropna(subset="path").select("feed", "reason"), [("hn", None), ("sv", "too many columns")])
+    assert site.ends() == [date(2024, 9, 1)]
+
+
+def test_a_feed_may_be_given_its_own_date_formats(site):
+    site.land({"hn_20240501.xlsx": drop("2024/09/01"), "gt_20240501.xlsx": drop("2024/09/01")})
+    report = site.run(date_formats={"hn": ["yyyy/MM/dd"]}).execute()
+    assert_same_rows(report.dropna(subset="path").select("feed", "outcome"), [("hn", "loaded"), ("gt", "unreadable")])
+    assert site.ends() == [date(2024, 9, 1)]
+
+
+def test_an_incremental_run_without_end_dates_keeps_its_snapshot_but_gives_no_verdict(site):
+    site.land({"hn_20240501.csv": [[*HEADER[:-1], "vence"], drop("1/1/2020")[1]]})
+    for run_id in ("first", "idle"):
+        with pytest.raises(MissingColumns, match="fin_tarifa"):
+            refresh_incrementally(site.run(run_id))
+    assert [row.vence for row in site.spark.table(site.settings.table).collect()] == ["1/1/2020"]
+    assert refresh_incrementally(site.land({"hn_20240501.csv": drop("1/1/2020")}).run("mended")).first().status_code == 200
+
+
 def test_a_missing_column_fails_before_anything_is_written(site):
     with pytest.raises(MissingColumns, match="fin_tarifa"):
         site.land({"hn_20240501.csv": [HEADER[:-1]]}).run().execute()

@@ -1,15 +1,18 @@
 """The streaming jobs, fed out of order and crashed between storing a batch and committing it."""
 
 import random
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kilowatch.operators.conform import standard_view
 from kilowatch.plans import ARCHIVE_END
 from kilowatch.sources.tables import SCHEMAS, Archive
-from kilowatch.sources.versions import VersionedTable
+from kilowatch.sources.versions import AppendedTable, DatedTable, VersionedTable
 from kilowatch.streaming import lines, uploads
 from kilowatch.streaming.runner import StreamHome
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -33,7 +36,7 @@ STARTS = {
 RESULTS = {
     "stream_latest_drops": lambda home: home.table().latest().select("feed", "path", "drop_date", "size_bytes", "uploaded_at"),
     "stream_load_latency": uploads.load_latency,
-    "stream_standardize_lines": lambda home: standard_view(home.table().all(), "line_id", "feed", "drop_date"),
+    "stream_standardize_lines": lambda home: standard_view(home.history().all(), "line_id", "feed", "drop_date"),
 }
 
 
@@ -64,8 +67,9 @@ def outcomes(ahead, spark, odd_dir, tmp_path_factory):
         table, home = Archive(spark, odd_dir).read, StreamHome(spark, str(folder / name))
         with pytest.raises(StreamingQueryException, match="power cut"):
             STARTS[name](stream, table, CrashingHome(spark, home.folder)).awaitTermination()
-        STARTS[name](stream, table, home).awaitTermination()
-        assert home.table().versions() == list(range(BATCHES))
+        resumed = STARTS[name](stream, table, home)
+        resumed.awaitTermination()
+        assert [progress.batchId for progress in resumed.recentProgress] == list(range(1, BATCHES))
         assert_matches_sql(RESULTS[name](home) if name in RESULTS else home.table().latest(), name, odd_dir)
 
     return ahead(check)
@@ -76,11 +80,37 @@ def test_a_crashed_stream_loses_and_repeats_nothing(request, outcomes, name):
     outcomes[request.node.nodeid].result()
 
 
-def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.write(spark.range(1))
+def test_an_appended_step_counts_only_once_it_is_complete(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path))
+    table.append(spark.range(1), 0)
     spark.range(5, 9).write.parquet(str(tmp_path / "version=1"))
     assert_same_rows(table.all(), [(0,)])
-    table.write(spark.range(1, 2))
-    table.write(spark.range(7, 8), version=1)
+    table.append(spark.range(1, 2), 1)
+    table.append(spark.range(7, 8), 1)
     assert_same_rows(table.all(), [(0,), (1,)])
+
+
+def test_a_version_counts_only_once_it_is_complete_and_old_ones_are_retired(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for version in range(5):
+        table.write(spark.range(version, version + 1))
+    table.write(spark.range(7, 8), version=4)
+    assert sorted(table.versions()) == [3, 4] and len(list(tmp_path.iterdir())) == 2
+    assert_same_rows(table.latest(before=4), [(3,)])
+    spark.range(5, 9).write.mode("overwrite").parquet(table.versions()[3])
+    assert_same_rows(table.latest(), [(4,)])
+
+
+def test_the_fiftieth_batch_opens_no_more_folders_than_the_fifth(spark, tmp_path):
+    table, opened = DatedTable(spark, str(tmp_path), "id bigint, day date", F.col("day")), {}
+    for batch in range(50):
+        day = F.date_add(F.lit(date(2024, 1, 1) + timedelta(batch)), -7 * F.col("id").cast("int"))
+        rows = spark.range(2, numPartitions=1).select(F.lit(batch).cast("long").alias("id"), day.alias("day"))
+        if batch in (4, 49):
+            touched = table.read(table.periods(rows), before=batch)
+            opened[batch] = len({path.rpartition("/")[0] for path in touched.inputFiles()})
+        table.merge(rows, batch, DataFrame.distinct)
+    table.merge(rows.withColumn("id", F.lit(-1).cast("long")), 49, DataFrame.distinct)
+    assert 0 < opened[49] <= opened[4] and len(list(tmp_path.glob("rows/*/*"))) <= 2 * 9
+    assert_same_rows(table.read().select("id"), [(batch,) for batch in range(50)] * 2)
+    assert table.read(before=49).count() == 98
