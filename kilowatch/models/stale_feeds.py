@@ -1,7 +1,7 @@
 """Which feeds will trigger the expiry alert some weeks from now.
 
-The archive is replayed at earlier days, one horizon apart. What was known on each of them, and
-whether the feed was stale on the next, are the examples for a logistic regression.
+The archive is replayed at earlier days, one horizon apart, back to its first arrival. What was known
+on each of them, and whether the feed was stale on the next, are the examples for a logistic regression.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,6 @@ from kilowatch.models.logistic import fit_probability
 from kilowatch.operators.tariffs import DROP_KEY, per_feed
 from kilowatch.workspace import materialize
 
-_REPLAYS = 18
-
 
 def predict_stale(lines: DataFrame, known_on: date, target: date) -> DataFrame:
     """Per feed, the ``probability`` of being stale on ``target``, from what arrived by ``known_on``.
@@ -26,7 +24,9 @@ def predict_stale(lines: DataFrame, known_on: date, target: date) -> DataFrame:
     horizon = (target - known_on).days
     if horizon <= 0:
         raise ValueError("The target must lie after the day of the prediction")
-    days = [known_on - timedelta(horizon * back) for back in range(_REPLAYS, -2, -1)]
+    first_arrival = lines.agg(F.min(F.to_date("arrived_at"))).first()[0] or known_on
+    replays = max((known_on - first_arrival).days // horizon, 0)
+    days = [known_on - timedelta(horizon * back) for back in range(replays, -2, -1)]
     features = _features(horizon)
     states = _states(lines, days).withColumns({**features, "outcome": F.lead("stale").over(per_feed("day"))})
     described = materialize(states.select("feed", "day", "outcome", *features))

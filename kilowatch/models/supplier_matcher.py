@@ -15,8 +15,10 @@ from kilowatch.operators.joins import lookup, shuffle_partitions
 from kilowatch.workspace import materialize
 
 _DICTIONARY_WEIGHT = 3
-# Shorter words become other words when they lose a letter, and longer ones are not typed by hand.
-_TYPO_LENGTHS = (5, 40)
+# Shorter words become other words when they lose a letter.
+_SHORTEST_TYPO = 5
+# From this length on, such as in a name that lost its spaces, a word's clues are its runs of letters.
+_LONG_WORD, _RUN_LETTERS = 40, 12
 _FEATURES = ("strength", "dominance", "best_word", "unknown_vote")
 # Voters 0 and 1 each learn without one half of the reviews and are tried on it; the last sees all.
 _FULL = 2
@@ -50,7 +52,9 @@ def _with_clues(df: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.upper(strip_accents("spelling")), F.lit(r"[\p{L}\d]+"), 0))
     word = F.col("word")
     typos = F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.overlay(word, F.lit(""), at, 1))
-    clues = F.when(F.length(word).between(*_TYPO_LENGTHS), F.array_union(F.array(word), typos)).otherwise(F.array(word))
+    runs = F.transform(F.sequence(F.lit(1), F.length(word) - _RUN_LETTERS + 1), lambda at: word.substr(at, F.lit(_RUN_LETTERS)))
+    parts = [F.array(word), F.when(F.length(word).between(_SHORTEST_TYPO, _LONG_WORD), typos), F.when(F.length(word) >= _LONG_WORD, runs)]
+    clues = F.array_distinct(F.flatten(F.array_compact(F.array(*parts))))
     spread = df.repartition(shuffle_partitions(df.sparkSession))
     return spread.withColumn("word", F.explode(words)).withColumn("clue", F.explode(clues))
 

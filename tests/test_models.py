@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from kilowatch.models import stale_feeds
 from kilowatch.models.price_forecast import forecast_prices
 from kilowatch.models.stale_feeds import predict_stale
 from kilowatch.plans import predictions
@@ -42,6 +43,31 @@ def test_the_matcher_sees_through_typos_and_wrong_reviews(spark, tmp_path):
     assert_same_rows(predictions.learn_supplier_matcher(spark, folder).select("spelling", "predicted"), later)
 
 
+def test_a_typo_in_a_very_long_word_is_matched(spark, tmp_path):
+    rng = random.Random(0)
+    words = {f"W{number}": "".join(rng.choices("ABCDEFGHIJ", k=60)) for number in range(12)}
+    earlier = [(word[:at] + word[at + 1:], code, date(2023, 1, 1)) for code, word in words.items() for at in (5, 25, 45)]
+    later = [(f"{word[:33]}Z{word[34:]}", code, date(2024, 1, 1)) for code, word in words.items()]
+    folder = write_archive(
+        tmp_path,
+        supplier_aliases=[{"full_name": word, "short_name": code} for code, word in words.items()],
+        spelling_reviews=[
+            {"review_id": number, "spelling": spelling, "short_name": code, "reviewed_on": day}
+            for number, (spelling, code, day) in enumerate(earlier + later)
+        ],
+    )
+    assert_same_rows(predictions.learn_supplier_matcher(spark, folder).select("spelling", "predicted"), [row[:2] for row in later])
+
+
+def test_stale_feeds_are_learned_from_the_first_arrival_on(spark, tmp_path, monkeypatch):
+    arrivals = [datetime(2019, 1, 3), datetime(2024, 1, 3)]
+    rows = [{"line_id": number, "feed": "bo", "drop_date": at.date(), "arrived_at": at} for number, at in enumerate(arrivals)]
+    learned = []
+    monkeypatch.setattr(stale_feeds, "fit_probability", lambda examples, *_: learned.append(examples) or F.lit(0.5))
+    predict_stale(Archive(spark, write_archive(tmp_path, rate_lines=rows)).read("rate_lines"), date(2024, 2, 10), date(2024, 3, 10))
+    assert learned[0].agg(F.min("day")).first()[0] < date(2019, 2, 3)
+
+
 def test_the_matcher_agrees_with_most_later_reviews(spark, sample_dir):
     rows = predictions.learn_supplier_matcher(spark, sample_dir).collect()
     later = connect(sample_dir).sql("SELECT review_id FROM spelling_reviews WHERE reviewed_on >= '2023-10-01'").fetchall()
