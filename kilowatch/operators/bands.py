@@ -54,18 +54,22 @@ def band_breaks(current: DataFrame) -> DataFrame:
 def monthly_bills(current: DataFrame, on: date, consumptions: Sequence[int]) -> DataFrame:
     """What each of ``consumptions``, in kWh, costs in a month under each category with a flat rate.
 
-    Every band prices its own block of the consumption, and the fixed charges come on top. The
-    ``total`` is null unless the blocks add up to the consumption. Time-of-day and power charges
-    depend on more than the kWh and are left out.
+    Every band prices its own block of the consumption, and the fixed charges of the band that holds
+    the consumption come on top. The ``total`` is null unless the blocks add up to the consumption
+    and every fixed charge has a readable band. Time-of-day and power charges depend on more than
+    the kWh and are left out.
     """
     rates = _with_limits(in_force(current, [on], ["precio_kwh", "tarifa_cargo"]))
     priced = rates.withColumn("kwh", F.explode(F.lit(list(consumptions))))
     is_energy = (F.col("tipo_de_cargo") == ENERGY_CHARGE) & F.col("precio_kwh").isNotNull()
     block = F.when(is_energy, F.greatest(F.least("kwh", "up_to") - F.col("above"), F.lit(0)))
+    starts_below = (F.col("above") == 0) | (F.col("above") < F.col("kwh"))
+    holds = starts_below & (F.col("kwh") <= F.coalesce("up_to", "kwh"))
     bills = priced.groupBy(*_CATEGORY, "kwh").agg(
         F.sum(block).alias("priced_kwh"),
         F.sum(block * F.col("precio_kwh")).cast(_MONEY).alias("energy_cost"),
-        F.coalesce(F.sum("tarifa_cargo"), F.lit(0)).cast(_MONEY).alias("fixed_charge"),
+        F.coalesce(F.sum(F.when(holds, F.col("tarifa_cargo"))), F.lit(0)).cast(_MONEY).alias("fixed_charge"),
+        F.bool_and(F.col("tarifa_cargo").isNull() | F.col("above").isNotNull()).alias("legible"),
     )
-    total = F.when(F.col("priced_kwh") == F.col("kwh"), F.col("energy_cost") + F.col("fixed_charge"))
-    return bills.dropna(subset="priced_kwh").withColumn("total", total.cast(_MONEY))
+    total = F.when((F.col("priced_kwh") == F.col("kwh")) & F.col("legible"), F.col("energy_cost") + F.col("fixed_charge"))
+    return bills.dropna(subset="priced_kwh").withColumn("total", total.cast(_MONEY)).drop("legible")

@@ -1,61 +1,101 @@
 """An exact join on edit distance that never compares all names with all others."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.operators.joins import shuffle_partitions
+from kilowatch.operators.joins import lookup, shuffle_partitions
+from kilowatch.workspace import materialize
 
-# Deletion variants grow with a power of the length, so longer names are matched by segments.
-_LONG_NAME = 96
+# Deletion variants grow with a power of the length, so longer texts are matched by segments.
+_LONG_TEXT = 40
+# A segment that more entries share than this is too weak a key, and its bucket is subdivided.
+_CROWD = 32
 
 
 def near_pairs(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
     """Every ``probe`` and ``entry`` within ``max_distance`` edits, with their ``distance``.
 
-    Both inputs have a single column of distinct names. Two such names become equal once up to
-    ``max_distance`` characters are deleted from each, so they meet in a join on those variants.
-    Only names that are nearly the same share a variant, which keeps every bucket small.
+    Both inputs have a single column of distinct names.
     """
-    partitions = shuffle_partitions(probes.sparkSession)
-    probes = probes.toDF("name").repartition(partitions, "name")
-    entries = entries.toDF("name").repartition(partitions, "name")
-    length = F.length("name")
-    around = F.sequence(F.lit(-max_distance), F.lit(max_distance))
-
-    entry_keys = _deletion_keys(entries.where(length <= _LONG_NAME), max_distance).union(
-        _segment_keys(entries.where(length > _LONG_NAME), max_distance, F.array(F.lit(0)))
-    )
-    probe_keys = _deletion_keys(probes.where(length <= _LONG_NAME + max_distance), max_distance).union(
-        _segment_keys(probes.where(length > _LONG_NAME - max_distance), max_distance, around)
-    )
-    # Spark sizes the keys by the names that they come from, and must not broadcast on that guess.
-    candidates = probe_keys.toDF("probe", "key").join(entry_keys.toDF("entry", "key").hint("merge"), "key")
-    distinct = candidates.groupBy("probe", "entry").agg(
+    distinct = candidate_pairs(probes, entries, max_distance).groupBy("probe", "entry").agg(
         F.levenshtein("probe", "entry", max_distance).alias("distance")
     )
     return distinct.where(F.col("distance") >= 0)
 
 
-def _deletion_keys(names: DataFrame, deletions: int) -> DataFrame:
+def candidate_pairs(probes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
+    """Pairs of ``probe`` and ``entry``, with repeats, among which are all within so many ``edits``.
+
+    Two such short texts become equal once up to ``edits`` characters are deleted from each, and only
+    texts that are nearly the same share such a variant. Of a long entry's ``edits + 1`` segments,
+    one stands untouched in the probe. Where many entries share that segment, as with a common
+    opening, all that the bucket has in common is cut out and the ``rest`` is matched in the same way.
+    """
+    partitions, length, found = shuffle_partitions(probes.sparkSession), F.length("rest"), []
+    probes, entries = (
+        names.toDF("name").select("name", F.col("name").alias("rest"), F.lit(0).cast("long").alias("bucket"))
+        for names in (probes, entries)
+    )
+    while True:
+        probes, entries = probes.repartition(partitions, "name"), entries.repartition(partitions, "name")
+        probe_segments = _segment_keys(probes.where(length > _LONG_TEXT - edits), edits, slack=edits)
+        entry_segments = _segment_keys(entries.where(length > _LONG_TEXT), edits, slack=0)
+        crowded = materialize(entry_segments.groupBy("key").count().where(F.col("count") > _CROWD).select("key"))
+        is_last = crowded.isEmpty()
+
+        sparse = entry_segments if is_last else lookup(entry_segments, crowded, "key", "anti")
+        entry_keys = _deletion_keys(entries.where(length <= _LONG_TEXT), edits).union(sparse.select("name", "key"))
+        probe_keys = _deletion_keys(probes.where(length <= _LONG_TEXT + edits), edits).union(probe_segments.select("name", "key"))
+        # Spark sizes the keys by the names that they come from, and must not broadcast on that guess.
+        found.append(probe_keys.toDF("probe", "key").join(entry_keys.toDF("entry", "key").hint("merge"), "key").drop("key"))
+        if is_last:
+            return reduce(DataFrame.union, found)
+
+        sides = probe_segments.withColumn("is_entry", F.lit(False)).union(entry_segments.withColumn("is_entry", F.lit(True)))
+        members = _without_common_ends(materialize(lookup(sides, crowded, "key", "semi").distinct()))
+        probes, entries = (members.where(F.col("is_entry") == side).drop("is_entry") for side in (False, True))
+
+
+def _deletion_keys(texts: DataFrame, deletions: int) -> DataFrame:
     """A key for each way to delete up to ``deletions`` characters, taken from left to right."""
-    variants = names.select("name", F.col("name").alias("variant"), F.lit(1).alias("at"))
+    variants = texts.withColumn("at", F.lit(1))
     for _ in range(deletions):
         # The position after the last character deletes nothing.
-        variants = variants.withColumn("at", F.explode(F.sequence("at", F.length("variant") + 1)))
-        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "at", 1))
-    return variants.select("name", F.xxhash64("variant"))
+        variants = variants.withColumn("at", F.explode(F.sequence("at", F.length("rest") + 1)))
+        variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
+    return variants.select("name", F.xxhash64("bucket", "rest").alias("key"))
 
 
-def _segment_keys(names: DataFrame, edits: int, slack: Column) -> DataFrame:
-    """A key for each of ``edits + 1`` segments, of which the edits must leave one untouched.
+def _segment_keys(texts: DataFrame, edits: int, slack: int) -> DataFrame:
+    """A key for each of ``edits + 1`` segments, with the ``rest`` of the text.
 
-    ``slack`` lists by how much the other name's length, and the segment's place, may differ.
+    ``slack`` is by how much the other text's length, and the segment's place, may differ.
     """
+    around = F.sequence(F.lit(-slack), F.lit(slack))
     choices = (
-        names.withColumn("size", F.explode(F.transform(slack, lambda extra: F.length("name") + extra)))
+        texts.withColumn("size", F.explode(F.transform(around, lambda extra: F.length("rest") + extra)))
         .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(edits))))
-        .withColumn("shift", F.explode(slack))
+        .withColumn("shift", F.explode(around))
     )
     start, end = (F.floor((F.col("segment") + step) * F.col("size") / (edits + 1)).cast("int") for step in (0, 1))
-    text = F.col("name").substr(start + F.col("shift") + 1, end - start)
-    return choices.select("name", F.xxhash64("size", "segment", text))
+    place, width = start + F.col("shift") + 1, end - start
+    key = F.xxhash64("bucket", "size", "segment", F.col("rest").substr(place, width))
+    inside = (place >= 1) & (place + width - 1 <= F.length("rest"))
+    return choices.where(inside).select("name", F.overlay("rest", F.lit(""), place, width).alias("rest"), key.alias("key"))
+
+
+def _without_common_ends(members: DataFrame) -> DataFrame:
+    """Cut off the opening and the ending that all texts of a bucket share, which changes no distance."""
+
+    def shared(text: Column) -> Column:
+        first, last = F.min(text), F.max(text)
+        sizes = F.sequence(F.lit(0), F.length(first))
+        return F.size(F.filter(sizes, lambda size: F.startswith(last, F.left(first, size)))) - 1
+
+    rest = F.col("rest")
+    ends = members.groupBy("key").agg(shared(rest).alias("opening"), shared(F.reverse(rest)).alias("ending"), F.min(F.length(rest)).alias("least"))
+    ending = F.least("ending", F.col("least") - F.col("opening"))
+    middle = rest.substr(F.col("opening") + 1, F.length(rest) - F.col("opening") - ending)
+    return lookup(members, materialize(ends), "key").select("name", middle.alias("rest"), F.col("key").alias("bucket"), "is_entry")

@@ -13,6 +13,7 @@ blocks AS (
 )
 SELECT feed, proveedor, categoria, kwh, sum(block)::BIGINT AS priced_kwh,
        sum(block * price::DECIMAL(30, 6))::DECIMAL(30, 6) AS energy_cost,
-       coalesce(sum(charge), 0)::DECIMAL(30, 6) AS fixed_charge,
-       CASE WHEN priced_kwh = kwh THEN (energy_cost + fixed_charge)::DECIMAL(30, 6) END AS total
+       coalesce(sum(charge) FILTER (above < kwh AND (up_to IS NULL OR kwh <= up_to)), 0)::DECIMAL(30, 6) AS fixed_charge,
+       CASE WHEN priced_kwh = kwh AND count(charge) FILTER (above IS NULL) = 0
+            THEN (energy_cost + fixed_charge)::DECIMAL(30, 6) END AS total
 FROM blocks GROUP BY feed, proveedor, categoria, kwh HAVING priced_kwh IS NOT NULL

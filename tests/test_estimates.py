@@ -1,6 +1,7 @@
 """The queries that estimate, sample or repair, against exact answers. The damage is made up."""
 
 import math
+import random
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
@@ -105,3 +106,32 @@ def test_damaged_lines_are_restored_and_sound_ones_left_alone(spark, tmp_path):
     for number, (row, meant) in enumerate(zip(repaired, sound)):
         assert {name: row[name] for name in meant} == meant
         assert {name: row[f"{name}_original"] for name in row.repaired} == damage.get(number, {})
+
+
+def test_each_kind_of_damage_is_repaired_with_high_precision_and_recall(spark, tmp_path):
+    rng, supplier, sound = random.Random(0), "COMPAÑÍA ELÉCTRICA", []
+    for feed, category, week in ((feed, category, week) for feed in "abc" for category in range(12) for week in range(48)):
+        start = date(2023, 1 + week // 4, 1) + timedelta(2 + 2 * category)
+        dates = dict(zip(DATE_COLUMNS, (f"{day:%m/%d/%Y}" for day in (date(2023, 1, 20), start, start + timedelta(27)))))
+        names = {"proveedor": supplier if feed != "c" else "ELECTRICA SA", "categoria": f"T{category}"}
+        sound.append({"feed": feed, "drop_date": date(2023, 1, 1) + timedelta(7 * week), "precio_kwh": f"0.2{week // 4 + 11}", **names, **dates})
+
+    def swapped(text: str) -> str:
+        return re.sub(r"(\d\d)/(\d\d)", r"\2/\1", text)
+
+    spoil = {
+        "inicio_tarifa": swapped,
+        "fin_tarifa": swapped,
+        "precio_kwh": lambda text: str(Decimal(text) * 100),
+        "proveedor": lambda text: rng.choice([text.encode().decode("latin-1"), unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()]),
+    }
+    sent = [row | {name: damage(row[name]) for name, damage in spoil.items() if rng.random() < 0.02} for row in sound]
+    # One stray accent is no evidence against all the other lines of its feed.
+    sent[-1]["proveedor"] = sound[-1]["proveedor"] = "ELECTRÍCA SA"
+    folder = write_archive(tmp_path, rate_lines=[row | {"line_id": number} for number, row in enumerate(sent)])
+    repaired = lines.repair_rate_lines(spark, folder).orderBy("line_id").collect()
+    for name in spoil:
+        damaged = {number for number, row in enumerate(sent) if row[name] != sound[number][name]}
+        changed = {row.line_id for row in repaired if name in row.repaired}
+        right = {number for number in changed if repaired[number][name] == sound[number][name].rstrip("0") or repaired[number][name] == sound[number][name]}
+        assert len(damaged) > 10 and right == changed and len(right) >= 0.9 * len(damaged), name

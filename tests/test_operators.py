@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kilowatch.operators import conform, freshness
 from kilowatch.operators.bands import band_breaks, monthly_bills
 from kilowatch.operators.components import connected_components
-from kilowatch.operators.fuzzy import near_pairs
+from kilowatch.operators.fuzzy import candidate_pairs, near_pairs
 from kilowatch.operators.joins import fits_broadcast, likely_matches, lookup, salted_join
 from kilowatch.operators.ranking import middle_values, top_per_group
 from kilowatch.profile import DEFAULT_SUPPLIERS, STANDARD_END
@@ -90,7 +90,7 @@ def test_no_near_pair_is_missed(spark, limit):
         at = rng.randrange(len(name))
         return name[:at] + rng.choice(["", "A", "BA"]) + name[at + 1:] or "A"
 
-    stems = ["".join(rng.choices("AB", k=length)) for length in (1, 3, 9, 95, 96, 97, 200)]
+    stems = ["".join(rng.choices("AB", k=length)) for length in (1, 3, 9, 39, 40, 41, 95, 96, 97, 200)]
     names = sorted({name for stem in stems for _ in range(8) for name in (edited(stem), edited(edited(stem)))})
     distances = duckdb.execute(
         "SELECT a, b, levenshtein(a, b) FROM (SELECT unnest(?) AS a, unnest(?) AS b)", list(map(list, zip(*product(names, names))))
@@ -99,6 +99,33 @@ def test_no_near_pair_is_missed(spark, limit):
     assert_same_rows(near_pairs(table, table, limit), [pair for pair in distances.fetchall() if pair[2] <= limit])
 
 
+OPENING = "EMPRESA MUNICIPAL DE GENERACION TRANSMISION Y DISTRIBUCION DE ENERGIA ELECTRICA DEL DEPARTAMENTO DE "
+
+
+def test_long_names_with_a_common_opening_give_candidates_in_proportion(spark):
+    def candidates(count: int) -> int:
+        names = spark.range(count).select(F.concat(F.lit(OPENING), F.left(F.sha1(F.col("id").cast("string")), F.lit(14))))
+        return candidate_pairs(names, names, 2).distinct().count()
+
+    assert candidates(2_000) < 1.1 * 2_000 and candidates(20_000) < 1.1 * 20_000
+
+
+def test_no_near_pair_is_missed_in_a_crowded_bucket(hostile_spark):
+    rng = random.Random(5)
+
+    def edited(name: str) -> str:
+        at = rng.randrange(len(name))
+        return name[:at] + rng.choice(["", "X", "YX"]) + name[at + 1:]
+
+    stems = [OPENING + "".join(rng.choices("ABC", k=rng.randint(0, 6))) + rng.choice(["", " SA"]) for _ in range(150)]
+    names = sorted({*stems, *map(edited, stems[:40]), *(edited(edited(stem)) for stem in stems[:20])})
+    distances = duckdb.execute(
+        "SELECT a, b, levenshtein(a, b) FROM (SELECT unnest(?) AS a, unnest(?) AS b)", list(map(list, zip(*product(names, names))))
+    )
+    table = hostile_spark.createDataFrame([(name,) for name in names], "name string")
+    assert_same_rows(near_pairs(table, table, 2), [pair for pair in distances.fetchall() if pair[2] <= 2])
+
+
 def test_components_follow_long_chains_cycles_and_stars(spark):
     chain = random.Random(4).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), (100, 101), (101, 102), (102, 100), (300, 300), *[(299, leaf) for leaf in range(200, 240)]]
@@ -119,13 +146,13 @@ def test_renames_do_not_chain(spark):
 
 def raw_lines(spark, rows):
     lines = spark.createDataFrame(rows, "pais string, proveedor string, fin_tarifa string")
-    return lines.withColumns(dict.fromkeys(["sply_nm", "inicio_tarifa", "fecha_de_reporte"], F.lit("x")))
+    return lines.withColumns(dict.fromkeys(["sply_nm", "ctry_cd", "inicio_tarifa", "fecha_de_reporte"], F.lit("x")))
 
 
 def test_standardising_keeps_further_columns_and_ends_with_the_short_name(spark):
     table = conform.standardize(raw_lines(spark, [(None, name, None) for name in DEFAULT_SUPPLIERS]), load_aliases(spark))
     assert table.columns == [
-        "CTRY_CD", "SPLY_NM_FULL", "INV_PBL_RT_END", "SPLY_NM_as_sent", "INV_PBL_RT_START", "RPRT_DT", "SPLY_NM"
+        "CTRY_CD", "SPLY_NM_FULL", "INV_PBL_RT_END", "CTRY_CD_as_sent", "INV_PBL_RT_START", "RPRT_DT", "SPLY_NM"
     ]
     assert dict(rows_of(table.select("SPLY_NM_FULL", "SPLY_NM"))) == DEFAULT_SUPPLIERS
 
@@ -165,6 +192,8 @@ def test_a_bill_adds_up_its_blocks_and_a_broken_ladder_gives_none(spark):
     ladders = {"sound": energy, "gap": energy[::2], "twice": [*energy, ("Todo", "5")], "prose": [("0 a 250", "1")]}
     rows = [(name, "Energía", band, price, None) for name, bands in ladders.items() for band, price in bands]
     rows += [("sound", "Cargo Fijo", None, None, "7"), ("sound", "Energía Punta", "Todo", "9", None)]
+    rows += [(name, "Energía", band, price, None) for name in ("stepped", "vague") for band, price in energy]
+    rows += [("stepped", "Cargo Fijo", "0-100", None, "5"), ("stepped", "Cargo Fijo", ">100", None, "50"), ("vague", "Cargo Fijo", "alto", None, "5")]
     columns = "categoria string, tipo_de_cargo string, consumo string, precio_kwh string, tarifa_cargo string"
     lines = spark.createDataFrame(rows, columns).withColumns({
         "line_id": F.monotonically_increasing_id(),
@@ -173,7 +202,9 @@ def test_a_bill_adds_up_its_blocks_and_a_broken_ladder_gives_none(spark):
         **dict.fromkeys(["inicio_tarifa", "fin_tarifa"], F.lit("1/1/2024")),
     })
     bills = monthly_bills(lines, date(2024, 1, 1), [40, 120]).dropna(subset="total")
-    assert_same_rows(bills.select("categoria", "kwh", F.col("total").cast("int")), [("sound", 40, 11), ("sound", 120, 42), ("gap", 40, 4)])
+    assert_same_rows(bills.select("categoria", "kwh", F.col("total").cast("int")), [
+        ("sound", 40, 11), ("sound", 120, 42), ("gap", 40, 4), ("stepped", 40, 9), ("stepped", 120, 85),
+    ])
     assert_same_rows(
         band_breaks(lines).select("categoria", "limit_kwh", "bands_ending", "bands_starting"),
         [("gap", 50, 1, 0), ("gap", 100, 0, 1), ("twice", 0, 0, 2)],
