@@ -67,7 +67,8 @@ def versions(lines: DataFrame) -> DataFrame:
 
     A version holds from ``valid_from`` up to but excluding ``valid_to``, which is null while it lasts.
     """
-    stated = lookup(statements(lines), drop_sequence(lines), DROP_KEY).withColumn("state", F.struct(*_STATE))
+    drops = drop_sequence(lines)
+    stated = lookup(statements(lines), drops.drop("count"), DROP_KEY, sizes=drops).withColumn("state", F.struct(*_STATE))
     in_order = per_tariff("drop_date")
     continues = (F.lag("drop_date").over(in_order) == F.col("previous_drop")) & (F.lag("state").over(in_order) == F.col("state"))
     numbered = stated.withColumn("opens", F.when(continues, 0).otherwise(1)).withColumn(

@@ -14,18 +14,19 @@ _SLICES_PER_PARTITION = 4
 _BITMAP_WORDS = 2**20
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", sizes: DataFrame | None = None) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key: inner, left, semi or anti.
 
     The table is measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast
     and the rows stay where they are; beyond it both sides are shuffled and hot keys are salted.
-    Since it is read twice, materialize a table that is costly to compute.
+    Since it is read twice, materialize a table that is costly to compute. Finding the hot keys reads
+    the rows a second time too, unless ``sizes`` has the keys with about their ``count`` of rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
     else:
-        joined = salted_join(likely_matches(rows, table, keys) if how == "semi" else rows, table, keys, how)
+        joined = salted_join(likely_matches(rows, table, keys) if how == "semi" else rows, table, keys, how, sizes)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*map(named, rows.columns + added))
 
@@ -53,7 +54,7 @@ def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "semi")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None) -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is spread over as many tasks as it needs.
 
     A key is hot if it holds more than one slice of the rows. There cannot be more hot keys than
@@ -61,7 +62,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key_hash = _key_hash(rows, keys)
-    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+    sizes = rows.select(*map(named, keys), F.lit(1).alias("_rows")) if sizes is None else sizes.withColumnRenamed("count", "_rows")
+    counts = sizes.groupBy(key_hash.alias("_key_hash")).agg(F.sum("_rows").alias("count"))
     ways = F.ceil(F.col("count") * slices / counts.agg(F.sum("count")).scalar())
     hot = materialize(counts.select("_key_hash", ways.alias("_ways")).where(F.col("_ways") > 1))
 

@@ -128,7 +128,7 @@ def trace_renames(lines: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("feed", "proveedor").orderBy("drop_date")
     vanishes = ~F.lead("drop_date").over(in_order).eqNullSafe(F.col("next_drop"))
     appears = ~F.lag("drop_date").over(in_order).eqNullSafe(F.col("previous_drop"))
-    steps = lookup(listed, drop_sequence(uses), DROP_KEY).select(
+    steps = lookup(listed, drop_sequence(uses).drop("count"), DROP_KEY).select(
         "feed",
         F.struct("feed", "proveedor").alias("node"),
         F.array(F.when(vanishes, F.col("next_drop")), F.when(appears, F.col("drop_date"))).alias("steps"),

@@ -39,13 +39,18 @@ def newest_drop_dates(lines: DataFrame) -> DataFrame:
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """The lines of each feed's newest drop, whenever they arrived."""
-    return lookup(lines, newest_drop_dates(lines), DROP_KEY, "semi")
+    """The lines of each feed's newest drop, whenever they arrived.
+
+    Those days, of which the calendar has few, are also given as a filter, which reaches the scan.
+    """
+    newest = newest_drop_dates(lines)
+    days = [row.drop_date for row in newest.select("drop_date").distinct().collect()]
+    return lookup(lines.where(F.col("drop_date").isin(days)), newest, DROP_KEY, "semi")
 
 
 def drop_sequence(lines: DataFrame) -> DataFrame:
-    """Every drop with the dates of its feed's ``previous_drop`` and ``next_drop``."""
-    drops = lines.select(*DROP_KEY).distinct()
+    """Every drop with its ``count`` of lines and the dates of its feed's ``previous_drop`` and ``next_drop``."""
+    drops = lines.groupBy(*DROP_KEY).count()
     return materialize(
         drops.withColumns({
             "previous_drop": F.lag("drop_date").over(per_feed()),

@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from kilowatch.operators import conform, freshness
+from kilowatch.operators import conform, freshness, history, joins, tariffs
 from kilowatch.plans import expiry
 from kilowatch.profile import STANDARD_END
 from kilowatch.sources import csv_files, sheets, sinks
 from kilowatch.sources.landing import LandingFolder
 from kilowatch.sources.tables import Archive
+from kilowatch.workspace import materialize
 from tests.archives import land
 
 
@@ -34,9 +35,22 @@ def test_the_check_reads_one_column_and_pushes_its_filter_down(spark, odd_dir, t
     assert f"ReadSchema: struct<{STANDARD_END}:date>" in plan_of(freshness.verdict(table, STANDARD_END, today), capsys)
 
 
-def test_listing_a_folder_reads_no_content(spark, tmp_path, capsys):
+def test_no_file_name_is_written_into_a_plan(spark, tmp_path, capsys):
     landing = LandingFolder(spark, land(tmp_path, {"rates_bo/rate_bo_20240101.csv": "pais\nBolivia"}))
-    assert "content:binary" not in plan_of(landing.manifest(), capsys)
+    plan = plan_of(landing.read(landing.paths()), capsys)
+    assert "rate_bo" not in plan and b"rate_bo".hex() not in plan.lower() and "content" not in plan_of(landing.manifest(), capsys)
+
+
+def test_current_lines_open_only_the_partitions_of_the_newest_days(spark, odd_dir, tmp_path, capsys):
+    lines = sinks.write_snapshot(Archive(spark, odd_dir).read("rate_lines"), str(tmp_path / "lines"), ["drop_date"])
+    assert re.search(r"PartitionFilters: .*drop_date#\d+ (IN|INSET|=) ", plan_of(tariffs.current_lines(lines), capsys))
+
+
+def test_versions_aggregate_the_archive_once_even_without_broadcasts(hostile_spark, odd_dir, capsys, monkeypatch):
+    side_plans = []
+    monkeypatch.setattr(joins, "materialize", lambda df: side_plans.append(plan_of(df, capsys)) or materialize(df))
+    plan = plan_of(history.versions(Archive(hostile_spark, odd_dir).read("rate_lines")), capsys)
+    assert plan.count("ReadSchema") == 1 and side_plans and not any("ReadSchema" in side for side in side_plans)
 
 
 def test_csv_files_are_cut_into_cells_without_python(spark, odd_dir, capsys):
