@@ -39,10 +39,11 @@ def expired_rates(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END)
 
 def check_freshness(spark: SparkSession, data_dir: str, days: Sequence[date] = (date(2019, 12, 31), ARCHIVE_END)) -> DataFrame:
     """Publish the current lines as a catalog table and check it for each of ``days``; the verdicts."""
-    outputs, table = Outputs(scratch_folder(spark, "check")), scratch_table()
+    outputs = Outputs(scratch_folder(spark, "check"))
     sinks.write_snapshot(_standardized(spark, data_dir), outputs.standardized)
-    register_table(spark, table, outputs.standardized)
-    return union_by_name([check_table(spark, table, outputs.root, day) for day in days]).drop("payload")
+    with scratch_table(spark) as table:
+        register_table(spark, table, outputs.standardized)
+        return union_by_name([check_table(spark, table, outputs.root, day) for day in days]).drop("payload")
 
 
 def expired_sample(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from kilowatch.sources.landing import LandingFolder
 from kilowatch.sources.tables import Archive
 from kilowatch.sources.workbooks import decode_workbooks
 from kilowatch.streaming.refresh import refresh_incrementally
-from kilowatch.workspace import scratch_folder, stage
+from kilowatch.workspace import materialize, scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -32,21 +34,27 @@ LANDING_END = date(2024, 6, 30)
 LAST_MONTH = datetime(2024, 6, 1)
 
 
-def scratch_table() -> str:
-    """A catalog name that no other run uses."""
-    return f"kilowatch_scratch.rates_{uuid.uuid4().hex}"
+@contextmanager
+def scratch_table(spark: SparkSession) -> Iterator[str]:
+    """A catalog name that no other run uses. Its entry is dropped afterwards, which leaves the files."""
+    name = f"kilowatch_scratch.rates_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE {name}")
 
 
 class Replay:
     """A new landing folder and output root, with the archive's feeds and supplier dictionary."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False, table: str = "unpublished"):
         self.spark = spark
         archive, folder = Archive(spark, data_dir), scratch_folder(spark, "replay")
         self.files = archive.spread("drop_files")
         self.landing = f"{folder}/landing"
         self.outputs = Outputs(f"{folder}/outputs")
-        self.settings = Settings(archive.read("feeds"), archive.read("supplier_aliases"), scratch_table(), strict=strict)
+        self.settings = Settings(archive.read("feeds"), archive.read("supplier_aliases"), table, strict=strict)
 
     def land(self, files: DataFrame | None = None) -> "Replay":
         """Restore these files, by default all."""
@@ -72,45 +80,48 @@ def build_raw_snapshot(spark: SparkSession, data_dir: str, strict: bool = False)
     return sheets.by_name(run.write_raw(run.read_newest())).select(*TARIFF_COLUMNS, sheets.other_cells())
 
 
-def _standardized_run(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple[DailyRun, DataFrame]:
-    run = Replay(spark, data_dir, strict).land().run()
+def _standardize(run: DailyRun) -> DataFrame:
     intake = run.read_newest()
     require_columns(intake.sheets.columns)
     run.write_raw(intake)
-    return run, run.write_standardized()
+    return run.write_standardized()
 
 
 def build_std_snapshot(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Write the raw snapshot and the standardised one; the standard columns of the latter."""
-    return standard_view(_standardized_run(spark, data_dir, strict)[1])
+    return standard_view(_standardize(Replay(spark, data_dir, strict).land().run()))
 
 
 def register_rates_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the standardised snapshot in the catalog; the table's columns, types and row count."""
-    run, _ = _standardized_run(spark, data_dir)
-    run.publish()
-    table = scan_table(spark, run.settings.table)
-    columns = [F.struct(F.lower(F.lit(name)).alias("column_name"), F.lit(kind).alias("data_type")) for name, kind in table.dtypes]
-    return table.agg(F.count("*").alias("table_rows")).select(F.inline(F.array(*columns)), "table_rows")
+    with scratch_table(spark) as table_name:
+        run = Replay(spark, data_dir, table=table_name).land().run()
+        _standardize(run)
+        run.publish()
+        table = scan_table(spark, table_name)
+        columns = [F.struct(F.lower(F.lit(name)).alias("column_name"), F.lit(kind).alias("data_type")) for name, kind in table.dtypes]
+        return materialize(table.agg(F.count("*").alias("table_rows")).select(F.inline(F.array(*columns)), "table_rows"))
 
 
 def refresh_and_check(spark: SparkSession, data_dir: str, as_of: date = LANDING_END) -> DataFrame:
     """The whole daily run; for each feed, how it went and how many of its lines have expired."""
-    report = Replay(spark, data_dir).land().run(as_of=as_of).execute()
+    with scratch_table(spark) as table:
+        report = Replay(spark, data_dir, table=table).land().run(as_of=as_of).execute()
     chosen = F.when(F.col("outcome") != "undated_drop", F.col("path")).alias("path")
     return report.select("feed", "outcome", chosen, "line_count", "expired_count", "undated_count", "status_code")
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, restart_at: datetime = LAST_MONTH) -> DataFrame:
     """Refresh as the files land, stopping once at ``restart_at``; the final standardised snapshot."""
-    replay = Replay(spark, data_dir)
     early = arrived_before(restart_at, "modified_at")
-    for wave in (early, ~early):
-        try:
-            refresh_incrementally(replay.land(replay.files.where(wave)).run())
-        except MissingColumns as failed_check:
-            log.warning("The snapshot is current but cannot be checked: %s", failed_check)
-    return standard_view(scan_table(spark, replay.settings.table))
+    with scratch_table(spark) as table:
+        replay = Replay(spark, data_dir, table=table)
+        for wave in (early, ~early):
+            try:
+                refresh_incrementally(replay.land(replay.files.where(wave)).run())
+            except MissingColumns as failed_check:
+                log.warning("The snapshot is current but cannot be checked: %s", failed_check)
+    return standard_view(sinks.read_snapshot(spark, replay.outputs.standardized))
 
 
 def resume_refresh(spark: SparkSession, data_dir: str, first_run_at: datetime = LAST_MONTH) -> DataFrame:
@@ -119,13 +130,14 @@ def resume_refresh(spark: SparkSession, data_dir: str, first_run_at: datetime =
     After one complete run, a second stops once its raw snapshot is written. It is then resumed,
     and at last repeated from the start under the same run id.
     """
-    replay = Replay(spark, data_dir)
     early = arrived_before(first_run_at, "modified_at")
-    replay.land(replay.files.where(early)).run("first").execute()
-    stopped = replay.land(replay.files.where(~early)).run("second")
-    stopped.write_raw(stopped.read_newest())
-    replay.run("second").execute(resume=True)
-    replay.run("second").execute()
+    with scratch_table(spark) as table:
+        replay = Replay(spark, data_dir, table=table)
+        replay.land(replay.files.where(early)).run("first").execute()
+        stopped = replay.land(replay.files.where(~early)).run("second")
+        stopped.write_raw(stopped.read_newest())
+        replay.run("second").execute(resume=True)
+        replay.run("second").execute()
 
     outputs = replay.outputs
     standardized = sinks.read_snapshot(spark, outputs.standardized)

@@ -40,7 +40,7 @@ def overdue_feeds(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END)
 
 
 def rewritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were overwritten with other bytes, which starts no incremental refresh."""
+    """The files that were overwritten with other bytes under their old name."""
     return uploads.rewritten_files(Archive(spark, data_dir).read("drop_uploads"))
 
 

@@ -11,7 +11,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
 
@@ -40,14 +40,7 @@ _S3_SETTINGS = {
 @dataclass(frozen=True)
 class _Store:
     uri: str
-    s3_options: dict[str, str]
-
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "_Store":
-        uri = filesystem.qualified(spark, folder)
-        settings = _S3_SETTINGS if uri.startswith("s3a:") else {}
-        options = {option: filesystem.hadoop_setting(spark, name) for option, name in settings.items()}
-        return cls(uri, {option: value for option, value in options.items() if value})
+    s3_options: dict[str, str] = field(repr=False)
 
     def open(self) -> tuple[fs.FileSystem, str]:
         if self.uri.startswith("file:"):
@@ -57,13 +50,20 @@ class _Store:
         return fs.FileSystem.from_uri(self.uri)
 
 
+def _store_at(spark: SparkSession, folder: str) -> _Store:
+    uri = filesystem.qualified(spark, folder)
+    settings = _S3_SETTINGS if uri.startswith("s3a:") else {}
+    options = {option: filesystem.hadoop_setting(spark, name) for option, name in settings.items()}
+    return _Store(uri, {option: value for option, value in options.items() if value})
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` within ``folder``, ``size_bytes`` and ``modified_at`` of every file, at any depth.
 
     The folders at the top are dealt out to the tasks. Only two kinds of file are left out, which no
     sender made: those that `write_files` has not finished, and Hadoop's checksums beside their files.
     """
-    store = _Store.at(spark, folder)
+    store = _store_at(spark, folder)
     schema = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("micros", pa.int64())])
 
     def children(system: fs.FileSystem, base: str, path: str) -> list[tuple]:
@@ -103,7 +103,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
     """The ``content`` of each ``path`` under ``folder``, null if the file is gone or may not be read."""
-    store = _Store.at(files.sparkSession, folder)
+    store = _store_at(files.sparkSession, folder)
     schema = pa.schema([("path", pa.string()), ("content", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +126,7 @@ def read_chunks(blocks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     file, known by its ending and its first bytes, is streamed out from its block 0. A file that is
     gone, may not be read or does not decompress gives a chunk whose content is null.
     """
-    store = _Store.at(blocks.sparkSession, folder)
+    store = _store_at(blocks.sparkSession, folder)
     schema = pa.schema([("path", pa.string()), ("chunk", pa.int64()), ("content", pa.binary())])
 
     def chunks(file: pa.NativeFile, path: str, block: int) -> Iterator[tuple[int, bytes | None]]:
@@ -173,7 +173,7 @@ def write_files(chunks: DataFrame, folder: str) -> None:
     lost or repeated task never leaves half a file in sight.
     """
     filesystem.make_folder(chunks.sparkSession, folder)
-    store = _Store.at(chunks.sparkSession, folder)
+    store = _store_at(chunks.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = store.open()
