@@ -6,8 +6,8 @@ The operators take DataFrames and share these rules.
   as empty. A null id is allowed and ranks after every other.
 * Rows that agree in id and text are one document that was delivered more than once. Rows that
   share an id but differ in text are different documents.
-* Other columns pass through untouched, whatever their names. A column that is named like one of
-  an operator's outputs is replaced by it.
+* Other columns do no harm, whatever their names. An operator that adds columns passes them through
+  untouched, except that one named like an output is replaced by it.
 * An empty table gives an empty result with the usual columns.
 * Intermediate results go to ``spark.checkpoint.dir``, so a lost executor costs only its own tasks.
 * A task holds a few megabytes of text at a time, or one document if that is longer.

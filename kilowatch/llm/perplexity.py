@@ -60,15 +60,15 @@ def apply_quality_rules(
     only the plain rules apply to it. Repeated rows count as often as they come.
     """
     spark, text = docs.sparkSession, text_bytes(text_col).alias("text")
-    model = model or train_kneser_ney(docs.select(text), rules.order, rules.max_ngrams, partial(_is_reference, rules))
+    model = model or train_kneser_ney(docs.select(text), rules.order, rules.max_ngrams, partial(_is_trusted, rules))
     language = F.to_json(F.array(named(lang_col).cast("string"))).alias("language")
     rows = docs.select(named(id_col).alias("id"), named(lang_col).alias("lang"), language, text)
-    schema = ", ".join(f"{name} long" for name in _COUNTS) + ", base_failed boolean, reference boolean, perplexity double"
+    schema = ", ".join(f"{name} long" for name in _COUNTS) + ", base_failed boolean, trusted boolean, perplexity double"
     measure = partial(_measure, rules, spark.sparkContext.broadcast(model))
     measured = stage(workers.with_computed(rows, {"text": F.col("text")}, measure, schema).drop("text"))
 
     # Perplexities are binned first, so that a language's quantiles need a bounded amount of memory.
-    bins = measured.where("reference").groupBy("language", F.round(F.log2("perplexity") * _BINS_PER_BIT).alias("bin")).count()
+    bins = measured.where("trusted").groupBy("language", F.round(F.log2("perplexity") * _BINS_PER_BIT).alias("bin")).count()
     low, high = (F.pow(2.0, F.percentile("bin", share, F.col("count")) / _BINS_PER_BIT) for share in rules.usual)
     bands = bins.groupBy("language").agg((low / rules.margin).alias("band_low"), (high * rules.margin).alias("band_high"))
     inside = F.coalesce(F.col("perplexity").between(F.col("band_low"), F.col("band_high")), F.lit(True))
@@ -96,12 +96,12 @@ def _plain_rules(rules: QualityRules, rows: pa.RecordBatch) -> dict[str, np.ndar
         "n_dup_lines": signals.duplicate_lines(words),
         "n_repeat_words": repeated,
         "base_failed": failed,
-        "reference": ~failed & (symbols <= rules.max_training_symbols_per_word * words.counts),
+        "trusted": ~failed & (symbols <= rules.max_training_symbols_per_word * words.counts),
     }
 
 
-def _is_reference(rules: QualityRules, rows: pa.RecordBatch) -> np.ndarray:
-    return _plain_rules(rules, rows)["reference"]
+def _is_trusted(rules: QualityRules, rows: pa.RecordBatch) -> np.ndarray:
+    return _plain_rules(rules, rows)["trusted"]
 
 
 def _measure(rules: QualityRules, model: Broadcast, rows: pa.RecordBatch) -> workers.Columns:
