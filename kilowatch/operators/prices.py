@@ -10,7 +10,6 @@ from kilowatch.functions.dates import month_starts
 from kilowatch.functions.names import country_code
 from kilowatch.functions.numbers import MICROS, PRICE_DIGITS, from_micros, parse_price, to_micros
 from kilowatch.operators.conform import with_short_name
-from kilowatch.operators.joins import lookup
 from kilowatch.operators.ranking import greatest_per_group, middle_values, top_per_group
 from kilowatch.operators.tariffs import per_feed, per_tariff, periods, with_prices, with_validity
 from kilowatch.operators.validity import in_force
@@ -124,11 +123,12 @@ def price_outliers(lines: DataFrame, factor: int = 10) -> DataFrame:
             "line_id", "feed", "ctry_cd", F.year("drop_date").alias("year"), to_micros("price").alias("micros")
         )
     )
-    middles = materialize(middle_values(priced, ["ctry_cd", "year"], "micros", PRICE_DIGITS))
+    # There are five country codes, and the calendar bounds the years.
+    middles = middle_values(priced, ["ctry_cd", "year"], "micros", PRICE_DIGITS, few_groups=True)
     # Whole numbers, both doubled, so that a price right on the limit is judged exactly.
     price, median = 2 * F.col("micros"), F.col("lower") + F.col("upper")
     direction = F.when(price > factor * median, "high").when(price * factor < median, "low")
-    return lookup(priced, middles, ["ctry_cd", "year"]).select(
+    return priced.join(F.broadcast(middles), ["ctry_cd", "year"]).select(
         "line_id",
         "feed",
         "ctry_cd",

@@ -41,11 +41,13 @@ def top_per_group(
     return df
 
 
-def middle_values(df: DataFrame, keys: Sequence[str], value: str, digits: int) -> DataFrame:
+def middle_values(df: DataFrame, keys: Sequence[str], value: str, digits: int, few_groups: bool = False) -> DataFrame:
     """Per group, the exact ``lower`` and ``upper`` middle of whole numbers from 0 to 10**digits.
 
     Both are found by radix selection. Each pass counts the next five digits of the values that
     are still in question, so no window sees more than 100,000 rows however large a group is.
+    ``few_groups`` is the caller's promise that the keys allow only a small number of groups,
+    so that their progress can be broadcast without being measured.
     """
     counts = materialize(df.groupBy(*keys, value).count())
     candidates = counts.withColumn("side", F.explode(F.array(F.lit("lower"), F.lit("upper"))))
@@ -59,7 +61,8 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str, digits: int) -
             remaining, wanted = candidates, middle
         else:
             earlier = candidates.withColumn("leading", F.expr(f"{value} div {10 ** (shift + _DIGITS_PER_PASS)}"))
-            remaining, wanted = lookup(earlier, found, [*keys, "side", "leading"]), F.col("rank")
+            on = [*keys, "side", "leading"]
+            remaining, wanted = earlier.join(F.broadcast(found), on) if few_groups else lookup(earlier, found, on), F.col("rank")
         groups = [*keys, "side"] + ([] if found is None else ["rank"])
         histogram = remaining.groupBy(*groups, F.expr(f"{value} div {10 ** shift}").alias("leading")).agg(
             F.sum("count").alias("count")
