@@ -87,9 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--folder-prefix", default=DEFAULT_NAMING.folder_prefix, help="default: %(default)s")
     files.add_argument("--file-prefix", default=DEFAULT_NAMING.file_prefix, help="default: %(default)s")
     files.add_argument("--day-first", nargs="+", default=[], metavar="FEED", help="feeds with day-first workbooks")
-    files.add_argument(
-        "--date-format", nargs=2, action="append", default=[], metavar=("FEED", "PATTERN"), help="a further date spelling in a feed's workbooks"
-    )
+    pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("FEED", "PATTERN")}
+    files.add_argument("--date-format", **pairs, help="a further date spelling in a feed's workbooks, such as yyyy/MM/dd")
     files.add_argument("--strict", action="store_true", help="abort if a feed fails, instead of reporting it")
 
     parser = argparse.ArgumentParser(prog="kilowatch", description="Consolidate tariff lists and watch for expiry.")

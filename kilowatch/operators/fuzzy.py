@@ -95,7 +95,9 @@ def _without_common_ends(members: DataFrame) -> DataFrame:
         return F.size(F.filter(sizes, lambda size: F.startswith(last, F.left(first, size)))) - 1
 
     rest = F.col("rest")
-    ends = members.groupBy("key").agg(shared(rest).alias("opening"), shared(F.reverse(rest)).alias("ending"), F.min(F.length(rest)).alias("least"))
+    ends = members.groupBy("key").agg(
+        shared(rest).alias("opening"), shared(F.reverse(rest)).alias("ending"), F.min(F.length(rest)).alias("least")
+    )
     ending = F.least("ending", F.col("least") - F.col("opening"))
     middle = rest.substr(F.col("opening") + 1, F.length(rest) - F.col("opening") - ending)
     return lookup(members, materialize(ends), "key").select("name", middle.alias("rest"), F.col("key").alias("bucket"), "is_entry")

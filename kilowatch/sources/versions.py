@@ -97,7 +97,8 @@ class DatedTable:
         merged = combine(self._read(slots, touched).unionByName(rows)).withColumn("period", self._period(self._day))
         second = [period for period in touched if slots.get(period) == 0]
         placed = merged.withColumn("slot", F.col("period").isin(second).cast("int")).hint("rebalance", "period")
-        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period", "slot").parquet(f"{self.folder}/rows")
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("period", "slot").parquet(f"{self.folder}/rows")
         slots |= {period: int(period in second) for period in touched}
         entries = F.lit([list(entry) for entry in slots.items()]).cast("array<array<int>>")
         self._index.write(self.spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry")), version)

@@ -114,16 +114,20 @@ def test_each_kind_of_damage_is_repaired_with_high_precision_and_recall(spark, t
         start = date(2023, 1 + week // 4, 1) + timedelta(2 + 2 * category)
         dates = dict(zip(DATE_COLUMNS, (f"{day:%m/%d/%Y}" for day in (date(2023, 1, 20), start, start + timedelta(27)))))
         names = {"proveedor": supplier if feed != "c" else "ELECTRICA SA", "categoria": f"T{category}"}
-        sound.append({"feed": feed, "drop_date": date(2023, 1, 1) + timedelta(7 * week), "precio_kwh": f"0.2{week // 4 + 11}", **names, **dates})
+        stated = {"drop_date": date(2023, 1, 1) + timedelta(7 * week), "precio_kwh": f"0.2{week // 4 + 11}1"}
+        sound.append({"feed": feed, **stated, **names, **dates})
 
     def swapped(text: str) -> str:
         return re.sub(r"(\d\d)/(\d\d)", r"\2/\1", text)
 
+    def garbled(text: str) -> str:
+        return rng.choice([text.encode().decode("latin-1"), unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode()])
+
     spoil = {
         "inicio_tarifa": swapped,
         "fin_tarifa": swapped,
         "precio_kwh": lambda text: str(Decimal(text) * 100),
-        "proveedor": lambda text: rng.choice([text.encode().decode("latin-1"), unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()]),
+        "proveedor": garbled,
     }
     sent = [row | {name: damage(row[name]) for name, damage in spoil.items() if rng.random() < 0.02} for row in sound]
     # One stray accent is no evidence against all the other lines of its feed.
@@ -133,5 +137,5 @@ def test_each_kind_of_damage_is_repaired_with_high_precision_and_recall(spark, t
     for name in spoil:
         damaged = {number for number, row in enumerate(sent) if row[name] != sound[number][name]}
         changed = {row.line_id for row in repaired if name in row.repaired}
-        right = {number for number in changed if repaired[number][name] == sound[number][name].rstrip("0") or repaired[number][name] == sound[number][name]}
+        right = {number for number in changed if repaired[number][name] == sound[number][name]}
         assert len(damaged) > 10 and right == changed and len(right) >= 0.9 * len(damaged), name

@@ -193,7 +193,8 @@ def test_a_bill_adds_up_its_blocks_and_a_broken_ladder_gives_none(spark):
     rows = [(name, "Energía", band, price, None) for name, bands in ladders.items() for band, price in bands]
     rows += [("sound", "Cargo Fijo", None, None, "7"), ("sound", "Energía Punta", "Todo", "9", None)]
     rows += [(name, "Energía", band, price, None) for name in ("stepped", "vague") for band, price in energy]
-    rows += [("stepped", "Cargo Fijo", "0-100", None, "5"), ("stepped", "Cargo Fijo", ">100", None, "50"), ("vague", "Cargo Fijo", "alto", None, "5")]
+    rows += [("stepped", "Cargo Fijo", "0-100", None, "5"), ("stepped", "Cargo Fijo", ">100", None, "50")]
+    rows += [("vague", "Cargo Fijo", "alto", None, "5")]
     columns = "categoria string, tipo_de_cargo string, consumo string, precio_kwh string, tarifa_cargo string"
     lines = spark.createDataFrame(rows, columns).withColumns({
         "line_id": F.monotonically_increasing_id(),
