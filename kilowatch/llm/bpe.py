@@ -5,6 +5,8 @@ worker keeps the transitions that it has built for the tasks that follow.
 """
 
 import os
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -20,12 +22,20 @@ from kilowatch.llm import workers
 from kilowatch.llm.arrays import offsets_of
 from kilowatch.llm.documents import text_bytes
 from kilowatch.llm.transducers import LazyTable, MergeTransducer, StreamingDecoder, parse_ranks
+from kilowatch.llm.words import WHITESPACE, byte_mask, joined_bytes
 
 # The pattern that cuts text into separately encoded pieces, as published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 64 * 2**20
-_CACHED_PIECES, _CACHED_CHARACTERS = 400_000, 16_000_000
+_CACHED_SEGMENTS, _CACHED_BYTES = 300_000, 4_000_000
+# The bytes with which the UTF-8 of a Unicode white space character can end.
+_SPACE_ENDINGS = WHITESPACE + bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+# Sets of bytes between which the split pattern always cuts.
+_BOUNDARIES = (
+    (bytes(range(256)).translate(None, _SPACE_ENDINGS), WHITESPACE),
+    (string.ascii_letters.encode(), (string.punctuation + string.digits).encode()),
+)
 
 
 @dataclass
@@ -49,12 +59,17 @@ class Tokenizer:
         parse_ranks(content := bytes(content))
         return cls(content, pattern)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as packed 32-bit integers."""
-        return self._encoder(text)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Every distinct segment of the texts is encoded once."""
+        segments, firsts = _segments(texts, at_boundaries=self.pattern == SPLIT_PATTERN)
+        numbered = segments.dictionary_encode()
+        packed = self._encoder(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = workers.lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(np.fromiter(map(len, packed), np.int64) // 4))
+        encoded = distinct.take(numbered.indices)
+        return workers.lists(encoded.values, encoded.offsets.to_numpy()[firsts])
 
-    def decode(self, ids: list[int | None]) -> str:
-        return "".join(self._decoder.stream(ids))
+    def decode(self, ids: Sequence[int | None]) -> str:
+        return self._decoder.decode(ids)
 
     def __reduce__(self):
         return Tokenizer, (self.rank_file, self.pattern)
@@ -64,30 +79,46 @@ class Tokenizer:
         return parse_ranks(self.rank_file)
 
     @cached_property
-    def _encoder(self) -> "_PieceEncoder":
-        return _PieceEncoder(MergeTransducer(self._ranks), self.pattern)
+    def _encoder(self) -> "_SegmentEncoder":
+        return _SegmentEncoder(MergeTransducer(self._ranks), self.pattern)
 
     @cached_property
     def _decoder(self) -> StreamingDecoder:
         return StreamingDecoder(self._ranks)
 
 
-class _PieceEncoder:
-    """Runs the transducer over each piece of a text, and remembers the pieces met lately."""
+def _segments(texts: pa.Array, at_boundaries: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where no piece can run across, and the number of each text's first segment.
+
+    Under `SPLIT_PATTERN` a piece always ends where white space begins, and where letters end.
+    """
+    data, offsets = joined_bytes(texts, ending=b"")
+    cuts = np.zeros(len(data) + 1, bool)
+    if at_boundaries:
+        for before, after in _BOUNDARIES:
+            cuts[1:-1] |= byte_mask(data, before)[:-1] & byte_mask(data, after)[1:]
+    cuts[offsets] = True
+    edges = np.flatnonzero(cuts)
+    segments = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return segments, np.searchsorted(edges, offsets)
+
+
+class _SegmentEncoder:
+    """Runs the transducer over each piece of a segment, and remembers the segments met lately."""
 
     def __init__(self, transducer: MergeTransducer, pattern: str) -> None:
         self._transducer, self._split = transducer, regex.compile(pattern).findall
-        self._pieces, self._characters = LazyTable(self._encode, _CACHED_PIECES), 0
+        self._known, self._bytes = LazyTable(self._encode, _CACHED_SEGMENTS), 0
 
-    def __call__(self, text: str) -> bytes:
-        if self._characters > _CACHED_CHARACTERS:
-            self._pieces.clear()
-            self._characters = 0
-        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+    def __call__(self, segments: list[bytes]) -> list[bytes]:
+        if self._bytes > _CACHED_BYTES:
+            self._known.clear()
+            self._bytes = 0
+        return list(map(self._known.__getitem__, segments))
 
-    def _encode(self, piece: str) -> bytes:
-        self._characters += len(piece)
-        return self._transducer.encode(piece.encode())
+    def _encode(self, segment: bytes) -> bytes:
+        self._bytes += len(segment)
+        return b"".join([self._transducer.encode(piece.encode()) for piece in self._split(segment.decode(errors="replace"))])
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text", round_trip: bool = False) -> DataFrame:
@@ -108,10 +139,9 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_i
 
 
 def _encode(shared: Broadcast, round_trip: bool, rows: pa.RecordBatch) -> workers.Columns:
-    tokenizer = shared.value
-    encoded = [tokenizer.encode(text.decode(errors="replace")) for text in rows["text"].to_pylist()]
-    ids = workers.lists(np.frombuffer(b"".join(encoded), np.int32), offsets_of([len(packed) // 4 for packed in encoded]))
-    return {"token_ids": ids, "decoded": round_trip and [tokenizer.decode(memoryview(packed).cast("I")) for packed in encoded]}
+    ids = shared.value.encode(rows["text"])
+    values, cuts = memoryview(ids.values.to_numpy()), ids.offsets.to_pylist()
+    return {"token_ids": ids, "decoded": round_trip and [shared.value.decode(values[start:end]) for start, end in zip(cuts, cuts[1:])]}
 
 
 def _decode(shared: Broadcast, rows: pa.RecordBatch) -> workers.Columns:

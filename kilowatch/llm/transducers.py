@@ -2,7 +2,7 @@
 
 import base64
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 _SINGLE_BYTES = [bytes([value]) for value in range(256)]
 _NO_MERGE = 2**32
@@ -44,7 +44,7 @@ class MergeTransducer:
         self._ranks = ranks
         self._longest = max(map(len, ranks))
         self._token_starts = {token[:size] for token in ranks for size in range(1, len(token))}
-        self._merged = LazyTable(self._merge, max_transitions // 2)
+        self._merged = LazyTable(self._merge, max_transitions // 4)
         self._transitions = LazyTable(self._determinise, max_transitions)
         self._sizes = {rank: len(token) for token, rank in ranks.items()}
 
@@ -110,16 +110,25 @@ def utf8_step(held: bytes, byte: int) -> tuple[str, bytes]:
 class StreamingDecoder:
     """Reads token ids and writes text, holding back only a character that a token leaves unfinished."""
 
-    def __init__(self, ranks: dict[bytes, int], max_transitions: int = 200_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_transitions: int = 100_000) -> None:
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._between_characters = LazyTable(lambda token: self._read((b"", token)), max_transitions)
-        self._within_character = LazyTable(self._read, max_transitions)
+        self._transitions = LazyTable(self._read, max_transitions)
+        from_start = {token: self._read((b"", token)) for token in self._tokens}
+        self._whole_characters = {token: text for token, (text, held) in from_start.items() if not held}
+
+    def decode(self, ids: Sequence[int | None]) -> str:
+        """All of `stream` at once. Tokens that lead back to the start state need no state kept between them."""
+        try:
+            return "".join(map(self._whole_characters.__getitem__, ids))
+        except KeyError:
+            return "".join(self.stream(ids))
 
     def stream(self, ids: Iterable[int | None]) -> Iterator[str]:
         """The text that each id completes. An unknown id and an unfinished end read as U+FFFD."""
-        held, between, within = b"", self._between_characters, self._within_character
+        held, whole = b"", self._whole_characters.get
         for token in ids:
-            text, held = within[held, token] if held else between[token]
+            if held or (text := whole(token)) is None:
+                text, held = self._transitions[held, token]
             yield text
         if held:
             yield REPLACEMENT

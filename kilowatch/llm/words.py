@@ -82,23 +82,23 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = F
     """
     data, text_offsets = joined_bytes(texts)
     data = data.lower() if lower else data
-    gaps = np.frombuffer((b"\n" + data).translate(_byte_flags(separators)), bool)
+    gaps = byte_mask(b"\n" + data, separators)
     return Words(data, text_offsets, np.flatnonzero(gaps[1:] != gaps[:-1]))
 
 
-def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """All texts, each followed by a line break, and the offsets at which they start and end."""
+def joined_bytes(texts: pa.Array, ending: bytes = b"\n") -> tuple[bytes, np.ndarray]:
+    """All texts, each followed by ``ending``, and the offsets at which they start and end."""
     if not len(texts):
         return b"", np.zeros(1, np.int64)
-    empty, line_break = (pa.scalar(value, pa.large_binary()) for value in (b"", b"\n"))
-    ended = pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(empty), empty, line_break)
+    empty, suffix = (pa.scalar(value, pa.large_binary()) for value in (b"", ending))
+    ended = pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(empty), empty, suffix)
     offsets = np.frombuffer(ended.buffers()[1], np.int64, len(texts) + 1)
     return ended.buffers()[2][: offsets[-1]].to_pybytes(), offsets
 
 
-def _byte_flags(wanted: bytes) -> bytes:
-    """A table for ``bytes.translate`` that gives 1 for the wanted bytes and 0 for the others."""
-    return bytes(value in wanted for value in range(256))
+def byte_mask(data: bytes, wanted: bytes) -> np.ndarray:
+    """Which bytes of ``data`` are among the ``wanted`` ones."""
+    return np.frombuffer(data.translate(bytes(value in wanted for value in range(256))), bool)
 
 
 def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
