@@ -60,8 +60,10 @@ def scan_licenses(
     ``containment``. A notice may be listed for two overlapping blocks. Rows are judged one by one.
     """
     words = _split(pa.array([text for _, text in templates], pa.string()))
-    if not 0 < threshold <= 1 or (words.counts < _TOKEN_WORDS).any() or len(words.starts) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"The threshold must be above 0 and at most 1, each template needs two words, and all at most {MAX_TEMPLATE_WORDS}")
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    if (words.counts < _TOKEN_WORDS).any() or len(words.starts) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"Each template needs two words, and all together may have {MAX_TEMPLATE_WORDS}")
     firsts = words.windows(_TOKEN_WORDS)
     vocabulary, places = distinct(ngram_hashes(words.hashes, _TOKEN_WORDS)[firsts])
     ranks = _rank_by_frequency(docs.select(text_bytes(text_col).alias("text")), vocabulary)

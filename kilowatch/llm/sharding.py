@@ -111,6 +111,7 @@ def number_slots(rows: DataFrame, order_cols: Sequence[str] = ("doc_id", "text")
 
     That order is a reproducible shuffle; rows that tie in it get neighbouring slots. No task sorts
     a whole shard. The hash range is cut into pieces, which are counted first and numbered apart.
+    Only rows that agree in all of ``order_cols`` always meet in one task, which spills if it must.
     """
     order = F.shiftrightunsigned(F.xxhash64(*map(named, order_cols)), 1)
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
