@@ -23,8 +23,7 @@ from kilowatch.llm.arrays import bucket_of, distinct, offsets_of, runs
 from kilowatch.llm.scratch import Scratch
 from kilowatch.operators.joins import shuffle_partitions
 
-CHUNK_BYTES = 4 * 2**20
-BUCKET_BYTES = 6 * 2**20
+BUCKET_BYTES = 4 * 2**20
 
 KeyCounts = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -40,9 +39,10 @@ class Corpus:
     buckets: int
 
     @classmethod
-    def store(cls, rows: DataFrame, scratch: Scratch) -> "Corpus":
+    def store(cls, rows: DataFrame, scratch: Scratch, chunk_bytes: int = workers.SLICE_BYTES) -> "Corpus":
+        """Larger chunks repeat fewer keys between them, and need more memory in a task."""
         schema = to_arrow_schema(rows.schema)
-        packed = workers.map_batches(rows, partial(_pack, schema), "chunk long, rows long, size long, packed binary")
+        packed = workers.map_batches(rows, partial(_pack, schema, chunk_bytes), "chunk long, rows long, size long, packed binary")
         chunks = scratch.stage(packed)
         count, size = chunks.agg(F.sum("rows"), F.sum("size")).first()
         buckets = max(shuffle_partitions(rows.sparkSession), math.ceil((size or 0) / BUCKET_BYTES))
@@ -71,9 +71,9 @@ class Corpus:
         return workers.map_cogroups(self.chunks, reduce(DataFrame.union, parts), "chunk", apply, schema)
 
 
-def _pack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
+def _pack(schema: pa.Schema, chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
     partition = TaskContext.get().partitionId()
-    for number, piece in enumerate(workers.slices(batches, CHUNK_BYTES)):
+    for number, piece in enumerate(workers.slices(batches, chunk_bytes)):
         packed = workers.pack_rows(piece.cast(schema))
         yield {"chunk": [partition << 32 | number], "rows": [len(piece)], "size": [piece.nbytes], "packed": [packed]}
 

@@ -25,6 +25,7 @@ from kilowatch.llm.words import split_words
 from kilowatch.workspace import materialize
 
 MAX_ORDER = 5
+_CHUNK_BYTES = 4 * 2**20
 _START, _END = np.uint64(1), np.uint64(2)
 # Context counts are bucketed by powers of four, and estimates are rounded to half powers of two.
 _BUCKET_BITS, _LEVEL_BITS, _LEVELS_PER_BIT = 4, 7, 2
@@ -66,7 +67,7 @@ def score_by_deleted_interpolation(
     learned = F.coalesce(training, F.lit(False))
     rows = docs.select(named(id_col).cast("long").alias("id"), learned.alias("training"), text_bytes(text_col).alias("text"))
     with Scratch(docs.sparkSession, "interpolation") as scratch:
-        corpus = Corpus.store(rows, scratch)
+        corpus = Corpus.store(rows, scratch, _CHUNK_BYTES)
         counts = [corpus.count(partial(_training_counts, size)) for size in range(1, order + 1)]
         tokens, vocabulary = counts[0].agg(F.sum("total"), F.sum("keys")).first()
         totals = _Totals(tokens or 0, vocabulary or 0, rows.where("training").count())
