@@ -1,13 +1,20 @@
 """Turning similarities into classes without ever listing all the pairs of a group."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilowatch.llm import workers
 from kilowatch.operators.components import connected_components
 from kilowatch.operators.joins import lookup
 from kilowatch.workspace import materialize
 
+_LINKS_AT_ONCE = 250_000
+
 
 class Forest:
     """Keeps only those links of one tile that join two of its trees, so at most one per node."""
@@ -28,11 +35,42 @@ class Forest:
 
 
 def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to rows that have a ``node`` its ``component`` under the links ``a`` to ``b``."""
-    joined = lookup(rows, connected_components(links), "node", "left")
+    """Add to rows that have a ``node`` its ``component`` under the links ``a`` to ``b``.
+
+    Each task first turns the links that it holds into stars, which leaves Spark fewer passes to make.
+    """
+    kind = dict(links.dtypes)["a"]
+    # Stored before any shuffle reads them, since a repeated task may meet its links in another order.
+    stars = materialize(workers.map_batches(links.repartition("a"), _contract, f"a {kind}, b {kind}"))
+    joined = lookup(rows, connected_components(stars), "node", "left")
     return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _LINKS_AT_ONCE:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(links: pa.RecordBatch) -> workers.Columns:
+    """Links from each node to the least one that these links connect it with."""
+    ends = pa.concat_arrays([links["a"], links["b"]])
+    nodes = pc.unique(ends).sort()
+    a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+    return {"a": nodes.take(roots[leaves]), "b": nodes.take(leaves)}
+
+
 def with_least(members: DataFrame, rank: Column) -> DataFrame:
     """Add to rows that have a ``component`` the ``least`` rank in it and its number of ``members``."""
     members = materialize(members)
@@ -40,17 +78,20 @@ def with_least(members: DataFrame, rank: Column) -> DataFrame:
     return lookup(members, materialize(summary), "component")
 
 
-def tiles(sides: DataFrame, payloads: DataFrame, capacity: int) -> DataFrame:
-    """Deal the ``left`` and the other rows of each ``group`` into tiles, with the payload of their ``node``.
+def tiles(members: DataFrame, payloads: DataFrame, capacity: int) -> DataFrame:
+    """Deal the members of each ``group`` into tiles, with the payload of their ``node``.
 
-    Each side is cut into slices whose ``cost`` is about ``capacity``, and every left slice meets
-    every other slice in one ``tile``. So a group of any size is compared in full, by many tasks.
+    A member is on the ``left``, on the ``right`` or on both sides. Each side is cut into slices
+    whose ``cost`` is about ``capacity``, and every left slice meets every right slice in one
+    ``tile``. So a group of any size is compared in full, by many tasks.
     """
-    left = F.col("left")
-    rows, columns = (F.ceil(F.sum(F.when(side, F.col("cost"))) / capacity).cast("int") for side in (left, ~left))
-    shapes = sides.groupBy("group").agg(rows.alias("rows"), columns.alias("columns")).dropna()
-    own = F.pmod(F.xxhash64("node"), F.when(left, F.col("rows")).otherwise(F.col("columns"))).cast("int")
-    facing = F.sequence(F.lit(0), F.when(left, F.col("columns")).otherwise(F.col("rows")) - 1)
-    placed = lookup(sides, materialize(shapes), "group").join(payloads, "node").withColumn("facing", F.explode(facing))
-    tile = F.when(left, F.array(own, "facing")).otherwise(F.array("facing", own))
-    return placed.withColumn("tile", tile).drop("cost", "rows", "columns", "facing")
+    left, right = F.col("left"), F.col("right")
+    rows, columns = (F.ceil(F.sum(F.when(side, F.col("cost"))) / capacity).cast("int") for side in (left, right))
+    shapes = members.groupBy("group").agg(rows.alias("rows"), columns.alias("columns")).dropna()
+    row, column = (F.pmod(F.xxhash64("node"), F.col(slices)).cast("int") for slices in ("rows", "columns"))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda other: F.array(row, other))
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda other: F.array(other, column))
+    own_tiles = F.when(left & right, F.array_union(across, down)).when(left, across).otherwise(down)
+    placed = lookup(members, materialize(shapes), "group").join(payloads, "node").withColumn("tile", F.explode(own_tiles))
+    sides = {"left": left & (F.col("tile")[0] == row), "right": right & (F.col("tile")[1] == column)}
+    return placed.withColumns(sides).drop("cost", "rows", "columns")

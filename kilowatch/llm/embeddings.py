@@ -87,7 +87,8 @@ def embedding_classes(
 
     joined = lookup(rows.select("row", "id", F.coalesce("node", F.lit("")).alias("node")), classes, "node", "left")
     component = F.coalesce("least", "id")
-    return unwrap(joined, {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": component, "kept": component.eqNullSafe(F.col("id"))})
+    kept = component.eqNullSafe(F.col("id"))
+    return unwrap(joined, {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": component, "kept": kept})
 
 
 def _range_join(nodes: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -95,8 +96,8 @@ def _range_join(nodes: DataFrame, settings: JoinSettings, scratch: Scratch) -> D
     schema = "node string, label string, dims int, block int, cell long, home boolean"
     placed = workers.map_slices(nodes.select("node", "label", "rotated"), partial(_place, settings), schema)
     group = F.concat_ws("/", "dims", "block", "cell", "label").alias("group")
-    left = F.explode(F.when(F.col("home"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False))))
-    sides = scratch.stage(placed.select(group, "node", "block", "home", F.lit(1).alias("cost"), left.alias("left")))
+    members = scratch.stage(placed.select(group, "node", "block", "home"))
+    sides = members.withColumns({"left": F.col("home"), "right": F.lit(True), "cost": F.lit(1)})
     dealt = tiles(sides, nodes.select("node", "copies", "vector", "rotated"), settings.tile_rows)
     return workers.map_groups(dealt, ["group", "tile"], partial(_join_tile, settings), "a string, b string, links long")
 
@@ -132,12 +133,12 @@ def _rotate(seed: int, rows: pa.RecordBatch) -> workers.Columns:
 def _place(settings: JoinSettings, rows: pa.RecordBatch) -> workers.Columns:
     """Each vector's home cell in every block, and the cells within its reach that rank above that.
 
-    Cells are more than two radii wide, so along each axis only the nearer neighbour can be in reach.
+    Cells are four radii wide, so along each axis only the nearer neighbour can be in reach.
     """
     parts = []
     for chosen, matrix in _matrices(rows, "rotated"):
         for block, (coordinates, radius) in enumerate(settings.blocks(matrix.shape[1])):
-            width = 2 * radius + 1
+            width = 4 * radius
             cells, inside = np.divmod(matrix[:, coordinates][:, : settings.grid_dims], width)
             steps, gaps = np.where(inside < width / 2, -1, 1), np.minimum(inside, width - inside)
             home = _cell_hashes(cells)
@@ -146,7 +147,7 @@ def _place(settings: JoinSettings, rows: pa.RecordBatch) -> workers.Columns:
                 goes = stays | (gaps**2 @ moved <= radius**2) & (target > home)
                 parts.append(np.broadcast_arrays(chosen[goes], matrix.shape[1], block, target[goes], stays))
     chosen, dims, block, cell, home = map(np.concatenate, zip(*parts))
-    return {"node": rows["node"].take(chosen), "label": rows["label"].take(chosen), "dims": dims, "block": block, "cell": cell, "home": home}
+    return {name: rows[name].take(chosen) for name in ("node", "label")} | {"dims": dims, "block": block, "cell": cell, "home": home}
 
 
 def _cell_hashes(cells: np.ndarray) -> np.ndarray:
@@ -158,8 +159,8 @@ def _cell_hashes(cells: np.ndarray) -> np.ndarray:
 
 def _join_tile(settings: JoinSettings, tile: pa.Table) -> workers.Columns:
     rotated = workers.list_column(tile, "rotated")[0].reshape(len(tile), -1).astype(np.float64)
-    is_left, home, copies = (workers.column(tile, name) for name in ("left", "home", "copies"))
-    left, right, ranks = np.flatnonzero(is_left), np.flatnonzero(~is_left), pc.rank(tile["node"], tiebreaker="dense").to_numpy()
+    left, right = (np.flatnonzero(workers.column(tile, side)) for side in ("left", "right"))
+    home, copies, ranks = workers.column(tile, "home"), workers.column(tile, "copies"), pc.rank(tile["node"]).to_numpy()
     *earlier, (coordinates, radius) = settings.blocks(rotated.shape[1])[: tile["block"][0].as_py() + 1]
 
     block = np.ascontiguousarray(rotated[:, coordinates])

@@ -96,31 +96,30 @@ def _classes(docs: DataFrame, settings: MinHashSettings, id_col: str, text_col:
 
 def _links(nodes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """Verified links that connect whatever all verified candidate pairs would connect."""
-    cost = F.greatest(F.col("shingles") / (_TILE_SHINGLES / _TILE_ROWS), F.lit(1.0))
+    # A long document counts as several rows of a tile, and at most as a whole side of one.
+    cost = F.least(F.greatest(F.col("shingles") / (_TILE_SHINGLES / _TILE_ROWS), F.lit(1)), F.lit(_TILE_ROWS))
     banded = nodes.select("node", cost.alias("cost"), F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     members = scratch.stage(lookup(banded, materialize(sizes.where(F.col("size") > 1)), "bucket"))
 
-    spokes = members.where(F.col("node") != F.col("pivot")).select(F.col("pivot").alias("group"), "node", "cost").distinct()
-    spokes = materialize(spokes.withColumn("component", F.col("node")))
-    hubs = spokes.select("group", F.col("group").alias("node"), F.lit(1.0).alias("cost"), F.col("group").alias("component"))
-    links = scratch.stage(_compare(hubs.distinct(), spokes, nodes, threshold))
+    is_pivot = F.col("node") == F.col("pivot")
+    stars = members.select(F.col("pivot").alias("group"), "node", "cost", F.col("node").alias("component"), is_pivot.alias("left"))
+    links = scratch.stage(_compare(materialize(stars.distinct()).withColumn("right", ~F.col("left")), nodes, threshold))
 
-    rest = materialize(with_component(members.where((F.col("size") > 2) & (F.col("node") != F.col("pivot"))), links))
+    rest = materialize(with_component(members.where((F.col("size") > 2) & ~is_pivot), links))
     shares = rest.groupBy("bucket", "component").count()
     mixed = shares.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("classes"))
     mixed = materialize(mixed.where(F.col("classes") > 1))
     if mixed.isEmpty():
         return links
-    rest = materialize(lookup(rest, mixed, "bucket").withColumnRenamed("bucket", "group"))
-    return links.union(scratch.stage(_compare(rest.where(F.col("component") != F.col("largest")), rest, nodes, threshold)))
+    outside = (F.col("component") != F.col("largest")).alias("left")
+    rest = materialize(lookup(rest, mixed, "bucket").select(F.col("bucket").alias("group"), "node", "cost", "component", outside))
+    return links.union(scratch.stage(_compare(rest.withColumn("right", F.lit(True)), nodes, threshold)))
 
 
-def _compare(left: DataFrame, right: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Link the ``left`` and the ``right`` nodes of each ``group`` that reach the threshold."""
-    columns = ["group", "node", "cost", "component"]
-    sides = left.select(*columns, F.lit(True).alias("left")).union(right.select(*columns, F.lit(False).alias("left")))
-    dealt = tiles(sides, nodes.select("node", "bag"), _TILE_ROWS)
+def _compare(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Link the ``left`` and the ``right`` members of each ``group`` that reach the threshold."""
+    dealt = tiles(members, nodes.select("node", "bag"), _TILE_ROWS)
     return workers.map_groups(dealt, ["group", "tile"], partial(_compare_tile, threshold), "a long, b long")
 
 
@@ -132,11 +131,11 @@ def _compare_tile(threshold: float, tile: pa.Table) -> workers.Columns:
     weights = shingles["weight"].astype(np.float64)
     totals = segment_sums(weights, offsets)
 
-    left, nodes = workers.column(tile, "left"), workers.column(tile, "node")
+    left, right, nodes = (workers.column(tile, name) for name in ("left", "right", "node"))
     forest, dense = Forest(workers.column(tile, "component")), np.zeros(len(keys))
     for row in np.flatnonzero(left):
         comparable = np.minimum(totals, totals[row]) >= (threshold - _ROUNDING) * np.maximum(totals, totals[row])
-        others = np.flatnonzero(~left & comparable & (forest.trees != forest.trees[row]))
+        others = np.flatnonzero(right & comparable & (forest.trees != forest.trees[row]))
         if len(others):
             own, theirs = slice(offsets[row], offsets[row + 1]), ranges(offsets[others], lengths[others])
             dense[places[own]] = weights[own]
