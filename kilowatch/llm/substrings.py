@@ -29,8 +29,7 @@ from kilowatch.operators.joins import lookup, shuffle_partitions
 from kilowatch.workspace import stage
 
 _MINIMISER_WORDS = 4
-_SLICE_BYTES = 4 * 2**20
-_BUCKET_WINDOWS = 300_000
+_BUCKET_WINDOWS = 200_000
 # The heaviest minimisers that every task is told about: 800 KB. The list affects only the balance.
 _HOT_MINIMISERS = 100_000
 # A run of windows of one document. Its text is empty if the windows are already known to repeat.
@@ -71,7 +70,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
     routing = _plan_routing(texts, window)
-    blocks = workers.map_slices(texts, partial(_scatter, routing), "bucket int, runs binary", _SLICE_BYTES)
+    blocks = workers.map_slices(texts, partial(_scatter, routing), "bucket int, runs binary")
     spans = workers.map_groups(blocks, ["bucket"], partial(_settle, window), "id long, version long, span long")
     with releasing_shuffles(texts.sparkSession):
         return stage(spans.groupBy(*IDENTITY).agg(F.collect_set("span").alias("spans")))
@@ -79,7 +78,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
 def _plan_routing(texts: DataFrame, window: int) -> _Routing:
     """Count all windows to size the buckets, and find the minimisers that would overfill one."""
-    counts = workers.map_slices(texts.select("text"), partial(_census, window), "minimiser long, windows long", _SLICE_BYTES)
+    counts = workers.map_slices(texts.select("text"), partial(_census, window), "minimiser long, windows long")
     totals = counts.groupBy("minimiser").agg(F.sum("windows").alias("windows"))
     heaviest = totals.orderBy(F.desc("windows"), "minimiser").limit(_HOT_MINIMISERS + 1).collect()
     windows = heaviest[0].windows if heaviest else 0
