@@ -70,7 +70,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
     routing = _plan_routing(texts, window)
-    blocks = workers.map_slices(texts, partial(_scatter, routing), "bucket int, runs binary")
+    # Sorted, so that a task which is run again after a lost executor cuts the same slices as before.
+    blocks = workers.map_slices(texts.sortWithinPartitions(*IDENTITY), partial(_scatter, routing), "bucket int, runs binary")
     spans = workers.map_groups(blocks, ["bucket"], partial(_settle, window), "id long, version long, span long")
     with releasing_shuffles(texts.sparkSession):
         return stage(spans.groupBy(*IDENTITY).agg(F.collect_set("span").alias("spans")))
@@ -108,8 +109,7 @@ def _minimisers(words: Words, window: int) -> np.ndarray:
 
 
 def _scatter(routing: _Routing, texts: pa.RecordBatch) -> workers.Columns:
-    """Cut a slice of documents into runs of windows, and pack the runs of each bucket together."""
-    texts = texts.sort_by([(name, "ascending") for name in IDENTITY])
+    """Cut a sorted slice of documents into runs of windows, and pack the runs of each bucket together."""
     texts = texts.filter(changes(*(workers.column(texts, name) for name in IDENTITY)))
     words, window = split_words(texts["text"]), routing.window
     firsts = words.windows(window)
