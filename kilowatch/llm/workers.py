@@ -50,6 +50,8 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         for start, end in zip(cuts[:-1], cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+                # Arrow's allocator would keep a slice's working memory for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
 
 def map_slices(
