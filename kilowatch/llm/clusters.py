@@ -41,7 +41,7 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     """
     kind = dict(links.dtypes)["a"]
     # Stored before any shuffle reads them, since a repeated task may meet its links in another order.
-    stars = materialize(workers.map_batches(links.repartition("a"), _contract, f"a {kind}, b {kind}"))
+    stars = materialize(workers.map_batches(links.repartition("a", "b"), _contract, f"a {kind}, b {kind}"))
     joined = lookup(rows, connected_components(stars), "node", "left")
     return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
 
