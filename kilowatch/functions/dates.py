@@ -10,7 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kilowatch.functions.columns import ColumnOrName, as_column
+from kilowatch.functions.columns import ColumnOrName, as_column, let
 from kilowatch.profile import MISSING_TOKENS
 
 US_FORMAT = "MM/dd/yyyy"
@@ -48,11 +48,21 @@ def coerce_date(text: ColumnOrName, day_first: bool = False, formats: Sequence[s
     """A spreadsheet date, yyyy-MM-dd or month/day/year with an optional time, else null.
 
     The order of day and month is never guessed; pass ``day_first`` for senders known to use it.
-    ``formats`` are further Spark datetime patterns, such as ``yyyy/MM/dd``, tried in order after these.
+    ``formats`` are further Spark datetime patterns, such as ``yyyy/MM/dd``, tried in order before these.
     """
     slashed, order = (f"{_DAY}/{_MONTH}", "$2$5-$3$4") if day_first else (f"{_MONTH}/{_DAY}", "$2$4-$3$5")
     usual = _parse(text, rf" *(?:{_YEAR}-(\d\d)-(\d\d)|{slashed}/{_YEAR})(?: |\z)", f"$1$6-{order}")
-    return F.coalesce(usual, *(F.try_to_date(F.trim(text), pattern) for pattern in formats))
+    return F.coalesce(*(_parse_as(text, F.lit(pattern)) for pattern in formats), usual)
+
+
+def parse_declared_date(text: ColumnOrName, formats: ColumnOrName) -> Column:
+    """The day by the first of an array of Spark datetime patterns that gives a real one, else null."""
+    return F.get(F.array_compact(F.transform(formats, lambda pattern: _parse_as(text, pattern))), 0)
+
+
+def _parse_as(text: ColumnOrName, pattern: Column) -> Column:
+    day = F.call_function("try_to_date", F.trim(text), pattern)
+    return let(day, lambda parsed: F.when(F.year(parsed).between(1, 9999), parsed))
 
 
 def is_blank(text: ColumnOrName) -> Column:

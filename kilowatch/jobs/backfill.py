@@ -34,7 +34,8 @@ def backfill_history(
     folder = LandingFolder(spark, landing)
     in_range = F.coalesce(F.col("drop_date").between(since.isoformat(), until.isoformat()), F.lit(True))
     drops = materialize(one_drop_per_day(find_drops(folder.paths(), settings.feeds, settings.naming).where(in_range)))
-    sheets = Sheets.staged(folder.read(drops.where(F.col("outcome") == "ok"), settings.read_date))
+    chosen = settings.with_date_formats(drops.where(F.col("outcome") == "ok"))
+    sheets = Sheets.staged(folder.read(chosen, settings.read_date))
 
     outcome = F.when(F.col("problem").isNotNull(), "unreadable").when(F.col("outcome") == "ok", "loaded")
     files = materialize(

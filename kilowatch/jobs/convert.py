@@ -1,30 +1,43 @@
-"""CSV copies of the newest workbooks, for consumers that cannot read Excel."""
+"""CSV copies of workbooks, for consumers that cannot read Excel."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.functions.paths import csv_path
+from kilowatch.functions.paths import csv_path, is_workbook
 from kilowatch.jobs.intake import Intake, announce_failures
 from kilowatch.jobs.settings import Outputs, Settings, new_run_id
-from kilowatch.operators.drops import newest_workbooks
+from kilowatch.operators.drops import find_drops, newest_workbooks
+from kilowatch.operators.joins import lookup
+from kilowatch.profile import TARIFF_COLUMNS
 from kilowatch.sources import sinks, stores
 from kilowatch.sources.csv_files import to_record
 from kilowatch.sources.landing import LandingFolder
 
 
 def convert_workbooks(
-    spark: SparkSession, landing: str, output_root: str, run_id: str | None = None, settings: Settings | None = None
+    spark: SparkSession,
+    landing: str,
+    output_root: str,
+    run_id: str | None = None,
+    settings: Settings | None = None,
+    every_drop: bool = False,
 ) -> DataFrame:
     """Write each workbook feed's newest workbook as one CSV file with MM/dd/yyyy dates.
 
     The copies keep their workbook's path and columns, under ``converted`` in the output root, and
     replace earlier copies. Returns one row per workbook feed, with its outcome and ``csv_path``.
+    With ``every_drop``, all workbooks that any feed has sent are converted and reported, dated or
+    not, and one that fails affects no other.
     """
     settings = settings or Settings.default(spark)
     outputs = Outputs.apart_from(spark, landing, output_root)
     folder = LandingFolder(spark, landing)
-    newest = newest_workbooks(folder.paths(), settings.feeds, settings.naming)
-    intake = Intake.read(folder, newest, settings, layout=["cells"])
+    if every_drop:
+        drops = find_drops(folder.paths().where(is_workbook("path")), settings.feeds, settings.naming)
+        chosen = drops.withColumns({"outcome": F.lit("ok"), "undated_path": F.lit(None).cast("string")})
+    else:
+        chosen = newest_workbooks(folder.paths(), settings.feeds, settings.naming)
+    intake = Intake.read(folder, chosen, settings, layout=["cells"])
 
     report_folder = sinks.run_folder(outputs.conversion_reports, run_id or new_run_id())
     copies = intake.outcomes().withColumn("csv_path", F.when(F.col("outcome") == "loaded", csv_path("path")))
@@ -38,3 +51,11 @@ def convert_workbooks(
     # One task writes a whole copy, which the row limit of a sheet bounds.
     stores.write_files(records.repartition("path").sortWithinPartitions("path", "row_no"), outputs.converted)
     return report
+
+
+def converted_lines(report: DataFrame, output_root: str) -> DataFrame:
+    """The tariff columns of the copies that a report names, with their ``feed``, ``path`` and ``csv_path``."""
+    copies = report.select("feed", "path", "csv_path").dropna()
+    folder = LandingFolder(report.sparkSession, Outputs(output_root).converted)
+    rows = folder.read(copies.select(F.col("csv_path").alias("path"))).where(F.col("row_no") > 0)
+    return lookup(rows.select(F.col("path").alias("csv_path"), *TARIFF_COLUMNS), copies, "csv_path")

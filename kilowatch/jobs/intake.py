@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.jobs.settings import Settings
+from kilowatch.operators.joins import lookup
 from kilowatch.sources.landing import LandingFolder
 from kilowatch.sources.sheets import BY_NAME, Sheets
 from kilowatch.workspace import materialize
@@ -22,7 +23,7 @@ class FailedFeeds(RuntimeError):
 
 @dataclass(frozen=True)
 class Intake:
-    """The choice of one file per feed, as made by `newest_drops`, and the rows of those files."""
+    """A choice of files, such as one per feed from `newest_drops`, and the rows of those files."""
 
     newest: DataFrame
     sheets: Sheets
@@ -30,10 +31,15 @@ class Intake:
     @classmethod
     def read(cls, landing: LandingFolder, newest: DataFrame, settings: Settings, layout: Sequence[str] = BY_NAME) -> "Intake":
         newest = materialize(newest)
-        return cls(newest, Sheets.staged(landing.read(newest.dropna(subset="path"), settings.read_date), layout))
+        chosen = settings.with_date_formats(newest.dropna(subset="path"))
+        return cls(newest, Sheets.staged(landing.read(chosen, settings.read_date), layout))
+
+    def lines_by_feed(self) -> DataFrame:
+        """The lines of the readable files, each with its ``feed`` and ``path``."""
+        return lookup(self.sheets.lines, self.newest.select("path", "feed").dropna(), "path")
 
     def outcomes(self) -> DataFrame:
-        """Per feed, ``loaded`` or why not. ``path`` is the chosen file or an undated one.
+        """Per choice, ``loaded`` or why not. ``path`` is the chosen file or an undated one.
 
         A failed feed gives no lines: an older drop in its place would pass for current.
         """

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.dates import coerce_date
 from kilowatch.functions.paths import folder_feed
-from kilowatch.profile import DEFAULT_NAMING, Naming
+from kilowatch.operators.joins import lookup
+from kilowatch.profile import DATE_FORMATS, DEFAULT_NAMING, Naming
 from kilowatch.sources import filesystem
 from kilowatch.sources.tables import load_aliases, load_feeds
 
@@ -22,7 +23,8 @@ class Settings:
     """``strict`` makes a failed feed abort the run; otherwise it is reported and left out.
 
     ``day_first_feeds`` and ``date_formats``, Spark datetime patterns by feed, tell how else a feed's
-    workbooks may spell dates.
+    workbooks may spell dates. Where many feeds declare formats, give ``feeds`` an array column
+    ``date_formats`` instead, which is joined to the files. Declared formats are tried first, in order.
     """
 
     feeds: DataFrame
@@ -37,6 +39,12 @@ class Settings:
     def default(cls, spark: SparkSession) -> "Settings":
         return cls(load_feeds(spark), load_aliases(spark))
 
+    def with_date_formats(self, drops: DataFrame) -> DataFrame:
+        """Add the ``date_formats`` of each drop's ``feed``, if the feeds table has that column."""
+        if DATE_FORMATS not in self.feeds.columns:
+            return drops
+        return lookup(drops, self.feeds.select("feed", DATE_FORMATS), "feed", "left")
+
     def read_date(self, cell: Column) -> Column:
         """The day in a workbook's cell, by the spellings of the feed to which its ``path`` belongs."""
         day = coerce_date(cell)

@@ -22,7 +22,6 @@ from kilowatch.operators.joins import lookup
 from kilowatch.profile import TARIFF_COLUMNS
 from kilowatch.sources import csv_files, sheets, sinks, stores
 from kilowatch.sources.catalog import scan_table
-from kilowatch.sources.landing import LandingFolder
 from kilowatch.sources.tables import Archive
 from kilowatch.sources.workbooks import decode_workbooks
 from kilowatch.streaming.refresh import refresh_incrementally
@@ -69,9 +68,7 @@ def convert_workbooks(spark: SparkSession, data_dir: str, strict: bool = False)
     """Convert each workbook feed's newest workbook to CSV; the lines as read back from the copies."""
     replay = Replay(spark, data_dir, strict).land()
     report = convert.convert_workbooks(spark, replay.landing, replay.outputs.root, settings=replay.settings)
-    copies = report.select("feed", F.col("csv_path").alias("path")).dropna()
-    rows = LandingFolder(spark, replay.outputs.converted).read(copies).where(F.col("row_no") > 0)
-    return lookup(rows, copies, "path").select("feed", F.col("path").alias("csv_path"), *TARIFF_COLUMNS)
+    return convert.converted_lines(report, replay.outputs.root).select("feed", "csv_path", *TARIFF_COLUMNS)
 
 
 def build_raw_snapshot(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -77,6 +77,8 @@ DEFAULT_SUPPLIERS = {
     "SERVICIOS ELECTRICOS POTOSI SA": "SEPSA",
 }
 UNKNOWN_SUPPLIER = "Unknown"
+# The optional column of the feeds table that lists how a feed's workbooks spell dates.
+DATE_FORMATS = "date_formats"
 
 # Texts that stand for "no value" in a workbook cell. They are the defaults of pandas.
 MISSING_TOKENS = (

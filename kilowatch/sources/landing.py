@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kilowatch.functions.dates import DateReader, coerce_date
 from kilowatch.functions.paths import is_workbook
 from kilowatch.operators.conform import union_by_name
+from kilowatch.profile import DATE_FORMATS
 from kilowatch.sources import csv_files, sheets, stores
 from kilowatch.sources.csv_files import SPLIT_BYTES
 from kilowatch.workspace import materialize
@@ -36,13 +37,15 @@ class LandingFolder:
     def read(self, wanted: DataFrame, read_date: DateReader = coerce_date) -> DataFrame:
         """The `sheets` rows of the files named in ``wanted.path``. No other file is opened.
 
-        A file that cannot be opened is unreadable, and affects no other.
+        A file that cannot be opened is unreadable, and affects no other. A workbook's dates are
+        read by its ``wanted.date_formats`` first, if there is such a column.
         """
         path, size = F.col("path"), F.coalesce("size_bytes", F.lit(0))
         is_compressed = F.concat(F.lit("."), F.substring_index(path, ".", -1)).isin(*stores.COMPRESSED_ENDINGS)
         kind = F.when(is_workbook(path), "workbook").when(is_compressed | (size > self._split_bytes), "long").otherwise("short")
-        listed = wanted.select("path").distinct().join(self._manifest, "path", "left")
-        files = materialize(listed.select("path", size.alias("size_bytes"), kind.alias("kind")))
+        declared = [name for name in wanted.columns if name == DATE_FORMATS]
+        listed = wanted.select("path", *declared).distinct().join(self._manifest, "path", "left")
+        files = materialize(listed.select("path", size.alias("size_bytes"), kind.alias("kind"), *declared))
         loads = {kind: load for kind, *load in files.groupBy("kind").agg(F.count("*"), F.sum("size_bytes")).collect()}
 
         def dealt(kind: str, rows: DataFrame, *keys: str) -> DataFrame:

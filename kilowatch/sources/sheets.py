@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import let, named
-from kilowatch.functions.dates import DateReader, coerce_date, format_date
+from kilowatch.functions.dates import DateReader, coerce_date, format_date, parse_declared_date
 from kilowatch.functions.paths import is_workbook
 from kilowatch.operators.joins import lookup
-from kilowatch.profile import DATE_COLUMNS, TARIFF_COLUMNS
+from kilowatch.profile import DATE_COLUMNS, DATE_FORMATS, TARIFF_COLUMNS
 from kilowatch.sources import csv_files
 from kilowatch.sources.workbooks import decode_workbooks
 from kilowatch.workspace import materialize, stage
@@ -49,12 +49,15 @@ def csv_rows(pieces: DataFrame) -> DataFrame:
 def workbook_rows(files: DataFrame, read_date: DateReader = coerce_date) -> DataFrame:
     """The rows of workbooks, numbered as in the sheet, with the date columns as MM/dd/yyyy.
 
-    ``read_date`` turns a cell into a day, and may do so differently by the file's ``path``.
+    ``read_date`` turns a cell into a day, and may do so differently by the file's ``path``. If the
+    files have a column ``date_formats``, its patterns are tried first.
     """
-    rows = _with_names(decode_workbooks(files)).select("*", F.inline_outer("rows"))
+    declared = [name for name in files.columns if name == DATE_FORMATS]
+    rows = _with_names(decode_workbooks(files, carry=declared)).select("*", F.inline_outer("rows"))
 
     def normalized(name: Column, value: Column) -> Column:
-        return F.when(name.isin(*DATE_COLUMNS), format_date(read_date(value))).otherwise(value)
+        day = F.coalesce(*(parse_declared_date(value, formats) for formats in declared), read_date(value))
+        return F.when(name.isin(*DATE_COLUMNS), format_date(day)).otherwise(value)
 
     def lost(before: Column, after: Column) -> Column:
         return F.when(after.isNull() & (F.trim(before) != ""), F.concat(F.lit("not a date: "), before))

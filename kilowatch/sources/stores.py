@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from kilowatch.sources import filesystem
 
 _PARTIAL = re.compile(r"\.[0-9a-f]{32}\.partial")
-# The endings and first bytes by which compressed files are known, and Arrow's names for them.
-_COMPRESSIONS = {".gz": (b"\x1f\x8b", "gzip"), ".bz2": (b"BZh", "bz2"), ".zst": (b"\x28\xb5\x2f\xfd", "zstd")}
+# The endings of compressed files, and Arrow's names for their codecs.
+_COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 COMPRESSED_ENDINGS = tuple(_COMPRESSIONS)
 # Arrow's S3 options and the Hadoop settings that mean the same.
 _S3_SETTINGS = {
@@ -102,37 +102,34 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
-    """The ``content`` of each ``path`` under ``folder``, null if the file is gone or may not be read."""
+    """Add the ``content`` of each ``path`` under ``folder``, null if the file is gone or may not be read."""
     store = _store_at(files.sparkSession, folder)
-    schema = pa.schema([("path", pa.string()), ("content", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = store.open()
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        for row in (batch.take([at]) for batch in batches for at in range(len(batch))):
             try:
-                with system.open_input_file(posixpath.join(base, path)) as file:
+                with system.open_input_file(posixpath.join(base, row["path"][0].as_py())) as file:
                     content = file.read()
             except (FileNotFoundError, PermissionError):
                 content = None
-            yield pa.record_batch([[path], [content]], schema=schema)
+            yield row.append_column("content", pa.array([content], pa.binary()))
 
-    return files.select("path").mapInArrow(read, "path string, content binary")
+    return files.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
 
 def read_chunks(blocks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     """Text files as numbered chunks of whole lines: ``path``, ``chunk`` and ``content``.
 
     Each row of ``blocks`` asks for the lines that start in one ``block`` of a file. A compressed
-    file, known by its ending and its first bytes, is streamed out from its block 0. A file that is
+    file, known by its ending alone, is streamed out from its block 0. A file that is
     gone, may not be read or does not decompress gives a chunk whose content is null.
     """
     store = _store_at(blocks.sparkSession, folder)
     schema = pa.schema([("path", pa.string()), ("chunk", pa.int64()), ("content", pa.binary())])
 
     def chunks(file: pa.NativeFile, path: str, block: int) -> Iterator[tuple[int, bytes | None]]:
-        magic, codec = _COMPRESSIONS.get(posixpath.splitext(path)[1], (None, None))
-        if magic and file.read_at(len(magic), 0) == magic:
-            file.seek(0)
+        if codec := _COMPRESSIONS.get("." + path.rpartition(".")[2]):
             yield from _decompressed(file, codec, block_bytes) if block == 0 else ()
             return
         file.seek(min(max(block * block_bytes - 1, 0), file.size()))

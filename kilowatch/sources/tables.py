@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.profile import DEFAULT_FEEDS, DEFAULT_SUPPLIERS, TARIFF_COLUMNS
+from kilowatch.profile import DATE_FORMATS, DEFAULT_FEEDS, DEFAULT_SUPPLIERS, TARIFF_COLUMNS
 
 SCHEMAS = {
     "feeds": "feed string, workbook boolean",
@@ -40,8 +40,9 @@ class Archive:
 
 
 def load_feeds(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """The configured feeds from a Parquet table, or the default ones."""
-    return _load_settings(spark, path, SCHEMAS["feeds"], DEFAULT_FEEDS)
+    """The configured feeds from a Parquet table, with their ``date_formats`` if it has any, or the default ones."""
+    declares = path is not None and DATE_FORMATS in spark.read.parquet(path).columns
+    return _load_settings(spark, path, SCHEMAS["feeds"] + (f", {DATE_FORMATS} array<string>" if declares else ""), DEFAULT_FEEDS)
 
 
 def load_aliases(spark: SparkSession, path: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from functools import cache
 from itertools import islice
@@ -34,11 +34,12 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37)
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
 
-def decode_workbooks(files: DataFrame, sheet: int = 0) -> DataFrame:
+def decode_workbooks(files: DataFrame, sheet: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """Decode one sheet of each workbook, given as ``path`` and ``content``, into chunks of ``rows``.
 
     Every chunk has the verbatim ``header`` of row 1, and its cells are text or null, padded or cut
     to that width. A workbook that is empty or broken ends with a chunk that names the ``problem``.
+    The file's columns named in ``carry`` come with each of its chunks.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,11 +47,14 @@ def decode_workbooks(files: DataFrame, sheet: int = 0) -> DataFrame:
         types = [pa.string(), pa.list_(pa.string()), pa.string(), pa.list_(row)]
         schema = pa.schema(zip(["path", "header", "problem", "rows"], types))
         for batch in batches:
-            for path, content in zip(*batch.columns):
+            full_schema = pa.schema([*schema, *map(batch.schema.field, carry)])
+            for at, content in enumerate(batch["content"]):
+                facts = {name: batch[name][at].as_py() for name in ("path", *carry)}
                 for chunk in _chunks(content.as_py(), sheet):
-                    yield pa.RecordBatch.from_pylist([{"path": path.as_py(), **chunk}], schema)
+                    yield pa.RecordBatch.from_pylist([facts | chunk], full_schema)
 
-    return files.select("path", "content").mapInArrow(decode, _CHUNK_SCHEMA)
+    columns = ", ".join([_CHUNK_SCHEMA, *(f"{name} {kind}" for name, kind in files.select(*carry).dtypes)])
+    return files.select("path", "content", *carry).mapInArrow(decode, columns)
 
 
 def _chunks(content: bytes | None, sheet: int) -> Iterator[dict]:

@@ -46,7 +46,7 @@ def expected_lines(files: dict[str, bytes]) -> list[tuple]:
 
 @pytest.mark.parametrize("split_bytes", [150, 10**6])
 def test_a_landed_file_reads_the_same_however_it_is_split_or_compressed(spark, tmp_path, tangled, split_bytes):
-    plain = tangled | {"a.csv.gz": tangled["unix.csv"], "b.csv.bz2": tangled["marks.csv"], "misnamed.csv.gz": tangled["marks.csv"]}
+    plain = tangled | {"a.csv.gz": tangled["unix.csv"], "b.csv.bz2": tangled["marks.csv"]}
     landed = plain | {"a.csv.gz": gzip.compress(plain["a.csv.gz"]), "b.csv.bz2": bz2.compress(plain["b.csv.bz2"])}
     landing = LandingFolder(spark, land(tmp_path, landed), split_bytes)
     assert_same_rows(numbered_lines(landing.read(landing.paths())), expected_lines(plain))
@@ -54,10 +54,11 @@ def test_a_landed_file_reads_the_same_however_it_is_split_or_compressed(spark, t
 
 def test_a_file_that_cannot_be_opened_is_the_only_one_to_fail(spark, tmp_path):
     whole = gzip.compress(b"a\n" + b"".join(b"%d\n" % number for number in range(5000)))
-    landing = LandingFolder(spark, land(tmp_path, {"torn.csv.gz": whole[:-99], "empty.csv.gz": b"", "10:30 fine.csv": "a\n1"}), 1000)
+    damaged = {"torn.csv.gz": whole[:-99], "headless.csv.gz": whole[2:], "checksum.csv.gz": whole[:-8] + bytes(8), "misnamed.csv.gz": "a\n1"}
+    landing = LandingFolder(spark, land(tmp_path, damaged | {"empty.csv.gz": b"", "10:30 fine.csv": "a\n1"}), 1000)
     wanted = landing.paths().union(spark.createDataFrame([("gone.csv",), ("gone.xlsx",), ("gone.csv.gz",)], "path string"))
     read = sheets.Sheets.staged(landing.read(wanted))
-    failed = dict.fromkeys(["torn.csv.gz", "gone.csv", "gone.xlsx", "gone.csv.gz"], csv_files.CANNOT_OPEN)
+    failed = dict.fromkeys([*damaged, "gone.csv", "gone.xlsx", "gone.csv.gz"], csv_files.CANNOT_OPEN)
     assert dict(rows_of(read.files.select("path", "problem"))) == failed | {"empty.csv.gz": "no header", "10:30 fine.csv": None}
     assert read.lines.count() == 1
 

@@ -117,3 +117,10 @@ def test_further_date_formats_have_to_be_asked_for(spark):
     expected = {"2024/01/05": day, " 2024-01-05T10:00:00": day, "1/5/2024": day, "2024/13/05": None, "5.1.2024": None}
     assert_maps(spark, lambda text: dates.coerce_date(text, formats=["yyyy/MM/dd", "yyyy-MM-dd'T'HH:mm:ss"]), expected)
     assert_maps(spark, dates.coerce_date, {"2024/01/05": None})
+
+
+def test_declared_date_formats_come_first_and_in_order(spark):
+    formats = ["dd/MM/yyyy", "yyyy/dd/MM", "yyyy/MM/dd"]
+    declared = {"05/01/2024": date(2024, 1, 5), "2024/05/01": date(2024, 1, 5), "2024/01/25": date(2024, 1, 25), "01/01/0000": None, None: None}
+    assert_maps(spark, lambda text: dates.coerce_date(text, formats=formats), declared | {"01/25/2024": date(2024, 1, 25)})
+    assert_maps(spark, lambda text: dates.parse_declared_date(text, F.lit(formats)), declared | {"01/25/2024": None})

@@ -13,13 +13,14 @@ from pyspark.errors import AnalysisException
 from kilowatch import cli
 from kilowatch.jobs.backfill import backfill_history
 from kilowatch.jobs.check import check_table
-from kilowatch.jobs.convert import convert_workbooks
+from kilowatch.jobs.convert import convert_workbooks, converted_lines
 from kilowatch.jobs.daily import DailyRun
 from kilowatch.jobs.intake import FailedFeeds
 from kilowatch.jobs.settings import Settings
 from kilowatch.operators.conform import MissingColumns
 from kilowatch.sources import sheets, sinks
 from kilowatch.sources.catalog import register_table
+from kilowatch.sources.tables import load_feeds
 from kilowatch.streaming.refresh import refresh_incrementally
 from tests.archives import csv_file, land, workbook
 from tests.compare import assert_same_rows, rows_of
@@ -256,3 +257,22 @@ def test_the_command_line_runs_a_day_and_checks_another(site, capsys):
 def test_the_command_line_saves_a_query(spark, odd_dir, tmp_path):
     cli.main(["query", "latest_drops", "--archive", odd_dir, "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == spark.read.parquet(f"{odd_dir}/feeds.parquet").count()
+
+
+def test_every_workbook_is_converted_by_the_formats_that_its_feed_declares(site, tmp_path):
+    feeds = [("co", True, ["yyyy.MM.dd", "dd/MM/yyyy"]), ("sv", False, None)]
+    site.spark.createDataFrame(feeds, "feed string, workbook boolean, date_formats array<string>").write.parquet(str(tmp_path / "feeds"))
+    settings = replace(site.settings, feeds=load_feeds(site.spark, str(tmp_path / "feeds")))
+    site.land({
+        "co_20240101.xlsx": drop("05/01/2030", "2030.01.06", "01/25/2030", nota="kept"),
+        "co_undated.xlsx": drop("07/01/2030"),
+        "sv_20240101.xlsx": drop("05/01/2030"),
+        "sv_20240201.xlsx": drop("05/01/2030", "25.01.2030"),
+    })
+    report = convert_workbooks(site.spark, str(site.landing), site.output, settings=settings, every_drop=True)
+    failures = report.where("outcome != 'loaded'").select("feed", "path", "reason")
+    assert_same_rows(failures, [("sv", "rates_sv/rate_sv_20240201.xlsx", "not a date: 25.01.2030")])
+    ends = [("co", "01/05/2030"), ("co", "01/06/2030"), ("co", "01/25/2030"), ("co", "01/07/2030"), ("sv", "05/01/2030")]
+    assert_same_rows(converted_lines(report, site.output).select("feed", "fin_tarifa"), ends)
+    copies = files_in(f"{site.output}/converted")
+    assert len(copies) == 3 and copies["rates_co/rate_co_20240101.csv"].startswith(",".join([*HEADER, "nota"]).encode())
