@@ -39,13 +39,17 @@ def newest_drop_dates(lines: DataFrame) -> DataFrame:
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """The lines of each feed's newest drop, whenever they arrived.
+    """The lines of each feed's newest drop, whenever they arrived."""
+    return lines_of(lines, newest_drop_dates(lines))
 
-    Those days, of which the calendar has few, are also given as a filter, which reaches the scan.
+
+def lines_of(lines: DataFrame, drops: DataFrame, how: str = "semi") -> DataFrame:
+    """The lines of the given drops; with ``how="inner"``, beside the drops' other columns.
+
+    Their days, of which the calendar has few, are also given as a filter, which reaches the scan.
     """
-    newest = newest_drop_dates(lines)
-    days = [row.drop_date for row in newest.select("drop_date").distinct().collect()]
-    return lookup(lines.where(F.col("drop_date").isin(days)), newest, DROP_KEY, "semi")
+    days = [row.drop_date for row in drops.select("drop_date").distinct().collect()]
+    return lookup(lines.where(F.col("drop_date").isin(days)), drops, DROP_KEY, how)
 
 
 def drop_sequence(lines: DataFrame) -> DataFrame:

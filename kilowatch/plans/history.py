@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.functions.dates import month_starts
+from kilowatch.jobs.publish import publish_vetted
 from kilowatch.jobs.upkeep import upsert_master
 from kilowatch.operators import history, validity
 from kilowatch.operators.conform import standard_view, standardize
@@ -20,6 +21,12 @@ def diff_latest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.diff_latest_drops(Archive(spark, data_dir).read("rate_lines"))
 
 
+def publish_vetted_drops(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END) -> DataFrame:
+    """Publish each feed's last sound drop and hold the others; every drop's verdict and published lines."""
+    archive = Archive(spark, data_dir)
+    return publish_vetted(archive.read("rate_lines"), archive.read("supplier_aliases"), scratch_folder(spark, "vetted"), as_of)
+
+
 def upsert_rate_master(spark: SparkSession, data_dir: str, first_load_until: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """Load a master table of all tariffs, then merge the later lines into it; the stored table."""
     lines, root = Archive(spark, data_dir).spread("rate_lines"), scratch_folder(spark, "master")

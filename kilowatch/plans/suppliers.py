@@ -1,11 +1,13 @@
 """Queries that help to maintain the supplier dictionary."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilowatch.jobs import upkeep
+from kilowatch.jobs.restate import CodedHistory
 from kilowatch.operators import suppliers
 from kilowatch.sources.tables import Archive
-from kilowatch.workspace import scratch_folder
+from kilowatch.workspace import materialize, scratch_folder
 
 
 def _lines_and_aliases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -35,6 +37,16 @@ def merge_supplier_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.with_affected_lines(upkeep.merge_reviews(aliases, reviews, scratch_folder(spark, "aliases")), lines)
 
 
+def restate_supplier_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, then carry the reviews into it; each line's code, and its old one if that changed."""
+    archive = Archive(spark, data_dir)
+    aliases = archive.read("supplier_aliases")
+    history = CodedHistory.create(archive.spread("rate_lines"), aliases, scratch_folder(spark, "coded-history"))
+    history.restate(materialize(suppliers.merged_dictionary(suppliers.apply_reviews(aliases, archive.read("spelling_reviews")))))
+    previous = history.log().select("line_id", F.col("old_code").alias("previous_sply_nm"))
+    return history.lines().select("line_id", "feed", "drop_date", "sply_nm_full", "sply_nm").join(previous, "line_id", "left")
+
+
 def cluster_supplier_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings, grouped by the supplier that they denote."""
     return suppliers.cluster_spellings(*_lines_and_aliases(spark, data_dir))

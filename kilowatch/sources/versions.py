@@ -5,10 +5,11 @@ batch id as the version thus applies every batch exactly once. No step's work gr
 of steps before it.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kilowatch.sources import filesystem
 from kilowatch.sources.sinks import write_snapshot
@@ -68,50 +69,68 @@ class AppendedTable:
         return self.spark.read.parquet(*(f"{self.folder}/version={version}" for version in versions)) if versions else None
 
 
-class DatedTable:
-    """A table of which a step opens and rewrites only the periods that it touches.
+class PartedTable:
+    """A table of which a step opens and rewrites only the numbered parts that it touches.
 
-    Each period of ``days`` days has two folders that take turns. A `VersionedTable` with one row
-    per period says which of them counts, so a step takes effect when it has written that index.
+    Each part has two folders that take turns. A `VersionedTable` with one row per part says which
+    of them counts, so a step takes effect when it has written that index.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, day: Column, days: int = 7):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, part_name: str):
         self.spark, self.folder, self.schema = spark, folder, schema
-        self._day, self._days = day, days
+        self._part_name = part_name
         self._index = VersionedTable(spark, f"{folder}/index")
 
+    def version(self) -> int:
+        """The number of the last step that took effect, or -1."""
+        return max(self._index.versions(), default=-1)
+
+    def read(self, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of these parts, by default of all, as they were before a version."""
+        return self._read(self._slots(before), parts)
+
+    def replace(self, rows: DataFrame, part: Column, parts: Collection[int], version: int) -> None:
+        """Put ``rows`` in place of the ``parts``, which must be exactly the values that ``part`` takes in them."""
+        self._replace(self._slots(version), rows, part, parts, version)
+
+    def _replace(self, slots: dict[int, int], rows: DataFrame, part: Column, parts: Collection[int], version: int) -> None:
+        second = [number for number in parts if slots.get(number) == 0]
+        placed = rows.withColumns({self._part_name: part, "slot": part.isin(second).cast("int")}).hint("rebalance", self._part_name)
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self._part_name, "slot").parquet(f"{self.folder}/rows")
+        slots = slots | {number: int(number in second) for number in parts}
+        entries = F.lit([list(entry) for entry in slots.items()]).cast("array<array<int>>")
+        self._index.write(self.spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry")), version)
+
+    def _slots(self, before: int | None) -> dict[int, int]:
+        index = self._index.latest(before)
+        return {} if index is None else dict(row.entry for row in index.collect())
+
+    def _read(self, slots: dict[int, int], parts: Iterable[int] | None) -> DataFrame:
+        chosen = sorted(slots.keys() & set(slots if parts is None else parts))
+        folders = [f"{self.folder}/rows/{self._part_name}={number}/slot={slots[number]}" for number in chosen]
+        with filesystem.listing_per_core(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+class DatedTable(PartedTable):
+    """A `PartedTable` whose parts are periods of ``days`` days."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, day: Column, days: int = 7):
+        super().__init__(spark, folder, schema, "period")
+        self._day, self._days = day, days
+
     def periods(self, rows: DataFrame, margin: int = 0) -> set[int]:
         """The periods of these rows, and of the days up to ``margin`` before and after them."""
         around = rows.select(self._day.alias("day")).distinct().withColumn("shift", F.explode(F.sequence(F.lit(-margin), F.lit(margin))))
         return {row[0] for row in around.select(self._period(F.date_add("day", "shift"))).collect()}
 
-    def read(self, periods: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of these periods, by default of all, as they were before a version."""
-        return self._read(self._slots(before), periods)
-
     def merge(self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace each period of ``rows`` by ``combine`` of those and the stored ones, which must keep some."""
         if version in self._index.versions():
             return
         slots, touched = self._slots(version), self.periods(rows)
-        merged = combine(self._read(slots, touched).unionByName(rows)).withColumn("period", self._period(self._day))
-        second = [period for period in touched if slots.get(period) == 0]
-        placed = merged.withColumn("slot", F.col("period").isin(second).cast("int")).hint("rebalance", "period")
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("period", "slot").parquet(f"{self.folder}/rows")
-        slots |= {period: int(period in second) for period in touched}
-        entries = F.lit([list(entry) for entry in slots.items()]).cast("array<array<int>>")
-        self._index.write(self.spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry")), version)
+        self._replace(slots, combine(self._read(slots, touched).unionByName(rows)), self._period(self._day), touched, version)
 
     def _period(self, day: Column) -> Column:
         return F.coalesce(F.floor(F.unix_date(day) / self._days).cast("int"), F.lit(-(2**31)))
-
-    def _slots(self, before: int | None) -> dict[int, int]:
-        index = self._index.latest(before)
-        return {} if index is None else dict(row.entry for row in index.collect())
-
-    def _read(self, slots: dict[int, int], periods: Iterable[int] | None) -> DataFrame:
-        chosen = sorted(slots.keys() & set(slots if periods is None else periods))
-        folders = [f"{self.folder}/rows/period={period}/slot={slots[period]}" for period in chosen]
-        with filesystem.listing_per_core(self.spark):
-            return self.spark.read.schema(self.schema).parquet(*folders)
