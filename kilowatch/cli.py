@@ -11,7 +11,10 @@ from kilowatch.jobs.backfill import backfill_history
 from kilowatch.jobs.check import check_table
 from kilowatch.jobs.convert import convert_workbooks
 from kilowatch.jobs.daily import DailyRun
+from kilowatch.jobs.publish import publish_vetted
+from kilowatch.jobs.restate import CodedHistory
 from kilowatch.jobs.settings import DEFAULT_TABLE, Settings
+from kilowatch.operators.vetting import feed_statuses
 from kilowatch.plans.registry import all_plans
 from kilowatch.profile import DEFAULT_NAMING, Naming
 from kilowatch.session import session_builder
@@ -35,7 +38,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return convert_workbooks(spark, args.landing, args.output, args.run_id, _settings(spark, args))
+    return convert_workbooks(spark, args.landing, args.output, args.run_id, _settings(spark, args), args.every_drop)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -46,6 +49,20 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return check_table(spark, args.table, args.output, args.as_of, args.run_id)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    report = publish_vetted(spark.read.parquet(args.lines), load_aliases(spark, args.aliases), args.output, args.as_of)
+    return feed_statuses(report)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    aliases = load_aliases(spark, args.aliases)
+    if args.create_from:
+        CodedHistory.create(spark.read.parquet(args.create_from), aliases, args.history)
+    history = CodedHistory(spark, args.history)
+    history.restate(aliases)
+    return history.log().groupBy("version", "old_code", "new_code").count().orderBy("version", "count", ascending=False)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = all_plans()[args.name](spark, args.archive)
     if args.save is None:
@@ -80,15 +97,17 @@ def _parser() -> argparse.ArgumentParser:
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--as-of", **day, help="the day to check expiry for; by default today in UTC")
 
-    files = argparse.ArgumentParser(add_help=False, parents=[run])
+    coded = argparse.ArgumentParser(add_help=False)
+    coded.add_argument("--aliases", help="a Parquet table of full_name and short_name, instead of the built-in one")
+
+    files = argparse.ArgumentParser(add_help=False, parents=[run, coded])
     files.add_argument("--landing", required=True, help="the folder into which senders upload")
-    files.add_argument("--feeds", help="a Parquet table of feed and workbook, instead of the built-in feeds")
-    files.add_argument("--aliases", help="a Parquet table of full_name and short_name, instead of the built-in one")
+    files.add_argument("--feeds", help="a Parquet table of feed, workbook and optional date_formats, instead of the built-in feeds")
     files.add_argument("--folder-prefix", default=DEFAULT_NAMING.folder_prefix, help="default: %(default)s")
     files.add_argument("--file-prefix", default=DEFAULT_NAMING.file_prefix, help="default: %(default)s")
     files.add_argument("--day-first", nargs="+", default=[], metavar="FEED", help="feeds with day-first workbooks")
     pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("FEED", "PATTERN")}
-    files.add_argument("--date-format", **pairs, help="a further date spelling in a feed's workbooks, such as yyyy/MM/dd")
+    files.add_argument("--date-format", **pairs, help="a date spelling to try first in a feed's workbooks, such as yyyy/MM/dd")
     files.add_argument("--strict", action="store_true", help="abort if a feed fails, instead of reporting it")
 
     parser = argparse.ArgumentParser(prog="kilowatch", description="Consolidate tariff lists and watch for expiry.")
@@ -101,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.set_defaults(job=_daily)
 
     convert = jobs.add_parser("convert", parents=[files], help="write CSV copies of the newest workbooks")
+    convert.add_argument("--every-drop", action="store_true", help="convert all workbooks, not only the newest")
     convert.set_defaults(job=_convert)
 
     backfill = jobs.add_parser("backfill", parents=[files], help="load all drops into the history table")
@@ -111,6 +131,17 @@ def _parser() -> argparse.ArgumentParser:
     check = jobs.add_parser("check", parents=[run, dated], help="check the published table for expired tariffs")
     check.set_defaults(job=_check)
 
+    publish = jobs.add_parser("publish", parents=[coded, dated], help="publish each feed's last sound drop and hold the others")
+    publish.add_argument("--lines", required=True, help="the Parquet table of all loaded lines")
+    publish.add_argument("--output", required=True, help="the folder under which all outputs are kept")
+    publish.set_defaults(job=_publish)
+
+    restate = jobs.add_parser("restate", help="carry a changed supplier dictionary into a stored history")
+    restate.add_argument("--history", required=True, help="the folder of the history and its log")
+    restate.add_argument("--aliases", required=True, help="the whole dictionary, a Parquet table of full_name and short_name")
+    restate.add_argument("--create-from", metavar="LINES", help="first make the history from this Parquet table of lines")
+    restate.set_defaults(job=_restate)
+
     query = jobs.add_parser("query", help="run a ready-made query over an archive")
     query.add_argument("name", choices=sorted(all_plans()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--archive", required=True, help="the folder with the archive's Parquet tables")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kilowatch import cli
 from kilowatch.jobs.publish import publish_vetted, vetted_snapshot
 from kilowatch.jobs.restate import CodedHistory
 from kilowatch.operators.conform import standardize
@@ -100,3 +101,15 @@ def test_restating_touches_only_changed_parts_and_survives_an_interruption(spark
     assert stored_files(tmp_path) == restated
     with pytest.raises(FileExistsError):
         CodedHistory.create(lines, old, str(tmp_path))
+
+
+def test_both_jobs_run_from_the_command_line(spark, tmp_path, capsys):
+    lines, old, new, history = (str(tmp_path / name) for name in ("lines", "old", "new", "history"))
+    lines_from(spark, [("bo", 1, [OPEN]), ("bo", 2, [None])]).write.parquet(lines)
+    dictionary(spark, bo="BEFORE").write.parquet(old)
+    dictionary(spark, bo="AFTER").write.parquet(new)
+    cli.main(["publish", "--lines", lines, "--aliases", old, "--output", f"{tmp_path}/rates"])
+    assert "held" in capsys.readouterr().out
+    cli.main(["restate", "--history", history, "--aliases", old, "--create-from", lines])
+    cli.main(["restate", "--history", history, "--aliases", new])
+    assert "|1|BEFORE|AFTER|2|" in capsys.readouterr().out.replace(" ", "")
