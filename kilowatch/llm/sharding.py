@@ -25,9 +25,10 @@ from kilowatch.llm import workers
 from kilowatch.llm.arrays import mix
 from kilowatch.llm.documents import unwrap, wrap
 from kilowatch.operators.joins import shuffle_partitions
-from kilowatch.workspace import materialize
+from kilowatch.workspace import materialize, stage
 
 _PIECES_PER_PARTITION = 8
+_LAST_LOT = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -106,21 +107,40 @@ def _locate(tree: ShardTree, rows: pa.RecordBatch) -> workers.Columns:
     return {"region": pa.array(regions).take(places), "rack": pa.array(racks).take(places), "shard": shards}
 
 
-def number_slots(rows: DataFrame, order_cols: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+def number_slots(rows: DataFrame, order_cols: Sequence[str] = ("doc_id", "text"), lot_rows: int = 100_000) -> DataFrame:
     """Add each row's ``slot`` in its ``shard``: gapless from 0, in the order of a hash of ``order_cols``.
 
     That order is a reproducible shuffle; rows that tie in it get neighbouring slots. No task sorts
     a whole shard. The hash range is cut into pieces, which are counted first and numbered apart.
-    Only rows that agree in all of ``order_cols`` always meet in one task, which spills if it must.
+    A large tie, such as all rows with a null id and text, is numbered in lots of ``lot_rows``.
     """
     order = F.shiftrightunsigned(F.xxhash64(*map(named, order_cols)), 1)
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     piece = F.shiftright(F.shiftright(order, 32) * pieces, 31)
-    keyed = wrap(rows, F.col("shard"), order.alias("order"), piece.alias("piece"))
-    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
-    starts = materialize(keyed.groupBy("shard", "piece").count().select("shard", "piece", earlier.alias("start")))
-    within = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("order"))
-    return unwrap(keyed.join(starts, ["shard", "piece"]), {"slot": F.col("start") + within - 1})
+    keyed = _with_lots(wrap(rows, F.col("shard"), order.alias("order"), piece.alias("piece")), pieces, lot_rows)
+    part = ["shard", "piece", "ties_reached", "lot"]
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(*part[1:])) - F.col("count")
+    starts = materialize(keyed.groupBy(*part).count().select(*part, earlier.alias("start")))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy("order"))
+    return unwrap(keyed.join(starts, part), {"slot": F.col("start") + within - 1})
+
+
+def _with_lots(keyed: DataFrame, pieces: int, lot_rows: int) -> DataFrame:
+    """Add ``ties_reached``, the number of large ties up to the row's ``order``, and its ``lot`` in such a tie.
+
+    A tie is large if it exceeds both a lot and a piece's share of all rows, so there are fewer of
+    them than pieces. Any other row is in the last lot, which puts it behind the tie before it.
+    """
+    order = F.col("order")
+    limit = F.greatest(keyed.agg(F.count("*")).scalar() / pieces, F.lit(lot_rows))
+    ties = [row.order for row in keyed.groupBy("order").count().where(F.col("count") > limit).collect()]
+    rows = keyed.withColumns({"ties_reached": F.lit(0), "lot": F.lit(_LAST_LOT)})
+    if not ties:
+        return rows
+    # Stored, so that counting and numbering find a row in the same lot.
+    lots = stage(rows.where(order.isin(ties)).withColumn("lot", F.floor(F.monotonically_increasing_id() / lot_rows)))
+    reached = F.size(F.filter(F.array(*(F.lit(tie).cast("long") for tie in ties)), lambda tie: tie <= order))
+    return rows.where(~order.isin(ties)).union(lots).withColumn("ties_reached", reached)
 
 
 def write_shards(rows: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:

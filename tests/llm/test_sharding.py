@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from kilowatch.llm import sharding
 from kilowatch.llm.sharding import ShardTree, assign_shards, number_slots, write_shards
+from kilowatch.workspace import materialize
 from tests.llm.corpora import assert_passed_through, documents, odd_rows
 
 KEYS = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
@@ -61,5 +63,21 @@ def test_slots_are_gapless_and_files_hold_them_in_order(spark, tmp_path):
     assert sum(map(len, files)) == len(rows) and all(found == list(range(found[0], found[-1] + 1)) for found in files)
 
 
+def test_large_ties_are_numbered_in_lots_to_the_same_slots(spark, monkeypatch):
+    rows = [(at, "text") for at in range(2000)] + [(None, None)] * 1200 + [(7, "again")] * 300 + [(8, "twice")] * 2
+    placed = assign_shards(documents(spark, rows).repartition(3), ShardTree.regular(2))
+    whole, parts = number_slots(placed).collect(), []
+
+    def keep(table):
+        parts.append(materialize(table))
+        return parts[-1]
+
+    monkeypatch.setattr(sharding, "materialize", keep)
+    assert Counter(number_slots(placed, lot_rows=50).collect()) == Counter(whole)
+    for shard, size in Counter(row.shard for row in whole).items():
+        starts = sorted(row.start for row in parts[0].collect() if row.shard == shard)
+        assert np.diff([*starts, size]).max() <= 50
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert number_slots(assign_shards(documents(spark, []), ShardTree.regular(4))).collect() == []
