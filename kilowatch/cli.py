@@ -59,7 +59,10 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.create_from:
         CodedHistory.create(spark.read.parquet(args.create_from), aliases, args.history)
     history = CodedHistory(spark, args.history)
-    history.restate(aliases)
+    if args.load:
+        history.load(spark.read.parquet(args.load), aliases)
+    else:
+        history.restate(aliases)
     return history.log().groupBy("version", "old_code", "new_code").count().orderBy("version", "count", ascending=False)
 
 
@@ -140,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     restate.add_argument("--history", required=True, help="the folder of the history and its log")
     restate.add_argument("--aliases", required=True, help="the whole dictionary, a Parquet table of full_name and short_name")
     restate.add_argument("--create-from", metavar="LINES", help="first make the history from this Parquet table of lines")
+    restate.add_argument("--load", metavar="LINES", help="then add or replace the drops in this Parquet table of lines")
     restate.set_defaults(job=_restate)
 
     query = jobs.add_parser("query", help="run a ready-made query over an archive")

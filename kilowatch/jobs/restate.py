@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.operators.conform import standardize, with_short_name
+from kilowatch.operators.joins import lookup
+from kilowatch.operators.tariffs import DROP_KEY
 from kilowatch.profile import SHORT_NAME, STANDARD_NAMES
 from kilowatch.sources import filesystem, sinks
 from kilowatch.sources.versions import PartedTable
+from kilowatch.workspace import materialize
 
 _SPELLING = STANDARD_NAMES["proveedor"]
 _PARTS = 64
@@ -44,6 +47,22 @@ class CodedHistory:
         """One row per line and update, numbered by ``version``, with the ``old_code`` and the ``new_code``."""
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).where(F.col("version") <= self._table.version())
 
+    def load(self, lines: DataFrame, aliases: DataFrame) -> None:
+        """Add the drops of these raw lines, each in place of a stored drop of the same feed and date.
+
+        The stored lines are restated first, so that one dictionary holds for all. Only the parts of
+        the drops' feeds are rewritten, and loading the same lines again doubles none.
+        """
+        self.restate(aliases)
+        touched, version = _parts(lines), self._table.version() + 1
+        if not touched:
+            return
+        # An interrupted update may have left a log under this number, which must not take effect now.
+        sinks.write_snapshot(self.log().drop("version").limit(0), f"{self._log}/version={version}")
+        drop = F.struct(*DROP_KEY).alias("drop")
+        others = lookup(self._table.read(touched).select("*", drop), materialize(lines.select(drop).distinct()), "drop", "anti")
+        self._table.replace(others.drop("drop").unionByName(standardize(lines, aliases)), _part(), touched, version)
+
     def restate(self, aliases: DataFrame) -> None:
         """Give every line the code that this dictionary gives it. Parts in which none changes stay as they are.
 

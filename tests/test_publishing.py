@@ -103,6 +103,32 @@ def test_restating_touches_only_changed_parts_and_survives_an_interruption(spark
         CodedHistory.create(lines, old, str(tmp_path))
 
 
+def test_loading_adds_or_replaces_drops_and_revives_no_interrupted_update(spark, tmp_path, monkeypatch):
+    lines = lines_from(spark, [("bo", 1, [OPEN]), ("bo", 2, [OPEN] * 3), ("gt", 1, [OPEN]), (None, 1, [OPEN] * 2)])
+    arrived = lines_from(spark, [("bo", 2, [ENDED]), ("bo", 3, [OPEN]), ("hn", 3, [OPEN]), (None, 1, [ENDED])])
+    merged = lines.where("feed IS NOT NULL AND day(drop_date) = 1").union(arrived)
+    old, new = dictionary(spark, bo="B", gt="G"), dictionary(spark, bo="B", gt="G2")
+    history = CodedHistory.create(lines, old, str(tmp_path))
+
+    def interrupt(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "write", interrupt)
+        history.restate(new)
+    history.load(arrived, old)
+    assert_same_rows(history.lines(), rows_of(standardize(merged, old)))
+    assert history.log().isEmpty()
+
+    history.load(arrived, new)
+    assert_same_rows(history.lines(), rows_of(standardize(merged, new)))
+    assert_same_rows(history.log().select("feed", "old_code", "new_code"), [("gt", "G", "G2")])
+
+    loaded = stored_files(tmp_path)
+    history.load(arrived.limit(0), new)
+    assert stored_files(tmp_path) == loaded
+
+
 def test_both_jobs_run_from_the_command_line(spark, tmp_path, capsys):
     lines, old, new, history = (str(tmp_path / name) for name in ("lines", "old", "new", "history"))
     lines_from(spark, [("bo", 1, [OPEN]), ("bo", 2, [None])]).write.parquet(lines)
@@ -113,3 +139,6 @@ def test_both_jobs_run_from_the_command_line(spark, tmp_path, capsys):
     cli.main(["restate", "--history", history, "--aliases", old, "--create-from", lines])
     cli.main(["restate", "--history", history, "--aliases", new])
     assert "|1|BEFORE|AFTER|2|" in capsys.readouterr().out.replace(" ", "")
+    lines_from(spark, [("bo", 3, [OPEN])]).write.parquet(f"{tmp_path}/more")
+    cli.main(["restate", "--history", history, "--aliases", new, "--load", f"{tmp_path}/more"])
+    assert CodedHistory(spark, history).lines().count() == 3
