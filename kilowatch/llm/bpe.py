@@ -4,7 +4,6 @@ Rows are encoded where they lie, without a shuffle. The vocabulary is broadcast,
 worker keeps the transitions that it has built for the tasks that follow.
 """
 
-import os
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,19 +14,18 @@ import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import named
 from kilowatch.llm import workers
 from kilowatch.llm.arrays import offsets_of
 from kilowatch.llm.documents import text_bytes
 from kilowatch.llm.transducers import LazyTable, MergeTransducer, StreamingDecoder, parse_ranks
+from kilowatch.llm.vocabularies import read_vocabulary
 from kilowatch.llm.words import WHITESPACE, byte_mask, joined_bytes
 
 # The pattern that cuts text into separately encoded pieces, as published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-MAX_RANK_FILE_BYTES = 64 * 2**20
 _CACHED_SEGMENTS, _CACHED_BYTES = 300_000, 4_000_000
 # The bytes with which the UTF-8 of a Unicode white space character can end.
 _SPACE_ENDINGS = WHITESPACE + bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
@@ -48,15 +46,7 @@ class Tokenizer:
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
         """Read a rank file from any path that Spark can read, by default from ``$TOKENIZER_DIR``."""
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
-        if os.path.isfile(path):
-            with open(path, "rb") as file:
-                content = file.read(MAX_RANK_FILE_BYTES + 1)
-        else:
-            content = spark.read.format("binaryFile").load(path).select(F.substring("content", 1, MAX_RANK_FILE_BYTES + 1)).first()[0]
-        if len(content) > MAX_RANK_FILE_BYTES:
-            raise ValueError(f"{path} is too large for a vocabulary")
-        parse_ranks(content := bytes(content))
+        parse_ranks(content := read_vocabulary(spark, path, MULTILINGUAL_RANKS))
         return cls(content, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -1,13 +1,26 @@
 """Each operator applied to its whole table in a corpus folder, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents.parquet``, ``labels.parquet`` and ``embeddings.parquet``. Where an
+The folder holds the Parquet tables ``documents``, ``labels``, ``embeddings`` and ``pages``. Where an
 operator's result is as large as the corpus, the query returns digests of it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, embeddings, interpolation, licenses, mixing, near_duplicates, perplexity, quality, sharding, substrings
+from kilowatch.llm import (
+    alignment,
+    bpe,
+    embeddings,
+    interpolation,
+    licenses,
+    mixing,
+    near_duplicates,
+    perplexity,
+    quality,
+    sharding,
+    substrings,
+    urls,
+)
 from kilowatch.llm.documents import spread, text_bytes
 from kilowatch.llm.topics import with_tokens_and_topic
 from kilowatch.workspace import stage
@@ -16,6 +29,13 @@ from kilowatch.workspace import stage
 MIX_TARGETS = {"topic": 0.7, "lang": 0.7, "source": 0.0}
 MIX_KEEP_SHARE = 0.6
 SHARDS = 16
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "org", "/"),
+    urls.Rule(urls.BLOCK, "example.org", "/es/"),
+    urls.Rule(urls.BLOCK, "example.org", "/en/1"),
+    urls.Rule(urls.ALLOW, "com", "/fr/"),
+    urls.Rule(urls.BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +132,17 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = stage(sharding.assign_shards(grown, sharding.ShardTree.regular(SHARDS)))
     numbered = sharding.number_slots(placed, ["doc_id", "text_crc32"])
     return numbered.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, byte_level_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    pair = alignment.TokenizerPair.load(spark, byte_level_path, piece_path)
+    aligned = alignment.align_tokenizers(read_table(spark, data_dir, "documents"), pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligned.by_document(aligned.measures().select("text_key", *alignment.MEASURES, digest))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by the longest of the `URL_RULES`, or else by the trust and distrust that reach its host."""
+    judged = urls.filter_urls(read_table(spark, data_dir, "pages"), urls.UrlPolicy(URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

@@ -79,3 +79,17 @@ SELECT doc_id, any_value(len(list)) AS n_words, count(label) AS n_base, min(plac
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM texts LEFT JOIN found USING (doc_id) GROUP BY doc_id
 """
+
+URL_RULE_VERDICTS = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), addresses AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, a.host, a.path, r.host || r.path AS rule, r.verdict AS rule_verdict
+FROM addresses a LEFT JOIN rules r ON ends_with('.' || a.host, '.' || r.host) AND starts_with(a.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+"""

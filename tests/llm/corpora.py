@@ -51,7 +51,7 @@ def assert_passed_through(result: DataFrame, *outputs: str) -> None:
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "labels"):
+    for name in ("documents", "embeddings", "labels", "pages"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     result = connection.execute(statement)
     return [column[0] for column in result.description], result.fetchall()
