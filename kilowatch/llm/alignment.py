@@ -9,20 +9,14 @@ distinct text is tokenised once. Its links then count as often as it has copies.
 before that shuffle, so even a text that fills a third of the corpus travels once per task.
 """
 
-import os
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
-import tokenizers
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import named
@@ -30,86 +24,12 @@ from kilowatch.llm import workers
 from kilowatch.llm.arrays import offsets_of, ranges, segment_sums
 from kilowatch.llm.documents import text_bytes
 from kilowatch.llm.scratch import releasing_shuffles
-from kilowatch.llm.vocabularies import read_vocabulary
+from kilowatch.llm.tokenizer_pair import LAST_OF_A, LAST_OF_B, MARKS, TokenizerPair
 from kilowatch.operators.joins import lookup
 from kilowatch.workspace import materialize, stage
 
-BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-_TOKENS = ("ids_a", "ids_b", "sizes_a", "sizes_b")
-# The tokenizers need about a hundred times the memory of what they are given.
-_SLICE_BYTES, _PASSAGE_CHARS = 2**18, 2**14
-_SLICE_TOKENS = 2**19
-_WORD_GAP = re.compile(r"(?<=[!-~]) (?=[!-~])")
-
-
-@dataclass
-class TokenizerPair:
-    """The files of tokenizer A, byte-level BPE as JSON, and of B, a SentencePiece model that adds a leading space."""
-
-    byte_level_file: bytes
-    piece_file: bytes
-
-    @classmethod
-    def load(cls, spark: SparkSession, byte_level_path: str | None = None, piece_path: str | None = None) -> "TokenizerPair":
-        """Read both from any path that Spark can read, by default from ``$TOKENIZER_DIR``."""
-        return cls(read_vocabulary(spark, byte_level_path, BYTE_LEVEL_FILE), read_vocabulary(spark, piece_path, PIECE_FILE))
-
-    def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
-        """The ids that A and B give a space followed by each text. Special tokens' names are plain text."""
-        passages = [list(self._passages(text)) for text in texts]
-        flat, firsts = list(chain.from_iterable(passages)), offsets_of(np.array([len(parts) for parts in passages], np.int64))
-        step = max(len(texts), _SLICE_BYTES // _PASSAGE_CHARS)
-        lots = [flat[start : start + step] for start in range(0, len(flat), step)]
-
-        def encoded(encode) -> pa.ListArray:
-            ids = pa.concat_arrays([pa.array(encode(lot), pa.list_(pa.int32())) for lot in lots])
-            return workers.lists(ids.values, ids.offsets.to_numpy()[firsts])
-
-        return encoded(self._encode_a), encoded(partial(self._pieces.encode, num_threads=1))
-
-    @cached_property
-    def token_bytes(self) -> tuple[pa.Array, pa.Array]:
-        """The bytes that each id of A, and of B, stands for."""
-        # Byte-level vocabularies show these bytes as themselves, and the others as U+0100 and on.
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = {0x100 + at: value for at, value in enumerate(sorted(set(range(256)) - set(shown)))}
-        entries = (self._byte_level.id_to_token(at) or "" for at in range(self._byte_level.get_vocab_size()))
-        pieces = map(self._pieces.id_to_piece, range(len(self._pieces)))
-        of_a = [entry.translate(hidden).encode("latin-1", "replace") for entry in entries]
-        of_b = [bytes.fromhex(piece[3:5]) if self._pieces.is_byte(at) else piece.replace("▁", " ").encode() for at, piece in enumerate(pieces)]
-        return pa.array(of_a, pa.large_binary()), pa.array(of_b, pa.large_binary())
-
-    def __reduce__(self):
-        return TokenizerPair, (self.byte_level_file, self.piece_file)
-
-    def _encode_a(self, texts: list[str]) -> list[list[int]]:
-        return [tokens.ids for tokens in self._byte_level.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
-
-    def _passages(self, text: str) -> Iterator[str]:
-        """A long text without some of the single spaces between its words, which encoding puts back."""
-        start = 0
-        while self._ends_tokens_at_words and (gap := _WORD_GAP.search(text, start + _PASSAGE_CHARS)):
-            yield text[start : gap.start()]
-            start = gap.end()
-        yield text[start:]
-
-    @cached_property
-    def _ends_tokens_at_words(self) -> bool:
-        tokens = chain.from_iterable(vocabulary.to_pylist() for vocabulary in self.token_bytes)
-        return not any(re.search(rb"[!-~] ", token) for token in tokens if b" " in token[1:])
-
-    @cached_property
-    def _byte_level(self) -> tokenizers.Tokenizer:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.byte_level_file)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
-
-    @cached_property
-    def _pieces(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self.piece_file)
+_PACKED_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -117,8 +37,7 @@ class Alignment:
     """An aligned corpus.
 
     * ``members``: each input row's id, and the ``text_key`` of its text.
-    * ``texts``: each distinct text's ``text_key`` and ``copies``, its tokens ``ids_a`` and ``ids_b``, and
-      how many of them each group has, as ``sizes_a`` and ``sizes_b``.
+    * ``texts``: each distinct text's ``text_key`` and ``copies``, and its tokens in packed form.
     * ``pairs``: each linked ``id_a`` and ``id_b`` with its ``count`` over all rows, and whether that is
       the ``best`` count of this ``id_b``. All pairs that tie for the highest count are best.
 
@@ -130,18 +49,21 @@ class Alignment:
     texts: DataFrame
     pairs: DataFrame
 
+    def groups(self) -> DataFrame:
+        """Per ``text_key``, its ``copies`` and its ``groups`` in order, each with its ``ids_a`` and ``ids_b``."""
+        return _map_texts(self.texts, _list_groups, "text_key binary, copies long, groups array<struct<ids_a array<int>, ids_b array<int>>>")
+
     def measures(self) -> DataFrame:
         """Per ``text_key``, the `MEASURES` and the ``groups`` spelled out like ``a1,a2|b1;a3|b2,b3``.
 
         ``n_best`` counts the links whose pair is best, and ``count_sum`` adds up all links' counts.
         A text without tokens has zeros, and empty text for its groups.
         """
-        pairs = self.pairs.toArrow()
-        codes = _pair_codes(workers.column(pairs, "id_a"), workers.column(pairs, "id_b"))
-        order = np.argsort(codes)
-        table = codes[order], workers.column(pairs, "count")[order], workers.column(pairs, "best")[order]
+        pairs = self.pairs.toArrow().sort_by([("id_a", "ascending"), ("id_b", "ascending")])
+        id_a, id_b, count, best = (workers.column(pairs, name) for name in ("id_a", "id_b", "count", "best"))
+        shared = self.texts.sparkSession.sparkContext.broadcast((id_a.astype(np.int64) << 32 | id_b, count, best))
         schema = ", ".join(["text_key binary", *(f"{name} long" for name in MEASURES), "groups string"])
-        return workers.map_batches(self.texts, partial(_measure, self.texts.sparkSession.sparkContext.broadcast(table)), schema)
+        return _map_texts(self.texts, partial(_measure, shared), schema)
 
     def by_document(self, per_text: DataFrame) -> DataFrame:
         """Each input row's id, with the columns of its text in a table that has one row per ``text_key``."""
@@ -152,104 +74,86 @@ class Alignment:
 def align_tokenizers(docs: DataFrame, pair: TokenizerPair, id_col: str = "doc_id", text_col: str = "text") -> Alignment:
     """Tokenise and align every distinct text, however long, and count the links of all rows.
 
-    A text has no tokens if it is null or empty, or if the bytes of either tokenizer's tokens do not
-    spell a space and the text. That happens to U+2581 and to bytes that are not UTF-8. Repeated
-    rows count as often as they come, ids may be null, and other columns are ignored.
+    Special tokens' names are plain text. A text has no tokens if it is null or empty, or if the
+    bytes of either tokenizer's tokens do not spell a space and the text. That happens to U+2581 and
+    to bytes that are not UTF-8. Repeated rows count as often as they come, ids may be null, and
+    other columns are ignored.
     """
     spark, text = docs.sparkSession, text_bytes(text_col)
     distinct = docs.groupBy(text.alias("text")).agg(F.count("*").alias("copies")).withColumn("text_key", _text_key(F.col("text")))
-    schema = ", ".join(["text_key binary, copies long", *(f"{name} array<int>" for name in _TOKENS)])
     with releasing_shuffles(spark):
-        texts = stage(workers.map_slices(distinct, partial(_align, spark.sparkContext.broadcast(pair)), schema, _SLICE_BYTES))
+        align = partial(_align, spark.sparkContext.broadcast(pair))
+        texts = stage(workers.map_slices(distinct, align, "text_key binary, copies long, packed binary"))
 
-    counts = workers.map_batches(texts.drop("text_key"), _count_links, "id_a int, id_b int, count long")
+    counts = _map_texts(texts, _count_links, "id_a int, id_b int, count long")
     totals = counts.groupBy("id_a", "id_b").agg(F.sum("count").alias("count"))
     pairs = materialize(totals.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("id_b"))))
     return Alignment(docs.select(named(id_col), _text_key(text).alias("text_key")), texts, pairs)
 
 
+class _Groups:
+    """The groups of a slice of stored texts. Group ``g`` has A's tokens up to ``middles[g]`` and B's up to ``ends[g]``."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        texts = [workers.unpack_integers(packed).view(np.int64) for packed in rows["text"].to_pylist()]
+        self.rows, self.codes, self.text_codes = rows, np.concatenate(texts), offsets_of([len(codes) for codes in texts])
+        marks = self.codes.astype(np.uint8) % MARKS
+        self.middles, self.ends = np.flatnonzero(marks == LAST_OF_A) + 1, np.flatnonzero(marks == LAST_OF_B) + 1
+        self.text_groups = np.searchsorted(self.ends, self.text_codes, "right")
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct linked pairs, as A's id above B's, and each link's place among them."""
+        numbered = pa.array(self.codes[self.middles - 1] // MARKS << 32 | self.codes[self.ends - 1] // MARKS).dictionary_encode()
+        return numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+
+    def spelled(self) -> pa.Array:
+        """Each distinct code is written out once. A text's last gets the unused mark, which writes no separator."""
+        codes = self.codes.astype(np.int32)
+        codes[np.unique(self.text_codes)[1:] - 1] += 1
+        numbered = pa.array(codes).dictionary_encode()
+        ids, marks = np.divmod(numbered.dictionary.to_numpy(), MARKS)
+        written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array([",", "|", ";", ""]).take(marks), "")
+        return pc.binary_join(workers.lists(written.take(numbered.indices), self.text_codes), "")
+
+
 def _text_key(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _map_texts(texts: DataFrame, compute, schema: str) -> DataFrame:
+    return workers.map_slices(texts.withColumnRenamed("packed", "text"), lambda rows: compute(_Groups(rows)), schema, _PACKED_SLICE_BYTES)
+
+
 def _align(shared: Broadcast, rows: pa.RecordBatch) -> workers.Columns:
-    texts = rows["text"].to_pylist()
-    encoded = shared.value.encode([text.decode(errors="replace") for text in texts])
-    spaced = pa.array([b" " + text for text in texts], pa.large_binary())
-    sizes = pc.binary_length(spaced).to_numpy()
-    faithful = sizes > 1
-    for ids, vocabulary in zip(encoded, shared.value.token_bytes):
-        spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, vocabulary.take(ids.values)), pa.scalar(b"", pa.large_binary()))
-        faithful &= pc.equal(spelled, spaced).to_numpy(zero_copy_only=False)
-
-    # Offsets run through all the faithful texts. The end of each is the end of a token on both sides.
-    text_ends, tokens, ends = offsets_of(sizes * faithful), [], []
-    for ids, vocabulary in zip(encoded, shared.value.token_bytes):
-        tokens.append(ids.filter(faithful).flatten())
-        ends.append(np.cumsum(pc.binary_length(vocabulary).take(tokens[-1]).to_numpy()))
-    shared_ends = np.bincount(np.concatenate(ends), minlength=1) == 2
-    group_offsets = np.searchsorted(np.flatnonzero(shared_ends), text_ends, "right")
-    columns = {"text_key": rows["text_key"], "copies": rows["copies"]}
-    for side, ids, token_ends in zip("ab", tokens, ends):
-        columns[f"ids_{side}"] = workers.lists(ids, np.searchsorted(token_ends, text_ends, "right"))
-        columns[f"sizes_{side}"] = workers.lists(np.diff(np.flatnonzero(shared_ends[token_ends]), prepend=-1), group_offsets)
-    return columns
-
-
-def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pc.list_value_length(batch["ids_a"]).to_numpy() + 1
-        starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _SLICE_TOKENS, prepend=-1)).tolist()
-        yield from (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
-
-
-def _pair_codes(ids_a: np.ndarray, ids_b: np.ndarray) -> np.ndarray:
-    return ids_a.astype(np.int64) << 32 | ids_b
-
-
-def _links(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The codes of the distinct linked pairs, each link's place among them, and each text's number of links."""
-    (sizes_a, n_links), (sizes_b, _) = (workers.list_column(rows, name) for name in ("sizes_a", "sizes_b"))
-    last_a, last_b = (workers.list_column(rows, name)[0][np.cumsum(sizes) - 1] for name, sizes in (("ids_a", sizes_a), ("ids_b", sizes_b)))
-    numbered = pa.array(_pair_codes(last_a, last_b)).dictionary_encode()
-    return numbered.dictionary.to_numpy(), numbered.indices.to_numpy(), n_links
-
-
-def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
-    for rows in _token_slices(batches):
-        codes, places, n_links = _links(rows)
-        counts = np.zeros(len(codes), np.int64)
-        np.add.at(counts, places, np.repeat(workers.column(rows, "copies"), n_links))
-        yield {"id_a": codes >> 32, "id_b": codes & 0xFFFFFFFF, "count": counts}
-
-
-def _measure(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
-    known, counts, best = shared.value
-    for rows in _token_slices(batches):
-        codes, places, n_links = _links(rows)
-        entries, offsets = np.searchsorted(known, codes)[places], offsets_of(n_links)
-        yield {
-            "text_key": rows["text_key"],
-            "n_a": pc.list_value_length(rows["ids_a"]),
-            "n_b": pc.list_value_length(rows["ids_b"]),
-            "n_groups": n_links,
-            "n_links": n_links,
-            "n_best": segment_sums(best[entries], offsets),
-            "count_sum": segment_sums(counts[entries], offsets),
-            "groups": _spell_groups(rows),
-        }
-
-
-def _spell_groups(rows: pa.RecordBatch) -> pa.Array:
-    (ids_a, n_a), (ids_b, n_b), (sizes_a, _), (sizes_b, _) = (workers.list_column(rows, name) for name in _TOKENS)
-    starts = offsets_of(sizes_a + sizes_b)
-    ids, marks = np.empty(starts[-1], np.int64), np.zeros(starts[-1], np.int64)
-    ids[ranges(starts[:-1], sizes_a)], ids[ranges(starts[:-1] + sizes_a, sizes_b)] = ids_a, ids_b
-    text_starts = offsets_of(n_a + n_b)
-    marks[starts[:-1] + sizes_a - 1], marks[starts[1:] - 1], marks[text_starts[1:][n_a > 0] - 1] = 1, 2, 3
-
-    # Each distinct id is written out once with the mark that follows it.
-    numbered = pa.array(ids * 4 + marks).dictionary_encode()
-    used = numbered.dictionary.to_numpy()
-    written = pc.binary_join_element_wise(pa.array(used // 4).cast(pa.string()), pa.array([",", "|", ";", ""]).take(used % 4), "")
-    return pc.binary_join(workers.lists(written.take(numbered.indices), text_starts), "")
+    packed = [workers.pack_integers(codes.values.to_numpy() if codes.is_valid else np.zeros(0)) for codes in shared.value.align(rows["text"])]
+    return {"text_key": rows["text_key"], "copies": rows["copies"], "packed": packed}
+
+
+def _count_links(groups: _Groups) -> workers.Columns:
+    pairs, places = groups.links()
+    counts = np.zeros(len(pairs), np.int64)
+    np.add.at(counts, places, np.repeat(workers.column(groups.rows, "copies"), np.diff(groups.text_groups)))
+    return {"id_a": pairs >> 32, "id_b": pairs & 0xFFFFFFFF, "count": counts}
+
+
+def _list_groups(groups: _Groups) -> workers.Columns:
+    starts, ids = np.append(0, groups.ends)[:-1], groups.codes // MARKS
+    bounds = (starts, groups.middles - starts), (groups.middles, groups.ends - groups.middles)
+    sides = pa.StructArray.from_arrays([workers.lists(ids[ranges(*side)], offsets_of(side[1])) for side in bounds], ["ids_a", "ids_b"])
+    return {"text_key": groups.rows["text_key"], "copies": groups.rows["copies"], "groups": workers.lists(sides, groups.text_groups)}
+
+
+def _measure(shared: Broadcast, groups: _Groups) -> workers.Columns:
+    (known, counts, best), (pairs, places) = shared.value, groups.links()
+    entries, n_groups = np.searchsorted(known, pairs), np.diff(groups.text_groups)
+    n_b = segment_sums(groups.ends - groups.middles, groups.text_groups)
+    return {
+        "text_key": groups.rows["text_key"],
+        "n_a": np.diff(groups.text_codes) - n_b,
+        "n_b": n_b,
+        "n_groups": n_groups,
+        "n_links": n_groups,
+        "n_best": segment_sums(best[entries][places], groups.text_groups),
+        "count_sum": segment_sums(counts[entries][places], groups.text_groups),
+        "groups": groups.spelled(),
+    }

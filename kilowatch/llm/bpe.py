@@ -21,17 +21,15 @@ from kilowatch.llm.arrays import offsets_of
 from kilowatch.llm.documents import text_bytes
 from kilowatch.llm.transducers import LazyTable, MergeTransducer, StreamingDecoder, parse_ranks
 from kilowatch.llm.vocabularies import read_vocabulary
-from kilowatch.llm.words import WHITESPACE, byte_mask, joined_bytes
+from kilowatch.llm.words import SPACE_ENDINGS, WHITESPACE, byte_mask, joined_bytes
 
 # The pattern that cuts text into separately encoded pieces, as published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _CACHED_SEGMENTS, _CACHED_BYTES = 300_000, 4_000_000
-# The bytes with which the UTF-8 of a Unicode white space character can end.
-_SPACE_ENDINGS = WHITESPACE + bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 # Sets of bytes between which the split pattern always cuts.
 _BOUNDARIES = (
-    (bytes(range(256)).translate(None, _SPACE_ENDINGS), WHITESPACE),
+    (bytes(range(256)).translate(None, SPACE_ENDINGS), WHITESPACE),
     (string.ascii_letters.encode(), (string.punctuation + string.digits).encode()),
 )
 

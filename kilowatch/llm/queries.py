@@ -22,6 +22,7 @@ from kilowatch.llm import (
     urls,
 )
 from kilowatch.llm.documents import spread, text_bytes
+from kilowatch.llm.tokenizer_pair import TokenizerPair
 from kilowatch.llm.topics import with_tokens_and_topic
 from kilowatch.workspace import stage
 
@@ -136,7 +137,7 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str, byte_level_path: str | None = None, piece_path: str | None = None) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
-    pair = alignment.TokenizerPair.load(spark, byte_level_path, piece_path)
+    pair = TokenizerPair.load(spark, byte_level_path, piece_path)
     aligned = alignment.align_tokenizers(read_table(spark, data_dir, "documents"), pair)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     return aligned.by_document(aligned.measures().select("text_key", *alignment.MEASURES, digest))

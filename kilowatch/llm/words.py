@@ -11,6 +11,8 @@ import xxhash
 from kilowatch.llm.arrays import GOLDEN, mix
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
+# The bytes with which the UTF-8 of a Unicode white space character can end.
+SPACE_ENDINGS = WHITESPACE + bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _VECTOR_BYTES = 32
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 

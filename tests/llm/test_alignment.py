@@ -12,21 +12,22 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from kilowatch.llm import alignment, queries
+from kilowatch.llm.tokenizer_pair import BYTE_LEVEL_FILE, PIECE_FILE, TokenizerPair
 from kilowatch.llm.transducers import parse_ranks
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
-def pair(spark) -> alignment.TokenizerPair:
-    return alignment.TokenizerPair.load(spark)
+def pair(spark) -> TokenizerPair:
+    return TokenizerPair.load(spark)
 
 
 def expected_measures(rows: list[tuple]) -> list[tuple]:
     folder = os.environ["TOKENIZER_DIR"]
-    first = tokenizers.Tokenizer.from_file(f"{folder}/{alignment.BYTE_LEVEL_FILE}")
+    first = tokenizers.Tokenizer.from_file(f"{folder}/{BYTE_LEVEL_FILE}")
     first.encode_special_tokens = True
-    second = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/{alignment.PIECE_FILE}")
+    second = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/{PIECE_FILE}")
     with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as ranks:
         bytes_a = {rank: token for token, rank in parse_ranks(ranks.read()).items()}
 
@@ -86,6 +87,15 @@ def test_copies_weigh_on_the_best_pair_and_ties_are_all_best(spark, pair):
     assert best_partners(["17", "27", "27"]) == {b" 27"}
 
 
+def test_each_group_spells_the_same_bytes_on_both_sides(spark, pair):
+    text = "Unbelievably, 2024 ñandúes 🙂"
+    [row] = alignment.align_tokenizers(documents(spark, [(1, text), (2, text)]), pair).groups().collect()
+    of_a, of_b = (vocabulary.to_pylist() for vocabulary in pair.token_bytes)
+    spelled = [b"".join(of_a[number] for number in group.ids_a) for group in row.groups]
+    assert spelled == [b"".join(of_b[number] for number in group.ids_b) for group in row.groups]
+    assert row.copies == 2 and b"".join(spelled) == f" {text}".encode()
+
+
 def test_bytes_that_are_not_utf8_and_an_empty_table_give_no_tokens(spark, pair):
     broken = spark.createDataFrame([(1, b"caf\xe9")], "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
     for docs, expected in [(broken, [(1, 0, 0, 0, 0, 0, 0, "")]), (broken.limit(0), [])]:
