@@ -14,7 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
 
 def named(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks as headers do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

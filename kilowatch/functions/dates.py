@@ -4,10 +4,11 @@ Each parser rearranges the text into year-month-day and casts it. That gives the
 every time zone, ANSI mode and parser policy, so no session setting has to be changed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException, SparkRuntimeException, SparkUpgradeException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import ColumnOrName, as_column, let
@@ -60,6 +61,19 @@ def parse_declared_date(text: ColumnOrName, formats: ColumnOrName) -> Column:
     return F.get(F.array_compact(F.transform(formats, lambda pattern: _parse_as(text, pattern))), 0)
 
 
+def unusable_patterns(spark: SparkSession, patterns: Collection[str]) -> set[str]:
+    """Those of the datetime patterns with which Spark refuses to parse anything, such as ``YYYY/MM/DD``."""
+
+    def refused(some: Collection[str]) -> bool:
+        try:
+            spark.sql("SELECT 1").select(*(_parse_as(F.lit("1"), F.lit(pattern)) for pattern in some)).collect()
+        except (SparkUpgradeException, SparkRuntimeException, IllegalArgumentException):
+            return True
+        return False
+
+    return {pattern for pattern in patterns if refused([pattern])} if patterns and refused(patterns) else set()
+
+
 def _parse_as(text: ColumnOrName, pattern: Column) -> Column:
     day = F.call_function("try_to_date", F.trim(text), pattern)
     return let(day, lambda parsed: F.when(F.year(parsed).between(1, 9999), parsed))

@@ -2,21 +2,24 @@
 
 Spark's CSV source aligns the files of one scan by position, and cannot split a file whose cells
 may hold line breaks. Here any number of files share one scan and are cut into records and cells
-by expressions. A large file is split first, at line ends that lie outside quotes.
+by expressions. A large file comes in chunks of lines, which learn from each other whether they start
+inside quotes. Only the records at their edges are then shuffled, to be put together.
 """
 
 import codecs
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.columns import ColumnOrName
+from kilowatch.functions.columns import ColumnOrName, compute_once
 from kilowatch.operators.joins import lookup, shuffle_partitions
 from kilowatch.workspace import materialize, stage
 
 SPLIT_BYTES = 16 * 1024 * 1024
 LINES_PER_PIECE = 25_000
 CANNOT_OPEN = "the file cannot be opened"
+# Writer options for very large rows, of which Parquet would hold a hundred before it first looked at their size.
+ROW_BY_ROW = {"parquet.block.size": 2**20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 _BOM = r"\x{FEFF}"
 # A quote opens a cell only as its first character; anywhere else it is plain text.
@@ -56,31 +59,60 @@ def archived_files(
     return whole_files(files.where(~is_large)).unionByName(dealt)
 
 
-def split_files(chunks: DataFrame) -> DataFrame:
-    """Like `whole_files`, in several pieces per file, from each ``chunk`` of whole lines in its ``content``."""
+def store_chunks(chunks: DataFrame, spark: SparkSession) -> DataFrame:
+    """Store rows of ``path``, a rising number ``chunk`` and whole lines as ``content``, for `split_files` in this session.
+
+    ``opens`` and ``stays`` tell whether a chunk ends inside quotes if it starts outside or inside them.
+    """
     texts = chunks.select("path", "chunk", _text(F.col("content"), F.col("chunk") == 0).alias("text"))
     # Only the lines that hold a quote can open or close a quoted cell.
     with_quotes = F.array_join(F.regexp_extract_all("text", F.lit(r'(?dm)^[^"\n]*+"[^\n]*+\n?'), 0), "")
-    chunks = stage(
-        texts.withColumn("with_quotes", with_quotes).withColumns({
-            "opens": F.col("with_quotes").rlike(_ENDS_IN_QUOTES),
-            "stays": F.concat(F.lit('"'), "with_quotes").rlike(_ENDS_IN_QUOTES),
-        }).drop("with_quotes")
+    flagged = texts.withColumn("with_quotes", with_quotes).withColumns({
+        "opens": F.col("with_quotes").rlike(_ENDS_IN_QUOTES),
+        "stays": F.concat(F.lit('"'), "with_quotes").rlike(_ENDS_IN_QUOTES),
+    })
+    return stage(flagged.drop("with_quotes"), ROW_BY_ROW, spark)
+
+
+def file_endings(chunks: DataFrame) -> DataFrame:
+    """Each ``path`` among the stored chunks, and whether that file ``ends_inside`` a quoted cell."""
+    return _with_quote_states(chunks).groupBy("path").agg(F.max_by("ends_inside", "chunk").alias("ends_inside"))
+
+
+def split_files(chunks: DataFrame) -> DataFrame:
+    """Like `whole_files`, in many pieces per file, from what `store_chunks` stored.
+
+    A chunk that starts inside quotes is read with a quote put before it, so text in a cell is never
+    taken for a record. No task holds more than one chunk or one record.
+    """
+    in_order, inside, size = Window.partitionBy("path").orderBy("chunk"), F.col("starts_inside"), F.array_size("records")
+    states = _with_quote_states(chunks).select("path", "chunk", F.lag("ends_inside", 1, False).over(in_order).alias("starts_inside"))
+
+    def with_records(facts: DataFrame) -> DataFrame:
+        records = _records(F.when(inside, F.concat(F.lit('"'), "text")).otherwise(F.col("text")))
+        return compute_once(lookup(chunks, facts, ["path", "chunk"]), {"records": records})
+
+    outlines = with_records(materialize(states)).select(
+        "path",
+        "chunk",
+        inside,
+        F.coalesce(size - inside.cast("int"), F.lit(0)).alias("begun"),
+        F.substr(F.get("records", 0), inside.cast("int") + 1).alias("opening"),
+        F.when(size > 1, F.get("records", size - 1)).alias("closing"),
     )
-    whole = chunks.select("path", "chunk", "text").join(_with_piece_numbers(chunks.drop("text")), ["path", "chunk"])
-    problem = F.when(F.bool_or(F.col("text").isNull()), CANNOT_OPEN).alias("problem")
-    joined = whole.groupBy("path", "piece").agg(_records(_joined("chunk", F.col("text"))).alias("records"), problem)
-    pieces = stage(joined.withColumns({"size": F.size("records"), "opening": F.get("records", 0)}))
+    first_row = F.sum("begun").over(in_order) - F.col("begun") - inside.cast("int")
+    outlines = materialize(outlines.withColumns({"first_row": first_row, "last_row": F.sum("begun").over(in_order) - 1}))
 
-    in_order = Window.partitionBy("path").orderBy("piece")
-    places = pieces.select(
+    fragments = outlines.select("path", "chunk", F.expr("stack(2, first_row, opening, last_row, closing) AS (row, text)")).dropna(subset="text")
+    edges = materialize(fragments.groupBy("path", F.col("row").alias("first_row")).agg(F.array(_joined("chunk", F.col("text"))).alias("records")))
+    middles = with_records(outlines.select("path", "chunk", inside, "first_row")).select(
         "path",
-        "piece",
-        cells(F.first("opening", ignorenulls=True).over(in_order)).alias("header"),
-        (F.sum("size").over(in_order) - F.col("size")).alias("first_row"),
+        (F.col("first_row") + 1).alias("first_row"),
+        F.slice("records", 2, F.greatest(size - 2, F.lit(0))).alias("records"),
     )
-    placed = lookup(pieces.select("path", "piece", "problem", "records"), materialize(places), ["path", "piece"])
-    return placed.select("path", "header", "problem", "first_row", "records")
+    headers = edges.where(F.col("first_row") == 0).select("path", cells(F.get("records", 0)).alias("header"))
+    problem = F.when(F.col("records").isNull(), CANNOT_OPEN).alias("problem")
+    return lookup(middles.unionByName(edges), headers, "path", "left").select("path", "header", problem, "first_row", "records")
 
 
 def cells(record: ColumnOrName) -> Column:
@@ -126,16 +158,13 @@ def _joined(order: str, text: Column) -> Column:
     return F.array_join(F.sort_array(parts)["text"], "")
 
 
-def _with_piece_numbers(chunks: DataFrame) -> DataFrame:
-    """Number the chunks so that one which starts inside a quoted cell joins the one before it.
+def _with_quote_states(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk ``ends_inside`` quotes.
 
-    ``opens`` and ``stays`` tell whether a chunk ends inside quotes if it starts outside or inside
-    them. Where they agree the chunk settles the state; otherwise it flips or keeps it.
+    Where ``opens`` and ``stays`` agree the chunk settles that; otherwise it flips or keeps the state before it.
     """
     in_order = Window.partitionBy("path").orderBy("chunk")
     flipped = F.count_if(F.col("opens") & ~F.col("stays")).over(in_order) % 2 == 1
-    flags = chunks.withColumn("flipped", flipped)
+    flags = chunks.drop("text").withColumn("flipped", flipped)
     settled = F.when(F.col("opens") == F.col("stays"), F.col("opens") != F.col("flipped"))
-    ends_inside = F.coalesce(F.last(settled, ignorenulls=True).over(in_order), F.lit(False)) != F.col("flipped")
-    piece = F.count_if(~F.col("ends_inside")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return flags.withColumn("ends_inside", ends_inside).select(*chunks.columns, piece.alias("piece"))
+    return flags.withColumn("ends_inside", F.coalesce(F.last(settled, ignorenulls=True).over(in_order), F.lit(False)) != F.col("flipped"))

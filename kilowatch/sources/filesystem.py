@@ -19,8 +19,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toString()
 
 
+def mount_target(spark: SparkSession, path: str) -> str:
+    """Like `qualified`, but an existing path inside one mount of a ``viewfs:`` gives the path that it stands for."""
+    system, location = _resolve(spark, path)
+    is_mounted = location.toUri().getScheme() == "viewfs" and system.exists(location)
+    return (system.resolvePath(location) if is_mounted else location).toString()
+
+
 def hadoop_setting(spark: SparkSession, name: str) -> str | None:
-    return spark._jsparkSession.sessionState().newHadoopConf().get(name)
+    """A setting from Hadoop's credential providers, or else from its configuration."""
+    value = spark._jsparkSession.sessionState().newHadoopConf().getPassword(name)
+    return None if value is None else "".join(value)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +53,32 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))]
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path within ``folder``, size and modification time in microseconds of every file, hidden ones included."""
+    system, root = _resolve(spark, folder)
+    waiting = [("", root)]
+    while waiting:
+        prefix, location = waiting.pop()
+        for status in system.listStatus(location):
+            path = prefix + status.getPath().getName()
+            if status.isFile():
+                yield path, status.getLen(), status.getModificationTime() * 1000
+            else:
+                waiting.append((f"{path}/", status.getPath()))
+
+
+def read_ends(spark: SparkSession, path: str, count: int) -> tuple[bytes, bytes]:
+    """The first and the last ``count`` bytes of a file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        first = bytes(stream.readNBytes(count))
+        stream.seek(max(system.getFileStatus(location).getLen() - count, 0))
+        return first, bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 @contextmanager
 def listing_per_core(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark lists folders with one task per core, unless configured otherwise.

@@ -1,31 +1,58 @@
 """The folder into which senders upload their files."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.functions.dates import DateReader, coerce_date
 from kilowatch.functions.paths import is_workbook
 from kilowatch.operators.conform import union_by_name
+from kilowatch.operators.joins import lookup
 from kilowatch.profile import DATE_FORMATS
-from kilowatch.sources import csv_files, sheets, stores
+from kilowatch.sources import csv_files, hadoop_files, shared_strings, sheets, stores
 from kilowatch.sources.csv_files import SPLIT_BYTES
+from kilowatch.sources.shared_strings import RESIDENT_BYTES
+from kilowatch.sources.workbooks import decode_workbooks
 from kilowatch.workspace import materialize
 
+COMPRESSIONS = (*stores.CODECS, *hadoop_files.OWN_CODECS)
+DEFAULT_COMPRESSIONS = (".gz",)
 _FILES_PER_TASK = 100
+# About how much bzip2 shrinks a tariff list.
+_BZIP2_RATIO = 16
+# How a file is read: whole, in blocks or as a stream, by Spark's text source, or as one of two kinds of workbook.
+_WHOLE, _CHUNKED, _TEXT_SOURCE, _WORKBOOK, _WORDY_WORKBOOK = "whole", "chunked", "text source", "workbook", "wordy workbook"
 
 
 class LandingFolder:
-    """All files under ``root``, whatever their names, as listed when this object is made.
+    """All files under ``root``, whatever their names, as listed when this object is made or in a given ``manifest``.
 
     Paths are relative to the root. The listing is a table that the executors make and read, so it
-    may be of any length. CSV files above ``split_bytes`` are read by many tasks, to the same rows.
+    may be of any length. A file is decompressed only if its ending is among the ``compressed`` ones.
+
+    Two sizes change how a file is read and never its rows. Many tasks share a CSV file above
+    ``split_bytes``, or a bzip2 file that would unpack to about that. A workbook with more than
+    ``string_bytes`` of shared strings has them looked up by a join.
     """
 
-    def __init__(self, spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        split_bytes: int = SPLIT_BYTES,
+        compressed: Collection[str] = DEFAULT_COMPRESSIONS,
+        string_bytes: int = RESIDENT_BYTES,
+        manifest: DataFrame | None = None,
+    ):
+        if unknown := set(compressed) - set(COMPRESSIONS):
+            raise ValueError(f"Compressed files can end in {', '.join(COMPRESSIONS)}, not {', '.join(sorted(unknown))}")
         self.spark = spark
         self.root = root
-        self._split_bytes = split_bytes
-        self._manifest = materialize(stores.list_files(spark, root))
+        self._split_bytes, self._compressed, self._string_bytes = split_bytes, list(compressed), string_bytes
+        self._store = stores.store_at(spark, root)
+        self._access = stores if self._store.is_reachable else hadoop_files
+        self._manifest = self._access.list_files(spark, root) if manifest is None else manifest
 
     def paths(self) -> DataFrame:
         return self._manifest.select("path")
@@ -40,24 +67,74 @@ class LandingFolder:
         A file that cannot be opened is unreadable, and affects no other. A workbook's dates are
         read by its ``wanted.date_formats`` first, if there is such a column.
         """
-        path, size = F.col("path"), F.coalesce("size_bytes", F.lit(0))
-        is_compressed = F.concat(F.lit("."), F.substring_index(path, ".", -1)).isin(*stores.COMPRESSED_ENDINGS)
-        kind = F.when(is_workbook(path), "workbook").when(is_compressed | (size > self._split_bytes), "long").otherwise("short")
         declared = [name for name in wanted.columns if name == DATE_FORMATS]
-        listed = wanted.select("path", *declared).distinct().join(self._manifest, "path", "left")
-        files = materialize(listed.select("path", size.alias("size_bytes"), kind.alias("kind"), *declared))
+        files = materialize(self._with_kinds(wanted.select("path", *declared).distinct().join(self._manifest, "path", "left")))
         loads = {kind: load for kind, *load in files.groupBy("kind").agg(F.count("*"), F.sum("size_bytes")).collect()}
 
-        def dealt(kind: str, rows: DataFrame, *keys: str) -> DataFrame:
+        def of(kind: str) -> DataFrame:
+            return files.where(F.col("kind") == kind)
+
+        def dealt(rows: DataFrame, kind: str, *keys: str) -> DataFrame:
             count, total = loads.get(kind, (1, 0))
-            tasks = max(min(count, self.spark.sparkContext.defaultParallelism), count // _FILES_PER_TASK, total // self._split_bytes)
-            return rows.where(F.col("kind") == kind).repartition(tasks, "path", *keys)
-
-        pieces = [csv_files.whole_files(stores.read_files(dealt("short", files), self.root))]
-        if "long" in loads:
-            blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(size / self._split_bytes))))
-            pieces.append(csv_files.split_files(stores.read_chunks(dealt("long", blocks, "block"), self.root, self._split_bytes)))
-        rows = [sheets.csv_rows(union_by_name(pieces))]
-        if "workbook" in loads:
-            rows.append(sheets.workbook_rows(stores.read_files(dealt("workbook", files), self.root), read_date))
-        return union_by_name(rows)
+            tasks = max(min(count, self.spark.sparkContext.defaultParallelism), count // _FILES_PER_TASK, (total or 0) // self._split_bytes)
+            return rows.repartition(tasks, "path", *keys)
+
+        def streamed(rows: DataFrame, kind: str) -> DataFrame:
+            last = F.when(F.col("ending").isNull(), F.floor(F.col("size_bytes") / self._split_bytes)).otherwise(0)
+            blocks = dealt(rows.withColumn("block", F.explode(F.sequence(F.lit(0), last))), kind, "block")
+            return csv_files.store_chunks(stores.read_chunks(blocks, self.root, self._split_bytes), self.spark)
+
+        pieces, chunks = [], []
+        if _WHOLE in loads or not loads:
+            pieces.append(csv_files.whole_files(self._access.read_files(dealt(of(_WHOLE), _WHOLE), self.root)))
+        if _CHUNKED in loads:
+            chunks.append(streamed(of(_CHUNKED), _CHUNKED))
+        if _TEXT_SOURCE in loads:
+            shared, left = self._through_text_source(of(_TEXT_SOURCE))
+            chunks += shared
+            if not self._store.is_reachable:
+                pieces.append(csv_files.whole_files(left.withColumn("content", F.lit(None).cast("binary"))))
+            elif not left.isEmpty():
+                chunks.append(streamed(left, _TEXT_SOURCE))
+        if chunks:
+            pieces.append(csv_files.split_files(union_by_name(chunks)))
+
+        books = []
+        if _WORKBOOK in loads:
+            contents = self._access.read_files(dealt(of(_WORKBOOK), _WORKBOOK), self.root)
+            probed = self._store.is_reachable
+            books.append(decode_workbooks(contents, carry=declared) if probed else shared_strings.decode_any(contents, self._string_bytes, carry=declared))
+        if _WORDY_WORKBOOK in loads:
+            books.append(shared_strings.decode_by_join(dealt(of(_WORDY_WORKBOOK), _WORDY_WORKBOOK), carry=declared, store=self._store))
+        return union_by_name([
+            sheets.csv_rows(union_by_name(pieces)) if pieces else None,
+            sheets.workbook_rows(union_by_name(books), read_date) if books else None,
+        ])
+
+    def _with_kinds(self, files: DataFrame) -> DataFrame:
+        """Add the ``ending`` of a compressed file, and the ``kind`` of reading that each file gets."""
+        path, size, ending = F.col("path"), F.col("size_bytes"), F.col("ending")
+        suffix = F.concat(F.lit("."), F.substring_index(path, ".", -1))
+        is_long = ending.isNotNull() | (size > self._split_bytes)
+        if self._store.is_reachable:
+            is_wordy = shared_strings.has_many_strings(F.when(is_workbook(path), path), size, self._string_bytes, self._store)
+            is_shared = ending.isin(*hadoop_files.OWN_CODECS) | ((ending == hadoop_files.SPLITTABLE) & (size > self._split_bytes / _BZIP2_RATIO))
+            kind = F.when(is_wordy, _WORDY_WORKBOOK).when(is_workbook(path), _WORKBOOK).when(is_shared, _TEXT_SOURCE).when(is_long, _CHUNKED)
+        else:
+            kind = F.when(is_workbook(path), _WORKBOOK).when(is_long, _TEXT_SOURCE)
+        return files.withColumn("ending", F.when(suffix.isin(self._compressed), suffix)).withColumn("kind", kind.otherwise(_WHOLE))
+
+    def _through_text_source(self, files: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """The stored chunks of the files that Spark's text source reads beyond doubt, and the other files.
+
+        It does not tell whether the last line had an end, which matters if that lies inside quotes.
+        """
+        paths = sorted(row.path for row in files.select("path").collect())
+        stored = hadoop_files.stored_chunks(self.spark, self.root, paths, max(self._split_bytes // _BZIP2_RATIO, 64), self._split_bytes)
+        if not stored:
+            return [], files
+        chunks = union_by_name(stored)
+        can_stream = F.col("ending").isin(*stores.CODECS) & F.lit(self._store.is_reachable)
+        judged = materialize(files.join(csv_files.file_endings(chunks), "path", "left"))
+        left = judged.where(F.col("ends_inside").isNull() | (F.col("ends_inside") & can_stream))
+        return [lookup(chunks, left.select("path"), "path", "anti")], left

@@ -8,19 +8,19 @@ only the one that is read:
 - `BY_NAME`: the eleven tariff columns, and all further ones as ``other_names`` and ``other_values``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.columns import let, named
+from kilowatch.functions.columns import ColumnOrName, let, named
 from kilowatch.functions.dates import DateReader, coerce_date, format_date, parse_declared_date
 from kilowatch.functions.paths import is_workbook
 from kilowatch.operators.joins import lookup
 from kilowatch.profile import DATE_COLUMNS, DATE_FORMATS, TARIFF_COLUMNS
 from kilowatch.sources import csv_files
-from kilowatch.sources.workbooks import decode_workbooks
+from kilowatch.sources.shared_strings import decode_any
 from kilowatch.workspace import materialize, stage
 
 MAX_COLUMNS = 16_384
@@ -31,7 +31,7 @@ _FACTS = ("path", "row_no", "header", "problem")
 
 def file_rows(files: DataFrame) -> DataFrame:
     """The rows of files given as ``path`` and ``content``. What is no workbook is read as CSV."""
-    workbooks = workbook_rows(files.where(is_workbook("path")))
+    workbooks = workbook_rows(decode_any(files.where(is_workbook("path"))))
     return csv_rows(csv_files.archived_files(files.where(~is_workbook("path")))).unionByName(workbooks)
 
 
@@ -46,14 +46,14 @@ def csv_rows(pieces: DataFrame) -> DataFrame:
     }))
 
 
-def workbook_rows(files: DataFrame, read_date: DateReader = coerce_date) -> DataFrame:
-    """The rows of workbooks, numbered as in the sheet, with the date columns as MM/dd/yyyy.
+def workbook_rows(chunks: DataFrame, read_date: DateReader = coerce_date) -> DataFrame:
+    """The rows of decoded workbooks, numbered as in the sheet, with the date columns as MM/dd/yyyy.
 
     ``read_date`` turns a cell into a day, and may do so differently by the file's ``path``. If the
-    files have a column ``date_formats``, its patterns are tried first.
+    chunks carry a column ``date_formats``, its patterns are tried first.
     """
-    declared = [name for name in files.columns if name == DATE_FORMATS]
-    rows = _with_names(decode_workbooks(files, carry=declared)).select("*", F.inline_outer("rows"))
+    declared = [name for name in chunks.columns if name == DATE_FORMATS]
+    rows = _with_names(chunks).select("*", F.inline_outer("rows"))
 
     def normalized(name: Column, value: Column) -> Column:
         day = F.coalesce(*(parse_declared_date(value, formats) for formats in declared), read_date(value))
@@ -92,12 +92,32 @@ def by_name(table: DataFrame) -> DataFrame:
     )
 
 
+def cell(name: str) -> Column:
+    """A row's value in the column of this name, ignoring case, null if its file has none."""
+    if name.lower() in TARIFF_COLUMNS:
+        return F.col(name.lower()).alias(name)
+    return F.get("other_values", (F.array_position("other_names", F.lower(F.lit(name))) - 1).cast("int")).alias(name)
+
+
 def other_cells() -> Column:
     """A row's values outside the tariff columns, as a sorted array of ``name=value``."""
     pairs = F.zip_with("other_names", "other_values", lambda name, value: F.concat(name, F.lit("="), value))
     return F.sort_array(F.array_compact(pairs)).alias("other_cells")
 
 
+def apart_from(names: ColumnOrName, reserved: Collection[str]) -> Column:
+    """A file's column names in lower case. One that is ``reserved`` has ``_`` appended until the file has no other such."""
+
+    def freed(lowered: Column) -> Column:
+        def free(name: Column) -> Column:
+            tried = F.transform(F.sequence(F.lit(1), F.array_size(lowered)), lambda times: F.concat(name, F.repeat(F.lit("_"), times)))
+            return F.when(name.isin(*reserved), F.array_except(tried, lowered)[0]).otherwise(name)
+
+        return F.transform(lowered, free)
+
+    return let(F.transform(names, lambda name: F.lower(name)), freed)
+
+
 def _with_names(files: DataFrame) -> DataFrame:
     """Work out, once per file, what its columns are called and where the tariff columns are.
 
@@ -143,13 +163,6 @@ def _in_both_layouts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cell(name: str) -> Column:
-    """A row's value in the column of this name, ignoring case, null if its file has none."""
-    if name.lower() in TARIFF_COLUMNS:
-        return F.col(name.lower())
-    return F.get("other_values", (F.array_position("other_names", F.lower(F.lit(name))) - 1).cast("int"))
-
-
 class Sheets:
     """Stored rows of many files, sorted into readable files and unreadable ones.
 
@@ -182,6 +195,15 @@ class Sheets:
         rows = self.rows.where(F.col("row_no") > 0).drop("header", "problem")
         return lookup(rows, unreadable, "path", "anti")
 
+    def numbered_lines(self) -> DataFrame:
+        """The `lines` with a ``line_no`` from 1 in each file.
+
+        A CSV file's rows have it already. A workbook's are counted by one task, which the row limit of a sheet bounds.
+        """
+        counted = F.row_number().over(Window.partitionBy("path").orderBy("row_no")).cast("long")
+        workbooks = self.lines.where(is_workbook("path")).withColumn("line_no", counted)
+        return self.lines.where(~is_workbook("path")).withColumn("line_no", F.col("row_no")).unionByName(workbooks)
+
     @cached_property
     def _first_columns(self) -> list[str]:
         firsts = self._names().groupBy(F.lower("name")).agg(F.min(F.struct("path", "position", "name")).alias("first"))
@@ -216,4 +238,4 @@ class Sheets:
         """All lines under all columns, and those in ``ensure``: a union by name, padded with nulls."""
         present = {name.lower() for name in self.columns}
         names = self.columns + [name for name in ensure if name not in present]
-        return self.lines.select(*[_cell(name).alias(name) for name in names or TARIFF_COLUMNS])
+        return self.lines.select(*map(cell, names or TARIFF_COLUMNS))

@@ -5,6 +5,7 @@ keep the whole listing in one process. Senders' files can be all of that, so the
 through Arrow's file systems instead: local or mounted folders, HDFS, S3, GCS and Azure.
 """
 
+import hashlib
 import io
 import posixpath
 import re
@@ -12,21 +13,27 @@ import sys
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import cached_property, reduce
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.sources import filesystem
+from kilowatch.workspace import materialize
 
+# The endings of the compressed files that can be streamed, and Arrow's names for their codecs.
+CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+ENTRY = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
+ENTRY_COLUMNS = "path string, size_bytes long, modified_at timestamp"
+
+_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "gcs", "abfs", "abfss")
 _PARTIAL = re.compile(r"\.[0-9a-f]{32}\.partial")
-# The endings of compressed files, and Arrow's names for their codecs.
-_COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
-COMPRESSED_ENDINGS = tuple(_COMPRESSIONS)
+_LEVELS_PER_JOB, _ENTRIES_PER_BATCH, _DIGEST_BYTES = 3, 10_000, 16 * 1024 * 1024
 # Arrow's S3 options and the Hadoop settings that mean the same.
 _S3_SETTINGS = {
     "endpoint_override": "fs.s3a.endpoint",
@@ -38,11 +45,44 @@ _S3_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class _Store:
+class Store:
+    """A folder that can be sent to a task, which connects to it on first use."""
+
     uri: str
     s3_options: dict[str, str] = field(repr=False)
 
-    def open(self) -> tuple[fs.FileSystem, str]:
+    @property
+    def is_reachable(self) -> bool:
+        """False for a file system that only Hadoop knows."""
+        return self.uri.partition(":")[0] in _SCHEMES
+
+    @property
+    def system(self) -> fs.FileSystem:
+        return self._connection[0]
+
+    def locate(self, path: str) -> str:
+        return posixpath.join(self._connection[1], path)
+
+    def open(self, path: str) -> pa.NativeFile:
+        return self.system.open_input_file(self.locate(path))
+
+    def children(self, path: str) -> list[tuple]:
+        """The `ENTRY` of everything directly inside a folder. A folder has no size.
+
+        Only two kinds of file are left out, which no sender made: those that `write_files` has not
+        finished, and Hadoop's checksums beside their files. A subfolder may vanish; the root may not.
+        """
+        found = {info.base_name: info for info in self.system.get_file_info(fs.FileSelector(self.locate(path), allow_not_found=bool(path)))}
+        return [
+            (posixpath.join(path, name), info.size if info.is_file else None, (info.mtime_ns or 0) // 1000)
+            for name, info in found.items()
+            if info.type in (fs.FileType.File, fs.FileType.Directory)
+            and not _PARTIAL.fullmatch(name)
+            and not (name.startswith(".") and name.endswith(".crc") and name[1:-4] in found)
+        ]
+
+    @cached_property
+    def _connection(self) -> tuple[fs.FileSystem, str]:
         if self.uri.startswith("file:"):
             return fs.LocalFileSystem(), self.uri.removeprefix("file:")
         if self.uri.startswith("s3a:"):
@@ -50,66 +90,58 @@ class _Store:
         return fs.FileSystem.from_uri(self.uri)
 
 
-def _store_at(spark: SparkSession, folder: str) -> _Store:
-    uri = filesystem.qualified(spark, folder)
+def store_at(spark: SparkSession, folder: str) -> Store:
+    uri = filesystem.mount_target(spark, folder)
     settings = _S3_SETTINGS if uri.startswith("s3a:") else {}
     options = {option: filesystem.hadoop_setting(spark, name) for option, name in settings.items()}
-    return _Store(uri, {option: value for option, value in options.items() if value})
+    return Store(uri, {option: value for option, value in options.items() if value})
+
+
+def entry_batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while lot := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*lot))), schema=ENTRY)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` within ``folder``, ``size_bytes`` and ``modified_at`` of every file, at any depth.
+    """A stored table of the ``path`` within ``folder``, ``size_bytes`` and ``modified_at`` of every file, at any depth.
 
-    The folders at the top are dealt out to the tasks. Only two kinds of file are left out, which no
-    sender made: those that `write_files` has not finished, and Hadoop's checksums beside their files.
+    The tree is listed level by level, and each level's folders are dealt out anew. So the work is
+    spread even if one feed holds nearly all of them.
     """
-    store = _store_at(spark, folder)
-    schema = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("micros", pa.int64())])
+    store, is_folder, found = store_at(spark, folder), F.col("size_bytes").isNull(), []
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size_bytes", "timestamp(NULL) AS modified_at")
+    while True:
+        for level in range(_LEVELS_PER_JOB):
+            entries = next_level(entries, store) if level or found else _opened(entries, store)
+        unopened = Observation()
+        entries = materialize(entries.observe(unopened, F.count_if(is_folder).alias("folders")))
+        found.append(entries.where(~is_folder))
+        if not unopened.get["folders"]:
+            return reduce(DataFrame.union, found)
+        entries = entries.where(is_folder)
 
-    def children(system: fs.FileSystem, base: str, path: str) -> list[tuple]:
-        found = {info.base_name: info for info in system.get_file_info(fs.FileSelector(posixpath.join(base, path)))}
-        return [
-            (posixpath.join(path, name), info.size if info.is_file else None, (info.mtime_ns or 0) // 1000)
-            for name, info in found.items()
-            if info.type != fs.FileType.NotFound
-            and not _PARTIAL.fullmatch(name)
-            and not (name.startswith(".") and name.endswith(".crc") and name[1:-4] in found)
-        ]
 
-    def as_batch(entries: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([[entry[at] for entry in entries] for at in range(3)], schema=schema)
+def next_level(entries: DataFrame, store: Store) -> DataFrame:
+    """Deal out the entries, and replace each folder among them by its children."""
+    return _opened(entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path"), store)
 
-    def top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_batch(children(*store.open(), ""))
 
-    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = store.open()
-        for batch in batches:
-            entries, files = list(zip(*batch.to_pydict().values())), []
-            while entries:
-                path, size, micros = entries.pop()
-                if size is None:
-                    entries += children(system, base, path)
-                else:
-                    files.append((path, size, micros))
-                if len(files) >= 10_000 or not entries:
-                    yield as_batch(files)
-                    files = []
+def _opened(entries: DataFrame, store: Store) -> DataFrame:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
+        return entry_batches(child for entry in given for child in (store.children(entry[0]) if entry[1] is None else [entry]))
 
-    columns = "path string, size_bytes long, micros long"
-    tops = spark.range(1, numPartitions=1).mapInArrow(top, columns).repartition(spark.sparkContext.defaultParallelism, "path")
-    return tops.mapInArrow(below, columns).select("path", "size_bytes", F.timestamp_micros("micros").alias("modified_at"))
+    return entries.withColumn("modified_at", F.unix_micros("modified_at")).mapInArrow(expand, ENTRY_COLUMNS)
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of each ``path`` under ``folder``, null if the file is gone or may not be read."""
-    store = _store_at(files.sparkSession, folder)
+    store = store_at(files.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = store.open()
         for row in (batch.take([at]) for batch in batches for at in range(len(batch))):
             try:
-                with system.open_input_file(posixpath.join(base, row["path"][0].as_py())) as file:
+                with store.open(row["path"][0].as_py()) as file:
                     content = file.read()
             except (FileNotFoundError, PermissionError):
                 content = None
@@ -121,16 +153,16 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
 def read_chunks(blocks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     """Text files as numbered chunks of whole lines: ``path``, ``chunk`` and ``content``.
 
-    Each row of ``blocks`` asks for the lines that start in one ``block`` of a file. A compressed
-    file, known by its ending alone, is streamed out from its block 0. A file that is
-    gone, may not be read or does not decompress gives a chunk whose content is null.
+    Each row of ``blocks`` asks for the lines that start in one ``block`` of a file, or, if it names the
+    ``ending`` of a compression, for the whole file streamed out. A file that is gone, may not be read
+    or does not decompress gives a chunk whose content is null.
     """
-    store = _store_at(blocks.sparkSession, folder)
+    store = store_at(blocks.sparkSession, folder)
     schema = pa.schema([("path", pa.string()), ("chunk", pa.int64()), ("content", pa.binary())])
 
-    def chunks(file: pa.NativeFile, path: str, block: int) -> Iterator[tuple[int, bytes | None]]:
-        if codec := _COMPRESSIONS.get("." + path.rpartition(".")[2]):
-            yield from _decompressed(file, codec, block_bytes) if block == 0 else ()
+    def chunks(file: pa.NativeFile, block: int, ending: str | None) -> Iterator[tuple[int, bytes | None]]:
+        if ending:
+            yield from _decompressed(file, CODECS[ending], block_bytes) if ending in CODECS else [(block, None)]
             return
         file.seek(min(max(block * block_bytes - 1, 0), file.size()))
         lines = io.BufferedReader(file)
@@ -140,16 +172,15 @@ def read_chunks(blocks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
         yield block, content if not content or content.endswith(b"\n") else content + lines.readline()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = store.open()
-        for path, block in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+        for path, block, ending in (row for batch in batches for row in zip(*batch.to_pydict().values())):
             try:
-                with system.open_input_file(posixpath.join(base, path)) as file:
-                    for number, content in chunks(file, path, block):
+                with store.open(path) as file:
+                    for number, content in chunks(file, block, ending):
                         yield pa.record_batch([[path], [number], [content]], schema=schema)
             except (FileNotFoundError, PermissionError):
                 yield pa.record_batch([[path], [block], [None]], schema=schema)
 
-    return blocks.select("path", "block").mapInArrow(read, "path string, chunk long, content binary")
+    return blocks.select("path", "block", "ending").mapInArrow(read, "path string, chunk long, content binary")
 
 
 def _decompressed(file: pa.NativeFile, codec: str, chunk_bytes: int) -> Iterator[tuple[int, bytes | None]]:
@@ -162,6 +193,27 @@ def _decompressed(file: pa.NativeFile, codec: str, chunk_bytes: int) -> Iterator
         yield number, None
 
 
+def checksums(files: DataFrame, folder: str) -> DataFrame:
+    """A 64-bit ``checksum`` for each ``path`` of ``size_bytes``, null if it cannot be opened. Many tasks share a large file."""
+    store = store_at(files.sparkSession, folder)
+
+    def digest(path: str, block: int) -> int | None:
+        try:
+            with store.open(path) as file:
+                content = file.read_at(_DIGEST_BYTES, min(block * _DIGEST_BYTES, file.size()))
+        except (FileNotFoundError, PermissionError):
+            return None
+        return int.from_bytes(hashlib.blake2b(content, digest_size=8, salt=block.to_bytes(8)).digest(), signed=True)
+
+    def digests(paths: pa.Array, blocks: pa.Array) -> pa.Array:
+        return pa.array(map(digest, paths.to_pylist(), blocks.to_pylist()), pa.int64())
+
+    blocks = files.select("path", F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / _DIGEST_BYTES))).alias("block"))
+    dealt = blocks.repartition(files.sparkSession.sparkContext.defaultParallelism, "path", "block")
+    hashed = dealt.withColumn("digest", F.arrow_udf(digests, "long")("path", "block"))
+    return hashed.groupBy("path").agg(F.bit_xor("digest").alias("checksum"))
+
+
 def write_files(chunks: DataFrame, folder: str) -> None:
     """Write rows of ``path`` and ``content`` as named files under ``folder``.
 
@@ -170,21 +222,20 @@ def write_files(chunks: DataFrame, folder: str) -> None:
     lost or repeated task never leaves half a file in sight.
     """
     filesystem.make_folder(chunks.sparkSession, folder)
-    store = _store_at(chunks.sparkSession, folder)
+    store = store_at(chunks.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = store.open()
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for path, parts in groupby(rows, key=itemgetter(0)):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"The path {path!r} leads out of its folder")
-            target = posixpath.join(base, path)
+            target = store.locate(path)
             partial = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.partial")
-            system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(partial, compression=None) as stream:
+            store.system.create_dir(posixpath.dirname(target))
+            with store.system.open_output_stream(partial, compression=None) as stream:
                 for _, content in parts:
                     stream.write(content)
-            system.move(partial, target)
+            store.system.move(partial, target)
         yield from ()
 
     chunks.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()

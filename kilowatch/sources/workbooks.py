@@ -11,27 +11,31 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, timedelta
 from functools import cache
 from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kilowatch.profile import MISSING_TOKENS
 from kilowatch.sources.csv_files import CANNOT_OPEN
+from kilowatch.sources.stores import Store
 
-_CHUNK_SCHEMA = "path string, header array<string>, problem string, rows array<struct<row_no int, cells array<string>>>"
+CHUNK_COLUMNS = "path string, header array<string>, problem string, rows array<struct<row_no int, cells array<string>>>"
 _ROWS_PER_CHUNK = 5_000
 _XML_BLOCK_BYTES = 64 * 1024
 _MISSING = frozenset(MISSING_TOKENS)
 # The built-in number formats that show a day (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)])
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
 
 def decode_workbooks(files: DataFrame, sheet: int = 0, carry: Sequence[str] = ()) -> DataFrame:
@@ -39,30 +43,66 @@ def decode_workbooks(files: DataFrame, sheet: int = 0, carry: Sequence[str] = ()
 
     Every chunk has the verbatim ``header`` of row 1, and its cells are text or null, padded or cut
     to that width. A workbook that is empty or broken ends with a chunk that names the ``problem``.
-    The file's columns named in ``carry`` come with each of its chunks.
+    The file's columns named in ``carry`` come with each of its chunks. A task holds its workbook's
+    shared strings; `shared_strings` decodes those that have too many.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = pa.struct([("row_no", pa.int32()), ("cells", pa.list_(pa.string()))])
-        types = [pa.string(), pa.list_(pa.string()), pa.string(), pa.list_(row)]
-        schema = pa.schema(zip(["path", "header", "problem", "rows"], types))
-        for batch in batches:
-            full_schema = pa.schema([*schema, *map(batch.schema.field, carry)])
-            for at, content in enumerate(batch["content"]):
-                facts = {name: batch[name][at].as_py() for name in ("path", *carry)}
-                for chunk in _chunks(content.as_py(), sheet):
-                    yield pa.RecordBatch.from_pylist([facts | chunk], full_schema)
-
-    columns = ", ".join([_CHUNK_SCHEMA, *(f"{name} {kind}" for name, kind in files.select(*carry).dtypes)])
-    return files.select("path", "content", *carry).mapInArrow(decode, columns)
-
-
-def _chunks(content: bytes | None, sheet: int) -> Iterator[dict]:
-    if not content:
-        yield {"problem": CANNOT_OPEN if content is None else "empty file"}
-        return
-    try:
-        rows = _sheet_rows(zipfile.ZipFile(io.BytesIO(content)), sheet)
+    def chunks(book: Workbook) -> Iterator[dict]:
+        return book.chunks(sheet, list(book.strings()).__getitem__, _ROWS_PER_CHUNK)
+
+    return map_workbooks(files, chunks, CHUNK_COLUMNS, carry)
+
+
+def map_workbooks(
+    files: DataFrame, decode: Callable[["Workbook"], Iterator[dict]], columns: str, carry: Sequence[str], store: Store | None = None
+) -> DataFrame:
+    """The rows that ``decode`` gives for each workbook: its ``content``, or with a store the file at its ``path``."""
+    columns = StructType([*StructType.fromDDL(columns), *files.select(*carry).schema])
+    schema = to_arrow_schema(columns)
+
+    def rows(file: dict) -> Iterator[dict]:
+        try:
+            with open_workbook(file.get("content", file["path"]), store) as stream:
+                yield from decode(Workbook(stream)) if stream.seek(0, io.SEEK_END) else [{"problem": "empty file"}]
+        except (FileNotFoundError, PermissionError):
+            yield {"problem": CANNOT_OPEN}
+        except DAMAGE as error:
+            yield {"problem": f"broken workbook: {error}"}
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+            yield from (pa.RecordBatch.from_pylist([file | row], schema) for row in rows(file))
+
+    return files.select("path", *([] if store else ["content"]), *carry).mapInArrow(apply, columns)
+
+
+def open_workbook(file: bytes | str | None, store: Store | None) -> BinaryIO:
+    """A content, or with a store a path, as a stream in which one can seek."""
+    if file is None:
+        raise FileNotFoundError
+    return store.open(file) if store else io.BytesIO(file)
+
+
+class Workbook:
+    """The parts of an opened workbook. The large ones are streamed."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._archive, self._parts = zipfile.ZipFile(stream), {}
+        self._book = ElementTree.fromstring(self._archive.read("xl/workbook.xml"))
+        for link in ElementTree.fromstring(self._archive.read("xl/_rels/workbook.xml.rels")):
+            target = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+            self._parts[link.attrib["Id"]] = self._parts[posixpath.basename(link.attrib["Type"])] = target
+
+    def string_bytes(self) -> int:
+        """The unpacked size of the table of shared strings. No more than this is ever read of it."""
+        return self._archive.getinfo(self._parts["sharedStrings"]).file_size if "sharedStrings" in self._parts else 0
+
+    def strings(self) -> Iterator[str]:
+        return map(_text, _children(self._archive, self._parts["sharedStrings"], "*") if "sharedStrings" in self._parts else ())
+
+    def chunks(self, sheet: int, string_at: Callable[[int], object], size: int) -> Iterator[dict]:
+        """The ``header`` alone, then with ``size`` ``rows`` at a time."""
+        rows = self.rows(sheet, string_at)
         row_no, names = next(rows, (0, {}))
         if row_no != 1:
             yield {"problem": "no header"}
@@ -72,49 +112,43 @@ def _chunks(content: bytes | None, sheet: int) -> Iterator[dict]:
         values = ((row_no, [None if (c := row.get(i)) in _MISSING else c for i in columns]) for row_no, row in rows)
         filled = ((row_no, cells) for row_no, cells in values if any(cells))
         yield {"header": header}
-        while chunk := list(islice(filled, _ROWS_PER_CHUNK)):
+        while chunk := list(islice(filled, size)):
             yield {"header": header, "rows": chunk}
-    except _DAMAGE as error:
-        yield {"problem": f"broken workbook: {error}"}
-
-
-def _sheet_rows(archive: zipfile.ZipFile, sheet: int) -> Iterator[tuple[int, dict[int, str]]]:
-    """The number of each row that holds text, and its texts by column."""
-    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    parts = {}
-    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-        target = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target
-    links = {name.rpartition("}")[2]: value for name, value in book.findall(".//{*}sheet")[sheet].items()}
-    strings = [_text(item) for item in _children(archive, parts["sharedStrings"], "*")] if "sharedStrings" in parts else ()
-    date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"]))) if "styles" in parts else ()
-    from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
-
-    column_index, serial_day = cache(_column_index), cache(_serial_day)
-    row_no = 0
-    for row in _children(archive, parts[links["id"]], "*/{*}sheetData"):
-        row_no, column, texts = int(row.get("r", row_no + 1)), -1, {}
-        value_tag = row.tag.removesuffix("row") + "v"
-        for cell in row:
-            address = cell.get("r")
-            column = column_index(address.rstrip("0123456789")) if address else column + 1
-            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
-            if kind == "inlineStr":
-                value = "".join([_text(item) for item in cell if item.tag.endswith("}is")])
-            elif not value or kind == "e":
-                continue
-            elif kind == "s":
-                value = strings[int(value)]
-            elif kind == "b":
-                value = str(value in ("1", "true"))
-            elif kind == "d":
-                value = value.partition("T")[0]
-            elif kind == "n" and cell.get("s", "0") in date_styles:
-                value = serial_day(value, from_1904)
-            if value:
-                texts[column] = value
-        if texts:
-            yield row_no, texts
+
+    def rows(self, sheet: int, string_at: Callable[[int], object]) -> Iterator[tuple[int, dict]]:
+        """The number of each row that holds text, and its texts by column."""
+        archive, parts = self._archive, self._parts
+        links = {name.rpartition("}")[2]: value for name, value in self._book.findall(".//{*}sheet")[sheet].items()}
+        date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"]))) if "styles" in parts else ()
+        from_1904 = any(item.get("date1904") in ("1", "true") for item in self._book.iterfind("{*}workbookPr"))
+
+        column_index, serial_day = cache(_column_index), cache(_serial_day)
+        row_no = 0
+        for row in _children(archive, parts[links["id"]], "*/{*}sheetData"):
+            row_no, column, texts = int(row.get("r", row_no + 1)), -1, {}
+            value_tag = row.tag.removesuffix("row") + "v"
+            for cell in row:
+                address = cell.get("r")
+                column = column_index(address.rstrip("0123456789")) if address else column + 1
+                kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+                if kind == "inlineStr":
+                    value = "".join([_text(item) for item in cell if item.tag.endswith("}is")])
+                elif not value or kind == "e":
+                    continue
+                elif kind == "s":
+                    if "-" in value:
+                        raise IndexError(f"no shared string has the number {value}")
+                    value = string_at(int(value))
+                elif kind == "b":
+                    value = str(value in ("1", "true"))
+                elif kind == "d":
+                    value = value.partition("T")[0]
+                elif kind == "n" and cell.get("s", "0") in date_styles:
+                    value = serial_day(value, from_1904)
+                if value:
+                    texts[column] = value
+            if texts:
+                yield row_no, texts
 
 
 def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Element]:

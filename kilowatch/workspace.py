@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilowatch.sources.filesystem import delete_folder
+
+_TEMPORARY: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -23,17 +30,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The name of a new folder inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_TEMPORARY.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage. For summaries that several later steps read."""
+    if _TEMPORARY.get():
+        return stage(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like `materialize`, as Parquet. For bulky rows of which later steps read only a part."""
+def stage(df: DataFrame, options: Mapping[str, object] | None = None, reader: SparkSession | None = None) -> DataFrame:
+    """Like `materialize`, as Parquet. For bulky rows of which later steps read only a part.
+
+    ``options`` go to the writer. The result belongs to the session ``reader``, by default that of ``df``.
+    """
     folder = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    df.write.options(**options or {}).parquet(folder)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """All intermediate results of this block go to one new folder, which is deleted at its end.
+
+    For steps that leave everything of use in their own outputs, above all the batches of a stream.
+    """
+    folder = scratch_folder(spark, "step")
+    token = _TEMPORARY.set(folder)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        delete_folder(spark, folder)
