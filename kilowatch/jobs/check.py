@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.functions.dates import resolve_as_of
@@ -12,7 +12,7 @@ from kilowatch.operators.conform import MissingColumns
 from kilowatch.profile import STANDARD_END
 from kilowatch.sources import sinks
 from kilowatch.sources.catalog import scan_table
-from kilowatch.workspace import materialize
+from kilowatch.workspace import stage, temporary_results
 
 
 def check_table(
@@ -24,17 +24,25 @@ def check_table(
     with the status, the counts and the JSON ``payload``. A missing table, a table without end dates
     or a failed query raises; it is never taken for "up to date".
     """
-    as_of, run_id, outputs = resolve_as_of(as_of), run_id or new_run_id(), Outputs(output_root)
     rates = scan_table(spark, table)
     if STANDARD_END not in map(str.upper, rates.columns):
         raise MissingColumns(f"{table} has no {STANDARD_END}: no file has the column fin_tarifa")
-    expired = freshness.expired(rates, STANDARD_END, as_of)
-    sinks.export_result(expired, outputs.exports, run_id)
+    return check_lines(rates, output_root, as_of, run_id)
+
+
+def check_lines(rates: DataFrame, output_root: str, as_of: date | None = None, run_id: str | None = None) -> DataFrame:
+    """`check_table` for any standardised lines, which are scanned once.
 
-    verdict = freshness.verdict(rates, STANDARD_END, as_of)
-    results = freshness.alert_results(expired, STANDARD_END).scalar()
-    checked = materialize(
-        verdict.withColumn("results", results).select(
+    They are counted on their way to the filter, and only the expired ones are kept for the export and
+    the alert. So all three describe the same rows, even if the table is replaced meanwhile.
+    """
+    as_of, run_id, outputs = resolve_as_of(as_of), run_id or new_run_id(), Outputs(output_root)
+    spark, counted = rates.sparkSession, Observation()
+    with temporary_results(spark):
+        expired = stage(freshness.expired(rates.observe(counted, *freshness.expiry_counts(STANDARD_END, as_of)), STANDARD_END, as_of))
+        sinks.export_result(expired, outputs.exports, run_id)
+        counts = {name: F.lit(count).cast("long") for name, count in counted.get.items()}
+        verdict = freshness.with_status(freshness.alert_results(expired, STANDARD_END).withColumns(counts), as_of).select(
             "as_of",
             "status_code",
             freshness.message(),
@@ -44,6 +52,6 @@ def check_table(
             F.size("results").cast("long").alias("result_count"),
             freshness.alert_payload("results"),
         )
-    )
+        checked = spark.createDataFrame(verdict.toArrow(), verdict.schema)
     sinks.write_alerts(checked, outputs.outbox, run_id)
     return checked

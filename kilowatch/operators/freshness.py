@@ -51,7 +51,10 @@ def alert_payload(results: ColumnOrName) -> Column:
 
 def verdict(table: DataFrame, end: str, as_of: date) -> DataFrame:
     """One row, even for an empty table: the counts, and status 200 if any line expired, else 204."""
-    counts = table.agg(*expiry_counts(end, as_of))
+    return with_status(table.agg(*expiry_counts(end, as_of)), as_of)
+
+
+def with_status(counts: DataFrame, as_of: date) -> DataFrame:
     return counts.select(F.lit(as_of).alias("as_of"), status_code(), "*")
 
 
