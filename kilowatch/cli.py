@@ -8,7 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.jobs.backfill import backfill_history
+from kilowatch.jobs.bulk import load_bulk
 from kilowatch.jobs.check import check_table
+from kilowatch.jobs.compact import LINES_PER_FILE, ClusteredHistory
 from kilowatch.jobs.convert import convert_workbooks
 from kilowatch.jobs.daily import DailyRun
 from kilowatch.jobs.publish import publish_vetted
@@ -18,8 +20,10 @@ from kilowatch.operators.vetting import feed_statuses
 from kilowatch.plans.registry import all_plans
 from kilowatch.profile import DEFAULT_NAMING, Naming
 from kilowatch.session import session_builder
+from kilowatch.sources.landing import COMPRESSIONS, DEFAULT_COMPRESSIONS
 from kilowatch.sources.tables import load_aliases, load_feeds
-from kilowatch.streaming.refresh import refresh_incrementally
+from kilowatch.streaming.mirror import LandingMirror
+from kilowatch.streaming.refresh import RefreshStream, refresh_incrementally
 
 _ROWS_SHOWN = 50
 
@@ -33,8 +37,36 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    run = DailyRun(spark, args.landing, args.output, args.as_of, args.run_id, _settings(spark, args))
-    return refresh_incrementally(run) if args.incremental else run.execute(args.resume)
+    def run(run_id: str | None) -> DailyRun:
+        return DailyRun(spark, args.landing, args.output, args.as_of, run_id, _settings(spark, args))
+
+    if args.follow:
+        stream = RefreshStream(lambda batch_id: run(f"{args.run_id or 'batch'}-{batch_id}"))
+        stream.start(args.follow).awaitTermination()
+        return stream.verdict()
+    return refresh_incrementally(run(args.run_id)) if args.incremental else run(args.run_id).execute(args.resume)
+
+
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    mirror = LandingMirror(spark, args.landing, args.output, _settings(spark, args))
+    if args.follow:
+        mirror.start(args.follow).awaitTermination()
+    else:
+        mirror.catch_up()
+    return mirror.files().groupBy("outcome", "reason").count()
+
+
+def _bulk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_bulk(spark, args.landing, args.output).groupBy("path").count()
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    history = ClusteredHistory(spark, args.history)
+    if args.load:
+        history.load(spark.read.parquet(args.load), load_aliases(spark, args.aliases))
+    if args.compact:
+        history.compact(args.lines_per_file)
+    return history.check(args.check, args.as_of) if args.check else history.files().orderBy("file_no")
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -42,7 +74,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return backfill_history(spark, args.landing, args.output, args.since, args.until, _settings(spark, args))
+    return backfill_history(spark, args.landing, args.output, args.since, args.until, _settings(spark, args), args.history_table)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,6 +118,7 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
         day_first_feeds=tuple(args.day_first),
         strict=args.strict,
         date_formats=date_formats,
+        compressed=tuple(args.compressed),
     )
 
 
@@ -111,6 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--day-first", nargs="+", default=[], metavar="FEED", help="feeds with day-first workbooks")
     pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("FEED", "PATTERN")}
     files.add_argument("--date-format", **pairs, help="a date spelling to try first in a feed's workbooks, such as yyyy/MM/dd")
+    endings = {"nargs": "*", "choices": COMPRESSIONS, "default": DEFAULT_COMPRESSIONS}
+    files.add_argument("--compressed", **endings, help="the endings of the files to decompress (default: .gz)")
     files.add_argument("--strict", action="store_true", help="abort if a feed fails, instead of reporting it")
 
     parser = argparse.ArgumentParser(prog="kilowatch", description="Consolidate tariff lists and watch for expiry.")
@@ -119,9 +154,28 @@ def _parser() -> argparse.ArgumentParser:
     daily = jobs.add_parser("daily", parents=[files, dated], help="refresh the snapshots and check them")
     mode = daily.add_mutually_exclusive_group()
     mode.add_argument("--resume", action="store_true", help="keep the snapshots that this run id has written")
-    mode.add_argument("--incremental", action="store_true", help="refresh only if unseen files have landed")
+    mode.add_argument("--incremental", action="store_true", help="refresh only if files or settings have changed")
+    following = {"metavar": "INTERVAL", "help": "keep running, and look for changes this often, such as '5 minutes'"}
+    mode.add_argument("--follow", **following)
     daily.set_defaults(job=_daily)
 
+    mirror = jobs.add_parser("mirror", parents=[files], help="keep a table of lines equal to what the landing folder holds")
+    mirror.add_argument("--follow", **following)
+    mirror.set_defaults(job=_mirror)
+
+    bulk = jobs.add_parser("bulk", help="load an archive that comes as very large CSV files, plain or compressed")
+    bulk.add_argument("--landing", required=True, help="the folder with the archive's files and no others")
+    bulk.add_argument("--output", required=True, help="the folder under which all outputs are kept")
+    bulk.set_defaults(job=_bulk)
+
+    history = jobs.add_parser("history", parents=[coded, dated], help="load, compact and check a history kept in order of end date")
+    history.add_argument("--history", required=True, help="the folder of the history")
+    history.add_argument("--load", metavar="LINES", help="first add the new drops in this Parquet table of lines")
+    history.add_argument("--compact", action="store_true", help="then rewrite it into even files")
+    history.add_argument("--lines-per-file", type=int, default=LINES_PER_FILE, help="default: %(default)s")
+    history.add_argument("--check", metavar="OUTPUT", help="then check it, and put the export and alert under this folder")
+    history.set_defaults(job=_history)
+
     convert = jobs.add_parser("convert", parents=[files], help="write CSV copies of the newest workbooks")
     convert.add_argument("--every-drop", action="store_true", help="convert all workbooks, not only the newest")
     convert.set_defaults(job=_convert)
@@ -129,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = jobs.add_parser("backfill", parents=[files], help="load all drops into the history table")
     backfill.add_argument("--since", **day, default=date.min, help="the first drop date to load")
     backfill.add_argument("--until", **day, default=date.max, help="the last drop date to load")
+    backfill.add_argument("--history-table", metavar="DATABASE.TABLE", help="publish the history under this name")
     backfill.set_defaults(job=_backfill)
 
     check = jobs.add_parser("check", parents=[run, dated], help="check the published table for expired tariffs")

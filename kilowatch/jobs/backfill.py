@@ -1,20 +1,24 @@
-"""Loading every landed drop, not only the newest, into a standardised history."""
+"""Loading every landed drop, not only the newest, into a standardised history that grows day by day."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch.functions.columns import named
+from kilowatch.jobs.intake import UNDATED, announce_failures
 from kilowatch.jobs.settings import Outputs, Settings
-from kilowatch.operators.conform import standardize
+from kilowatch.operators.conform import STANDARD_COLUMNS, standard_view, standardize
 from kilowatch.operators.drops import find_drops, one_drop_per_day
 from kilowatch.operators.joins import lookup
-from kilowatch.profile import STANDARD_END, STANDARD_NAMES, TARIFF_COLUMNS
-from kilowatch.sources import filesystem, sinks
-from kilowatch.sources.landing import LandingFolder
-from kilowatch.sources.sheets import Sheets, other_cells
+from kilowatch.operators.tariffs import DROP_KEY
+from kilowatch.profile import STANDARD_END, STANDARD_NAMES
+from kilowatch.sources import catalog, filesystem, sheets, sinks
+from kilowatch.sources.sheets import Sheets
 from kilowatch.workspace import materialize, stage
 
+FIXED_COLUMNS = (*DROP_KEY, *map(str.lower, STANDARD_COLUMNS))
+
 
 def backfill_history(
     spark: SparkSession,
@@ -23,28 +27,34 @@ def backfill_history(
     since: date = date.min,
     until: date = date.max,
     settings: Settings | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Load one drop per feed and day, from ``since`` to ``until``, into the history table.
 
+    The history has the `FIXED_COLUMNS` and, as text, every further column that a file with lines has
+    sent. Names are in lower case, and a further one that is taken gets ``_`` appended. Days outside
+    the range keep their files, so they lack columns that came later. The catalog's ``table``, if one
+    is named, shows those as null; it is partitioned by day and knows its row counts.
+
     Loading a drop again replaces its lines and no others. Undated and unreadable files go to the
     quarantine table and affect nothing else. Returns one row per drop file, with its outcome.
     """
     settings = settings or Settings.default(spark)
     outputs = Outputs.apart_from(spark, landing, output_root)
-    folder = LandingFolder(spark, landing)
+    folder = settings.landing_folder(spark, landing)
     in_range = F.coalesce(F.col("drop_date").between(since.isoformat(), until.isoformat()), F.lit(True))
     drops = materialize(one_drop_per_day(find_drops(folder.paths(), settings.feeds, settings.naming).where(in_range)))
-    chosen = settings.with_date_formats(drops.where(F.col("outcome") == "ok"))
-    sheets = Sheets.staged(folder.read(chosen, settings.read_date))
+    read = Sheets.staged(settings.read(folder, drops.where(F.col("outcome") == "ok"))).within_column_limit()
 
     outcome = F.when(F.col("problem").isNotNull(), "unreadable").when(F.col("outcome") == "ok", "loaded")
     files = materialize(
-        drops.join(sheets.files.drop("header"), "path", "left").withColumn("outcome", outcome.otherwise(F.col("outcome")))
+        drops.join(read.files.drop("header"), "path", "left").withColumn("outcome", outcome.otherwise(F.col("outcome")))
     )
-    loaded = files.where(F.col("outcome") == "loaded").select("path", "feed", "drop_date")
-    raw = lookup(sheets.lines, loaded, "path").select("feed", "drop_date", "path", "row_no", *TARIFF_COLUMNS, other_cells())
-    lines = stage(standardize(raw, settings.aliases))
-    _replace_drops(lines, loaded.drop("path"), outputs.history)
+    loaded = files.where(F.col("outcome") == "loaded").select("path", *DROP_KEY)
+    lines = stage(standardize(lookup(read.lines, loaded, "path"), settings.aliases))
+    days = _replace_drops(_with_further_columns(lines), loaded.drop("path"), outputs.history)
+    if table:
+        catalog.extend_table(spark, table, outputs.history, standard_view(lines, *DROP_KEY).schema, "drop_date", days)
     _update_quarantine(files, outputs.file_quarantine)
 
     unknown = lookup(lines, settings.aliases.toDF(STANDARD_NAMES["proveedor"], "known"), STANDARD_NAMES["proveedor"], "left")
@@ -57,22 +67,69 @@ def backfill_history(
     return files.drop("problem").join(summary, "path", "left").fillna(0)
 
 
-def _replace_drops(lines: DataFrame, drops: DataFrame, history: str) -> None:
-    """Rewrite the days of ``drops``, keeping what other feeds have there.
+def first_day_with_lines(spark: SparkSession, landing: str, settings: Settings) -> date | None:
+    """The earliest day for which a load would store any line. Days are tried in lots that double."""
+    folder = settings.landing_folder(spark, landing)
+    chosen = materialize(one_drop_per_day(find_drops(folder.paths(), settings.feeds, settings.naming)).where(F.col("outcome") == "ok"))
+    days, tried = sorted(_days(chosen)), 0
+    while lot := days[tried : 2 * tried + 1]:
+        read = Sheets.staged(settings.read(folder, chosen.where(F.col("drop_date").between(lot[0], lot[-1]))), layout=())
+        if first := chosen.join(read.lines.select("path").distinct(), "path").agg(F.min("drop_date")).first()[0]:
+            return first
+        tried += len(lot)
+    return None
+
+
+def describe_history(spark: SparkSession, table: str) -> DataFrame:
+    """For each day and column of the catalog's history: its lines, how many fill the column, and with how many values.
+
+    This shows when a column was first or last sent. ``table_rows`` is the catalog's own count.
+    """
+    history = catalog.scan_table(spark, table)
+    types = {name: kind for name, kind in history.dtypes if name not in DROP_KEY}
+    cells = history.select("drop_date", F.posexplode(F.array(*(named(name).cast("string") for name in types))).alias("place", "value"))
+    filled = cells.dropna().groupBy("drop_date", "place").agg(F.count("*").alias("filled_count"), F.count_distinct("value").alias("distinct_count"))
+
+    days = spark.range(1).select(F.explode(F.lit(catalog.partition_values(spark, table)).cast("array<date>")).alias("drop_date"))
+    sized = days.join(history.groupBy("drop_date").agg(F.count("*").alias("line_count")), "drop_date", "left")
+    listed = sized.select("*", F.posexplode(F.lit([list(column) for column in types.items()])).alias("place", "column"))
+    return listed.join(filled, ["drop_date", "place"], "left").fillna(0).select(
+        "drop_date",
+        F.col("column")[0].alias("column_name"),
+        F.col("column")[1].alias("data_type"),
+        "line_count",
+        "filled_count",
+        "distinct_count",
+        F.lit(catalog.row_count(spark, table)).cast("long").alias("table_rows"),
+    )
+
+
+def _with_further_columns(lines: DataFrame) -> DataFrame:
+    """The `FIXED_COLUMNS`, and one more for each name that the lines' files have sent beside the tariff columns."""
+    headers = materialize(lines.select("other_names").distinct().withColumn("stored_names", sheets.apart_from("other_names", FIXED_COLUMNS)))
+    further = sorted(row[0] for row in headers.select(F.explode("stored_names")).distinct().collect())
+    renamed = lookup(lines, headers, "other_names").withColumn("other_names", F.col("stored_names"))
+    return renamed.select(*FIXED_COLUMNS, *map(sheets.cell, further))
+
+
+def _replace_drops(lines: DataFrame, drops: DataFrame, history: str) -> set[str]:
+    """Write the days of ``drops``, keeping what other feeds have there, and return those days.
 
     The table is partitioned by day alone: a folder for each feed as well would mean tiny files.
     """
-    spark = lines.sparkSession
-    stored = {name.removeprefix("drop_date=") for name in filesystem.child_names(spark, history)}
-    rewritten = stored & _days(drops) if stored else set()
+    spark, days = lines.sparkSession, _days(drops)
+    rewritten = days & {name.removeprefix("drop_date=") for name in filesystem.child_names(spark, history)}
     if rewritten:
-        earlier = spark.read.schema(lines.schema).parquet(history).where(F.col("drop_date").isin(sorted(rewritten)))
-        lines = lines.unionByName(stage(lookup(earlier, drops, ["feed", "drop_date"], "anti")))
-    writer = sinks.in_ranges(lines, "drop_date", "path", "row_no").write.partitionBy("drop_date")
+        with filesystem.listing_per_core(spark):
+            earlier = spark.read.options(mergeSchema=True, basePath=history).parquet(*(f"{history}/drop_date={day}" for day in rewritten))
+        others = lookup(earlier.select(*DROP_KEY, F.struct("*").alias("line")), drops, DROP_KEY, "anti").select("line.*")
+        lines = lines.unionByName(stage(others), allowMissingColumns=True)
+    writer = lines.hint("rebalance", "drop_date").sortWithinPartitions("drop_date", "feed").write.partitionBy("drop_date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(history)
     # A dynamic overwrite passes over a day for which no line is left.
     for day in sorted(rewritten - _days(lines) if rewritten else ()):
         sinks.write_snapshot(lines.drop("drop_date").limit(0), f"{history}/drop_date={day}")
+    return days
 
 
 def _days(df: DataFrame) -> set[str]:
@@ -83,6 +140,7 @@ def _update_quarantine(files: DataFrame, folder: str) -> None:
     """List the bad files. Earlier entries stay unless this load has looked at their file again."""
     spark = files.sparkSession
     bad = files.where(F.col("outcome").isin("undated", "unreadable"))
+    announce_failures(bad.withColumn("reason", F.coalesce("problem", F.lit(UNDATED))), folder, strict=False)
     if filesystem.exists(spark, folder):
         bad = materialize(bad.unionByName(spark.read.schema(bad.schema).parquet(folder).join(files, "path", "anti")))
     sinks.write_snapshot(bad, folder)

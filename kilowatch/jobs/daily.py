@@ -64,7 +64,7 @@ class DailyRun:
 
     def read_newest(self) -> Intake:
         """Decode every feed's newest drop. No output is written yet."""
-        landing = LandingFolder(self.spark, self.landing)
+        landing = self.settings.landing_folder(self.spark, self.landing)
         intake = Intake.read(landing, self.choose(landing), self.settings)
         return Intake(intake.newest, intake.sheets.within_column_limit())
 

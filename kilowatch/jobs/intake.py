@@ -14,6 +14,7 @@ from kilowatch.sources.sheets import BY_NAME, Sheets
 from kilowatch.workspace import materialize
 
 log = logging.getLogger(__name__)
+UNDATED = "the file's name holds no date"
 _FAILURES_SHOWN = 10
 
 
@@ -31,8 +32,7 @@ class Intake:
     @classmethod
     def read(cls, landing: LandingFolder, newest: DataFrame, settings: Settings, layout: Sequence[str] = BY_NAME) -> "Intake":
         newest = materialize(newest)
-        chosen = settings.with_date_formats(newest.dropna(subset="path"))
-        return cls(newest, Sheets.staged(landing.read(chosen, settings.read_date), layout))
+        return cls(newest, Sheets.staged(settings.read(landing, newest.dropna(subset="path")), layout))
 
     def lines_by_feed(self) -> DataFrame:
         """The lines of the readable files, each with its ``feed`` and ``path``."""
@@ -45,7 +45,7 @@ class Intake:
         """
         reason = (
             F.when(F.col("outcome") == "no_drop", "the feed has sent no file")
-            .when(F.col("outcome") == "undated_drop", "the file's name holds no date")
+            .when(F.col("outcome") == "undated_drop", UNDATED)
             .otherwise(F.col("problem"))
         )
         outcome = F.when(F.col("problem").isNotNull(), "unreadable").when(F.col("outcome") == "ok", "loaded")

@@ -4,15 +4,17 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.functions.dates import coerce_date
-from kilowatch.functions.paths import folder_feed
+from kilowatch.functions.dates import coerce_date, unusable_patterns
+from kilowatch.functions.paths import folder_feed, is_workbook
 from kilowatch.operators.joins import lookup
 from kilowatch.profile import DATE_FORMATS, DEFAULT_NAMING, Naming
 from kilowatch.sources import filesystem
+from kilowatch.sources.landing import DEFAULT_COMPRESSIONS, LandingFolder
 from kilowatch.sources.tables import load_aliases, load_feeds
 
 DEFAULT_TABLE = "kilowatch.rates"
@@ -25,6 +27,7 @@ class Settings:
     ``day_first_feeds`` and ``date_formats``, Spark datetime patterns by feed, tell how else a feed's
     workbooks may spell dates. Where many feeds declare formats, give ``feeds`` an array column
     ``date_formats`` instead, which is joined to the files. Declared formats are tried first, in order.
+    ``compressed`` lists the endings of the files that are decompressed; any other but a workbook is plain CSV.
     """
 
     feeds: DataFrame
@@ -34,25 +37,58 @@ class Settings:
     day_first_feeds: tuple[str, ...] = ()
     strict: bool = False
     date_formats: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    compressed: tuple[str, ...] = DEFAULT_COMPRESSIONS
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Settings":
         return cls(load_feeds(spark), load_aliases(spark))
 
-    def with_date_formats(self, drops: DataFrame) -> DataFrame:
-        """Add the ``date_formats`` of each drop's ``feed``, if the feeds table has that column."""
-        if DATE_FORMATS not in self.feeds.columns:
-            return drops
-        return lookup(drops, self.feeds.select("feed", DATE_FORMATS), "feed", "left")
+    def landing_folder(self, spark: SparkSession, root: str, manifest: DataFrame | None = None) -> LandingFolder:
+        return LandingFolder(spark, root, compressed=self.compressed, manifest=manifest)
+
+    def read(self, landing: LandingFolder, drops: DataFrame) -> DataFrame:
+        """The `sheets` rows of each ``path``, by the settings of its ``feed``. Every job reads its drops through here.
+
+        The workbooks of a feed that declares a pattern which Spark refuses are unreadable. No other file is affected.
+        """
+        drops = self._with_date_formats(drops.select("path", "feed"))
+        if not self._unusable:
+            return landing.read(drops, self.read_date)
+        refused = F.when(is_workbook("path"), F.array_min(F.array_intersect(self._patterns(), F.lit(sorted(self._unusable)))))
+        problems = drops.select("path", F.lit(0).cast("long").alias("row_no"), F.concat(F.lit("not a date format: "), refused).alias("problem"))
+        return landing.read(drops.where(refused.isNull()), self.read_date).unionByName(problems.dropna(), allowMissingColumns=True)
+
+    def with_reading_rules(self, drops: DataFrame) -> DataFrame:
+        """Add ``rules``, a hash of all settings that decide what `read` makes of a file of this ``feed``."""
+        rules = F.xxhash64(self._patterns(), F.col("feed").isin(list(self.day_first_feeds)), F.lit(" ".join(sorted(self.compressed))))
+        return self._with_date_formats(drops).withColumn("rules", rules).drop(DATE_FORMATS)
 
     def read_date(self, cell: Column) -> Column:
         """The day in a workbook's cell, by the spellings of the feed to which its ``path`` belongs."""
         day = coerce_date(cell)
         for feed in sorted({*self.day_first_feeds, *self.date_formats}):
-            own = coerce_date(cell, feed in self.day_first_feeds, self.date_formats.get(feed, ()))
-            day = F.when(folder_feed("path", self.naming) == feed, own).otherwise(day)
+            formats = [pattern for pattern in self.date_formats.get(feed, ()) if pattern not in self._unusable]
+            day = F.when(folder_feed("path", self.naming) == feed, coerce_date(cell, feed in self.day_first_feeds, formats)).otherwise(day)
         return day
 
+    def _with_date_formats(self, drops: DataFrame) -> DataFrame:
+        if DATE_FORMATS not in self.feeds.columns:
+            return drops
+        return lookup(drops, self.feeds.select("feed", DATE_FORMATS), "feed", "left")
+
+    def _patterns(self) -> Column:
+        """All that a drop's feed declares, in the feeds table or in ``date_formats``."""
+        declared = [F.col(name) for name in self.feeds.columns if name == DATE_FORMATS]
+        declared += [F.when(F.col("feed") == feed, F.lit(list(formats))) for feed, formats in self.date_formats.items() if formats]
+        return F.flatten(F.array_compact(F.array(F.array().cast("array<string>"), *declared)))
+
+    @cached_property
+    def _unusable(self) -> set[str]:
+        patterns = {pattern for formats in self.date_formats.values() for pattern in formats}
+        if DATE_FORMATS in self.feeds.columns:
+            patterns |= {row[0] for row in self.feeds.select(F.explode(DATE_FORMATS)).dropna().distinct().collect()}
+        return unusable_patterns(self.feeds.sparkSession, patterns)
+
 
 class Outputs:
     """The folders under an output root. Jobs replace these and never the root itself."""
@@ -69,6 +105,8 @@ class Outputs:
         self.history = f"{root}/history"
         self.file_quarantine = f"{root}/file_quarantine"
         self.incremental = f"{root}/incremental"
+        self.mirror = f"{root}/mirror"
+        self.bulk = f"{root}/bulk"
 
     @classmethod
     def apart_from(cls, spark: SparkSession, landing: str, root: str) -> "Outputs":

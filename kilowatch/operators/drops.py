@@ -72,3 +72,20 @@ def one_drop_per_day(drops: DataFrame) -> DataFrame:
     return lookup(drops, chosen, ["feed", "drop_date"], "left").select(
         "path", "feed", "drop_date", outcome.otherwise("ok").alias("outcome")
     )
+
+
+def folder_inventory(manifest: DataFrame, feeds: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
+    """One row per ``folder`` with files, counting all depths below it. The root is the empty name, at ``depth`` 0.
+
+    It shows where storage goes, and which folders hold nothing that any job would load.
+    """
+    drops = find_drops(manifest.select("path"), feeds, naming).select("path", "feed", "drop_date")
+    steps = F.split("path", "/")
+    depths = manifest.join(drops, "path", "left").withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps) - 1)))
+    return depths.groupBy(F.array_join(F.slice(steps, 1, F.col("depth")), "/").alias("folder"), "depth").agg(
+        F.count("*").alias("file_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.count_if(F.col("size_bytes") == 0).alias("empty_count"),
+        F.count("feed").alias("drop_count"),
+        F.max("drop_date").alias("newest_drop_date"),
+    )

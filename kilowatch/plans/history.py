@@ -1,14 +1,16 @@
 """Queries on how tariffs developed and which days they covered."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.functions.dates import month_starts
+from kilowatch.jobs.compact import ClusteredHistory
 from kilowatch.jobs.publish import publish_vetted
 from kilowatch.jobs.upkeep import upsert_master
 from kilowatch.operators import history, validity
-from kilowatch.operators.conform import standard_view, standardize
+from kilowatch.operators.conform import standard_view, standardize, union_by_name
 from kilowatch.plans import ARCHIVE_END, ARCHIVE_START
 from kilowatch.profile import PRICE_COLUMNS
 from kilowatch.sources.sinks import write_snapshot
@@ -41,6 +43,25 @@ def rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("start_date", "end_date", *PRICE_COLUMNS)
 
 
+def _compacted(spark: SparkSession, data_dir: str) -> ClusteredHistory:
+    archive, stored = Archive(spark, data_dir), ClusteredHistory(spark, scratch_folder(spark, "clustered-history"))
+    stored.load(archive.spread("rate_lines"), archive.read("supplier_aliases"))
+    stored.compact()
+    return stored
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history day by day, then compact it by end date; each line with the number of its file."""
+    lines = standard_view(_compacted(spark, data_dir).lines_with_files(), "file_no", "line_id", "feed", "drop_date")
+    return lines.select(*lines.columns[1:], "file_no")
+
+
+def check_compacted_history(spark: SparkSession, data_dir: str, days: Sequence[date] = (date(2019, 12, 31), date(2022, 6, 30))) -> DataFrame:
+    """Check the compacted history for each of ``days``, opening only the files with expired lines; the verdicts."""
+    stored, output_root = _compacted(spark, data_dir), scratch_folder(spark, "check")
+    return union_by_name([stored.check(output_root, day) for day in days]).drop("payload", "lines_read")
+
+
 def snapshot_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 10, 1)) -> DataFrame:
     """The standardised snapshot as it stood just before ``moment``, in UTC."""
     archive = Archive(spark, data_dir)

@@ -4,26 +4,27 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.functions.paths import is_csv, is_workbook
 from kilowatch.jobs import convert
-from kilowatch.jobs.backfill import backfill_history
+from kilowatch.jobs.backfill import backfill_history, describe_history, first_day_with_lines
 from kilowatch.jobs.daily import DailyRun
 from kilowatch.jobs.settings import Outputs, Settings
 from kilowatch.operators import file_checks
 from kilowatch.operators.conform import MissingColumns, require_columns, standard_view, union_by_name
-from kilowatch.operators.drops import find_drops
+from kilowatch.operators.drops import find_drops, folder_inventory
 from kilowatch.operators.history import arrived_before
 from kilowatch.operators.joins import lookup
 from kilowatch.profile import TARIFF_COLUMNS
 from kilowatch.sources import csv_files, sheets, sinks, stores
 from kilowatch.sources.catalog import scan_table
+from kilowatch.sources.landing import LandingFolder
+from kilowatch.sources.shared_strings import decode_any
 from kilowatch.sources.tables import Archive
-from kilowatch.sources.workbooks import decode_workbooks
 from kilowatch.streaming.refresh import refresh_incrementally
 from kilowatch.workspace import materialize, scratch_folder, stage
 
@@ -47,13 +48,13 @@ def scratch_table(spark: SparkSession) -> Iterator[str]:
 class Replay:
     """A new landing folder and output root, with the archive's feeds and supplier dictionary."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False, table: str = "unpublished"):
+    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False, table: str = "unpublished", compressed: tuple[str, ...] = ()):
         self.spark = spark
         archive, folder = Archive(spark, data_dir), scratch_folder(spark, "replay")
         self.files = archive.spread("drop_files")
         self.landing = f"{folder}/landing"
         self.outputs = Outputs(f"{folder}/outputs")
-        self.settings = Settings(archive.read("feeds"), archive.read("supplier_aliases"), table, strict=strict)
+        self.settings = Settings(archive.read("feeds"), archive.read("supplier_aliases"), table, strict=strict, compressed=compressed)
 
     def land(self, files: DataFrame | None = None) -> "Replay":
         """Restore these files, by default all."""
@@ -153,11 +154,38 @@ def backfill_drop_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_history(spark, replay.landing, replay.outputs.root, settings=replay.settings)
 
 
+def evolve_history_table(spark: SparkSession, data_dir: str, last_load_from: date = LAST_MONTH.date()) -> DataFrame:
+    """Grow the catalog's history in three loads; how each of its columns is filled on each day.
+
+    The first load takes the first day that has lines, and the last the days from ``last_load_from`` on.
+    """
+    replay, day = Replay(spark, data_dir).land(), timedelta(days=1)
+    first = min(first_day_with_lines(spark, replay.landing, replay.settings) or date.min, date.max - day)
+    loads = [(date.min, first), (first + day, last_load_from - day), (max(first + day, last_load_from), date.max)]
+    with scratch_table(spark) as table:
+        for since, until in loads:
+            backfill_history(spark, replay.landing, replay.outputs.root, since, until, replay.settings, table)
+        return materialize(describe_history(spark, table))
+
+
+def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landing folder level by level; for each folder, the files and drops at any depth below it."""
+    replay = Replay(spark, data_dir).land()
+    return folder_inventory(LandingFolder(spark, replay.landing).manifest(), replay.settings.feeds)
+
+
+def read_workbook_lines(spark: SparkSession, data_dir: str, string_bytes: int = 0) -> DataFrame:
+    """The numbered lines of all readable workbooks, with no task holding more than ``string_bytes`` of shared strings."""
+    replay = Replay(spark, data_dir)
+    landing = LandingFolder(spark, replay.land(replay.files.where(is_workbook("path"))).landing, string_bytes=string_bytes)
+    return sheets.Sheets.staged(landing.read(landing.paths())).numbered_lines().select("path", "line_no", *TARIFF_COLUMNS, sheets.other_cells())
+
+
 def read_workbook_cells(spark: SparkSession, data_dir: str, error_report: str | None = None) -> DataFrame:
     """Every value in every workbook, by sheet position. Broken workbooks are listed in the folder ``error_report``."""
     error_report = error_report or scratch_folder(spark, "workbook-errors")
     log.info("Broken workbooks are listed in %s", error_report)
-    chunks = stage(decode_workbooks(Archive(spark, data_dir).spread("drop_files").where(is_workbook("path"))))
+    chunks = stage(decode_any(Archive(spark, data_dir).spread("drop_files").where(is_workbook("path"))))
     errors = sinks.write_snapshot(chunks.select("path", "problem").dropna(), error_report)
     rows = lookup(chunks, errors.select("path"), "path", "anti").select("path", "header", F.inline("rows"))
     cells = rows.select("path", "row_no", "header", F.posexplode("cells").alias("position", "value")).dropna(subset="value")

@@ -1,37 +1,73 @@
 """Publishing a folder of Parquet files as a table that others can query by name."""
 
+import json
 import posixpath
 import re
+from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
+from kilowatch.functions.columns import quoted
 from kilowatch.sources import filesystem
 
 
 def register_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Create or update the external table ``database.table`` with the schema found in ``folder``.
 
+    Folders named ``column=value`` become its partitions, and their files may differ in their columns.
     A refresh does not show new columns, so a changed definition is dropped and made again. That
     leaves the files of an external table alone; a managed table of this name is refused.
     """
-    if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
-        raise ValueError(f"Expected database.table in letters, digits and underscores, not {name!r}")
-    database = name.partition(".")[0]
     folder = filesystem.qualified(spark, folder)
-    schema = spark.read.parquet(folder).schema
+    partition_by = _partition_columns(spark, folder)
+    with filesystem.listing_per_core(spark):
+        schema = spark.read.parquet(folder, mergeSchema=bool(partition_by)).schema
+    if _is_defined(spark, name, folder, partition_by) and scan_table(spark, name).dtypes != [(f.name, f.dataType.simpleString()) for f in schema]:
+        _run(spark, "DROP TABLE", name)
+    if not spark.catalog.tableExists(name):
+        _create(spark, name, folder, schema, partition_by)
+    if partition_by:
+        _run(spark, "REPAIR TABLE", name, "SYNC PARTITIONS")
+    return spark.table(name)
 
-    if not spark.catalog.databaseExists(database):
-        home = posixpath.join(posixpath.dirname(folder), f"{database}.db").replace("'", r"\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{home}'")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, and replacing it would delete its data")
-        spark.catalog.refreshTable(name)
-        table = spark.table(name)
-        if table.dtypes == [(f.name, f.dataType.simpleString()) for f in schema] and _location(spark, name) == folder:
-            return table
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    return spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+
+def extend_table(spark: SparkSession, name: str, folder: str, leading: StructType, partition_by: str, written: Collection[str]) -> DataFrame:
+    """Make the catalog list every partition and column of a growing folder, and count its rows.
+
+    The table starts with the ``leading`` columns, which include ``partition_by``. It stays in place
+    while it grows, and no column is ever dropped. Only the files of the partitions whose values are
+    ``written``, and of those that the catalog lacks, are searched for new columns. So a call makes up
+    for any that was interrupted or left out, and for a lost catalog.
+    """
+    folder = filesystem.qualified(spark, folder)
+    if not _is_defined(spark, name, folder, [partition_by]):
+        filesystem.make_folder(spark, folder)
+        _create(spark, name, folder, leading, [partition_by])
+    stored = {child.partition("=")[2] for child in filesystem.matching_names(spark, folder, f"{partition_by}=*")}
+    listed = set(partition_values(spark, name))
+    changed = sorted(stored - listed | stored & set(written))
+
+    def partitions(values: Collection[str]) -> list[str]:
+        return [f"PARTITION ({partition_by} = {_literal(value)})" for value in sorted(values)]
+
+    if changed:
+        with filesystem.listing_per_core(spark):
+            found = spark.read.parquet(*(f"{folder}/{partition_by}={value}" for value in changed), mergeSchema=True).schema
+        known = {column.lower() for column in spark.table(name).columns}
+        if added := [field for field in found if field.name.lower() not in known]:
+            _run(spark, "ALTER TABLE", name, f"ADD COLUMNS ({_definitions(added)})")
+    if stored - listed:
+        _run(spark, "ALTER TABLE", name, "ADD IF NOT EXISTS " + " ".join(partitions(stored - listed)))
+    if listed - stored:
+        _run(spark, "ALTER TABLE", name, "DROP IF EXISTS " + ", ".join(partitions(listed - stored)))
+    with filesystem.listing_per_core(spark):
+        if changed:
+            [counted] = partitions(changed) if len(changed) == 1 else [f"PARTITION ({partition_by})"]
+            _run(spark, "ANALYZE TABLE", name, f"{counted} COMPUTE STATISTICS")
+        _run(spark, "ANALYZE TABLE", name, "COMPUTE STATISTICS")
+    return spark.table(name)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -40,6 +76,57 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _location(spark: SparkSession, name: str) -> str:
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
-    return filesystem.qualified(spark, [row.data_type for row in details if row.col_name == "Location"][-1])
+def partition_values(spark: SparkSession, name: str) -> list[str]:
+    """The values that the catalog lists for a table with one partition column."""
+    return [row.partition.partition("=")[2] for row in _run(spark, "SHOW PARTITIONS", name).collect()]
+
+
+def row_count(spark: SparkSession, name: str) -> int | None:
+    """The number of rows by the catalog's statistics, None if it has none."""
+    return _details(spark, name).get("statistics", {}).get("num_rows")
+
+
+def _is_defined(spark: SparkSession, name: str, folder: str, partition_by: list[str]) -> bool:
+    """Whether the table exists at this folder with these partition columns. Any other external table of its name is dropped."""
+    if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
+        raise ValueError(f"Expected database.table in letters, digits and underscores, not {name!r}")
+    if not spark.catalog.tableExists(name):
+        return False
+    details = _details(spark, name)
+    if details["type"] != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table, and replacing it would delete its data")
+    if filesystem.qualified(spark, details["location"]) == folder and details.get("partition_columns", []) == partition_by:
+        return True
+    _run(spark, "DROP TABLE", name)
+    return False
+
+
+def _create(spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: list[str]) -> None:
+    database = name.partition(".")[0]
+    if not spark.catalog.databaseExists(database):
+        home = posixpath.join(posixpath.dirname(folder), f"{database}.db")
+        _run(spark, "CREATE DATABASE IF NOT EXISTS", database, f"LOCATION {_literal(home)}")
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    _run(spark, "CREATE TABLE", name, f"({_definitions(schema.fields)}) USING parquet {partitioning} LOCATION {_literal(folder)}")
+
+
+def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    children = filesystem.matching_names(spark, folder, "?*=*")
+    return [unquote(children[0].partition("=")[0]), *_partition_columns(spark, f"{folder}/{children[0]}")] if children else []
+
+
+def _details(spark: SparkSession, name: str) -> dict:
+    return json.loads(_run(spark, "DESCRIBE TABLE EXTENDED", name, "AS JSON").collect()[0][0])
+
+
+def _run(spark: SparkSession, command: str, name: str, rest: str = "") -> DataFrame:
+    return spark.sql(f"{command} IDENTIFIER({_literal(name)}) {rest}")
+
+
+def _definitions(fields: list[StructField]) -> str:
+    return ", ".join(f"IDENTIFIER({_literal(quoted(field.name))}) {field.dataType.simpleString()}" for field in fields)
+
+
+def _literal(text: str) -> str:
+    """Text as an SQL string. Column names come from senders, and Spark would expand a ``${...}`` in them."""
+    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"

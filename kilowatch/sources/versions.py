@@ -5,7 +5,8 @@ batch id as the version thus applies every batch exactly once. No step's work gr
 of steps before it.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +40,27 @@ class VersionedTable:
             return self.spark.read.parquet(complete[version])
         if version < newest:
             raise ValueError(f"Version {version} is older than the stored version {newest}")
+        with self.writing(version) as folder:
+            return write_snapshot(df, folder)
+
+    @contextmanager
+    def writing(self, version: int | None = None) -> Iterator[str]:
+        """The folder to overwrite with this version, or the next. It counts only if the block ends without an error."""
+        complete = self.versions()
+        newest = max(complete, default=-1)
         slot = next(slot for slot in self._slots if slot != complete.get(newest))
-        stored = write_snapshot(df, slot)
-        filesystem.touch(self.spark, f"{slot}/{_MARK}{version}")
-        return stored
+        yield slot
+        filesystem.touch(self.spark, f"{slot}/{_MARK}{newest + 1 if version is None else version}")
+
+    def folder(self, before: int | None = None) -> str | None:
+        """The folder of the newest version. None if there is none yet."""
+        complete = self.versions(before)
+        return complete[max(complete)] if complete else None
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The newest version. None if there is none yet."""
-        complete = self.versions(before)
-        return self.spark.read.parquet(complete[max(complete)]) if complete else None
+        folder = self.folder(before)
+        return self.spark.read.parquet(folder) if folder else None
 
 
 class AppendedTable:
@@ -89,9 +102,13 @@ class PartedTable:
         """The rows of these parts, by default of all, as they were before a version."""
         return self._read(self._slots(before), parts)
 
-    def replace(self, rows: DataFrame, part: Column, parts: Collection[int], version: int) -> None:
-        """Put ``rows`` in place of the ``parts``, which must be exactly the values that ``part`` takes in them."""
-        self._replace(self._slots(version), rows, part, parts, version)
+    def replace(self, rows: DataFrame, part: Column, parts: Collection[int], version: int, emptied: Collection[int] = ()) -> None:
+        """Put ``rows`` in place of the ``parts``, which must be exactly the values that ``part`` takes in them.
+
+        The ``emptied`` parts stop counting in the same step.
+        """
+        slots = {number: slot for number, slot in self._slots(version).items() if number not in emptied}
+        self._replace(slots, rows, part, parts, version)
 
     def _replace(self, slots: dict[int, int], rows: DataFrame, part: Column, parts: Collection[int], version: int) -> None:
         second = [number for number in parts if slots.get(number) == 0]

@@ -1,55 +1,109 @@
-"""The daily run for a landing folder that changes a little at a time."""
+"""The daily run as a stream, for a landing folder that changes a little at a time."""
+
+import logging
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kilowatch.jobs.daily import DailyRun
-from kilowatch.jobs.intake import Intake
+from kilowatch.jobs.intake import FailedFeeds, Intake
+from kilowatch.operators.conform import MissingColumns
 from kilowatch.operators.joins import lookup
 from kilowatch.profile import REQUIRED_COLUMNS
 from kilowatch.sources import filesystem
-from kilowatch.sources.landing import LandingFolder
-from kilowatch.sources.sheets import Sheets, in_layout
-from kilowatch.streaming.runner import StreamHome
-from kilowatch.workspace import materialize
+from kilowatch.sources.sheets import Sheets, file_facts, in_layout
+from kilowatch.sources.versions import VersionedTable
+from kilowatch.streaming.folders import FolderWatch
+from kilowatch.workspace import materialize, temporary_results
 
-_IDENTITY = ["path", "size_bytes", "modified_at"]
+log = logging.getLogger(__name__)
+_IDENTITY = ["path", "size_bytes", "modified_at", "rules"]
 
 
-def refresh_incrementally(run: DailyRun) -> DataFrame:
-    """Refresh the snapshots if files have landed or changed since the last call, then check them.
+class RefreshStream:
+    """Keeps the snapshots equal to what a daily run would write now, and checks them.
 
-    The check runs either way, since tariffs expire while nothing arrives; its row is returned. If
-    no file has an end date column, the snapshots are kept and the check raises `MissingColumns`.
-    The listing is stored only after the refresh, so a call that dies is made up for by the next.
+    ``run_for`` gives the run for a batch's id. Its folders must not vary, and the same id should give
+    the same run id, so that a batch which is repeated raises no second alert.
+
+    The snapshots are refreshed only if a file or a setting has changed, or another job has replaced
+    them. They are checked with every batch, and so at least once a day, since tariffs expire while
+    nothing arrives. If no file has an end date column, or a feed fails in strict mode, the batch gives
+    no verdict and logs an error. The stream goes on, since only a later file can mend that.
     """
-    home, landing = StreamHome(run.spark, run.outputs.incremental), LandingFolder(run.spark, run.landing)
-    seen = home.table("seen")
-    before = seen.latest() if filesystem.exists(run.spark, run.outputs.standardized) else None
-    if before is None or not landing.manifest().join(before, _IDENTITY, "anti").isEmpty():
-        _refresh(run, home, landing)
-        seen.write(landing.manifest())
-    run.publish()
-    return run.check()
 
+    def __init__(self, run_for: Callable[[int], DailyRun]):
+        first = run_for(0)
+        self._run_for, self._outcome = run_for, RuntimeError("No batch has been checked yet")
+        self._watch = FolderWatch(first.spark, first.landing, first.outputs.incremental, self._step)
+
+    def start(self, interval: str) -> StreamingQuery:
+        return self._watch.start(interval)
+
+    def catch_up(self) -> DataFrame:
+        """Deal with what has changed since the stream last ran, stop, and give the `verdict`."""
+        self._watch.catch_up()
+        return self.verdict()
+
+    def verdict(self) -> DataFrame:
+        """The row of the last batch's check. If that batch gave none, its error is raised."""
+        if isinstance(self._outcome, Exception):
+            raise self._outcome
+        return self._outcome
+
+    def _step(self, manifest: DataFrame, batch_id: int) -> None:
+        run = self._run_for(batch_id)
+        try:
+            with temporary_results(run.spark):
+                _refresh_if_changed(run, manifest)
+            run.publish()
+            self._outcome = run.check()
+        except (MissingColumns, FailedFeeds) as error:
+            log.error("Run %s gives no verdict: %s", run.run_id, error)
+            self._outcome = error
 
-def _refresh(run: DailyRun, home: StreamHome, landing: LandingFolder) -> None:
+
+def refresh_incrementally(run: DailyRun) -> DataFrame:
+    """One `RefreshStream.catch_up` under this run's id and day, for a job that a scheduler starts."""
+    return RefreshStream(lambda _: run).catch_up()
+
+
+def _refresh_if_changed(run: DailyRun, manifest: DataFrame) -> None:
+    """Each snapshot is marked with a digest of all that it was made from. The mark goes when it is replaced."""
+    settings = run.settings
+    options = F.lit(repr((settings.naming, settings.day_first_feeds, settings.strict, dict(settings.date_formats), settings.compressed)))
+    hashes = (table.select(F.xxhash64(options, "*").alias("hash")) for table in (manifest, settings.feeds, settings.aliases))
+    [(digest,)] = reduce(DataFrame.union, hashes).agg(F.hex(F.bit_xor("hash"))).collect()
+    marks = [f"{folder}/_made_from_{digest}" for folder in (run.outputs.raw, run.outputs.standardized)]
+    if not all(filesystem.exists(run.spark, mark) for mark in marks):
+        _refresh(run, manifest)
+        for mark in marks:
+            filesystem.touch(run.spark, mark)
+
+
+def _refresh(run: DailyRun, manifest: DataFrame) -> None:
     """Choose among all files, not just the new ones, so that a late old drop displaces nothing.
 
-    Only chosen files that are new or changed are decoded; the others' rows are carried over.
+    A chosen file's rows are carried over if it was read before, as it is now, by the same settings and
+    without a problem. Only the others are decoded.
     """
+    landing = run.settings.landing_folder(run.spark, run.landing, manifest)
     newest = materialize(run.choose(landing))
-    chosen = materialize(landing.manifest().join(newest, "path", "semi"))
+    chosen = run.settings.with_reading_rules(manifest.join(newest.select("path", "feed"), "path"))
 
-    decoded = home.table("decoded")
+    decoded = VersionedTable(run.spark, f"{run.outputs.incremental}/rows")
     earlier = decoded.latest()
-    known = chosen.limit(0)
-    if earlier is not None:
-        known = materialize(chosen.join(earlier.where(F.col("row_no") == 0), _IDENTITY, "semi"))
-    unknown = chosen.join(known, "path", "anti")
-    rows = lookup(in_layout(landing.read(unknown, run.settings.read_date)), chosen, "path")
+    if earlier is None:
+        chosen = materialize(chosen.withColumn("known", F.lit(False)))
+    else:
+        sound = file_facts(earlier).groupBy(*_IDENTITY).agg(F.max("problem").isNull().alias("known"))
+        chosen = materialize(chosen.join(sound, _IDENTITY, "left").fillna({"known": False}))
+    rows = lookup(in_layout(run.settings.read(landing, chosen.where(~F.col("known")))), chosen.select(*_IDENTITY), "path")
     if earlier is not None:
-        rows = rows.unionByName(lookup(earlier, known.select("path"), "path", "semi"))
+        rows = rows.unionByName(lookup(earlier, chosen.where("known").select("path"), "path", "semi"))
 
     # The first files to land need not have all the columns between them, but an end date is never made up.
     padded = tuple(name for name in REQUIRED_COLUMNS if name != "fin_tarifa")
