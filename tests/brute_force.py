@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from kilowatch.profile import COUNTRY_CODES, DATE_COLUMNS, MISSING_TOKENS, STANDARD_NAMES, TARIFF_COLUMNS
 
 AS_OF = date(2024, 6, 30)
+csv.field_size_limit(2**24)
 
 
 def real_day(year: str, month: str, day: str) -> date | None:
@@ -148,11 +149,14 @@ class Expected:
     def build_raw_snapshot(self):
         return [(*line, other) for file in self.loaded for line, other in zip(file.tariffs(), file.others())]
 
-    def build_std_snapshot(self):
-        for report, country, supplier, *middle, start, end in (line for file in self.loaded for line in file.tariffs()):
+    def _standardized(self, file: File):
+        for report, country, supplier, *middle, start, end in file.tariffs():
             short_name = self.aliases.get(supplier, "Unknown")
             yield us_date(report), COUNTRY_CODES.get(country), supplier, *middle, us_date(start), us_date(end), short_name
 
+    def build_std_snapshot(self):
+        return [line for file in self.loaded for line in self._standardized(file)]
+
     incremental_refresh = build_std_snapshot
 
     def register_rates_table(self):
@@ -189,14 +193,36 @@ class Expected:
                 else:
                     yield path, feed, day, "undated" if not day else "superseded" if chosen != path else "unreadable", 0, 0, None, None
 
+    def evolve_history_table(self):
+        standard, days = [name.lower() for name in STANDARD_NAMES.values()] + ["sply_nm"], {}
+        columns = set(standard)
+        for paths in self.drops.values():
+            for day, path in {name_date(path): path for path in reversed(paths)}.items():
+                if day and (file := self.files[path]) and file.lines:
+                    further = {name + "_" * (name in ["feed", "drop_date", *standard]): name for name in file.names if name not in TARIFF_COLUMNS}
+                    columns |= further.keys()
+                    for line, values in zip(file.lines, self._standardized(file)):
+                        days.setdefault(day, []).append(dict(zip(standard, values)) | {new: line.get(old) for new, old in further.items()})
+        dates, size = [STANDARD_NAMES[name].lower() for name in DATE_COLUMNS], sum(map(len, days.values()))
+        for day, lines in days.items():
+            for name in columns:
+                values = [line[name] for line in lines if line.get(name) is not None]
+                yield day, name, "date" if name in dates else "string", len(lines), len(values), len(set(values)), size
+
+    def read_workbook_lines(self):
+        return self._numbered_lines(".xlsx")
+
     def read_workbook_cells(self):
         for path in (path for path in self.files if path.endswith(".xlsx")):
             cells = sheet_cells(self.contents[path])
             yield from ((path, row, column, cells.get((1, column)), value) for (row, column), value in cells.items() if row > 1)
 
     def union_csv_drops(self):
+        return self._numbered_lines(".csv")
+
+    def _numbered_lines(self, ending: str):
         for path, file in self.files.items():
-            if path.endswith(".csv") and file:
+            if path.endswith(ending) and file:
                 yield from ((path, number, *line, other) for number, (line, other) in enumerate(zip(file.tariffs(), file.others()), 1))
 
     def header_drift(self):

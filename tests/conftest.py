@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from kilowatch.session import session_builder
 from tests import archives
+from tests.sites import Site
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,11 @@ def odd_dir(tmp_path_factory) -> str:
     return archives.write_odd_archive(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def site(spark, tmp_path) -> Site:
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture(scope="module")
 def ahead(request) -> Iterator[Callable[[Callable], dict[str, Future]]]:
     """Starts ``check(**params)`` for all of a module's selected cases, several at a time.

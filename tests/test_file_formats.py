@@ -48,7 +48,7 @@ def expected_lines(files: dict[str, bytes]) -> list[tuple]:
 def test_a_landed_file_reads_the_same_however_it_is_split_or_compressed(spark, tmp_path, tangled, split_bytes):
     plain = tangled | {"a.csv.gz": tangled["unix.csv"], "b.csv.bz2": tangled["marks.csv"]}
     landed = plain | {"a.csv.gz": gzip.compress(plain["a.csv.gz"]), "b.csv.bz2": bz2.compress(plain["b.csv.bz2"])}
-    landing = LandingFolder(spark, land(tmp_path, landed), split_bytes)
+    landing = LandingFolder(spark, land(tmp_path, landed), split_bytes, compressed=(".gz", ".bz2"))
     assert_same_rows(numbered_lines(landing.read(landing.paths())), expected_lines(plain))
 
 

@@ -1,8 +1,6 @@
 """What the file jobs write, replace and leave alone. All files are made up."""
 
 import gzip
-import json
-import uuid
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -16,57 +14,14 @@ from kilowatch.jobs.check import check_table
 from kilowatch.jobs.convert import convert_workbooks, converted_lines
 from kilowatch.jobs.daily import DailyRun
 from kilowatch.jobs.intake import FailedFeeds
-from kilowatch.jobs.settings import Settings
 from kilowatch.operators.conform import MissingColumns
 from kilowatch.sources import sheets, sinks
 from kilowatch.sources.catalog import register_table
 from kilowatch.sources.tables import load_feeds
 from kilowatch.streaming.refresh import refresh_incrementally
-from tests.archives import csv_file, land, workbook
+from tests.archives import csv_file, land
 from tests.compare import assert_same_rows, rows_of
-
-HEADER = ["fecha_de_reporte", "pais", "proveedor", "inicio_tarifa", "fin_tarifa"]
-MAY, JUNE = date(2024, 5, 1), date(2024, 6, 30)
-
-
-def drop(*ends: str, supplier: str = "ENEE", **further: str) -> list[list[str]]:
-    """The rows of a file with one line for each end date."""
-    return [HEADER + list(further)] + [["1/1/2024", "Honduras", supplier, "1/1/2024", end, *further.values()] for end in ends]
-
-
-def files_in(folder: str) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
-
-
-class Site:
-    """A landing folder, an output root and a table of their own, with the default feeds."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark, self.landing, self.output = spark, folder / "landing", str(folder / "output")
-        self.settings = replace(Settings.default(spark), table=f"test_{uuid.uuid4().hex}.rates")
-
-    def land(self, files: dict[str, list | bytes]) -> "Site":
-        """Names such as ``hn_20240101.csv`` are put in their feed's folder."""
-        for name, rows in files.items():
-            content = rows if isinstance(rows, bytes) else workbook(rows) if name.endswith(".xlsx") else csv_file(rows)
-            land(self.landing, {f"rates_{name[:2]}/rate_{name}": content})
-        return self
-
-    def run(self, run_id: str = "run", as_of: date = JUNE, **settings) -> DailyRun:
-        return DailyRun(self.spark, str(self.landing), self.output, as_of, run_id, replace(self.settings, **settings))
-
-    def alerts(self) -> dict[str, dict]:
-        alerts = sinks.read_outbox(self.spark, f"{self.output}/outbox").collect()
-        assert len({alert.run_id for alert in alerts}) == len(alerts)
-        return {alert.run_id: json.loads(alert.payload) for alert in alerts}
-
-    def ends(self) -> list[date]:
-        return sorted(row.INV_PBL_RT_END for row in self.spark.table(self.settings.table).collect())
-
-
-@pytest.fixture
-def site(spark, tmp_path) -> Site:
-    return Site(spark, tmp_path)
+from tests.sites import HEADER, MAY, drop, files_in
 
 
 def test_only_stale_data_alerts_and_each_run_keeps_its_own_outputs(site):
@@ -276,3 +231,13 @@ def test_every_workbook_is_converted_by_the_formats_that_its_feed_declares(site,
     assert_same_rows(converted_lines(report, site.output).select("feed", "fin_tarifa"), ends)
     copies = files_in(f"{site.output}/converted")
     assert len(copies) == 3 and copies["rates_co/rate_co_20240101.csv"].startswith(",".join([*HEADER, "nota"]).encode())
+
+
+def test_a_pattern_that_spark_refuses_fails_only_its_own_feeds_workbooks(site):
+    declared = [("hn", True, ["yyyy/MM/dd", "YYYY/MM/DD"]), ("gt", True, ["yyyy/MM/dd", None]), ("sv", False, ["{bad}"]), ("bo", True, None)]
+    feeds = site.spark.createDataFrame(declared, "feed string, workbook boolean, date_formats array<string>")
+    site.land({f"{feed}_20240501.xlsx": drop("2024/09/01") for feed in ("hn", "gt", "bo")} | {"sv_20240501.csv": drop("9/2/2024")})
+    report = site.run(feeds=feeds, date_formats={"bo": ["yyyy/MM/dd'", "tt"]}).execute()
+    reasons = {"hn": "not a date format: YYYY/MM/DD", "gt": None, "sv": None, "bo": "not a date format: tt"}
+    assert dict(rows_of(report.select("feed", "reason"))) == reasons
+    assert site.ends() == [date(2024, 9, 1), date(2024, 9, 2)]
