@@ -1,26 +1,41 @@
-"""A modified Kneser-Ney model of byte n-grams (Chen and Goodman, 1998), counted by Spark.
+"""A modified Kneser-Ney model of byte n-grams (Chen and Goodman, 1998), counted and kept by Spark.
 
 Bytes need no vocabulary and suit languages without spaces, and an n-gram of up to five of them is
-its own integer code. All counts, continuation counts and discounts cover the whole training text.
-The stored model is bounded: each order keeps its most frequent n-grams and hands the probability of
-the others to the back-off weights, so every context still sums to one.
+its own integer code. No n-gram is pruned. Orders 1 and 2 are small whatever the corpus, and go to
+every task. The others are sharded by the two bytes before an n-gram's last, so one shard has all the
+orders that an n-gram needs, and can never have more than 17 million entries. A task makes sorted hash
+arrays of its shard.
+
+The costs of the most frequent n-grams are worked out in advance and broadcast, and a text asks the
+shards only for its others. How many are broadcast changes the plan, and never a perplexity.
+
+A model may have folds. A text belongs to one by its hash, and is scored by the counts of the others.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.llm import workers
 from kilowatch.llm.arrays import distinct, find, mix, offsets_of, ranges, runs
 from kilowatch.llm.scratch import Scratch
-
-MAX_ORDER = 5
-_OWNER_BITS = np.uint64(64 - 8 * MAX_ORDER)
+from kilowatch.operators.joins import lookup
+from kilowatch.workspace import stage
+
+MAX_ORDER, MAX_FOLDS = 5, 16
+# A code has its fold above its bytes. For sorting, a text's number rides below both.
+_FOLD_SHIFT = 8 * MAX_ORDER
+_OWNER_BITS = np.uint64(60 - _FOLD_SHIFT)
+_SHARED_ORDERS = 2
+# Costs are whole numbers of this many per bit, so that their sum does not depend on its order.
+_STEPS_PER_BIT = 2**20
 _HELD_NGRAMS = 2_000_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -34,110 +49,160 @@ class HashArray:
 
     @classmethod
     def of(cls, codes: np.ndarray, values: np.ndarray) -> "HashArray":
-        hashes = mix(codes)
-        order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
+        hashes, firsts = np.unique(mix(codes.astype(np.uint64)), return_index=True)
+        return cls(hashes, values[firsts])
 
     def get(self, codes: np.ndarray, default: float) -> np.ndarray:
-        found, places = find(self.hashes, mix(codes))
-        values = np.full(len(codes), default, np.float64)
+        found, places = find(self.hashes, mix(codes.astype(np.uint64)))
+        values = np.full(len(codes), default, self.values.dtype)
         values[found] = self.values[places]
         return values
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """For each order from 1, log2 probabilities of n-grams and log2 back-off weights of contexts."""
-
-    probabilities: tuple[HashArray, ...] = ()
-    backoffs: tuple[HashArray, ...] = ()
-
-    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """The log2 probability of each code's last byte, given the bytes before it."""
-        logs, unknown = np.zeros(len(codes)), np.arange(len(codes))
-        for size in range(len(self.probabilities), 0, -1):
-            grams = codes[unknown] & np.uint64(256**size - 1)
-            stored = self.probabilities[size - 1].get(grams, np.nan)
-            missing = np.isnan(stored)
-            stored[missing] = self.backoffs[size - 1].get(grams[missing] >> np.uint64(8), 0)
-            logs[unknown] += stored
-            unknown = unknown[missing]
-        logs[unknown] -= 8
-        return logs
-
-    def perplexities(self, texts: list[bytes]) -> np.ndarray:
-        """The perplexity per byte of each text, its closing line break included."""
-        codes, lengths = ngram_codes(texts, len(self.probabilities))
-        codes = codes << _OWNER_BITS | np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
-        codes.sort()
-        grams = codes >> _OWNER_BITS
-        starts, ends = runs(grams)
-        codes ^= grams << _OWNER_BITS
-        logs = np.repeat(self.log_probabilities(grams[starts]), ends - starts)
-        return np.exp2(-np.bincount(codes.view(np.int64), logs, len(texts)) / lengths)
-
-    def extended(self, codes: np.ndarray, discounted: np.ndarray) -> "KneserNey":
-        """The model with one more order, from that order's n-grams and their discounted estimates."""
-        contexts, places = np.unique(codes >> np.uint64(8), return_inverse=True)
-        backoffs = np.maximum(1 - np.bincount(places, discounted, len(contexts)), np.finfo(float).eps)
-        logs = np.log2(discounted + backoffs[places] * np.exp2(self.log_probabilities(codes)))
-        return KneserNey((*self.probabilities, HashArray.of(codes, logs)), (*self.backoffs, HashArray.of(contexts, np.log2(backoffs))))
-
-
-def ngram_codes(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """``estimates`` has each n-gram's ``size``, ``code`` and ``discounted`` estimate, and its context's ``backoff`` weight."""
+
+    order: int
+    folds: int
+    estimates: DataFrame
+    low_orders: Broadcast
+    frequent: Broadcast | None = None
+
+    def costs(self, grams: DataFrame) -> DataFrame:
+        """The ``cost`` of each distinct ``code``'s last byte, given the bytes before it."""
+        shard = F.col("code").bitwiseAND(_suffix_mask(3) - 255).alias("shard")
+        higher = self.estimates.where(F.col("size") > _SHARED_ORDERS).select(shard, "*")
+        return workers.map_cogroups(grams.select(shard, "code"), higher, "shard", partial(_costs, self.order, self.low_orders), "code long, cost int")
+
+    def with_perplexity(self, rows: DataFrame, measure: Callable[[pa.RecordBatch], dict] | None = None, measures: str = "") -> DataFrame:
+        """A stored table of the rows, with their ``perplexity`` per byte in place of their binary ``text``.
+
+        A closing line break counts as a byte. ``measure`` may add the columns ``measures`` in the same pass.
+        """
+        schema = ", ".join(filter(None, [measures, "_length long, _cost long, _rare array<struct<code long, times long>>"]))
+        score = partial(_score, self.order, self.folds, self.frequent, measure)
+        with Scratch(rows.sparkSession, "perplexity") as scratch:
+            scored = workers.with_computed(rows, {"text": F.col("text")}, score, schema).drop("text")
+            scored, cost = scratch.stage(scored.withColumn("_row", F.monotonically_increasing_id())), F.col("_cost")
+            asked = scored.select("_row", F.inline("_rare"))
+            if not asked.isEmpty():
+                answered = lookup(asked, scratch.stage(self.costs(asked.select("code").distinct())), "code")
+                scored = scored.drop("_rare").join(answered.groupBy("_row").agg(F.sum(F.col("times") * F.col("cost")).alias("_rare")), "_row", "left")
+                cost += F.coalesce("_rare", F.lit(0))
+            perplexity = F.pow(2.0, cost / _STEPS_PER_BIT / F.col("_length"))
+            return stage(scored.withColumn("perplexity", perplexity).drop("_row", "_length", "_cost", "_rare"))
+
+
+def ngram_codes(texts: list[bytes], order: int, folds: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte, and how many each text has. Line breaks stand around a text."""
     lengths = np.array([len(text) + 1 for text in texts], np.int64)
     data = b"".join(b"\n" * (order - 1) + text + b"\n" for text in texts)
     loads = np.ndarray((len(data) + 1,), ">u8", data + bytes(8), strides=(1,))
-    return loads[ranges(offsets_of(lengths + order - 1)[:-1], lengths)] >> np.uint64(64 - 8 * order), lengths
+    codes = loads[ranges(offsets_of(lengths + order - 1)[:-1], lengths)] >> np.uint64(64 - 8 * order)
+    codes |= np.repeat(np.array([fold_of(text, folds) << _FOLD_SHIFT for text in texts], np.uint64), lengths)
+    return codes, lengths
+
+
+def fold_of(text: bytes, folds: int) -> int:
+    return xxhash.xxh3_64_intdigest(text) % folds
 
 
 def train_kneser_ney(
     texts: DataFrame,
     order: int = MAX_ORDER,
-    max_ngrams: int = 500_000,
+    folds: int = 1,
+    broadcast_ngrams: int = 1_000_000,
     choose: Callable[[pa.RecordBatch], np.ndarray] | None = None,
 ) -> KneserNey:
     """Count the binary column ``text``, or those rows of each slice for which ``choose`` is true.
 
-    The model has at most ``max_ngrams`` n-grams per order, at up to 24 bytes each. Without any
-    training text it gives all 256 bytes the same probability.
+    With one fold, every text is scored by all counts; take more to score the training texts themselves.
+    At most ``broadcast_ngrams`` costs are broadcast, at 12 bytes each. Without any training text the
+    model gives all 256 bytes the same probability.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
+    if not (1 <= order <= MAX_ORDER and 1 <= folds <= MAX_FOLDS):
+        raise ValueError(f"The order must be from 1 to {MAX_ORDER}, and the folds from 1 to {MAX_FOLDS}")
+    context = texts.sparkSession.sparkContext
     with Scratch(texts.sparkSession, "kneser-ney") as scratch:
-        partial_counts = workers.map_batches(texts, partial(_count, order, choose), "code long, count long")
-        longest = scratch.stage(partial_counts.groupBy("code").agg(F.sum("count").alias("count")))
+        partial_counts = workers.map_batches(texts, partial(_count, order, folds, choose), "code long, count long")
+        own = scratch.stage(partial_counts.groupBy("code").agg(F.sum("count").alias("count")))
 
         # Below the highest order, an n-gram counts the different bytes that were seen before it.
-        orders = [longest.withColumn("size", F.lit(order))]
+        orders = [_for_other_folds(own, folds).withColumn("size", F.lit(order))]
         for size in range(order - 1, 0, -1):
-            shorter = orders[-1].groupBy(F.col("code").bitwiseAND(256**size - 1).alias("code")).count()
+            shorter = orders[-1].groupBy(F.col("code").bitwiseAND(_suffix_mask(size)).alias("code")).count()
             orders.append(shorter.withColumn("size", F.lit(size)))
-        counts = scratch.stage(reduce(DataFrame.union, orders)).withColumn("level", _level(F.col("count")))
-        levels = {(size, level): found for size, level, found in counts.groupBy("size", "level").count().collect()}
-
-        sizes = range(1, order + 1)
-        discounts = F.lit([list(_discounts([levels.get((size, count), 0) for count in (1, 2, 3, 4)])) for size in sizes])
-        discount = discounts[F.col("size") - 1][F.least("count", F.lit(3)).cast("int") - 1]
-        context_total = F.sum("count").over(Window.partitionBy("size", F.shiftright("code", 8)))
-        floors = F.lit([_lowest_level(levels, size, max_ngrams) for size in sizes])
-        estimates = counts.withColumn("discounted", (F.col("count") - discount) / context_total)
-        kept = estimates.where(F.col("level") >= floors[F.col("size") - 1]).select("size", "code", "discounted").toArrow()
-
-    model, kept = KneserNey(), kept.sort_by("code")
-    size_of, codes, discounted = (workers.column(kept, name) for name in kept.column_names)
-    for size in sizes:
-        model = model.extended(codes[size_of == size].astype(np.uint64), discounted[size_of == size])
-    return model
-
-
-def _count(order: int, choose: Callable | None, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
+        counts = scratch.stage(reduce(DataFrame.union, orders))
+        table = (F.shiftright("code", _FOLD_SHIFT) * order + F.col("size") - 1).cast("int")
+        seen = {(at, count): found for at, count, found in counts.where(F.col("count") <= 4).groupBy(table, "count").count().collect()}
+
+        discounts = F.lit([list(_discounts([seen.get((at, count), 0) for count in (1, 2, 3, 4)])) for at in range(folds * order)])
+        discount = discounts[table][F.least("count", F.lit(3)).cast("int") - 1]
+        total, spared = (F.sum(part).over(Window.partitionBy("size", F.shiftright("code", 8))) for part in ("count", discount))
+        estimates = stage(counts.select("size", "code", ((F.col("count") - discount) / total).alias("discounted"), (spared / total).alias("backoff")))
+
+        low_orders = _hash_arrays(estimates.where(F.col("size") <= _SHARED_ORDERS).toArrow(), range(1, min(order, _SHARED_ORDERS) + 1))
+        model = KneserNey(order, folds, estimates, context.broadcast(low_orders))
+        frequent = model.costs(_most_frequent(own, broadcast_ngrams)).toArrow()
+    return replace(model, frequent=context.broadcast(HashArray.of(workers.column(frequent, "code"), workers.column(frequent, "cost"))))
+
+
+def _suffix_mask(size: int) -> int:
+    """Keeps a code's fold and its last ``size`` bytes."""
+    return MAX_FOLDS - 1 << _FOLD_SHIFT | 256**size - 1
+
+
+def _for_other_folds(counts: DataFrame, folds: int) -> DataFrame:
+    if folds == 1:
+        return counts
+    fold, gram = F.shiftright("code", _FOLD_SHIFT), F.col("code") % 2**_FOLD_SHIFT
+    others = F.explode(F.array(*((fold + step) % folds * 2**_FOLD_SHIFT + gram for step in range(1, folds))))
+    moved = counts.select(others.alias("code"), "count")
+    return moved if folds == 2 else moved.groupBy("code").agg(F.sum("count").alias("count"))
+
+
+def _hash_arrays(estimates: pa.Table, sizes: range) -> list[tuple[HashArray, HashArray]]:
+    """For each size, the estimates by n-gram and the back-off weights by context."""
+    size_of, codes, discounted, backoff = (workers.column(estimates, name) for name in ("size", "code", "discounted", "backoff"))
+    return [(HashArray.of(codes[own], discounted[own]), HashArray.of(codes[own] >> 8, backoff[own])) for own in (size_of == size for size in sizes)]
+
+
+def _costs(order: int, low_orders: Broadcast, asked: pa.Table, shard: pa.Table) -> workers.Columns:
+    if not len(asked):
+        return {}
+    codes, probabilities = workers.column(asked, "code"), 1 / 256
+    for size, (discounted, backoffs) in enumerate(low_orders.value + _hash_arrays(shard, range(_SHARED_ORDERS + 1, order + 1)), 1):
+        grams = codes & _suffix_mask(size)
+        probabilities = discounted.get(grams, 0) + backoffs.get(grams >> 8, 1) * probabilities
+    return {"code": codes, "cost": np.rint(-_STEPS_PER_BIT * np.log2(probabilities)).astype(np.int32)}
+
+
+def _score(order: int, folds: int, frequent: Broadcast, measure: Callable | None, rows: pa.RecordBatch) -> workers.Columns:
+    """Each text's cost as far as the broadcast n-grams tell it, and its other n-grams."""
+    codes, lengths = ngram_codes(rows["text"].to_pylist(), order, folds)
+    codes = codes << _OWNER_BITS | np.repeat(np.arange(len(rows), dtype=np.uint64), lengths)
+    codes.sort()
+    grams = codes >> _OWNER_BITS
+    starts, ends = runs(grams)
+    codes ^= grams << _OWNER_BITS
+    owners, costs = codes.view(np.int64), np.repeat(frequent.value.get(grams[starts], -1), ends - starts)
+
+    rare = np.flatnonzero(costs < 0)
+    costs[rare] = 0
+    rare = rare[np.argsort(owners[rare], kind="stable")]
+    starts, ends = runs(owners[rare], grams[rare])
+    asked = pa.StructArray.from_arrays([grams[rare[starts]].view(np.int64), ends - starts], ["code", "times"])
+    by_text = workers.lists(asked, offsets_of(np.bincount(owners[rare[starts]], minlength=len(rows))))
+    return (measure(rows) if measure else {}) | {"_length": lengths, "_cost": np.bincount(owners, costs, len(rows)).astype(np.int64), "_rare": by_text}
+
+
+def _count(order: int, folds: int, choose: Callable | None, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
     """A task's n-gram counts, added up for as long as they fit a fixed amount of memory."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for rows in workers.slices(batches):
         texts = rows["text"].filter(choose(rows)) if choose else rows["text"]
-        codes = np.sort(ngram_codes(texts.to_pylist(), order)[0])
+        codes = np.sort(ngram_codes(texts.to_pylist(), order, folds)[0])
         starts, ends = runs(codes)
         held.append((codes[starts], ends - starts))
         if sum(len(codes) for codes, _ in held) > _HELD_NGRAMS:
@@ -154,18 +219,14 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return shifted >> _OWNER_BITS, np.bincount(places, counts, len(shifted)).astype(np.int64)
 
 
-def _level(count: Column) -> Column:
-    """Counts up to 8 as they are, and larger ones in steps of a fifth: fewer than 256 levels."""
-    return F.when(count <= 8, count).otherwise(F.ceil(4 * F.log2(count / 8)) + 8).cast("int")
-
-
-def _lowest_level(levels: dict[tuple[int, int], int], size: int, max_ngrams: int) -> int:
-    total = 0
-    for level in sorted((level for of, level in levels if of == size), reverse=True):
-        total += levels[size, level]
-        if total > max_ngrams:
-            return level + 1
-    return 0
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """As many whole levels of count as fit. Counts up to 8 are levels, and larger ones go in steps of a fifth."""
+    count, total = F.col("count"), 0
+    level = F.when(count <= 8, count).otherwise(F.ceil(4 * F.log2(count / 8)) + 8)
+    for height, found in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (total := total + found) > most:
+            return counts.where(level > height)
+    return counts
 
 
 def _discounts(seen: list[int]) -> tuple[float, ...]:

@@ -1,7 +1,8 @@
 """Quality rules: plain limits on length and repetition, then a band of perplexity per language.
 
 The model learns from every document that passes the plain rules and is not littered with symbols.
-A text far more surprising than those of its language is noise or another language. A text far less
+No text is scored by counts that include it, or its rare n-grams would look familiar. A text far
+more surprising than those of its language is noise or another language. A text far less
 surprising is a template. The bands lie a margin outside the usual range instead of at a fixed
 share, so a corpus without such texts loses nothing.
 """
@@ -11,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from kilowatch.llm.documents import text_bytes
 from kilowatch.llm.kneser_ney import KneserNey, train_kneser_ney
 from kilowatch.llm.words import WHITESPACE, split_words
 from kilowatch.operators.joins import lookup
-from kilowatch.workspace import materialize, stage
+from kilowatch.workspace import materialize
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _BINS_PER_BIT = 256
@@ -29,7 +29,10 @@ _BINS_PER_BIT = 256
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A language's band runs from its ``usual`` quantiles of perplexity, widened by ``margin`` as a factor."""
+    """A language's band runs from its ``usual`` quantiles of perplexity, widened by ``margin`` as a factor.
+
+    A language with fewer than ``min_band_texts`` training documents gets the band of all languages together.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -37,7 +40,9 @@ class QualityRules:
     usual: tuple[float, float] = (0.05, 0.95)
     margin: float = 1.5
     order: int = 5
-    max_ngrams: int = 500_000
+    folds: int = 2
+    min_band_texts: int = 20
+    broadcast_ngrams: int = 1_000_000
 
 
 def apply_quality_rules(
@@ -56,23 +61,25 @@ def apply_quality_rules(
     * ``base_failed``: too few words, as in any empty or null text, or too many repeated ones.
     * ``perplexity`` per byte, the language's ``band_low`` and ``band_high``, and the verdict ``kept``.
 
-    A null language is a language of its own. One without any training document has no band, and
-    only the plain rules apply to it. Repeated rows count as often as they come.
+    A null language is a language of its own. A corpus without any training document has no band,
+    and only the plain rules apply to it. Repeated rows count as often as they come.
     """
-    spark, text = docs.sparkSession, text_bytes(text_col).alias("text")
-    model = model or train_kneser_ney(docs.select(text), rules.order, rules.max_ngrams, partial(_is_trusted, rules))
+    text = text_bytes(text_col).alias("text")
+    model = model or train_kneser_ney(docs.select(text), rules.order, rules.folds, rules.broadcast_ngrams, partial(_is_trusted, rules))
     language = F.to_json(F.array(named(lang_col).cast("string"))).alias("language")
     rows = docs.select(named(id_col).alias("id"), named(lang_col).alias("lang"), language, text)
-    schema = ", ".join(f"{name} long" for name in _COUNTS) + ", base_failed boolean, trusted boolean, perplexity double"
-    measure = partial(_measure, rules, spark.sparkContext.broadcast(model))
-    measured = stage(workers.with_computed(rows, {"text": F.col("text")}, measure, schema).drop("text"))
+    schema = ", ".join(f"{name} long" for name in _COUNTS) + ", base_failed boolean, trusted boolean"
+    measured = model.with_perplexity(rows, partial(_plain_rules, rules), schema)
 
     # Perplexities are binned first, so that a language's quantiles need a bounded amount of memory.
     bins = measured.where("trusted").groupBy("language", F.round(F.log2("perplexity") * _BINS_PER_BIT).alias("bin")).count()
     low, high = (F.pow(2.0, F.percentile("bin", share, F.col("count")) / _BINS_PER_BIT) for share in rules.usual)
-    bands = bins.groupBy("language").agg((low / rules.margin).alias("band_low"), (high * rules.margin).alias("band_high"))
+    limits = (low / rules.margin).alias("band_low"), (high * rules.margin).alias("band_high")
+    bands = materialize(bins.rollup("language").agg(F.sum("count").alias("texts"), *limits))
+    pooled = bands.where(F.col("language").isNull()).select("band_low", "band_high").first()
+    banded = lookup(measured, bands.where(F.col("texts") >= rules.min_band_texts), "language", "left")
     inside = F.coalesce(F.col("perplexity").between(F.col("band_low"), F.col("band_high")), F.lit(True))
-    return lookup(measured, materialize(bands), "language", "left").select(
+    return (banded.fillna(pooled.asDict()) if pooled else banded).select(
         F.col("id").alias(id_col),
         *_COUNTS,
         "base_failed",
@@ -102,7 +109,3 @@ def _plain_rules(rules: QualityRules, rows: pa.RecordBatch) -> dict[str, np.ndar
 
 def _is_trusted(rules: QualityRules, rows: pa.RecordBatch) -> np.ndarray:
     return _plain_rules(rules, rows)["trusted"]
-
-
-def _measure(rules: QualityRules, model: Broadcast, rows: pa.RecordBatch) -> workers.Columns:
-    return _plain_rules(rules, rows) | {"perplexity": model.value.perplexities(rows["text"].to_pylist())}

@@ -2,13 +2,14 @@
 
 import math
 import random
+import string
 from collections import Counter
 
-import numpy as np
 import pytest
 
-from kilowatch.llm.kneser_ney import train_kneser_ney
+from kilowatch.llm.kneser_ney import fold_of, train_kneser_ney
 from kilowatch.llm.perplexity import apply_quality_rules
+from kilowatch.llm.queries import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
@@ -46,18 +47,37 @@ def training() -> list[bytes]:
     return [prose(rng, 25).encode() for _ in range(30)] + [b""]
 
 
-def test_perplexities_are_those_of_the_textbook(spark, training):
-    model = train_kneser_ney(spark.createDataFrame([(text,) for text in training], "text binary"), order=5)
+def table(spark, texts: list[bytes]):
+    return spark.createDataFrame(list(enumerate(texts)), "place long, text binary")
+
+
+def perplexities(spark, model, texts: list[bytes]) -> list[float]:
+    return [row.perplexity for row in model.with_perplexity(table(spark, texts)).orderBy("place").collect()]
+
+
+def test_perplexities_are_those_of_the_textbook_however_much_is_broadcast(spark, training):
     texts = [training[0], b"", b"kalo mi\xff unseen", prose(random.Random(9), 30).encode()]
-    assert model.perplexities(texts) == pytest.approx([textbook_perplexity(training, text, 5) for text in texts], rel=1e-5)
+    whole, *others = (perplexities(spark, train_kneser_ney(table(spark, training), broadcast_ngrams=size), texts) for size in (10**6, 40, 0))
+    assert whole == pytest.approx([textbook_perplexity(training, text, 5) for text in texts], rel=1e-5)
+    assert others == [whole, whole]
+
+
+def test_a_text_is_scored_by_the_counts_of_the_other_folds(hostile_spark, training):
+    model = train_kneser_ney(table(hostile_spark, training), order=3, folds=3, broadcast_ngrams=40)
+    expected = [textbook_perplexity([other for other in training if fold_of(other, 3) != fold_of(text, 3)], text, 3) for text in training[:6]]
+    assert perplexities(hostile_spark, model, training[:6]) == pytest.approx(expected, rel=1e-5)
+    assert 0 < len(model.frequent.value.hashes) <= 40
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark, training):
-    model = train_kneser_ney(spark.createDataFrame([(text,) for text in training], "text binary"), order=3, max_ngrams=40)
-    assert all(0 < len(order.hashes) <= 40 for order in model.probabilities)
-    for context in (b"ka", b"a ", b"\n\n", b"??"):
-        codes = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(context) << 8)
-        assert np.exp2(model.log_probabilities(codes)).sum() == pytest.approx(1, abs=1e-5)
+def test_random_letters_are_rejected_and_good_texts_stay(spark, sample_dir):
+    rng = random.Random(4)
+    noise = [" ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(150)) for _ in range(20)]
+    planted = documents(spark, [(-1 - at, text, "en" if at else "unheard") for at, text in enumerate(noise)], ", lang string", clashing=False)
+    verdicts = apply_quality_rules(read_table(spark, sample_dir, "documents").select(planted.columns).union(planted))
+    assert verdicts.where("doc_id < 0 AND NOT kept AND perplexity > band_high").count() == 20
+    good = verdicts.join(read_table(spark, sample_dir, "labels"), "doc_id").where("quality = 1 AND NOT base_failed")
+    # A short good text that quotes long hexadecimal keys can lie just outside so small a corpus's band.
+    assert good.where("kept").count() >= 0.99 * good.count()
 
 
 def plain_rules(text: str | None) -> tuple:
@@ -84,7 +104,7 @@ def test_each_language_has_its_own_band(spark):
 
     verdicts = {row.doc_id: row for row in result}
     assert all(verdicts[at].kept for at in range(300)) and not any(row.kept for row in result if row.base_failed)
-    assert [verdicts[at].kept for at in range(300, 304)] == [False, False, False, True]
+    assert [verdicts[at].kept for at in range(300, 304)] == [False] * 4
     assert verdicts[300].perplexity > verdicts[300].band_high and verdicts[301].perplexity < verdicts[301].band_low
 
 
