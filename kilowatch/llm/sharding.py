@@ -1,18 +1,19 @@
 """Placing rows by a weighted hash tree of regions, racks and shards.
 
-At each level every child draws ``ln(u) / weight`` from a hash of its name and the row's key, and
-the highest draw wins (Weil et al., "CRUSH", SC 2006). A child's draw depends on no sibling, so
+At each level every child draws ``-ln(u) / weight`` from a hash of its name and the row's key, and
+the lowest draw wins (Weil et al., "CRUSH", SC 2006). A child's draw depends on no sibling, so
 changing a weight moves rows only into or out of the subtrees whose weights change.
 
-A tree may hold vacant places for shards to come. A row that lands on one descends again with new
-draws. Filling a vacant place changes no weight, so the new shard takes rows only into itself.
+A tree may hold vacant places for shards to come. If a row lands on one, only the nodes on its way
+there draw again, and add that to their earlier draws. So the order in which a subtree offers its
+places to a row is its own affair, whatever happens elsewhere. Filling a vacant place, or adding a
+region, takes rows only into the new shards.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -47,47 +48,51 @@ class ShardTree:
 
     @classmethod
     def regular(cls, shards: int, regions: int = 2, racks: int = 4, places: int = 4) -> "ShardTree":
-        """Equal shards dealt in turn over the racks of all regions. The remaining ``places`` are vacant."""
-        stride = regions * racks
-        if shards > stride * places:
-            raise ValueError(f"The tree has room for {stride * places} shards")
-        layout = {
-            f"region{region}": {
-                f"rack{rack}": dict.fromkeys(range(rack * regions + region, stride * places, stride), 1.0) for rack in range(racks)
-            }
-            for region in range(regions)
-        }
-        return cls(layout, frozenset(range(shards, stride * places)))
+        """Equal shards dealt in turn over the racks of so many ``regions``, and of as many more whenever those are full.
+
+        The remaining ``places`` are vacant. The tree for any count thus has all places of those for fewer.
+        """
+        stride, room = regions * racks, regions * racks * places
+        layout = {}
+        for first in range(0, shards, room):
+            for region in range(regions):
+                numbers = (range(first + rack * regions + region, first + room, stride) for rack in range(racks))
+                layout[f"region{len(layout)}"] = {f"rack{rack}": dict.fromkeys(own, 1.0) for rack, own in enumerate(numbers)}
+        return cls(layout, frozenset(range(shards, -(-shards // room) * room)))
 
     def locations(self) -> dict[int, tuple[str, str]]:
         return {shard: (region, rack) for region, racks in self.regions.items() for rack, shards in racks.items() for shard in shards}
 
     def place(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each unsigned 64-bit key."""
-        shards, waiting = np.empty(len(keys), np.int32), np.arange(len(keys))
-        for attempt in count():
-            shards[waiting] = _descend(self.regions, keys[waiting], f"{attempt}")
-            waiting = waiting[np.isin(shards[waiting], list(self.vacant))]
-            if not len(waiting):
-                return shards
-
-
-def _weight(node: Mapping | float) -> float:
-    return sum(map(_weight, node.values())) if isinstance(node, Mapping) else node
-
-
-def _descend(node: Mapping, keys: np.ndarray, path: str) -> np.ndarray:
-    children = [(name, child) for name, child in node.items() if _weight(child) > 0]
-    best, winners = np.full(len(keys), -np.inf), np.zeros(len(keys), np.int32)
-    for number, (name, child) in enumerate(children):
-        hashes = mix(keys ^ np.uint64(xxhash.xxh3_64_intdigest(f"{path}/{name}".encode())))
-        draws = np.log(((hashes >> np.uint64(11)) + 0.5) / 2**53) / _weight(child)
-        winners[draws > best] = number
-        best = np.maximum(best, draws)
+        shards, waiting, tried = np.empty(len(keys), np.int32), np.arange(len(keys)), np.empty((len(keys), 0), np.int32)
+        while len(waiting):
+            shards[waiting] = reached = _descend(self.regions, keys[waiting], tried, "")
+            again = np.isin(reached, list(self.vacant))
+            waiting, tried = waiting[again], np.column_stack([tried, reached])[again]
+        return shards
+
+
+def _places(name: str | int, node: Mapping | float) -> dict[int, float]:
+    """The weight of each shard number in a subtree."""
+    return {shard: weight for child in node.items() for shard, weight in _places(*child).items()} if isinstance(node, Mapping) else {name: node}
+
+
+def _descend(node: Mapping, keys: np.ndarray, tried: np.ndarray, path: str) -> np.ndarray:
+    """The place that each key reaches, after the vacant ones in its row of ``tried``."""
+    children = [(name, child, places) for name, child in node.items() if sum((places := _places(name, child)).values()) > 0]
+    best, winners = np.full(len(keys), np.inf), np.zeros(len(keys), np.int32)
+    for number, (name, _, places) in enumerate(children):
+        failures = np.isin(tried, list(places)).sum(axis=1, keepdims=True)
+        attempts = np.arange(failures.max() + 1)
+        hashes = mix(keys[:, None] ^ np.array([xxhash.xxh3_64_intdigest(f"{at}{path}/{name}".encode()) for at in attempts], np.uint64))
+        draws = -np.log(((hashes >> np.uint64(11)) + 0.5) / 2**53).sum(axis=1, where=attempts <= failures) / sum(places.values())
+        winners[draws < best] = number
+        best = np.minimum(best, draws)
     shards = np.empty(len(keys), np.int32)
-    for number, (name, child) in enumerate(children):
-        won = winners == number
-        shards[won] = _descend(child, keys[won], f"{path}/{name}") if isinstance(child, Mapping) else name
+    for number in np.unique(winners):
+        (name, child, _), won = children[number], winners == number
+        shards[won] = _descend(child, keys[won], tried[won], f"{path}/{name}") if isinstance(child, Mapping) else name
     return shards
 
 

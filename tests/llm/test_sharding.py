@@ -1,13 +1,16 @@
 """The hash tree's balance and its limits on movement."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from kilowatch.llm import sharding
+from kilowatch.llm.arrays import mix
 from kilowatch.llm.sharding import ShardTree, assign_shards, number_slots, write_shards
 from kilowatch.workspace import materialize
 from tests.llm.corpora import assert_passed_through, documents, odd_rows
@@ -31,15 +34,49 @@ def test_rows_move_only_into_the_subtrees_that_gained_weight():
     assert {move for move in moves if move[0] < 4} == {(1, 0), (2, 0), (2, 1), (3, 0), (3, 1)}
 
 
-@pytest.mark.parametrize("shards", [1, 2, 7, 16, 17, 31])
+@pytest.mark.parametrize("shards", [1, 2, 7, 16, 17, 31, 32, 33])
 def test_one_more_shard_takes_its_fair_share_and_only_into_itself(shards):
     before, after = (ShardTree.regular(count).place(KEYS) for count in (shards, shards + 1))
     assert set(after[before != after]) == {shards}
     assert np.bincount(after) / len(KEYS) == pytest.approx([1 / (shards + 1)] * (shards + 1), rel=0.07)
 
 
+def test_with_vacancies_no_row_moves_inside_an_untouched_subtree():
+    regular, heavier = ShardTree.regular(16), ShardTree.regular(16)
+    heavier.regions["region0"]["rack0"][0] = 2.0
+    before, after, homes = regular.place(KEYS), heavier.place(KEYS), regular.locations()
+    moves = set(zip(before[before != after].tolist(), after[before != after].tolist()))
+    assert all(old != 0 and (homes[old][0] != homes[new][0] or homes[new] == homes[0]) for old, new in moves)
+    assert np.bincount(after) / len(KEYS) == pytest.approx([2 / 17] + [1 / 17] * 15, rel=0.05)
+
+
+def test_placement_is_that_of_a_descent_key_by_key():
+    grown = ShardTree.regular(37)
+
+    def weight(node) -> float:
+        return sum(map(weight, node.values())) if isinstance(node, dict) else node
+
+    def place(key: int) -> int:
+        visits = Counter()
+
+        def clock(path: str) -> float:
+            hashes = (mix(np.array([key ^ xxhash.xxh3_64_intdigest(f"{at}{path}".encode())], np.uint64)).item() for at in range(visits[path] + 1))
+            return -sum(math.log(((value >> 11) + 0.5) / 2**53) for value in hashes)
+
+        while True:
+            node, path = grown.regions, ""
+            while isinstance(node, dict):
+                name = min(node, key=lambda child: clock(f"{path}/{child}") / weight(node[child]))
+                node, path = node[name], f"{path}/{name}"
+                visits[path] += 1
+            if name not in grown.vacant:
+                return name
+
+    assert grown.place(KEYS[:500]).tolist() == list(map(place, KEYS[:500].tolist()))
+
+
 def test_impossible_trees_are_refused():
-    for build in (lambda: ShardTree.regular(33), lambda: ShardTree.regular(0), lambda: ShardTree({"x": {"a": {0: 1}, "b": {0: 1}}})):
+    for build in (lambda: ShardTree.regular(0), lambda: ShardTree({"x": {"a": {0: 1}, "b": {0: 1}}})):
         with pytest.raises(ValueError):
             build()
 
