@@ -25,6 +25,16 @@ from kilowatch.llm.words import SPACE_ENDINGS, WHITESPACE, byte_mask, joined_byt
 
 # The pattern that cuts text into separately encoded pieces, as published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode 17 and 18 have added. To tiktoken, which knows Unicode 16, they are neither.
+_NEWER_CHARACTERS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.compile("[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS) + "]")
+_NO_CHARACTER = "\uffff"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _CACHED_SEGMENTS, _CACHED_BYTES = 300_000, 4_000_000
 # Sets of bytes between which the split pattern always cuts.
@@ -95,7 +105,7 @@ class _SegmentEncoder:
     """Runs the transducer over each piece of a segment, and remembers the segments met lately."""
 
     def __init__(self, transducer: MergeTransducer, pattern: str) -> None:
-        self._transducer, self._split = transducer, regex.compile(pattern).findall
+        self._transducer, self._pattern = transducer, regex.compile(pattern)
         self._known, self._bytes = LazyTable(self._encode, _CACHED_SEGMENTS), 0
 
     def __call__(self, segments: list[bytes]) -> list[bytes]:
@@ -108,6 +118,11 @@ class _SegmentEncoder:
         self._bytes += len(segment)
         return b"".join([self._transducer.encode(piece.encode()) for piece in self._split(segment.decode(errors="replace"))])
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER.search(text):
+            return self._pattern.findall(text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(_NEWER.sub(_NO_CHARACTER, text))]
+
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text", round_trip: bool = False) -> DataFrame:
     """Add ``token_ids``, without special tokens. A null or empty text has none.
