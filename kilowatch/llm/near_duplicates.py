@@ -71,14 +71,22 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Exactly one row of each class of `near_duplicate_classes`, even where rows are repeated."""
-    copies = _classes(docs, settings, id_col, text_col).where(~F.col("kept")).select(*IDENTITY)
-    rows = wrap(docs, *identity(id_col, text_col)).dropDuplicates(IDENTITY)
-    return unwrap(rows.join(copies, IDENTITY, "anti"), {})
+    """Exactly one row of each class of `near_duplicate_classes`, even where rows are repeated.
+
+    Of rows that agree in id and text, the one whose columns come first when written as JSON stays.
+    """
+    classes, rows = _classes(docs, settings, id_col, text_col), wrap(docs, *identity(id_col, text_col))
+    is_repeated = F.col("copies") > 1
+    kept = lookup(rows, classes.where(~F.col("kept") | is_repeated).select(*IDENTITY), IDENTITY, "anti")
+    repeated = classes.where(F.col("kept") & is_repeated).select(*IDENTITY)
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.to_json("row", {"ignoreNullFields": "false"})).alias("row")
+        kept = kept.unionByName(lookup(rows, repeated, IDENTITY, "semi").groupBy(*IDENTITY).agg(first))
+    return unwrap(kept, {})
 
 
 def _classes(docs: DataFrame, settings: MinHashSettings, id_col: str, text_col: str) -> DataFrame:
-    """``class_id``, ``members`` and ``kept`` for each document that may have a near copy."""
+    """``class_id``, ``members``, ``kept`` and the rows' ``copies`` for each document that may have a near copy."""
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         corpus = Corpus.store(identified_texts(docs, id_col, text_col), scratch)
         frequencies = corpus.count(partial(_document_counts, settings))
@@ -91,7 +99,7 @@ def _classes(docs: DataFrame, settings: MinHashSettings, id_col: str, text_col:
         members = sketches.groupBy(*IDENTITY, "node").agg(F.count("*").alias("copies"))
         ranked = with_least(with_component(materialize(members), links), F.struct(*IDENTITY))
         kept = F.col("least") == F.struct(*IDENTITY)
-        return materialize(ranked.select(*IDENTITY, F.col("least.id").alias("class_id"), "members", kept.alias("kept")))
+        return materialize(ranked.select(*IDENTITY, F.col("least.id").alias("class_id"), "members", kept.alias("kept"), "copies"))
 
 
 def _links(nodes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:

@@ -67,8 +67,9 @@ def fit_ranker(
     """Learn from at most ``max_labelled`` rows of ``labels``, chosen by a hash of their id.
 
     A higher label is preferred to a lower one, in ``pairs`` random pairs. Null labels and ids are
-    ignored, a repeated label counts once, and contradicting labels both count. Without two
-    different labels there is nothing to learn, and all strengths are 0.
+    ignored, a repeated label counts once, and contradicting labels both count. Of several texts under
+    one id, only the one with the least features is learned from. Without two different labels there
+    is nothing to learn, and all strengths are 0.
     """
     given = labels.select(named(id_col).alias("id"), named(label_col).cast("double").alias("label")).dropna().distinct()
     chosen = given.orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled)

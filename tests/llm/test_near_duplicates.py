@@ -81,3 +81,8 @@ def test_samples_agree_as_often_as_the_bags_are_similar():
 def test_tables_without_any_pair(spark, rows):
     result = near_duplicate_classes(documents(spark, rows)).select("class_id", "class_size", "kept")
     assert_same_rows(result, [(7, 1, True)] * len(rows))
+
+
+def test_of_repeated_rows_the_first_by_its_other_columns_stays(spark):
+    rows = [(1, "the same text", source) for source in ("web", None, "books", "news")] + [(2, "another text", "web")]
+    assert_same_rows(drop_near_duplicates(documents(spark, rows, ", source string")).select("doc_id", "source"), [(1, "books"), (2, "web")])
