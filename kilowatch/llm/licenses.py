@@ -1,12 +1,16 @@
 """Finding licence notices by an exact set-similarity join of text blocks with templates.
 
 A block matches a template if it contains enough of the template's tokens, which are pairs of
-neighbouring words. Blocks overlap by more than the longest template, so a notice lies whole in one
-of them however its lines are wrapped. Tokens are ordered by their frequency in the whole corpus,
-rarest first, and the prefix, length and positional filters of Xiao et al. (WWW 2008) discard only
-pairs that cannot match. The templates go to the tasks, so the documents are never shuffled.
+neighbouring words. Each template meets blocks of a size that its own length decides. They overlap
+by more than that length, so a notice lies whole in one of them however its lines are wrapped. Tokens
+are ordered by their frequency in the whole corpus, rarest first, and the prefix, length and positional
+filters of Xiao et al. (WWW 2008) discard only pairs that cannot match. The templates go to the tasks,
+so the documents are never shuffled.
+
+A few pairs of words can meet by chance, so a short template counts only where it stands word for word.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,21 +23,25 @@ from pyspark.sql import functions as F
 from kilowatch.llm import workers
 from kilowatch.llm.arrays import changes, distinct, find, offsets_of, ranges, runs, segment_sums
 from kilowatch.llm.documents import text_bytes
-from kilowatch.llm.license_notices import PHRASES, TEMPLATES
+from kilowatch.llm.license_notices import PHRASES, RESERVED, TEMPLATES
 from kilowatch.llm.words import Words, ngram_hashes, split_words
 
 MAX_TEMPLATE_WORDS = 1_000_000
 _SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
-_TOKEN_WORDS, _LEAST_STRIDE = 2, 64
+SHORT_WORDS = 10
+_TOKEN_WORDS = 2
 _SCHEMA = (
     "n_words long, phrases array<struct<label string, word long>>,"
-    " notices array<struct<label string, template int, word long, containment double>>"
+    " notices array<struct<label string, template int, word long, containment double>>, labels array<string>"
 )
 
 
 @dataclass(frozen=True)
 class _Templates:
-    """Template ``t`` has the ascending ranks ``tokens[offsets[t]:offsets[t + 1]]`` and needs ``needed[t]`` of them."""
+    """Template ``t`` has the ascending ranks ``tokens[offsets[t]:offsets[t + 1]]`` and needs ``needed[t]`` of them.
+
+    Its blocks start every ``strides[t]`` words. A short one has a stride of 0, and its words' hashes in ``short``.
+    """
 
     labels: list[str]
     vocabulary: np.ndarray
@@ -41,7 +49,13 @@ class _Templates:
     tokens: np.ndarray
     offsets: np.ndarray
     needed: np.ndarray
-    stride: int
+    strides: np.ndarray
+    short: dict[int, np.ndarray]
+
+    def resemble(self, one: int, other: int) -> bool:
+        """Whether most of either template's tokens are the other's too."""
+        own, theirs = (self.tokens[self.offsets[at] : self.offsets[at + 1]] for at in (one, other))
+        return 2 * len(np.intersect1d(own, theirs)) > max(len(own), len(theirs))
 
 
 def scan_licenses(
@@ -51,13 +65,17 @@ def scan_licenses(
     phrases: Mapping[str, str] = PHRASES,
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``n_words`` and two lists of findings in order of position, both empty for an empty or null text.
+    """Add ``n_words`` and three lists of findings, all empty for an empty or null text.
 
     Words are runs of ASCII letters, ASCII digits and non-ASCII characters, with A to Z folded, and
     are numbered from 0. ``phrases`` has the ``label`` and first ``word`` of each place where a
     phrase stands exactly. ``notices`` has every block that contains at least ``threshold`` of a
     template: the ``label``, the ``template``'s number, the block's first ``word`` and the
-    ``containment``. A notice may be listed for two overlapping blocks. Rows are judged one by one.
+    ``containment``. A notice may be listed for two overlapping blocks. For a template of at most
+    `SHORT_WORDS` words, the block is just those words. No template affects another's notices.
+
+    ``labels`` sums both up, sorted and distinct. It leaves out a notice where a similar template fits
+    the same place better, and a reservation of rights beside a licence. Rows are judged one by one.
     """
     words = _split(pa.array([text for _, text in templates], pa.string()))
     if not 0 < threshold <= 1:
@@ -70,9 +88,16 @@ def scan_licenses(
     owners, tokens = _token_sets(words.owners[firsts], ranks[places])
     sizes = np.bincount(owners, minlength=len(templates))
     needed = np.ceil(threshold * sizes - 1e-9).astype(np.int64).clip(1)
-    stride = int(words.counts.max(initial=_LEAST_STRIDE))
-    index = _Templates([label for label, _ in templates], vocabulary, ranks, tokens, offsets_of(sizes), needed, stride)
-    return workers.with_computed(docs, {"text": text_bytes(text_col)}, partial(_scan, index, dict(phrases)), _SCHEMA)
+    strides = np.array([block_stride(count) for count in words.counts.tolist()], np.int64)
+    short = {at: words.hashes[words.offsets[at] : words.offsets[at + 1]] for at in np.flatnonzero(strides == 0).tolist()}
+    index = _Templates([label for label, _ in templates], vocabulary, ranks, tokens, offsets_of(sizes), needed, strides, short)
+    names = [(_split(pa.array([phrase])).hashes, label) for phrase, label in phrases.items()]
+    return workers.with_computed(docs, {"text": text_bytes(text_col)}, partial(_scan, index, names), _SCHEMA)
+
+
+def block_stride(template_words: int) -> int:
+    """The least power of two that leaves room for a quarter more words, or 0 for a short template."""
+    return 0 if template_words <= SHORT_WORDS else 1 << (template_words + template_words // 4 - 1).bit_length()
 
 
 def _split(texts: pa.Array) -> Words:
@@ -105,27 +130,39 @@ def _token_sets(owners: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _scan(index: _Templates, phrases: dict[str, str], rows: pa.RecordBatch) -> workers.Columns:
+def _scan(index: _Templates, phrases: list[tuple[np.ndarray, str]], rows: pa.RecordBatch) -> workers.Columns:
     words = _split(rows["text"])
     exact, notices = [[] for _ in range(len(rows))], [[] for _ in range(len(rows))]
-    for first, label in sorted((first, label) for phrase, label in phrases.items() for first in _phrase_starts(words, phrase)):
+    for first, label in sorted((first, label) for phrase, label in phrases for first in _phrase_starts(words, phrase)):
         exact[words.owners[first]].append((label, int(first - words.offsets[words.owners[first]])))
 
-    # A block is two strides long and is named by its first word, so a token lies in up to two blocks.
+    found = [(first, template, 1.0) for template, wanted in index.short.items() for first in _phrase_starts(words, wanted)]
     firsts, places = _known_tokens(index.vocabulary, words)
     text_starts, text_ends = words.offsets[words.owners[firsts]], words.offsets[words.owners[firsts] + 1]
-    own = firsts - (firsts - text_starts) % index.stride
-    opens, continues = (own == text_starts) | (own + index.stride < text_ends), own > text_starts
-    blocks = np.concatenate([own[opens], own[continues] - index.stride])
-    tokens = index.ranks[np.concatenate([places[opens], places[continues]])]
-    for block, template, containment in zip(*(part.tolist() for part in _join(index, *_token_sets(blocks, tokens)))):
+    for stride in set(index.strides.tolist()) - {0}:
+        # A block is two strides long and is named by its first word, so a token lies in up to two blocks.
+        own = firsts - (firsts - text_starts) % stride
+        opens, continues = (own == text_starts) | (own + stride < text_ends), own > text_starts
+        blocks = np.concatenate([own[opens], own[continues] - stride])
+        tokens = index.ranks[np.concatenate([places[opens], places[continues]])]
+        found += zip(*(part.tolist() for part in _join(index, stride, *_token_sets(blocks, tokens))))
+    for block, template, containment in sorted(found):
         text = words.owners[block]
         notices[text].append((index.labels[template], template, int(block - words.offsets[text]), containment))
-    return {"n_words": words.counts, "phrases": exact, "notices": notices}
+    return {"n_words": words.counts, "phrases": exact, "notices": notices, "labels": list(map(partial(_labels, index), exact, notices))}
+
+
+def _labels(index: _Templates, phrases: list[tuple], notices: list[tuple]) -> list[str]:
+    labels, starts = {label for label, _ in phrases}, [word for _, _, word, _ in notices]
+    for label, template, word, containment in notices:
+        reach = 2 * index.strides[template]
+        around = notices[bisect_left(starts, word - reach) : bisect_left(starts, word + reach)]
+        if label not in labels and not any(share > containment and name != label and index.resemble(template, other) for name, other, _, share in around):
+            labels.add(label)
+    return sorted(labels - {RESERVED} or labels)
 
 
-def _phrase_starts(words: Words, phrase: str) -> list[int]:
-    wanted = _split(pa.array([phrase])).hashes
+def _phrase_starts(words: Words, wanted: np.ndarray) -> list[int]:
     firsts = np.flatnonzero(words.hashes == wanted[0]) if len(wanted) else np.zeros(0, np.int64)
     firsts = firsts[firsts + len(wanted) <= words.offsets[words.owners[firsts] + 1]]
     for step, word in enumerate(wanted[1:], 1):
@@ -133,14 +170,14 @@ def _phrase_starts(words: Words, phrase: str) -> list[int]:
     return firsts.tolist()
 
 
-def _join(index: _Templates, blocks: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Block, template and containment of every match, for blocks given as sorted sets of tokens."""
+def _join(index: _Templates, stride: int, blocks: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block, template and containment of every match, for blocks of one stride given as sorted sets of tokens."""
     starts, ends = runs(blocks)
     block_size, block_end = np.repeat(ends - starts, ends - starts), np.repeat(ends, ends - starts)
     sizes = np.diff(index.offsets)
 
     # Prefix filter: a block that has none of a template's rarest tokens lacks too many.
-    prefix_sizes = sizes - index.needed + 1
+    prefix_sizes = (sizes - index.needed + 1) * (index.strides == stride)
     entries = ranges(index.offsets[:-1], prefix_sizes)
     by_token = np.argsort(index.tokens[entries], kind="stable")
     entries, owners = entries[by_token], np.repeat(np.arange(len(sizes)), prefix_sizes)[by_token]

@@ -17,12 +17,16 @@ def split(text: str | None) -> list[str]:
 
 def brute_force(text: str | None, templates: list[tuple], threshold: float) -> list[tuple]:
     words, found = split(text), []
-    pairs, wanted = list(zip(words, words[1:])), [set(zip(split(notice), split(notice)[1:])) for _, notice in templates]
-    for start in range(0, max(len(words) - 64, 1), 64):
-        block = set(pairs[start : start + 128])
-        shares = [len(block & tokens) / len(tokens) for tokens in wanted]
-        found += [(templates[at][0], at, start, share) for at, share in enumerate(shares) if share >= threshold]
-    return found
+    pairs = list(zip(words, words[1:]))
+    for number, (label, notice) in enumerate(templates):
+        wanted = split(notice)
+        if len(wanted) <= 10:
+            found += [(label, number, at, 1.0) for at, word in enumerate(words) if word == wanted[0] and words[at : at + len(wanted)] == wanted]
+            continue
+        tokens, stride = set(zip(wanted, wanted[1:])), next(2**power for power in range(30) if 2**power >= len(wanted) * 5 // 4)
+        shares = {at: len(tokens.intersection(pairs[at : at + 2 * stride])) / len(tokens) for at in range(0, max(len(words) - stride, 1), stride)}
+        found += [(label, number, at, share) for at, share in shares.items() if share >= threshold]
+    return sorted(found, key=lambda notice: (notice[2], notice[1]))
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
@@ -52,3 +56,23 @@ def test_an_empty_table_gives_an_empty_one_and_a_one_word_template_is_refused(sp
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two words"):
         scan_licenses(documents(spark, []), templates=[("short", "word")])
+
+
+def test_edited_licences_are_labelled_and_chance_meetings_of_words_are_not(spark):
+    # The texts around the licences are made up.
+    rng, whole = random.Random(5), dict(reversed(TEMPLATES))
+    cases = {
+        "Please cc by email. The form was issued by NC state.": [],
+        f"all rights of tenants {prose(rng, 60)} mineral rights reserved": [],
+        "Copyright 2020 Example Press. All rights reserved.": ["proprietary"],
+        f"Copyright 2020 Example Labs. All rights reserved.\n{whole['bsd'].replace('THE COPYRIGHT HOLDER', 'EXAMPLE LABS')}": ["bsd"],
+        f"{prose(rng, 240)} " + " ".join(word if at % 17 else "\n * changed" for at, word in enumerate(whole["mit"].split())): ["mit"],
+        whole["gpl"].replace("version 3", "version 2"): ["gpl"],
+        whole["lgpl"].replace("program", "library"): ["gpl", "lgpl"],
+        "// SPDX-License-Identifier: Zlib": ["zlib"],
+    }
+    result = scan_licenses(documents(spark, list(enumerate(cases))))
+    assert {row.text: row.labels for row in result.collect()} == cases
+
+    with_long_one = scan_licenses(documents(spark, list(enumerate(cases))), templates=[*TEMPLATES, ("long", prose(rng, 1500))])
+    assert_same_rows(with_long_one.select("doc_id", "notices").collect(), result.select("doc_id", "notices").collect())
