@@ -5,12 +5,13 @@ Tokens are added up per cell, a combination of the columns' values. Raking (Demi
 cell's sampling probability is its weight, at most 1, since no document is repeated.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import named
@@ -19,8 +20,23 @@ from kilowatch.llm.documents import unwrap, wrap
 from kilowatch.operators.joins import lookup
 from kilowatch.workspace import materialize
 
-Target = Mapping[object, float] | float
-_MAX_WEIGHT = 1e9
+log = logging.getLogger(__name__)
+
+_MAX_WEIGHT, _NOTABLE_ERROR = 1e9, 0.01
+
+
+@dataclass(frozen=True)
+class Within:
+    """An exponent for the token counts inside each value of another target ``column``, whose own share it leaves alone.
+
+    For columns that mostly go together, such as topic and language, whose separate targets would contradict each other.
+    """
+
+    column: str
+    exponent: float
+
+
+Target = Mapping[object, float] | float | Within
 
 
 @dataclass(frozen=True)
@@ -41,7 +57,7 @@ def mix_to_targets(
     seed: int = 0,
     raking: Raking = Raking(),
 ) -> DataFrame:
-    """Add each row's calibrated ``probability`` and whether it is ``sampled``.
+    """Add each row's calibrated ``probability``, whether it is ``sampled``, and its ``target_error``.
 
     The sample is expected to hold ``keep_share`` of all tokens. For each column, ``targets`` has
     either the relative weight of its values, where those not named get none, or an exponent for
@@ -49,12 +65,20 @@ def mix_to_targets(
 
     A value with too few tokens for its target is taken whole, and the others share the rest in
     proportion. Where the columns' targets contradict each other, the last column's come closest.
+    ``target_error`` is the largest share by which any of the row's values misses the tokens that it was
+    due, and a column that misses by more than a hundredth is logged.
+
     Null and negative token counts are 0; such rows are sampled like the others of their cell. The
     draw is a hash of ``key_cols``, so reruns agree and repeated rows stay or go together.
     """
     if not targets or not 0 <= keep_share <= 1:
         raise ValueError("Mixing needs at least one target column and a share from 0 to 1")
-    values = {f"value{at}": _key(named(name)) for at, name in enumerate(targets)}
+    names = {column: f"value{at}" for at, column in enumerate(targets)}
+    nested = {column: target for column, target in targets.items() if isinstance(target, Within)}
+    if any(target.column not in targets.keys() - nested for target in nested.values()):
+        raise ValueError("A target can only lie within a column that has a plain target")
+    values = {name: _key(named(column)) for column, name in names.items()}
+    values |= {names[column]: F.to_json(F.array(values[names[target.column]], values[names[column]])) for column, target in nested.items()}
     tokens = F.greatest(named(tokens_col).cast("double"), F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(named, key_cols)), 11) / 2**53
     rows = wrap(docs, *(value.alias(name) for name, value in values.items()), tokens.alias("tokens"), draw.alias("draw"))
@@ -62,13 +86,33 @@ def mix_to_targets(
     cells = materialize(rows.groupBy(*values).agg(F.sum("tokens").alias("tokens")))
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     wanted = cells
-    for name, target in zip(values, targets.values()):
-        wanted = lookup(wanted, _wanted_tokens(cells, name, target, keep_share * (total or 0)), name)
+    for column in sorted(targets, key=nested.__contains__):
+        name, target = names[column], targets[column]
+        if column in nested:
+            margin = _wanted_within(wanted, name, names[target.column], target.exponent)
+        else:
+            margin = _wanted_tokens(cells, name, target, keep_share * (total or 0))
+        wanted = lookup(wanted, margin, name)
     rake = _rake_in_memory if count <= raking.local_cells else _rake_on_spark
     weights = rake(wanted.withColumn("weight", F.lit(float(keep_share))), list(values), raking)
 
-    joined = lookup(rows, weights.select(*values, F.least("weight", F.lit(1.0)).alias("probability")), list(values))
-    return unwrap(joined, {"probability": F.col("probability"), "sampled": F.col("draw") < F.col("probability")})
+    calibrated = _with_errors(weights.withColumn("probability", F.least("weight", F.lit(1.0))), dict(zip(values, targets)))
+    outputs = {"probability": F.col("probability"), "sampled": F.col("draw") < F.col("probability"), "target_error": F.col("target_error")}
+    return unwrap(lookup(rows, calibrated, list(values)), outputs)
+
+
+def _with_errors(raked: DataFrame, columns: dict[str, str]) -> DataFrame:
+    cells = raked
+    for name in columns:
+        expected, wanted = F.sum(F.col("tokens") * F.col("probability")), F.max(f"wanted_{name}")
+        error = F.coalesce(F.abs(F.try_divide(expected, wanted) - 1), F.lit(0.0))
+        cells = cells.join(raked.groupBy(name).agg(error.alias(f"error_{name}")), name)
+    errors = [f"error_{name}" for name in columns]
+    cells = materialize(cells.select(*columns, "probability", *errors))
+    for column, error in zip(columns.values(), cells.agg(*map(F.max, errors)).first()):
+        if (error or 0) > _NOTABLE_ERROR:
+            log.warning("The targets for %s are missed by up to %.0f%%", column, 100 * error)
+    return cells.select(*columns, "probability", F.greatest(F.lit(0.0), *errors).alias("target_error"))
 
 
 def _key(value: Column) -> Column:
@@ -96,6 +140,19 @@ def _wanted_tokens(cells: DataFrame, name: str, target: Target, budget: float) -
         level = raised
 
 
+def _wanted_within(cells: DataFrame, name: str, outer: str, exponent: float) -> DataFrame:
+    """Like `_wanted_tokens`, with what each value of ``outer`` is due as the budget of the values inside it."""
+    available = F.col("available")
+    share = F.when(available > 0, F.pow(available, float(exponent))).otherwise(0.0)
+    margin = cells.groupBy(outer, name).agg(F.sum("tokens").alias("available"), F.max(f"wanted_{outer}").alias("budget"))
+    # The level if just the values that run out before this one are taken whole. The highest of these is the true one.
+    siblings = Window.partitionBy(outer)
+    so_far = siblings.orderBy(F.try_divide(available, share), name)
+    level = F.try_divide(F.col("budget") - F.sum(available).over(so_far) + available, F.sum(share).over(siblings) - F.sum(share).over(so_far) + share)
+    due = F.least(available, F.max("level").over(siblings) * share)
+    return materialize(margin.withColumn("level", level).select(name, due.alias(f"wanted_{name}")))
+
+
 def _rake_in_memory(cells: DataFrame, names: list[str], raking: Raking) -> DataFrame:
     table = cells.toArrow().sort_by([(name, "ascending") for name in names])
     tokens, weights = workers.column(table, "tokens"), workers.column(table, "weight")
@@ -107,7 +164,7 @@ def _rake_in_memory(cells: DataFrame, names: list[str], raking: Raking) -> DataF
             weights = np.minimum(weights * np.divide(wanted, expected, out=np.ones(len(tokens)), where=expected > 0), _MAX_WEIGHT)
         if np.abs(np.minimum(weights, 1) - before).max(initial=0) < raking.tolerance:
             break
-    return cells.sparkSession.createDataFrame(table.select(names).append_column("weight", pa.array(weights, pa.float64())))
+    return cells.sparkSession.createDataFrame(table.drop_columns("weight").append_column("weight", pa.array(weights, pa.float64())))
 
 
 def _rake_on_spark(cells: DataFrame, names: list[str], raking: Raking) -> DataFrame:

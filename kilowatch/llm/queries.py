@@ -19,15 +19,15 @@ from kilowatch.llm import (
     quality,
     sharding,
     substrings,
+    topics,
     urls,
 )
 from kilowatch.llm.documents import spread, text_bytes
 from kilowatch.llm.tokenizer_pair import TokenizerPair
-from kilowatch.llm.topics import with_tokens_and_topic
 from kilowatch.workspace import stage
 
-# Exponents for the present token counts: sources are levelled, languages and topics only flattened.
-MIX_TARGETS = {"topic": 0.7, "lang": 0.7, "source": 0.0}
+# Exponents for the present token counts: sources are levelled, languages and the topics within them only flattened.
+MIX_TARGETS = {"topic": mixing.Within("lang", 0.7), "lang": 0.7, "source": 0.0}
 MIX_KEEP_SHARE = 0.6
 SHARDS = 16
 URL_RULES = (
@@ -93,8 +93,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's sampling probability and lot, in a mix with level sources and flatter languages and topics."""
-    described = with_tokens_and_topic(_documents(spark, data_dir, "source", "lang"))
-    rows = stage(described.withColumn("text", F.xxhash64("text")))
+    described = topics.describe(_documents(spark, data_dir, "source", "lang")).withColumn("text", F.xxhash64("text"))
+    rows = stage(topics.with_topic(described, lang_col="lang"))
     return mixing.mix_to_targets(rows, MIX_TARGETS, MIX_KEEP_SHARE).drop("text")
 
 
@@ -111,7 +111,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("phrases.word").alias("first_word"),
         F.array_max("phrases.word").alias("last_word"),
         joined(F.col("phrases.label")).alias("base_labels"),
-        joined(F.concat("phrases.label", "notices.label")).alias("labels"),
+        joined(F.col("labels")).alias("labels"),
         F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
     )
 

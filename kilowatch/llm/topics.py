@@ -1,32 +1,173 @@
-"""Word counts and coarse topics, for mixing a corpus that comes with neither."""
+"""Word counts and learned topics, for mixing a corpus that comes with neither.
 
+Topics are the clusters of spherical k-means (Dhillon and Modha, 2001) over TF-IDF vectors of hashed
+words. The texts are read once, into short lists of terms, and all later passes read only those. Each
+language's mean vector is taken off first, since the clusters would otherwise be the languages.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kilowatch.llm import signals, workers
-from kilowatch.llm.documents import text_bytes
-from kilowatch.llm.words import WHITESPACE, split_words
+from kilowatch.functions.columns import named
+from kilowatch.llm import workers
+from kilowatch.llm.arrays import offsets_of, runs, segment_sums
+from kilowatch.llm.documents import text_bytes, unwrap, wrap
+from kilowatch.llm.words import WHITESPACE, joined_bytes, split_words
+from kilowatch.workspace import stage
 
 _SEPARATORS = WHITESPACE + b""".,;:!?"'()"""
-_KEYWORD_BYTES = 6
+# Words are hashed to so many terms, and languages to so many groups. That bounds the model.
+_TERMS, _GROUPS = 2**13, 2**8
+_TERM = np.dtype([("term", "<u2"), ("weight", "<f2")])
+_SEEDINGS, _SEEDING_STEPS = 4, 8
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The starting centres are chosen among ``seed_documents``. All documents then move them, ``steps`` times."""
+
+    topics: int = 8
+    steps: int = 2
+    seed_documents: int = 1000
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class _Model:
+    """``means[places[g]]`` is the mean vector of group ``g``."""
+
+    idf: np.ndarray
+    places: np.ndarray | None = None
+    means: np.ndarray | None = None
+    centres: np.ndarray | None = None
+
 
+class _Vectors:
+    """The sparse unit vectors of a slice of documents."""
 
-def with_tokens_and_topic(docs: DataFrame, topics: int = 8, text_col: str = "text") -> DataFrame:
+    def __init__(self, rows: pa.RecordBatch, idf: np.ndarray) -> None:
+        data, offsets = joined_bytes(rows["text"], ending=b"")
+        entries, self.offsets = np.frombuffer(data, _TERM), offsets // _TERM.itemsize
+        self.groups, self.sizes, self.terms = workers.column(rows, "group"), np.diff(self.offsets), entries["term"].astype(np.intp)
+        weights = entries["weight"] * idf[self.terms]
+        self.weights = weights / np.repeat(np.sqrt(segment_sums(weights**2, self.offsets)), self.sizes)
+
+    def topics(self, model: _Model) -> np.ndarray:
+        likeness = np.array([segment_sums(centre[self.terms] * self.weights, self.offsets) for centre in model.centres])
+        return (likeness - (model.centres @ model.means.T)[:, model.places[self.groups]]).round(9).argmax(axis=0)
+
+
+def with_tokens_and_topic(docs: DataFrame, clustering: Clustering = Clustering(), text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """Add ``n_tokens``, the words between white space and punctuation, and a ``topic`` from 0.
 
-    A document's keyword is its most frequent word of six bytes or more, and keywords are hashed
-    into the topics. So documents about the same keyword share a topic, but a topic is no single
-    theme. Ties go to the word with the greater hash. A text without such a word has a null topic.
+    A text without a word has a null topic, and ties go to the lowest. Null is a language of its own,
+    and repeated rows count as often as they come. The rows are stored once. If the result will not
+    need the texts, `describe` them and drop that column before `with_topic`.
     """
-    return workers.with_computed(docs, {"text": text_bytes(text_col)}, partial(_describe, topics), "n_tokens long, topic int")
+    return with_topic(describe(docs, text_col), clustering, lang_col)
+
 
+def describe(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``n_tokens``, and the ``terms`` for `with_topic`."""
+    return workers.with_computed(docs, {"text": text_bytes(text_col)}, _describe, "n_tokens long, terms binary")
 
-def _describe(topics: int, rows: pa.RecordBatch) -> workers.Columns:
+
+def with_topic(described: DataFrame, clustering: Clustering = Clustering(), lang_col: str | None = None) -> DataFrame:
+    """Replace the ``terms`` of each row by its ``topic``."""
+    group = F.pmod(F.xxhash64(named(lang_col)), F.lit(_GROUPS)) if lang_col else F.lit(0)
+    rows = stage(wrap(described, F.col("terms").alias("text"), group.alias("group")).withColumn("row", F.col("row").dropFields("terms")))
+    model = _learn(rows.select("text", "group").where(F.length("text") > 0), clustering)
+    inputs = {name: F.col(name) for name in ("text", "group")}
+    return unwrap(workers.with_computed(rows, inputs, partial(_assign, model), "topic int"), {"topic": F.col("topic")})
+
+
+def _describe(rows: pa.RecordBatch) -> workers.Columns:
     words = split_words(rows["text"], _SEPARATORS, lower=True)
-    _, counts = signals.occurrences(words, 1)
-    merits = counts << 32 | (words.hashes >> np.uint64(32)).view(np.int64)
-    best = signals.segment_maxima(np.where(words.ends - words.starts >= _KEYWORD_BYTES, merits, 0), words.offsets)
-    return {"n_tokens": words.counts, "topic": pa.array((best & 0xFFFFFFFF) % topics, mask=best == 0)}
+    pairs = np.sort(words.owners.astype(np.int64) * _TERMS + (words.hashes % np.uint64(_TERMS)).view(np.int64))
+    starts, ends = runs(pairs)
+    entries = np.empty(len(starts), _TERM)
+    entries["term"], entries["weight"] = pairs[starts] % _TERMS, 1 + np.log(ends - starts)
+    offsets = offsets_of(np.bincount(pairs[starts] // _TERMS, minlength=len(rows))) * _TERM.itemsize
+    return {"n_tokens": words.counts, "terms": pa.Array.from_buffers(pa.large_binary(), len(rows), [None, *map(pa.py_buffer, (offsets, entries.tobytes()))])}
+
+
+def _learn(terms: DataFrame, clustering: Clustering) -> _Model:
+    frequencies, members = _add_up(terms, _Model(np.ones(_TERMS)), 1)
+    sizes = members.sum(axis=0)
+    model = _Model(np.log((1 + sizes.sum()) / (1 + frequencies[0])) + 1, np.maximum(np.cumsum(sizes > 0) - 1, 0))
+    model = replace(model, means=_add_up(terms, model, model.places[-1] + 1)[0] / np.maximum(np.bincount(model.places, sizes), 1)[:, None])
+
+    seeds = terms.orderBy(F.xxhash64(F.lit(clustering.seed), "text"), "group").limit(clustering.seed_documents).toArrow()
+    seeds = _Vectors(pa.record_batch([part.combine_chunks() for part in seeds], schema=seeds.schema), model.idf)
+    model = replace(model, centres=_starting_centres(seeds, model, clustering))
+    for _ in range(clustering.steps):
+        sums, members = _add_up(terms, model, clustering.topics)
+        model = replace(model, centres=_unit(sums - members @ model.means[model.places]))
+    return model
+
+
+def _add_up(terms: DataFrame, model: _Model, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of each class's vectors, and how many documents of each group it has.
+
+    The classes are the topics, or the groups while the model has no centres. Before it knows those too,
+    there is one class, and its sum counts the documents with each term.
+    """
+    cells = workers.map_batches(terms, partial(_partial_sums, model, classes), "cell int, value double")
+    totals, sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow(), np.zeros((classes, _TERMS + _GROUPS))
+    sums.flat[workers.column(totals, "cell")] = workers.column(totals, "value")
+    return sums[:, :_TERMS], sums[:, _TERMS:]
+
+
+def _partial_sums(model: _Model, classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
+    sums = np.zeros(classes * (_TERMS + _GROUPS))
+    for rows in workers.slices(batches):
+        vectors = _Vectors(rows, model.idf)
+        if model.places is None:
+            owners, weights = np.zeros(len(rows), np.intp), None
+        else:
+            owners, weights = model.places[vectors.groups] if model.centres is None else vectors.topics(model), vectors.weights
+        starts = owners * (_TERMS + _GROUPS)
+        sums += np.bincount(np.repeat(starts, vectors.sizes) + vectors.terms, weights, len(sums))
+        np.add.at(sums, starts + _TERMS + vectors.groups, 1)
+    yield {"cell": np.flatnonzero(sums), "value": sums[sums != 0]}
+
+
+def _starting_centres(vectors: _Vectors, model: _Model, clustering: Clustering) -> np.ndarray:
+    """The best of several runs of k-means++ and k-means on the seed documents, which need only their likenesses."""
+    count, random = len(vectors.sizes), np.random.default_rng(clustering.seed)
+    if not count:
+        return np.zeros((clustering.topics, _TERMS))
+    points = -model.means.astype(np.float32)[model.places[vectors.groups]]
+    points[np.repeat(np.arange(count), vectors.sizes), vectors.terms] += vectors.weights
+    likeness = (points @ points.T).astype(np.float64)
+    distances = np.maximum(np.diag(likeness) + np.diag(likeness)[:, None] - 2 * likeness, 1e-12)
+
+    def run() -> tuple[float, np.ndarray]:
+        chosen = [random.integers(count)]
+        while len(chosen) < clustering.topics:
+            nearest = distances[chosen].min(axis=0)
+            candidates = random.choice(count, clustering.topics, p=nearest / nearest.sum())
+            chosen.append(candidates[np.minimum(distances[candidates], nearest).sum(axis=1).argmin()])
+        fits = likeness[chosen]
+        for _ in range(_SEEDING_STEPS):
+            members = fits.argmax(axis=0) == np.arange(clustering.topics)[:, None]
+            fits = members @ likeness
+            fits /= np.sqrt(np.maximum((fits * members).sum(axis=1, keepdims=True), 1e-12))
+        return fits.max(axis=0).sum(), members
+
+    return _unit(max((run() for _ in range(_SEEDINGS)), key=lambda outcome: outcome[0])[1] @ points)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+
+
+def _assign(model: _Model, rows: pa.RecordBatch) -> workers.Columns:
+    vectors = _Vectors(rows, model.idf)
+    return {"topic": pa.array(vectors.topics(model), mask=vectors.sizes == 0)}

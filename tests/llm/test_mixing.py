@@ -5,10 +5,10 @@ from collections import Counter
 
 import pytest
 
-from kilowatch.llm.mixing import Raking, mix_to_targets
-from kilowatch.llm.topics import with_tokens_and_topic
+from kilowatch.llm.mixing import Raking, Within, mix_to_targets
+from kilowatch.llm.topics import Clustering, with_tokens_and_topic
 from tests.compare import assert_same_rows
-from tests.llm.corpora import assert_passed_through, documents, odd_rows
+from tests.llm.corpora import assert_passed_through, documents, odd_rows, prose
 
 MORE = ", source string, lang string, topic int, n_tokens long"
 
@@ -41,6 +41,7 @@ def test_all_three_marginals_are_met(spark, rows):
         wanted = {value: budget * share / sum(shares.values()) for value, share in shares.items()}
         assert tokens_by(mixed, name) == pytest.approx(wanted, rel=1e-3)
         assert tokens_by(mixed, name, "sampled") == pytest.approx(wanted, rel=0.15)
+    assert max(row.target_error for row in mixed) < 1e-3
     assert len(mixed) == len(rows) and len({row.sampled for row in mixed if row.doc_id == 0}) == 1
     assert_passed_through(result)
 
@@ -61,9 +62,47 @@ def test_an_empty_table_gives_an_empty_one(spark):
     assert mix_to_targets(with_tokens_and_topic(documents(spark, [])), {"topic": 1.0}, 0.5).collect() == []
 
 
-def test_documents_with_one_keyword_share_a_topic(spark):
-    rows = [(1, "Tariffs, tariffs and the the the weather"), (2, "about TARIFFS."), (3, "no long word")] + odd_rows(random.Random(0))
-    result = with_tokens_and_topic(documents(spark, rows), topics=1000)
+def test_probabilities_are_those_of_raking_row_by_row(spark, rows):
+    rows, exponents = rows[:400], {2: 0.0, 3: 0.5, 4: 1.0}
+    weights, budget = [0.2] * len(rows), 0.2 * sum(row[5] for row in rows)
+    for _ in range(100):
+        for at, exponent in exponents.items():
+            present, expected = Counter(), Counter()
+            for row, weight in zip(rows, weights):
+                present[row[at]] += row[5]
+                expected[row[at]] += row[5] * weight
+            scale = budget / sum(tokens**exponent for tokens in present.values())
+            weights = [weight * scale * present[row[at]] ** exponent / expected[row[at]] for row, weight in zip(rows, weights)]
+    result = mix_to_targets(documents(spark, rows, MORE), dict(zip(("source", "lang", "topic"), exponents.values())), 0.2)
+    assert [row.probability for row in result.orderBy("doc_id").collect()] == pytest.approx(weights, rel=1e-4)
+
+
+def test_topics_are_levelled_within_each_language(spark):
+    sizes = [("en", 0, 800), ("en", 1, 400), ("en", None, 20), ("de", 0, 500), ("de", 1, 0)]
+    rows = [(at, None, None, *size) for at, size in enumerate(sizes)]
+    result = mix_to_targets(documents(spark, rows, MORE), {"topic": Within("lang", 0.0), "lang": 0.0}, 0.5).orderBy("doc_id").collect()
+    assert [row.n_tokens * row.probability for row in result] == pytest.approx([205, 205, 20, 430, 0])
+
+
+def test_missed_targets_are_reported(spark, caplog):
+    rows = [(1, None, "web", "en", 0, 100), (2, None, "books", "de", 0, 100)]
+    result = mix_to_targets(documents(spark, rows, MORE), {"source": {"web": 9, "books": 1}, "lang": {"en": 1, "de": 9}}, 0.5)
+    assert dict(result.select("source", "target_error").collect()) == pytest.approx({"web": 8 / 9, "books": 8})
+    assert [record.args[0] for record in caplog.records if "missed" in record.message] == ["source"]
+
+
+def test_planted_themes_are_recovered_across_languages(spark):
+    rng = random.Random(0)
+
+    def text(theme: int, lang: str) -> str:
+        words = [lang + word for word in prose(rng, 80).split()] + [f"name{theme}x{rng.randrange(30)}" for _ in range(15)]
+        return " ".join(rng.sample(words, len(words)))
+
+    rows = [(at, text(at % 5, lang), lang) for at, lang in enumerate(rng.choices(["en", "en", "de"], k=600))]
+    rows += [(700, "Tariffs, tariffs and (the) weather", "en")] + [(*row, None) for row in odd_rows(rng)]
+    result = with_tokens_and_topic(documents(spark, rows, ", lang string"), Clustering(topics=5, seed_documents=150), lang_col="lang")
     found = {row.doc_id: (row.n_tokens, row.topic) for row in result.collect()}
-    assert found[1] == (7, found[2][1]) and found[2][1] is not None and found[3] == (3, None) and found[9000] == (0, None)
+    themes = {(at % 5, found[at][1]) for at in range(600)}
+    assert len(themes) == len({topic for _, topic in themes}) == 5
+    assert found[700][0] == 5 and found[9000] == found[9002] == (0, None)
     assert_passed_through(result)

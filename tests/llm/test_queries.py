@@ -1,17 +1,21 @@
 """The queries and the pipeline on the sample corpus, and the pipeline on odd ones."""
 
 import hashlib
+import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kilowatch.llm import queries, sql
+from kilowatch.llm import bpe, queries, sql
+from kilowatch.llm.transducers import parse_ranks
 from kilowatch.workspace import stage
 from tests.compare import assert_same_rows
-from tests.llm.corpora import assert_passed_through, documents, odd_rows, prose, run_sql, words_of
+from tests.llm.corpora import assert_passed_through, documents, fold, odd_rows, prose, run_sql, words_of
 
 
 @pytest.mark.parametrize("query, statement", [
@@ -25,27 +29,49 @@ def test_a_query_matches_its_statement(spark, sample_dir, query, statement):
     assert_same_rows(query(spark, sample_dir).select(*columns), expected)
 
 
-def test_the_trigram_model_beats_the_unigram_one_on_held_out_texts(spark, sample_dir):
-    score, base = queries.interpolated_scores(spark, sample_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+@pytest.fixture(scope="module")
+def texts(spark, sample_dir) -> dict[int, str]:
+    return dict(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+
+
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_the_trigram_model_beats_the_plain_unigram_one_on_held_out_texts(spark, sample_dir, texts):
+    tokens = {doc_id: [*words_of(fold(text)), None] for doc_id, text in texts.items()}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id in texts}
+    counts = Counter(token for doc_id, own in tokens.items() if not held_out[doc_id] for token in own)
+    total, scores = counts.total(), queries.interpolated_scores(spark, sample_dir)
+    assert_same_rows(scores.select(scores.columns[:6]), [
+        (doc_id, held_out[doc_id], len(own), sum(token in counts for token in own), total,
+         sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own))
+        for doc_id, own in tokens.items()
+    ])
+    score, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert score > 0.9 * base
 
 
-def test_held_out_labels_are_predicted(spark, sample_dir):
-    judged = queries.pairwise_quality(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+def test_held_out_labels_are_predicted(spark, sample_dir, texts):
+    scores = queries.pairwise_quality(spark, sample_dir)
+    assert_same_rows(scores.selectExpr("doc_id", "held_out", "predicted = int(score >= 0.3)"), [(at, zlib.crc32(b"%d" % at) % 5 == 0, True) for at in texts])
+    judged = scores.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
     assert judged.where("held_out").agg(F.avg(F.expr("int(predicted = quality)"))).first()[0] >= 0.95
 
 
-def test_decoding_gives_the_texts_back(spark, sample_dir):
-    texts = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    expected = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in texts]
-    assert_same_rows(queries.bpe_round_trip(spark, sample_dir).select("doc_id", "decoded_sha256"), expected)
+def test_encoding_is_that_of_tiktoken_and_decoding_gives_the_texts_back(spark, sample_dir, texts):
+    ranks = parse_ranks(bpe.Tokenizer.load(spark).rank_file)
+    encoded = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary_batch(list(texts.values()))
+    expected = [(doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)) for (doc_id, text), ids in zip(texts.items(), encoded)]
+    assert_same_rows(queries.bpe_round_trip(spark, sample_dir), expected)
 
 
-def test_sources_are_levelled_and_a_new_shard_takes_rows_only_into_itself(spark, sample_dir):
+def test_sources_are_levelled_and_a_new_shard_takes_rows_only_into_itself(spark, sample_dir, texts):
     expected = queries.raked_mixture(spark, sample_dir).groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("probability"))).collect()
     assert max(row[1] for row in expected) < 1.01 * min(row[1] for row in expected)
     placed = queries.hash_tree_shards(spark, sample_dir).collect()
     assert {row.shard for row in placed} == set(range(16)) and {row.grown_shard for row in placed if row.grown_shard != row.shard} == {16}
+    assert_same_rows([row[:3] for row in placed], [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()])
 
 
 def stage_results(spark, docs, folder: str) -> list:
