@@ -3,15 +3,17 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before kept. All but
 the last return the columns that they were given. ``sf_dir`` is the corpus folder, from which the
 first stage reads ``labels.parquet``. An empty table passes through as an empty table.
+
+Every stage takes a text whole, however long, and passes further columns through whatever their names;
+only the last leaves them out. Repeated rows share one fate until the second stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, mixing, near_duplicates, quality, substrings
+from kilowatch.llm import bpe, mixing, near_duplicates, quality, substrings, topics
 from kilowatch.llm.documents import spread, unwrap, wrap
 from kilowatch.llm.queries import MIX_KEEP_SHARE, MIX_TARGETS, read_table
-from kilowatch.llm.topics import with_tokens_and_topic
 from kilowatch.workspace import stage
 
 
@@ -19,7 +21,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop what the pairwise ranker rejects. A null text is judged as an empty one; without labels all stay."""
     rows = wrap(spread(docs), "doc_id", "text")
     ranker = quality.fit_ranker(rows, read_table(spark, sf_dir, "labels"))
-    return unwrap(quality.threshold_by_quantile(quality.with_strength(rows, ranker), ranker).where("accepted"), {})
+    ranked = stage(quality.with_strength(rows, ranker).drop("text"))
+    return unwrap(quality.threshold_by_quantile(ranked, ranker).where("accepted"), {})
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample towards level sources and flatter languages and topics. Null is a source or language of its own."""
-    rows = with_tokens_and_topic(wrap(spread(docs), "doc_id", "text", "source", "lang"))
+    described = topics.describe(wrap(spread(docs), "doc_id", "text", "source", "lang"))
+    rows = topics.with_topic(described.withColumn("text", F.xxhash64("text")), lang_col="lang")
     return unwrap(mixing.mix_to_targets(rows, MIX_TARGETS, MIX_KEEP_SHARE).where("sampled"), {})
 
 
