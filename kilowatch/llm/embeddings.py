@@ -8,6 +8,9 @@ cosine then decides. The rotation spreads the variance evenly over the blocks.
 The range join lays a grid over a block's first coordinates. A vector lives in one cell and visits
 the neighbouring cells within reach, and crowded cells are compared in tiles. A pair is verified
 only in the first block that finds it, so the links are counted without ever being listed.
+
+A vector travels to its tiles as two bytes per coordinate. That settles every candidate whose distance
+is off the threshold by more than the rounding can explain. The few others fetch their exact vectors.
 """
 
 import math
@@ -27,12 +30,13 @@ from kilowatch.llm.arrays import GOLDEN, mix, offsets_of, ranges, runs
 from kilowatch.llm.clusters import Forest, tiles, with_component, with_least
 from kilowatch.llm.documents import unwrap, wrap
 from kilowatch.llm.scratch import Scratch
+from kilowatch.llm.words import joined_bytes
 from kilowatch.operators.joins import lookup
 from kilowatch.workspace import materialize
 
 # Rotated coordinates are whole multiples of 1 / _UNIT, so every tile computes the same block distances.
-_UNIT = 2**20
-_VALUES_AT_ONCE = 2**20
+_UNIT = 2**15 - 1
+_VALUES_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,8 @@ class JoinSettings:
 
     threshold: float = 0.93
     block_dims: int = 8
-    grid_dims: int = 3
-    tile_rows: int = 1024
+    grid_dims: int = 1
+    tile_rows: int = 4096
     seed: int = 0
 
     def blocks(self, dims: int) -> list[tuple[slice, float]]:
@@ -78,8 +82,8 @@ def embedding_classes(
         facts = [F.first(name).alias(name) for name in ("label", "vector")]
         equals = rows.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *facts)
         rotate = partial(_rotate, settings.seed)
-        nodes = scratch.stage(workers.with_computed(equals, {"vector": F.col("vector")}, rotate, "rotated array<int>"))
-        found = scratch.stage(_range_join(nodes, settings, scratch))
+        nodes = scratch.stage(workers.with_computed(equals, {"vector": F.col("vector")}, rotate, "rotated binary"))
+        found = _settled(scratch.stage(_range_join(nodes, settings, scratch)), nodes, settings.threshold, scratch)
         degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         members = with_component(nodes.select("node", "id", "copies").join(degrees, "node", "left"), found.dropna().select("a", "b"))
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -92,21 +96,42 @@ def embedding_classes(
 
 
 def _range_join(nodes: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """Rows of ``a`` and ``b`` that span the components, and rows of ``a`` with some of its ``links``."""
+    """Rows of ``a`` and ``b`` that span the components, and rows of ``a`` with some of its ``links``.
+
+    A pair with null ``links`` is too near the threshold to tell.
+    """
     schema = "node string, label string, dims int, block int, cell long, home boolean"
     placed = workers.map_slices(nodes.select("node", "label", "rotated"), partial(_place, settings), schema)
     group = F.concat_ws("/", "dims", "block", "cell", "label").alias("group")
     members = scratch.stage(placed.select(group, "node", "block", "home"))
     sides = members.withColumns({"left": F.col("home"), "right": F.lit(True), "cost": F.lit(1)})
-    dealt = tiles(sides, nodes.select("node", "copies", "vector", "rotated"), settings.tile_rows)
+    dealt = tiles(sides, nodes.select("node", "copies", "rotated"), settings.tile_rows)
     return workers.map_groups(dealt, ["group", "tile"], partial(_join_tile, settings), "a string, b string, links long")
 
 
-def _matrices(rows: pa.RecordBatch, name: str):
+def _settled(found: DataFrame, nodes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """What the range join found, with its doubtful pairs decided by their exact vectors."""
+    pairs = found.where(F.col("links").isNull()).select("a", "b")
+    if pairs.isEmpty():
+        return found
+    for end in "ab":
+        pairs = lookup(pairs, nodes.select("node", "vector", "copies").toDF(end, f"vector_{end}", f"copies_{end}"), end)
+    cosines = workers.with_computed(pairs, {end: F.col(f"vector_{end}") for end in "ab"}, _cosines, "cosine double")
+    linked = cosines.where(F.col("cosine") >= threshold).selectExpr("stack(2, a, b, copies_b, b, NULL, copies_a) AS (a, b, links)")
+    return found.where(F.col("links").isNotNull()).union(scratch.stage(linked))
+
+
+def _cosines(pairs: pa.RecordBatch) -> workers.Columns:
+    cosines = np.empty(len(pairs))
+    for (chosen, left), (_, right) in zip(*(_matrices(*workers.list_column(pairs, end)) for end in "ab")):
+        cosines[chosen] = np.einsum("ij,ij->i", _normalised(left), _normalised(right))
+    return {"cosine": cosines}
+
+
+def _matrices(values: np.ndarray, lengths: np.ndarray):
     """For each length of vector, the numbers of its rows and their matrix."""
-    values, lengths = workers.list_column(rows, name)
     offsets = offsets_of(lengths)
-    for dims in set(lengths.tolist()):
+    for dims in np.unique(lengths):
         chosen = np.flatnonzero(lengths == dims)
         yield chosen, values[ranges(offsets[chosen], lengths[chosen])].reshape(-1, dims)
 
@@ -122,12 +147,12 @@ def _rotation(dims: int, seed: int) -> np.ndarray:
 
 
 def _rotate(seed: int, rows: pa.RecordBatch) -> workers.Columns:
-    offsets = offsets_of(workers.list_column(rows, "vector")[1])
-    rotated = np.empty(offsets[-1], np.int32)
-    for chosen, matrix in _matrices(rows, "vector"):
+    values, lengths = workers.list_column(rows, "vector")
+    offsets, rotated = offsets_of(lengths), np.empty(len(values), "<i2")
+    for chosen, matrix in _matrices(values, lengths):
         dims = matrix.shape[1]
         rotated[offsets[chosen, None] + np.arange(dims)] = np.rint(_normalised(matrix) @ _rotation(dims, seed) * _UNIT)
-    return {"rotated": workers.lists(rotated, offsets)}
+    return {"rotated": [rotated[start:end].tobytes() for start, end in zip(offsets, offsets[1:])]}
 
 
 def _place(settings: JoinSettings, rows: pa.RecordBatch) -> workers.Columns:
@@ -135,8 +160,8 @@ def _place(settings: JoinSettings, rows: pa.RecordBatch) -> workers.Columns:
 
     Cells are four radii wide, so along each axis only the nearer neighbour can be in reach.
     """
-    parts = []
-    for chosen, matrix in _matrices(rows, "rotated"):
+    parts, (data, offsets) = [], joined_bytes(rows["rotated"], ending=b"")
+    for chosen, matrix in _matrices(np.frombuffer(data, "<i2").astype(np.float64), np.diff(offsets) // 2):
         for block, (coordinates, radius) in enumerate(settings.blocks(matrix.shape[1])):
             width = 4 * radius
             cells, inside = np.divmod(matrix[:, coordinates][:, : settings.grid_dims], width)
@@ -158,38 +183,51 @@ def _cell_hashes(cells: np.ndarray) -> np.ndarray:
 
 
 def _join_tile(settings: JoinSettings, tile: pa.Table) -> workers.Columns:
-    rotated = workers.list_column(tile, "rotated")[0].reshape(len(tile), -1).astype(np.float64)
+    rotated = np.frombuffer(b"".join(tile["rotated"].to_pylist()), "<i2").reshape(len(tile), -1).astype(np.float64)
     left, right = (np.flatnonzero(workers.column(tile, side)) for side in ("left", "right"))
     home, copies, ranks = workers.column(tile, "home"), workers.column(tile, "copies"), pc.rank(tile["node"]).to_numpy()
-    *earlier, (coordinates, radius) = settings.blocks(rotated.shape[1])[: tile["block"][0].as_py() + 1]
-
-    block = np.ascontiguousarray(rotated[:, coordinates])
-    squares = (block**2).sum(axis=1)
-    rows, columns = np.nonzero(squares[left, None] + squares[right] - 2 * block[left] @ block[right].T <= radius**2)
-    a, b = left[rows], right[columns]
-    once = ~home[b] | (ranks[a] < ranks[b])
-    a, b = a[once], b[once]
-    for coordinates, radius in earlier:
-        block = np.ascontiguousarray(rotated[:, coordinates])
-        squares = (block**2).sum(axis=1)
-        new = squares[a] + squares[b] - 2 * _dots(block, a, b) > radius**2
-        a, b = a[new], b[new]
-
-    units = _normalised(workers.list_column(tile, "vector")[0].reshape(len(tile), -1))
-    close = _dots(units, a, b) >= settings.threshold
-    a, b = a[close], b[close]
-    forest = Forest(ranks)
-    for start, end in zip(*runs(a)):
-        forest.link(a[start], b[start:end])
-    links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
-    linked, (tails, heads) = np.flatnonzero(links), forest.ends()
+    blocks = settings.blocks(rotated.shape[1])[: tile["block"][0].as_py() + 1]
+    *earlier, (block, radius) = ((_Points(rotated[:, coordinates]), radius) for coordinates, radius in blocks)
+    # Rounding moves each coordinate of a difference by at most 1.
+    whole, limit, slack = _Points(rotated), _UNIT * math.sqrt(max(2 - 2 * settings.threshold, 0)), math.sqrt(rotated.shape[1]) + 1
+
+    forest, links, doubts = Forest(ranks), np.zeros(len(tile), np.int64), [np.zeros((2, 0), np.int64)]
+    for some in np.array_split(left, len(left) * len(right) // _VALUES_AT_ONCE + 1):
+        a, b = block.within(some, right, radius)
+        once = ~home[b] | (ranks[a] < ranks[b])
+        a, b = a[once], b[once]
+        for points, reach in earlier:
+            new = points.squared_distances(a, b) > reach**2
+            a, b = a[new], b[new]
+        excess = np.sqrt(whole.squared_distances(a, b)) - limit
+        doubts.append(np.array([a, b])[:, np.abs(excess) <= slack])
+        a, b = a[excess < -slack], b[excess < -slack]
+        for start, end in zip(*runs(a)):
+            forest.link(a[start], b[start:end])
+        np.add.at(links, np.concatenate([a, b]), copies[np.concatenate([b, a])])
+
+    linked, (tails, heads), doubts = np.flatnonzero(links), forest.ends(), np.hstack(doubts)
     return {
-        "a": tile["node"].take(np.concatenate([tails, linked])),
-        "b": tile["node"].take(heads).to_pylist() + [None] * len(linked),
-        "links": np.concatenate([np.zeros_like(tails), links[linked]]),
+        "a": tile["node"].take(np.concatenate([doubts[0], tails, linked])),
+        "b": tile["node"].take(np.concatenate([doubts[1], heads])).to_pylist() + [None] * len(linked),
+        "links": [None] * len(doubts[0]) + [0] * len(tails) + links[linked].tolist(),
     }
 
 
+class _Points:
+    """Rows of whole numbers, whose squared distances come out exactly however they are computed."""
+
+    def __init__(self, matrix: np.ndarray) -> None:
+        self._matrix, self._squares = np.ascontiguousarray(matrix), (matrix**2).sum(axis=1)
+
+    def within(self, left: np.ndarray, right: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        rows, columns = np.nonzero(self._squares[left, None] + self._squares[right] - 2 * self._matrix[left] @ self._matrix[right].T <= radius**2)
+        return left[rows], right[columns]
+
+    def squared_distances(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self._squares[a] + self._squares[b] - 2 * _dots(self._matrix, a, b)
+
+
 def _dots(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     dots, step = np.empty(len(a)), max(_VALUES_AT_ONCE // matrix.shape[1], 1)
     for start in range(0, len(a), step):
