@@ -13,7 +13,7 @@ from kilowatch.sources import sinks, stores
 from kilowatch.sources.sheets import Sheets
 from kilowatch.sources.versions import PartedTable
 from kilowatch.streaming.folders import FolderWatch
-from kilowatch.workspace import materialize, temporary_results
+from kilowatch.workspace import materialize
 
 PART_BYTES = 2**30
 _IDENTITY = ("path", "size_bytes", "modified_at", "rules")
@@ -43,7 +43,7 @@ class LandingMirror:
         self.spark, self.landing, self.settings = spark, landing, settings or Settings.default(spark)
         self._folder, self._part_bytes = Outputs.apart_from(spark, landing, output_root).mirror, part_bytes
         self._table = PartedTable(spark, f"{self._folder}/lines", _LINE_COLUMNS, "part")
-        self._watch = FolderWatch(spark, landing, self._folder, self._step)
+        self._watch = FolderWatch(spark, landing, self._folder, lambda manifest, _: self._update(manifest))
 
     def start(self, interval: str) -> StreamingQuery:
         return self._watch.start(interval)
@@ -67,10 +67,6 @@ class LandingMirror:
     def _files_folder(self, version: int) -> str:
         return f"{self._folder}/files/slot={version % 2}"
 
-    def _step(self, manifest: DataFrame, batch_id: int) -> None:
-        with temporary_results(self.spark):
-            self._update(manifest)
-
     def _update(self, manifest: DataFrame) -> None:
         known, version = self.files(), self._table.version() + 1
         drops = self.settings.with_reading_rules(find_drops(manifest, self.settings.feeds, self.settings.naming))

@@ -14,10 +14,11 @@ from kilowatch.operators.conform import MissingColumns
 from kilowatch.operators.joins import lookup
 from kilowatch.profile import REQUIRED_COLUMNS
 from kilowatch.sources import filesystem
+from kilowatch.sources.csv_files import CANNOT_OPEN
 from kilowatch.sources.sheets import Sheets, file_facts, in_layout
 from kilowatch.sources.versions import VersionedTable
 from kilowatch.streaming.folders import FolderWatch
-from kilowatch.workspace import materialize, temporary_results
+from kilowatch.workspace import materialize
 
 log = logging.getLogger(__name__)
 _IDENTITY = ["path", "size_bytes", "modified_at", "rules"]
@@ -57,8 +58,7 @@ class RefreshStream:
     def _step(self, manifest: DataFrame, batch_id: int) -> None:
         run = self._run_for(batch_id)
         try:
-            with temporary_results(run.spark):
-                _refresh_if_changed(run, manifest)
+            _refresh_if_changed(run, manifest)
             run.publish()
             self._outcome = run.check()
         except (MissingColumns, FailedFeeds) as error:
@@ -72,14 +72,19 @@ def refresh_incrementally(run: DailyRun) -> DataFrame:
 
 
 def _refresh_if_changed(run: DailyRun, manifest: DataFrame) -> None:
-    """Each snapshot is marked with a digest of all that it was made from. The mark goes when it is replaced."""
+    """Each snapshot is marked with a digest of all that it was made from. The mark goes when it is replaced.
+
+    No mark is set while a file cannot be opened, since that may pass without any change to the listing.
+    """
     settings = run.settings
     options = F.lit(repr((settings.naming, settings.day_first_feeds, settings.strict, dict(settings.date_formats), settings.compressed)))
     hashes = (table.select(F.xxhash64(options, "*").alias("hash")) for table in (manifest, settings.feeds, settings.aliases))
     [(digest,)] = reduce(DataFrame.union, hashes).agg(F.hex(F.bit_xor("hash"))).collect()
     marks = [f"{folder}/_made_from_{digest}" for folder in (run.outputs.raw, run.outputs.standardized)]
-    if not all(filesystem.exists(run.spark, mark) for mark in marks):
-        _refresh(run, manifest)
+    if all(filesystem.exists(run.spark, mark) for mark in marks):
+        return
+    _refresh(run, manifest)
+    if run.report().where(F.col("reason") == CANNOT_OPEN).isEmpty():
         for mark in marks:
             filesystem.touch(run.spark, mark)
 

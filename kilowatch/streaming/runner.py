@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kilowatch.sources.versions import AppendedTable, VersionedTable
+from kilowatch.workspace import temporary_results
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,17 @@ class StreamHome:
         return AppendedTable(self.spark, f"{self.folder}/history")
 
     def start(self, stream: DataFrame, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call ``step`` with each micro-batch and its id. After a crash it gets the last one again."""
+        """Call ``step`` with each micro-batch and its id. After a crash it gets the last one again.
+
+        A step's intermediate results are deleted when it ends, so a stream can run for any time.
+        """
+
+        def tidy_step(batch: DataFrame, batch_id: int) -> None:
+            with temporary_results(self.spark):
+                step(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = stream.writeStream.foreachBatch(tidy_step).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
     def fold(self, stream: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.sources.filesystem import delete_folder
 
-_TEMPORARY: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_TEMPORARY: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,15 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The name of a new folder inside the shared folder."""
-    return f"{_TEMPORARY.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage. For summaries that several later steps read."""
-    if _TEMPORARY.get():
-        return stage(df)
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if (made := _TEMPORARY.get(None)) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def stage(df: DataFrame, options: Mapping[str, object] | None = None, reader: SparkSession | None = None) -> DataFrame:
@@ -47,20 +48,21 @@ def stage(df: DataFrame, options: Mapping[str, object] | None = None, reader: Sp
     ``options`` go to the writer. The result belongs to the session ``reader``, by default that of ``df``.
     """
     folder = scratch_folder(df.sparkSession, "stage")
+    _TEMPORARY.get([]).append(folder)
     df.write.options(**options or {}).parquet(folder)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
-    """All intermediate results of this block go to one new folder, which is deleted at its end.
+    """Whatever `materialize` and `stage` store during this block is deleted at its end.
 
     For steps that leave everything of use in their own outputs, above all the batches of a stream.
     """
-    folder = scratch_folder(spark, "step")
-    token = _TEMPORARY.set(folder)
+    token = _TEMPORARY.set(made := [])
     try:
         yield
     finally:
         _TEMPORARY.reset(token)
-        delete_folder(spark, folder)
+        for folder in made:
+            delete_folder(spark, folder)

@@ -2,7 +2,6 @@
 
 import os
 import time
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -143,7 +142,8 @@ def test_a_running_refresh_sees_overwritten_and_withdrawn_files_and_idles_betwee
 
 def test_a_refresh_reads_by_the_declared_formats_and_again_when_they_change(site):
     def refreshed(formats: list[str] | None) -> tuple[int, list[date]]:
-        feeds = site.spark.createDataFrame([("hn", True, formats), ("sv", False, None)], "feed string, workbook boolean, date_formats array<string>")
+        declared = [("hn", True, formats), ("sv", False, None)]
+        feeds = site.spark.createDataFrame(declared, "feed string, workbook boolean, date_formats array<string>")
         return refresh_incrementally(site.run(feeds=feeds)).first().status_code, site.ends()
 
     site.land({"hn_20240501.xlsx": drop("2024/02/09"), "sv_20240501.csv": drop("8/1/2030")})
