@@ -20,7 +20,7 @@ LINES_PER_FILE = 2_000_000
 LEAST_FILES = 12
 # A history gets fewer than the least number of files rather than files of fewer lines than this.
 _LEAST_LINES = 120
-_INDEX = "_index"
+_COMPACTED, _INDEX, _LOADED = "part-*", "_index/files", "_loaded_"
 _INDEX_COLUMNS = "file_no int, file_name string, line_count long, undated_count long, first_end date, last_end date"
 
 
@@ -39,8 +39,9 @@ class ClusteredHistory:
     def load(self, lines: DataFrame, aliases: DataFrame) -> None:
         """Standardise raw lines and add them in files of their own for each ``drop_date``.
 
-        Give each drop whole: one of a feed and date that is stored already is passed over, so a load
-        can be repeated. Further columns pass through, and are null in the lines that came without them.
+        A load takes effect whole or not at all. Give each drop whole: one of a feed and date that is
+        stored already is passed over, so a load can be repeated. Further columns pass through, and are
+        null in the lines that came without them.
         """
         arrived, known, current = standardize(lines, aliases), self._columns.latest(), self._lines.folder()
         columns = union_by_name([known, arrived.limit(0)])
@@ -48,19 +49,22 @@ class ClusteredHistory:
             self._columns.write(columns)
         if current is None:
             with self._lines.writing() as first:
-                _write_by_day(arrived, first, "overwrite")
+                self._add_load(arrived, first, 0)
             return
         drop = F.struct(*DROP_KEY).alias("drop")
-        stored = materialize(self.lines().select(drop).distinct())
-        _write_by_day(lookup(arrived.select(drop, F.struct("*").alias("line")), stored, "drop", "anti").select("line.*"), current, "append")
+        with temporary_results(self.spark):
+            stored = materialize(self.lines().select(drop).distinct().intersect(lines.select(drop).distinct()))
+            unseen = lookup(arrived.select(drop, F.struct("*").alias("line")), stored, "drop", "anti")
+            self._add_load(unseen.select("line.*"), current, len(self._loads(current)))
 
     def lines(self) -> DataFrame:
-        return self._read([self._current()])
+        current = self._current()
+        return self._read(self._loads(current) + [f"{current}/{_COMPACTED}"] * self._is_compacted(current))
 
     def files(self) -> DataFrame:
         """The index: each compacted file's ``file_no`` from 1, name, counts, ``first_end`` and ``last_end``."""
         current = self._current()
-        return self.spark.read.schema(_INDEX_COLUMNS).parquet(*(f"{current}/{name}/files" for name in filesystem.matching_names(self.spark, current, _INDEX)))
+        return self.spark.read.schema(_INDEX_COLUMNS).parquet(*[f"{current}/{_INDEX}"] * self._is_compacted(current))
 
     def lines_with_files(self) -> DataFrame:
         """The lines with the ``file_no`` of the compacted file that holds them, null for those loaded since."""
@@ -83,7 +87,7 @@ class ClusteredHistory:
         with temporary_results(self.spark), self._lines.writing() as folder:
             runs, total = in_even_runs(lines, STANDARD_END, file_count, F.xxhash64(source["file_path"], source["row_index"]), DROP_KEY)
             runs.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
-            index = sinks.write_snapshot(_index_of(self._read([folder])), f"{folder}/{_INDEX}/files")
+            index = sinks.write_snapshot(_index_of(self._read([folder])), f"{folder}/{_INDEX}")
             if (written := index.agg(F.sum("line_count")).first()[0] or 0) != total:
                 raise RuntimeError(f"{folder} holds {written} lines instead of {total}, and is not used")
         return index
@@ -93,7 +97,7 @@ class ClusteredHistory:
         as_of, current, index = resolve_as_of(as_of), self._current(), self.files()
         is_skipped = F.coalesce(F.col("first_end") > as_of, F.lit(True))
         names = [row.file_name for row in index.where(~is_skipped).select("file_name").collect()]
-        opened = self._read([f"{current}/{name}" for name in names + filesystem.matching_names(self.spark, current, "*=*")])
+        opened = self._read([f"{current}/{name}" for name in names] + self._loads(current))
         skipped = index.where(is_skipped).agg(*(F.sum(name).alias(name) for name in ("line_count", "undated_count"))).first().asDict()
         verdict = check_lines(opened, output_root, as_of, run_id)
         return verdict.withColumns({name: F.col(name) + (count or 0) for name, count in skipped.items()} | {"lines_read": F.col("line_count")})
@@ -103,24 +107,34 @@ class ClusteredHistory:
             raise FileNotFoundError(f"{self.folder} holds no history")
         return folder
 
+    def _is_compacted(self, current: str) -> bool:
+        return filesystem.exists(self.spark, f"{current}/{_INDEX}")
+
+    def _loads(self, current: str) -> list[str]:
+        """The folders of the loads that have taken effect since the last compaction."""
+        return [f"{current}/load={mark.removeprefix(_LOADED)}" for mark in filesystem.matching_names(self.spark, current, f"{_LOADED}*")]
+
+    def _add_load(self, lines: DataFrame, current: str, number: int) -> None:
+        """The folders are named after a copy of the day, so that the files have all columns, as compacted ones do."""
+        day = "day"
+        while day in map(str.lower, lines.columns):
+            day += "_"
+        with filesystem.listing_per_core(self.spark):
+            sinks.write_snapshot(lines.hint("rebalance", "drop_date").withColumn(day, F.col("drop_date")), f"{current}/load={number}", [day])
+        filesystem.touch(self.spark, f"{current}/{_LOADED}{number}")
+
     def _read(self, paths: list[str]) -> DataFrame:
         with filesystem.listing_per_core(self.spark):
             return self.spark.read.schema(self._columns.latest().schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def _write_by_day(lines: DataFrame, folder: str, mode: str) -> None:
-    """The folders are named after a copy of the day, so that the files have all columns, as compacted ones do."""
-    day = "day"
-    while day in map(str.lower, lines.columns):
-        day += "_"
-    writer = lines.hint("rebalance", "drop_date").withColumn(day, F.col("drop_date")).write.partitionBy(day)
-    writer.mode(mode).option("partitionOverwriteMode", "static").parquet(folder)
-
-
 def _index_of(lines: DataFrame) -> DataFrame:
     end = F.col(STANDARD_END)
     files = lines.groupBy(lines.metadataColumn("_metadata")["file_name"].alias("file_name")).agg(
-        F.count("*").alias("line_count"), F.count_if(end.isNull()).alias("undated_count"), F.min(end).alias("first_end"), F.max(end).alias("last_end")
+        F.count("*").alias("line_count"),
+        F.count_if(end.isNull()).alias("undated_count"),
+        F.min(end).alias("first_end"),
+        F.max(end).alias("last_end"),
     )
     # A file's name starts with the number of the task that wrote it.
     task = F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int")

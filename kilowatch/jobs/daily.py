@@ -75,16 +75,20 @@ class DailyRun:
         outcomes = intake.outcomes()
         report = outcomes.join(counts, "path", "left").select(*outcomes.columns, *counts.columns[1:]).fillna(0)
         announce_failures(sinks.write_snapshot(report, self._report_folder), self._report_folder, self.settings.strict)
-        return self._replace(intake.sheets.table(ensure), self.outputs.raw, [f"_run_{self.run_id}@{uuid.uuid4().hex}"])
+        raw = sinks.write_snapshot(intake.sheets.table(ensure), self.outputs.raw)
+        return self._marked(raw, self.outputs.raw, [f"_run_{self.run_id}@{uuid.uuid4().hex}"])
 
     def write_standardized(self) -> DataFrame:
-        """Replace the standardised snapshot. If the raw one has no end dates, neither has this, and its check fails."""
-        raw = sinks.read_snapshot(self.spark, self.outputs.raw)
+        """Replace the standardised snapshot, each file in order of end date.
+
+        If the raw one has no end dates, neither has this, and its check fails.
+        """
+        raw, folder, aliases = sinks.read_snapshot(self.spark, self.outputs.raw), self.outputs.standardized, self.settings.aliases
         if "fin_tarifa" in map(str.lower, raw.columns):
-            table = standardize(raw, self.settings.aliases)
+            table = sinks.write_ordered(standardize(raw, aliases), folder, STANDARD_END)
         else:
-            table = standardize(raw.withColumn("fin_tarifa", F.lit("")), self.settings.aliases).drop(STANDARD_END)
-        return self._replace(table, self.outputs.standardized, self._marks(self.outputs.raw))
+            table = sinks.write_snapshot(standardize(raw.withColumn("fin_tarifa", F.lit("")), aliases).drop(STANDARD_END), folder)
+        return self._marked(table, folder, self._marks(self.outputs.raw))
 
     def publish(self) -> DataFrame:
         return register_table(self.spark, self.settings.table, self.outputs.standardized)
@@ -96,9 +100,8 @@ class DailyRun:
         """One row per configured feed: its outcome, file, reason for failing and line counts."""
         return sinks.read_snapshot(self.spark, self._report_folder)
 
-    def _replace(self, df: DataFrame, folder: str, marks: list[str]) -> DataFrame:
+    def _marked(self, stored: DataFrame, folder: str, marks: list[str]) -> DataFrame:
         # A mark names one write of the raw snapshot. It lies inside, so it goes when any run replaces that.
-        stored = sinks.write_snapshot(df, folder)
         for mark in marks:
             filesystem.touch(self.spark, f"{folder}/{mark}")
         return stored

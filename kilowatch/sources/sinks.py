@@ -22,6 +22,7 @@ _CSV_OPTIONS = {
 }
 # A CSV file with line breaks in its cells is read by one task, so its size is bounded.
 _LINES_PER_CSV = 1_000_000
+_LINES_PER_PAGE = 1_000
 
 
 def in_ranges(df: DataFrame, *order: str) -> DataFrame:
@@ -36,6 +37,16 @@ def write_snapshot(df: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def write_ordered(df: DataFrame, folder: str, column: str) -> DataFrame:
+    """Like `write_snapshot`, with each file in order of ``column`` and in small pages. Nothing is shuffled.
+
+    Parquet notes each page's least and greatest value, so a filter on that column reads little more than it keeps.
+    """
+    writer = df.sortWithinPartitions(F.asc_nulls_last(column)).write.mode("overwrite")
+    writer.option("parquet.page.row.count.limit", _LINES_PER_PAGE).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """A Parquet table, with the schema found in its files."""
     return spark.read.parquet(folder)

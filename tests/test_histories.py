@@ -85,14 +85,24 @@ def test_a_check_scans_its_lines_once(spark, tmp_path):
             seen.add(len(batch))
             yield batch
 
-    rates = standardize(raw_lines(spark, 9000), load_aliases(spark))
-    verdict = check_lines(rates.withColumnRenamed("a.b", "b").mapInArrow(counting, rates.withColumnRenamed("a.b", "b").schema), str(tmp_path), JUNE, "run")
+    rates = standardize(raw_lines(spark, 9000).drop("a.b"), load_aliases(spark))
+    verdict = check_lines(rates.mapInArrow(counting, rates.schema), str(tmp_path), JUNE, "run")
     expected = freshness.verdict(rates, STANDARD_END, JUNE)
     assert_same_rows(verdict.select(*expected.columns, "result_count"), [(*expected.first(), 1000)])
     assert sinks.read_csv(spark, f"{tmp_path}/exports/run_id=run", rates.schema).count() == expected.first().expired_count
     assert seen.value == 9000
 
 
+def rows_scanned(query) -> int:
+    query.collect()
+    return query._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_filter_on_the_end_date_skips_most_of_the_published_snapshot(site):
+    site.land({"hn_20240501.csv": drop(*(f"1/1/{2024 + number % 100}" for number in range(20_000)))}).run().execute()
+    assert 200 <= rows_scanned(freshness.expired(site.spark.table(site.settings.table), STANDARD_END, JUNE)) <= 1000
+
+
 def assert_even_and_ordered(lines) -> None:
     files = defaultdict(list)
     for number, end in rows_of(lines.select("file_no", STANDARD_END)):
@@ -111,18 +121,18 @@ def test_compaction_keeps_every_line_in_even_ordered_files(spark, hostile_spark,
     assert_even_and_ordered(lines)
 
 
-def test_checks_skip_most_of_a_compacted_history_and_still_count_all_of_it(spark, tmp_path):
+def test_checks_skip_most_of_a_compacted_history_and_still_count_all_of_it(spark, tmp_path, monkeypatch):
     history, aliases, as_of = ClusteredHistory(spark, f"{tmp_path}/history"), load_aliases(spark), date(2024, 1, 20)
     history.load(raw_lines(spark, 18_000), aliases)
     assert history.check(str(tmp_path), as_of).first().lines_read == 18_000
     history.compact()
     assert_even_and_ordered(history.lines_with_files())
 
-    filtered = freshness.expired(history.lines(), STANDARD_END, as_of)
-    filtered.collect()
-    scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 1800
+    assert 0 < rows_scanned(freshness.expired(history.lines(), STANDARD_END, as_of)) < 1800
 
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(compact.filesystem, "touch", lambda *_: 1 / 0)
+        history.load(raw_lines(spark, 50, first_day=5), aliases)
     for _ in range(2):
         history.load(raw_lines(spark, 90, first_day=5).withColumn("moneda", F.lit("HNL")), aliases)
     assert history.lines().where("moneda = 'HNL' AND `a.b` = 'x'").count() == 90
