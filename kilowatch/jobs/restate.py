@@ -1,34 +1,37 @@
 """A standardised history whose supplier codes follow the dictionary without a rebuild."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilowatch.operators.conform import standardize, with_short_name
 from kilowatch.operators.joins import lookup
 from kilowatch.operators.tariffs import DROP_KEY
-from kilowatch.profile import SHORT_NAME, STANDARD_NAMES
+from kilowatch.profile import SHORT_NAME, STANDARD_NAMES, UNKNOWN_SUPPLIER
 from kilowatch.sources import filesystem, sinks
 from kilowatch.sources.versions import PartedTable
 from kilowatch.workspace import materialize
 
-_SPELLING = STANDARD_NAMES["proveedor"]
-_PARTS = 64
+PART_LINES = 5_000_000
+_SPELLING, _PART = STANDARD_NAMES["proveedor"], "_part"
+# However small a new history is, its known spellings are dealt over so many parts, and the others over an eighth as many.
+_LEAST_PARTS, _UNKNOWN_SHARE = 512, 8
 _LOG_SCHEMA = "line_id bigint, feed string, drop_date date, spelling string, old_code string, new_code string, version int"
 
 
 class CodedHistory:
     """The history that `create` stored in ``folder``, with a log of every code that changed since.
 
-    Its parts are groups of feeds, because a spelling is mostly one feed's: changing its entry
-    rewrites one part, where parts by date would all be rewritten.
+    Each load is cut into parts by spelling, of about ``part_lines`` lines at most, because a changed
+    entry changes all lines of its spelling and no others. Spellings without a code, which are the
+    likeliest to change, are kept apart from the rest, and so is any that fills a part by itself.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self._log = spark, f"{folder}/log"
-        self._table = PartedTable(spark, folder, sinks.read_snapshot(spark, f"{folder}/columns").schema, "part")
+    def __init__(self, spark: SparkSession, folder: str, part_lines: int = PART_LINES):
+        self.spark, self._log, self._part_lines = spark, f"{folder}/log", part_lines
+        self._table = PartedTable(spark, folder, sinks.read_snapshot(spark, f"{folder}/columns").schema.add(_PART, "integer"), "part")
 
     @classmethod
-    def create(cls, lines: DataFrame, aliases: DataFrame, folder: str) -> "CodedHistory":
+    def create(cls, lines: DataFrame, aliases: DataFrame, folder: str, part_lines: int = PART_LINES) -> "CodedHistory":
         """Standardise raw lines into a folder that holds no complete history yet."""
         spark = lines.sparkSession
         if filesystem.exists(spark, f"{folder}/index") and cls(spark, folder)._table.version() >= 0:
@@ -36,12 +39,13 @@ class CodedHistory:
         standardized = standardize(lines, aliases)
         sinks.write_snapshot(standardized.limit(0), f"{folder}/columns")
         filesystem.make_folder(spark, f"{folder}/log")
-        history = cls(spark, folder)
-        history._table.replace(standardized, _part(), _parts(lines), 0)
+        history = cls(spark, folder, part_lines)
+        placed = history._in_new_parts(standardized, _LEAST_PARTS)
+        history._table.replace(placed, F.col(_PART), _parts(placed), 0)
         return history
 
     def lines(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop(_PART)
 
     def log(self) -> DataFrame:
         """One row per line and update, numbered by ``version``, with the ``old_code`` and the ``new_code``."""
@@ -50,18 +54,21 @@ class CodedHistory:
     def load(self, lines: DataFrame, aliases: DataFrame) -> None:
         """Add the drops of these raw lines, each in place of a stored drop of the same feed and date.
 
-        The stored lines are restated first, so that one dictionary holds for all. Only the parts of
-        the drops' feeds are rewritten, and loading the same lines again doubles none.
+        The stored lines are restated first, so that one dictionary holds for all. The new lines go into
+        new parts. Only parts with a replaced drop are rewritten, and loading the same lines again doubles none.
         """
         self.restate(aliases)
-        touched, version = _parts(lines), self._table.version() + 1
-        if not touched:
+        placed, version = self._in_new_parts(standardize(lines, aliases), 1), self._table.version() + 1
+        if not (added := _parts(placed)):
             return
         # An interrupted update may have left a log under this number, which must not take effect now.
         sinks.write_snapshot(self.log().drop("version").limit(0), f"{self._log}/version={version}")
         drop = F.struct(*DROP_KEY).alias("drop")
-        others = lookup(self._table.read(touched).select("*", drop), materialize(lines.select(drop).distinct()), "drop", "anti")
-        self._table.replace(others.drop("drop").unionByName(standardize(lines, aliases)), _part(), touched, version)
+        replaced = materialize(lines.select(drop).distinct())
+        touched = _parts(lookup(self._table.read().select(_PART, drop), replaced, "drop", "semi"))
+        others = lookup(self._table.read(touched).select("*", drop), replaced, "drop", "anti").drop("drop")
+        left = _parts(others)
+        self._table.replace(others.unionByName(placed), F.col(_PART), left | added, version, emptied=touched - left)
 
     def restate(self, aliases: DataFrame) -> None:
         """Give every line the code that this dictionary gives it. Parts in which none changes stay as they are.
@@ -70,17 +77,33 @@ class CodedHistory:
         an update that is interrupted has changed nothing, and one that is repeated finds nothing to do.
         """
         version = self._table.version() + 1
-        codes = self.lines().select("line_id", "feed", "drop_date", F.col(_SPELLING).alias("spelling"), F.col(SHORT_NAME).alias("old_code"))
+        codes = self._table.read().select(_PART, "line_id", *DROP_KEY, F.col(_SPELLING).alias("spelling"), F.col(SHORT_NAME).alias("old_code"))
         changes = with_short_name(codes, aliases, "spelling", "new_code").where(F.col("old_code") != F.col("new_code"))
         if changes.isEmpty():
             return
         touched = _parts(sinks.write_snapshot(changes, f"{self._log}/version={version}"))
-        self._table.replace(with_short_name(self._table.read(touched), aliases, _SPELLING, SHORT_NAME), _part(), touched, version)
-
-
-def _part() -> Column:
-    return F.pmod(F.xxhash64("feed"), F.lit(_PARTS)).cast("int")
+        self._table.replace(with_short_name(self._table.read(touched), aliases, _SPELLING, SHORT_NAME), F.col(_PART), touched, version)
+
+    def _in_new_parts(self, lines: DataFrame, least_parts: int) -> DataFrame:
+        """Add each line's part, numbered after all that are stored."""
+        spelling = F.xxhash64(_SPELLING).alias("_spelling")
+        counts = materialize(lines.groupBy(spelling, (F.col(SHORT_NAME) == UNKNOWN_SUPPLIER).alias("unknown")).count())
+        is_large = F.col("count") > self._part_lines
+        totals = dict(counts.where(~is_large).groupBy("unknown").sum("count").collect())
+        first = max(self._table.parts(), default=-1) + 1
+        for_known = max(totals.get(False, 0) // self._part_lines + 1, least_parts)
+        for_unknown = max(totals.get(True, 0) // self._part_lines + 1, least_parts // _UNKNOWN_SHARE)
+
+        shared = F.when(F.col("unknown"), for_known + F.pmod("_spelling", F.lit(for_unknown))).otherwise(F.pmod("_spelling", F.lit(for_known)))
+        ways = F.ceil(F.col("count") / self._part_lines)
+        # One task numbers the large spellings, of which there are fewer than parts.
+        own = for_known + for_unknown + F.sum(ways).over(Window.orderBy("_spelling")) - ways
+        small = counts.where(~is_large).select("_spelling", shared.alias("_start"), ways.alias("_parts"))
+        large = counts.where(is_large).select("_spelling", own, ways)
+        part = first + F.col("_start") + F.pmod(F.xxhash64("line_id"), F.col("_parts"))
+        placed = lookup(lines.select("*", spelling), materialize(small.union(large)), "_spelling", sizes=counts)
+        return placed.withColumn(_PART, part.cast("int")).drop("_spelling", "_start", "_parts")
 
 
 def _parts(rows: DataFrame) -> set[int]:
-    return {row[0] for row in rows.select(_part()).distinct().collect()}
+    return {row[0] for row in rows.select(_PART).distinct().collect()}

@@ -5,6 +5,7 @@ batch id as the version thus applies every batch exactly once. No step's work gr
 of steps before it.
 """
 
+import json
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -98,6 +99,9 @@ class PartedTable:
         """The number of the last step that took effect, or -1."""
         return max(self._index.versions(), default=-1)
 
+    def parts(self) -> set[int]:
+        return set(self._slots(None))
+
     def read(self, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows of these parts, by default of all, as they were before a version."""
         return self._read(self._slots(before), parts)
@@ -116,7 +120,7 @@ class PartedTable:
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self._part_name, "slot").parquet(f"{self.folder}/rows")
         slots = slots | {number: int(number in second) for number in parts}
-        entries = F.lit([list(entry) for entry in slots.items()]).cast("array<array<int>>")
+        entries = F.from_json(F.lit(json.dumps(list(slots.items()))), "array<array<int>>")
         self._index.write(self.spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry")), version)
 
     def _slots(self, before: int | None) -> dict[int, int]:

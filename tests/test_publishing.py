@@ -129,6 +129,15 @@ def test_loading_adds_or_replaces_drops_and_revives_no_interrupted_update(spark,
     assert stored_files(tmp_path) == loaded
 
 
+def test_parts_are_bounded_and_a_new_drop_rewrites_none(spark, tmp_path):
+    lines, aliases = lines_from(spark, [("hn", 1, [OPEN] * 1000), ("bo", 1, [OPEN] * 50)]), dictionary(spark, hn="H")
+    history = CodedHistory.create(lines, aliases, str(tmp_path), part_lines=100)
+    sizes = [row["count"] for row in spark.read.parquet(f"{tmp_path}/rows").groupBy("part").count().collect()]
+    assert len(sizes) == 11 and max(sizes) < 150
+    history.load(lines_from(spark, [("hn", 2, [OPEN]), ("bo", 2, [OPEN])]), aliases)
+    assert history.lines().count() == 1052 and not list(tmp_path.glob("rows/*/slot=1"))
+
+
 def test_both_jobs_run_from_the_command_line(spark, tmp_path, capsys):
     lines, old, new, history = (str(tmp_path / name) for name in ("lines", "old", "new", "history"))
     lines_from(spark, [("bo", 1, [OPEN]), ("bo", 2, [None])]).write.parquet(lines)
