@@ -1,6 +1,7 @@
 """The folder into which senders upload their files."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,26 @@ _BZIP2_RATIO = 16
 _WHOLE, _CHUNKED, _TEXT_SOURCE, _WORKBOOK, _WORDY_WORKBOOK = "whole", "chunked", "text source", "workbook", "wordy workbook"
 
 
+class _SortedFiles:
+    """Files with the ``kind`` of reading that each gets, and the number of tasks that each kind needs."""
+
+    def __init__(self, files: DataFrame, task_bytes: int):
+        self._files, self._task_bytes = materialize(files), task_bytes
+        loads = self._files.groupBy("kind").agg(F.count("*"), F.sum("size_bytes")).collect()
+        self.kinds = {kind: (count, size or 0) for kind, count, size in loads}
+
+    def of(self, kind: str) -> DataFrame:
+        return self._files.where(F.col("kind") == kind)
+
+    def dealt(self, kind: str) -> DataFrame:
+        return self.of(kind).repartition(self.tasks(kind), "path")
+
+    def tasks(self, kind: str) -> int:
+        count, size = self.kinds.get(kind, (1, 0))
+        cores = self._files.sparkSession.sparkContext.defaultParallelism
+        return max(min(count, cores), count // _FILES_PER_TASK, size // self._task_bytes + 1)
+
+
 class LandingFolder:
     """All files under ``root``, whatever their names, as listed when this object is made or in a given ``manifest``.
 
@@ -68,29 +89,27 @@ class LandingFolder:
         read by its ``wanted.date_formats`` first, if there is such a column.
         """
         declared = [name for name in wanted.columns if name == DATE_FORMATS]
-        files = materialize(self._with_kinds(wanted.select("path", *declared).distinct().join(self._manifest, "path", "left")))
-        loads = {kind: load for kind, *load in files.groupBy("kind").agg(F.count("*"), F.sum("size_bytes")).collect()}
-
-        def of(kind: str) -> DataFrame:
-            return files.where(F.col("kind") == kind)
-
-        def dealt(rows: DataFrame, kind: str, *keys: str) -> DataFrame:
-            count, total = loads.get(kind, (1, 0))
-            tasks = max(min(count, self.spark.sparkContext.defaultParallelism), count // _FILES_PER_TASK, (total or 0) // self._split_bytes)
-            return rows.repartition(tasks, "path", *keys)
+        listed = wanted.select("path", *declared).distinct().join(self._manifest, "path", "left")
+        files = _SortedFiles(self._with_kinds(listed), self._split_bytes)
+        pieces, books = self._csv_pieces(files), self._decoded_workbooks(files, declared)
+        return union_by_name([
+            sheets.csv_rows(union_by_name(pieces)) if pieces else None,
+            sheets.workbook_rows(union_by_name(books), read_date) if books else None,
+        ])
 
+    def _csv_pieces(self, files: _SortedFiles) -> list[DataFrame]:
         def streamed(rows: DataFrame, kind: str) -> DataFrame:
             last = F.when(F.col("ending").isNull(), F.floor(F.col("size_bytes") / self._split_bytes)).otherwise(0)
-            blocks = dealt(rows.withColumn("block", F.explode(F.sequence(F.lit(0), last))), kind, "block")
+            blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0), last))).repartition(files.tasks(kind), "path", "block")
             return csv_files.store_chunks(stores.read_chunks(blocks, self.root, self._split_bytes), self.spark)
 
         pieces, chunks = [], []
-        if _WHOLE in loads or not loads:
-            pieces.append(csv_files.whole_files(self._access.read_files(dealt(of(_WHOLE), _WHOLE), self.root)))
-        if _CHUNKED in loads:
-            chunks.append(streamed(of(_CHUNKED), _CHUNKED))
-        if _TEXT_SOURCE in loads:
-            shared, left = self._through_text_source(of(_TEXT_SOURCE))
+        if _WHOLE in files.kinds or not files.kinds:
+            pieces.append(csv_files.whole_files(self._access.read_files(files.dealt(_WHOLE), self.root)))
+        if _CHUNKED in files.kinds:
+            chunks.append(streamed(files.of(_CHUNKED), _CHUNKED))
+        if _TEXT_SOURCE in files.kinds:
+            shared, left = self._through_text_source(files.of(_TEXT_SOURCE))
             chunks += shared
             if not self._store.is_reachable:
                 pieces.append(csv_files.whole_files(left.withColumn("content", F.lit(None).cast("binary"))))
@@ -98,18 +117,17 @@ class LandingFolder:
                 chunks.append(streamed(left, _TEXT_SOURCE))
         if chunks:
             pieces.append(csv_files.split_files(union_by_name(chunks)))
+        return pieces
 
+    def _decoded_workbooks(self, files: _SortedFiles, carry: list[str]) -> list[DataFrame]:
         books = []
-        if _WORKBOOK in loads:
-            contents = self._access.read_files(dealt(of(_WORKBOOK), _WORKBOOK), self.root)
-            probed = self._store.is_reachable
-            books.append(decode_workbooks(contents, carry=declared) if probed else shared_strings.decode_any(contents, self._string_bytes, carry=declared))
-        if _WORDY_WORKBOOK in loads:
-            books.append(shared_strings.decode_by_join(dealt(of(_WORDY_WORKBOOK), _WORDY_WORKBOOK), carry=declared, store=self._store))
-        return union_by_name([
-            sheets.csv_rows(union_by_name(pieces)) if pieces else None,
-            sheets.workbook_rows(union_by_name(books), read_date) if books else None,
-        ])
+        if _WORKBOOK in files.kinds:
+            # Where only Hadoop can open a file, its string table has not been measured yet.
+            decode = decode_workbooks if self._store.is_reachable else partial(shared_strings.decode_any, resident_bytes=self._string_bytes)
+            books.append(decode(self._access.read_files(files.dealt(_WORKBOOK), self.root), carry=carry))
+        if _WORDY_WORKBOOK in files.kinds:
+            books.append(shared_strings.decode_by_join(files.dealt(_WORDY_WORKBOOK), carry=carry, store=self._store))
+        return books
 
     def _with_kinds(self, files: DataFrame) -> DataFrame:
         """Add the ``ending`` of a compressed file, and the ``kind`` of reading that each file gets."""

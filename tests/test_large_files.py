@@ -150,7 +150,8 @@ def test_joined_strings_give_the_same_cells_and_problems(spark):
         "empty.xlsx": b"",
         "text.xlsx": b"not a workbook",
     })
-    joined, held = (sheets.Sheets.staged(sheets.workbook_rows(chunks), sheets.BY_POSITION) for chunks in (shared_strings.decode_any(files, 10), decode_workbooks(files)))
+    decoded = shared_strings.decode_any(files, 10), decode_workbooks(files)
+    joined, held = (sheets.Sheets.staged(sheets.workbook_rows(chunks), sheets.BY_POSITION) for chunks in decoded)
     assert 2000 < held.lines.count() < 3000
     assert_same_rows(joined.lines, rows_of(held.lines))
     outcomes = [read.files.select("path", F.coalesce(F.substring_index("problem", ":", 1), F.to_json("header"))) for read in (joined, held)]
