@@ -73,7 +73,8 @@ class KneserNey:
         """The ``cost`` of each distinct ``code``'s last byte, given the bytes before it."""
         shard = F.col("code").bitwiseAND(_suffix_mask(3) - 255).alias("shard")
         higher = self.estimates.where(F.col("size") > _SHARED_ORDERS).select(shard, "*")
-        return workers.map_cogroups(grams.select(shard, "code"), higher, "shard", partial(_costs, self.order, self.low_orders), "code long, cost int")
+        compute = partial(_costs, self.order, self.low_orders)
+        return workers.map_cogroups(grams.select(shard, "code"), higher, "shard", compute, "code long, cost int")
 
     def with_perplexity(self, rows: DataFrame, measure: Callable[[pa.RecordBatch], dict] | None = None, measures: str = "") -> DataFrame:
         """A stored table of the rows, with their ``perplexity`` per byte in place of their binary ``text``.
@@ -88,7 +89,8 @@ class KneserNey:
             asked = scored.select("_row", F.inline("_rare"))
             if not asked.isEmpty():
                 answered = lookup(asked, scratch.stage(self.costs(asked.select("code").distinct())), "code")
-                scored = scored.drop("_rare").join(answered.groupBy("_row").agg(F.sum(F.col("times") * F.col("cost")).alias("_rare")), "_row", "left")
+                rare_costs = answered.groupBy("_row").agg(F.sum(F.col("times") * F.col("cost")).alias("_rare"))
+                scored = scored.drop("_rare").join(rare_costs, "_row", "left")
                 cost += F.coalesce("_rare", F.lit(0))
             perplexity = F.pow(2.0, cost / _STEPS_PER_BIT / F.col("_length"))
             return stage(scored.withColumn("perplexity", perplexity).drop("_row", "_length", "_cost", "_rare"))
@@ -140,7 +142,8 @@ def train_kneser_ney(
         discounts = F.lit([list(_discounts([seen.get((at, count), 0) for count in (1, 2, 3, 4)])) for at in range(folds * order)])
         discount = discounts[table][F.least("count", F.lit(3)).cast("int") - 1]
         total, spared = (F.sum(part).over(Window.partitionBy("size", F.shiftright("code", 8))) for part in ("count", discount))
-        estimates = stage(counts.select("size", "code", ((F.col("count") - discount) / total).alias("discounted"), (spared / total).alias("backoff")))
+        discounted = (F.col("count") - discount) / total
+        estimates = stage(counts.select("size", "code", discounted.alias("discounted"), (spared / total).alias("backoff")))
 
         low_orders = _hash_arrays(estimates.where(F.col("size") <= _SHARED_ORDERS).toArrow(), range(1, min(order, _SHARED_ORDERS) + 1))
         model = KneserNey(order, folds, estimates, context.broadcast(low_orders))
@@ -194,7 +197,8 @@ def _score(order: int, folds: int, frequent: Broadcast, measure: Callable | None
     starts, ends = runs(owners[rare], grams[rare])
     asked = pa.StructArray.from_arrays([grams[rare[starts]].view(np.int64), ends - starts], ["code", "times"])
     by_text = workers.lists(asked, offsets_of(np.bincount(owners[rare[starts]], minlength=len(rows))))
-    return (measure(rows) if measure else {}) | {"_length": lengths, "_cost": np.bincount(owners, costs, len(rows)).astype(np.int64), "_rare": by_text}
+    known = np.bincount(owners, costs, len(rows)).astype(np.int64)
+    return (measure(rows) if measure else {}) | {"_length": lengths, "_cost": known, "_rare": by_text}
 
 
 def _count(order: int, folds: int, choose: Callable | None, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:

@@ -157,7 +157,8 @@ def _labels(index: _Templates, phrases: list[tuple], notices: list[tuple]) -> li
     for label, template, word, containment in notices:
         reach = 2 * index.strides[template]
         around = notices[bisect_left(starts, word - reach) : bisect_left(starts, word + reach)]
-        if label not in labels and not any(share > containment and name != label and index.resemble(template, other) for name, other, _, share in around):
+        rivals = (other for name, other, _, share in around if share > containment and name != label)
+        if label not in labels and not any(index.resemble(template, other) for other in rivals):
             labels.add(label)
     return sorted(labels - {RESERVED} or labels)
 

@@ -148,7 +148,8 @@ def _wanted_within(cells: DataFrame, name: str, outer: str, exponent: float) ->
     # The level if just the values that run out before this one are taken whole. The highest of these is the true one.
     siblings = Window.partitionBy(outer)
     so_far = siblings.orderBy(F.try_divide(available, share), name)
-    level = F.try_divide(F.col("budget") - F.sum(available).over(so_far) + available, F.sum(share).over(siblings) - F.sum(share).over(so_far) + share)
+    left_over = F.col("budget") - F.sum(available).over(so_far) + available
+    level = F.try_divide(left_over, F.sum(share).over(siblings) - F.sum(share).over(so_far) + share)
     due = F.least(available, F.max("level").over(siblings) * share)
     return materialize(margin.withColumn("level", level).select(name, due.alias(f"wanted_{name}")))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import named
-from kilowatch.llm import signals, workers
+from kilowatch.llm import signals
 from kilowatch.llm.documents import text_bytes
 from kilowatch.llm.kneser_ney import KneserNey, train_kneser_ney
 from kilowatch.llm.words import WHITESPACE, split_words

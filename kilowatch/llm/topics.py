@@ -94,7 +94,8 @@ def _describe(rows: pa.RecordBatch) -> workers.Columns:
     entries = np.empty(len(starts), _TERM)
     entries["term"], entries["weight"] = pairs[starts] % _TERMS, 1 + np.log(ends - starts)
     offsets = offsets_of(np.bincount(pairs[starts] // _TERMS, minlength=len(rows))) * _TERM.itemsize
-    return {"n_tokens": words.counts, "terms": pa.Array.from_buffers(pa.large_binary(), len(rows), [None, *map(pa.py_buffer, (offsets, entries.tobytes()))])}
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())]
+    return {"n_tokens": words.counts, "terms": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)}
 
 
 def _learn(terms: DataFrame, clustering: Clustering) -> _Model:

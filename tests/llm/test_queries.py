@@ -54,14 +54,16 @@ def test_the_trigram_model_beats_the_plain_unigram_one_on_held_out_texts(spark,
 
 def test_held_out_labels_are_predicted(spark, sample_dir, texts):
     scores = queries.pairwise_quality(spark, sample_dir)
-    assert_same_rows(scores.selectExpr("doc_id", "held_out", "predicted = int(score >= 0.3)"), [(at, zlib.crc32(b"%d" % at) % 5 == 0, True) for at in texts])
+    expected = [(doc_id, zlib.crc32(b"%d" % doc_id) % 5 == 0, True) for doc_id in texts]
+    assert_same_rows(scores.selectExpr("doc_id", "held_out", "predicted = int(score >= 0.3)"), expected)
     judged = scores.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
     assert judged.where("held_out").agg(F.avg(F.expr("int(predicted = quality)"))).first()[0] >= 0.95
 
 
 def test_encoding_is_that_of_tiktoken_and_decoding_gives_the_texts_back(spark, sample_dir, texts):
     ranks = parse_ranks(bpe.Tokenizer.load(spark).rank_file)
-    encoded = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary_batch(list(texts.values()))
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = map(encoding.encode_ordinary, texts.values())
     expected = [(doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)) for (doc_id, text), ids in zip(texts.items(), encoded)]
     assert_same_rows(queries.bpe_round_trip(spark, sample_dir), expected)
 
