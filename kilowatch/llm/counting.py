@@ -4,6 +4,9 @@ The corpus is stored once, as compressed chunks. Each chunk adds up its own keys
 sorted, to the buckets that own their hash ranges. A bucket adds up what it got and answers each
 chunk with bare totals in the order asked. So a key travels once per chunk however frequent it is,
 and the number of buckets grows with the corpus, which bounds what any task holds.
+
+A large corpus has `routing` relays in between. Each adds up the keys of a few senders, asks on as if
+it were one chunk, and shares out the answers. So even a key that every chunk has overfills no bucket.
 """
 
 import math
@@ -19,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kilowatch.llm import workers
-from kilowatch.llm.arrays import bucket_of, distinct, offsets_of, runs
+from kilowatch.llm.arrays import distinct, offsets_of, runs
+from kilowatch.llm.routing import Level
 from kilowatch.llm.scratch import Scratch
 from kilowatch.operators.joins import shuffle_partitions
 
 BUCKET_BYTES = 4 * 2**20
+_MOST_FAN_OUT = 512
+_QUESTIONS, _ANSWERS = "bucket int, chunk long, gaps binary, counts binary", "chunk long, bucket int, totals binary, keys long, total long"
 
 KeyCounts = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -54,10 +60,8 @@ class Corpus:
         The answers are meant for `map_counted`. Their columns ``keys`` and ``total`` add up to the
         number of keys with a count above zero, and to the sum of all counts.
         """
-        ask = partial(_ask, self.row_schema, key_counts, self.buckets)
-        asked = workers.map_batches(self.chunks, ask, "bucket int, chunk long, gaps binary, counts binary")
-        schema = "chunk long, bucket int, totals binary, keys long, total long"
-        return self.scratch.stage(workers.map_groups(asked, ["bucket"], _answer, schema))
+        level = Level.first(self.buckets, _MOST_FAN_OUT)
+        return _answered(workers.map_batches(self.chunks, partial(_ask, self.row_schema, key_counts, level), _QUESTIONS), level, self.scratch)
 
     def map_counted(
         self,
@@ -78,37 +82,66 @@ def _pack(schema: pa.Schema, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
         yield {"chunk": [partition << 32 | number], "rows": [len(piece)], "size": [piece.nbytes], "packed": [packed]}
 
 
-def _ask(
-    schema: pa.Schema, key_counts: KeyCounts, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[workers.Columns]:
+def _answered(asked: DataFrame, level: Level, scratch: Scratch) -> DataFrame:
+    if level.is_last:
+        return scratch.stage(workers.map_groups(asked, ["bucket"], _answer, _ANSWERS))
+    with Scratch(asked.sparkSession, "relays") as own:
+        asked = own.stage(asked.withColumn("relay", level.relay("bucket", F.col("chunk"))))
+        answers = _answered(workers.map_groups(asked, ["relay"], partial(_ask_on, level.next()), _QUESTIONS), level.next(), own)
+        return scratch.stage(workers.map_cogroups(asked, answers.withColumnRenamed("chunk", "relay"), "relay", _share_out, _ANSWERS))
+
+
+def _ask(schema: pa.Schema, key_counts: KeyCounts, level: Level, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
     for batch in batches:
         for chunk, packed in zip(batch["chunk"], batch["packed"]):
             keys, counts = key_counts(workers.unpack_rows(packed.as_py(), schema))
-            owners = bucket_of(keys, buckets)
-            starts, ends = runs(owners)
-            gaps = np.diff(keys, prepend=np.uint64(0))
-            gaps[starts] = keys[starts]
-            yield {
-                "bucket": owners[starts],
-                "chunk": np.full(len(starts), chunk.as_py()),
-                "gaps": [workers.pack_integers(gaps[start:end]) for start, end in zip(starts, ends)],
-                "counts": [workers.pack_integers(counts[start:end]) for start, end in zip(starts, ends)],
-            }
+            yield _questions(chunk.as_py(), keys, counts, level.parts(keys))
 
 
-def _answer(asked: pa.Table) -> workers.Columns:
+def _ask_on(level: Level, asked: pa.Table) -> workers.Columns:
+    keys, counts, _, _ = _merged(asked)
+    return _questions(asked["relay"][0].as_py(), keys, counts, level.parts(keys, asked["bucket"][0].as_py()))
+
+
+def _questions(sender: int, keys: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> workers.Columns:
+    starts, ends = runs(owners)
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[starts] = keys[starts]
+    return {
+        "bucket": owners[starts],
+        "chunk": np.full(len(starts), sender),
+        "gaps": [workers.pack_integers(gaps[start:end]) for start, end in zip(starts, ends)],
+        "counts": [workers.pack_integers(counts[start:end]) for start, end in zip(starts, ends)],
+    }
+
+
+def _merged(asked: pa.Table) -> tuple[np.ndarray, ...]:
+    """The distinct keys and their summed counts, each asked key's place among them, and where each row's keys start."""
     blocks = [np.cumsum(workers.unpack_integers(gaps)) for gaps in asked["gaps"].to_pylist()]
     counts = np.concatenate([workers.unpack_integers(packed) for packed in asked["counts"].to_pylist()])
-    _, places = distinct(np.concatenate(blocks))
-    totals = np.bincount(places, counts).astype(np.int64)
-    cuts = offsets_of([len(block) for block in blocks])
-    only_first = np.arange(len(blocks)) == 0
+    keys, places = distinct(np.concatenate(blocks))
+    return keys, np.bincount(places, counts).astype(np.int64), places, offsets_of([len(block) for block in blocks])
+
+
+def _answer(asked: pa.Table) -> workers.Columns:
+    _, totals, places, cuts = _merged(asked)
+    return _replies(asked, totals[places], cuts, np.count_nonzero(totals), totals.sum())
+
+
+def _share_out(asked: pa.Table, answers: pa.Table) -> workers.Columns:
+    _, _, places, cuts = _merged(asked)
+    totals = np.concatenate([workers.unpack_integers(packed) for packed in answers.sort_by("bucket")["totals"].to_pylist()])
+    return _replies(asked, totals[places], cuts, *(workers.column(answers, name).sum() for name in ("keys", "total")))
+
+
+def _replies(asked: pa.Table, totals: np.ndarray, cuts: np.ndarray, keys: int, total: int) -> workers.Columns:
+    only_first = np.arange(len(asked)) == 0
     return {
         "chunk": asked["chunk"],
         "bucket": asked["bucket"],
-        "totals": [workers.pack_integers(totals[places[start:end]]) for start, end in zip(cuts, cuts[1:])],
-        "keys": only_first * np.count_nonzero(totals),
-        "total": only_first * totals.sum(),
+        "totals": [workers.pack_integers(totals[start:end]) for start, end in zip(cuts, cuts[1:])],
+        "keys": only_first * keys,
+        "total": only_first * total,
     }
 
 

@@ -7,39 +7,45 @@ Partitioning", VLDB 2013). Each bucket sorts its windows and compares them word
 collision can remove anything.
 
 Two things keep the buckets even. A window that repeats within its own slice of the input is
-settled there and does not travel. And where very many different windows share one minimiser, as
-around a line that a third of the corpus carries, each of them is routed by its own hash instead.
+settled there and does not travel, and the `routing` relays of a large corpus do the same with the runs
+that pass through them. And where very many different windows share one minimiser, as around a line
+that a third of the corpus carries, each of them is routed by its own hash instead.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.llm import workers
-from kilowatch.llm.arrays import bucket_of, changes, covered, find, mix, near_sort, offsets_of, runs, segment_sums
+from kilowatch.llm.arrays import changes, covered, find, mix, near_sort, offsets_of, runs, segment_sums
 from kilowatch.llm.documents import IDENTITY, identified_texts, identity, unwrap, wrap
+from kilowatch.llm.routing import Level
 from kilowatch.llm.scratch import releasing_shuffles
 from kilowatch.llm.words import Words, ngram_hashes, split_words
 from kilowatch.operators.joins import lookup, shuffle_partitions
-from kilowatch.workspace import stage
+from kilowatch.workspace import materialize, stage
 
 _MINIMISER_WORDS = 4
-_BUCKET_WINDOWS = 200_000
+_BUCKET_WINDOWS, _MOST_FAN_OUT = 200_000, 2048
+# So many windows of each slice stand for all in the search for heavy minimisers.
+_CENSUS_WINDOWS = 512
 # The heaviest minimisers that every task is told about: 800 KB. The list affects only the balance.
 _HOT_MINIMISERS = 100_000
 # A run of windows of one document. Its text is empty if the windows are already known to repeat.
 _RUN = pa.schema([("id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("text", pa.binary())])
+_BLOCKS = "bucket int, sender long, runs binary"
 
 
 @dataclass(frozen=True)
 class _Routing:
     window: int
-    buckets: int
+    level: Level
     hot: np.ndarray
 
 
@@ -71,7 +77,11 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         raise ValueError("A window needs at least one word")
     routing = _plan_routing(texts, window)
     # Sorted, so that a task which is run again after a lost executor cuts the same slices as before.
-    blocks = workers.map_slices(texts.sortWithinPartitions(*IDENTITY), partial(_scatter, routing), "bucket int, runs binary")
+    blocks = workers.map_slices(texts.sortWithinPartitions(*IDENTITY), partial(_scatter, routing), _BLOCKS)
+    while not routing.level.is_last:
+        relayed = blocks.withColumn("relay", routing.level.relay("bucket", F.col("sender")))
+        routing = replace(routing, level=routing.level.next())
+        blocks = workers.map_groups(relayed, ["relay"], partial(_relay, routing), _BLOCKS)
     spans = workers.map_groups(blocks, ["bucket"], partial(_settle, window), "id long, version long, span long")
     with releasing_shuffles(texts.sparkSession):
         return stage(spans.groupBy(*IDENTITY).agg(F.collect_set("span").alias("spans")))
@@ -80,24 +90,21 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 def _plan_routing(texts: DataFrame, window: int) -> _Routing:
     """Count all windows to size the buckets, and find the minimisers that would overfill one."""
     counts = workers.map_slices(texts.select("text"), partial(_census, window), "minimiser long, windows long")
-    totals = counts.groupBy("minimiser").agg(F.sum("windows").alias("windows"))
-    heaviest = totals.orderBy(F.desc("windows"), "minimiser").limit(_HOT_MINIMISERS + 1).collect()
-    windows = heaviest[0].windows if heaviest else 0
+    totals = materialize(counts.groupBy("minimiser").agg(F.sum("windows").alias("windows")))
+    windows = totals.agg(F.max("windows")).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(windows / _BUCKET_WINDOWS))
-    hot = [row.minimiser for row in heaviest[1:] if row.windows * 4 * buckets > windows]
-    return _Routing(window, buckets, np.sort(np.array(hot, np.int64).view(np.uint64)))
+    heavy = totals.dropna().where(F.col("windows") > windows / (4 * buckets))
+    hot = [row.minimiser for row in heavy.orderBy(F.desc("windows"), "minimiser").limit(_HOT_MINIMISERS).collect()]
+    return _Routing(window, Level.first(buckets, _MOST_FAN_OUT), np.sort(np.array(hot, np.int64).view(np.uint64)))
 
 
 def _census(window: int, texts: pa.RecordBatch) -> workers.Columns:
-    """The windows of each minimiser that occurs more than once here, and under null those of all."""
+    """The minimisers of evenly spaced windows with the number that each stands for, and under null the number of all."""
     words = split_words(texts["text"])
-    minimisers = np.sort(_minimisers(words, window)[words.windows(window)])
-    starts, ends = runs(minimisers)
-    recurring = ends - starts > 2 * window
-    return {
-        "minimiser": [None, *minimisers[starts[recurring]].view(np.int64).tolist()],
-        "windows": [len(minimisers), *(ends - starts)[recurring].tolist()],
-    }
+    minimisers = _minimisers(words, window)[words.windows(window)]
+    step = max(len(minimisers) // _CENSUS_WINDOWS, 1)
+    seen, times = np.unique(minimisers[step - 1 :: step].view(np.int64), return_counts=True)
+    return {"minimiser": [None, *seen.tolist()], "windows": [len(minimisers), *(times * step).tolist()]}
 
 
 def _minimisers(words: Words, window: int) -> np.ndarray:
@@ -111,46 +118,78 @@ def _minimisers(words: Words, window: int) -> np.ndarray:
 def _scatter(routing: _Routing, texts: pa.RecordBatch) -> workers.Columns:
     """Cut a sorted slice of documents into runs of windows, and pack the runs of each bucket together."""
     texts = texts.filter(changes(*(workers.column(texts, name) for name in IDENTITY)))
-    words, window = split_words(texts["text"]), routing.window
-    firsts = words.windows(window)
-    settled = _earliest_equal(words, firsts, window) != np.arange(len(firsts))
+    words = split_words(texts["text"])
+    firsts = words.windows(routing.window)
+    settled = _earliest_equal(words, firsts, routing.window) != np.arange(len(firsts))
+    cut, routes = _runs(routing, texts, np.zeros(len(texts), np.int32), words, settled)
+    task = TaskContext.get()
+    return _packed(cut, routing.level.parts(mix(routes)), task.partitionId() if task else 0)
+
+
+def _relay(routing: _Routing, blocks: pa.Table) -> workers.Columns:
+    """Like `_scatter`, for runs on their way. Of a window that several documents bring, only the earliest goes on."""
+    arrived = _arrived(blocks)
+    words = split_words(arrived["text"])
+    cut, routes = _runs(routing, arrived, workers.column(arrived, "start"), words, _in_earlier_document(arrived, words, routing.window))
+    known = arrived.filter(words.counts == 0)
+    routes = np.concatenate([routes, _anywhere(known)])
+    parts = routing.level.parts(mix(routes), blocks["bucket"][0].as_py())
+    return _packed(pa.concat_batches([cut, known]), parts, blocks["relay"][0].as_py())
+
 
+def _runs(routing: _Routing, texts: pa.RecordBatch, offsets: np.ndarray, words: Words, settled: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The runs of texts that start so many words into their documents, and the hash by which each is routed."""
+    window, firsts = routing.window, words.windows(routing.window)
     routes = _minimisers(words, window)[firsts]
     hot, _ = find(routing.hot, routes)
     if hot.any():
         routes[hot] = ngram_hashes(words.hashes, window)[firsts[hot]]
     owners = words.owners[firsts]
-    routes[settled] = workers.column(texts, "version").view(np.uint64)[owners[settled]]
+    routes[settled] = _anywhere(texts)[owners[settled]]
 
     starts, ends = runs(owners, settled, routes)
-    buckets = bucket_of(mix(routes[starts]), routing.buckets)
-    order = np.argsort(buckets, kind="stable")
-    starts, ends, buckets = starts[order], ends[order], buckets[order]
     left = words.starts[firsts[starts]]
     right = np.where(settled[starts], left, words.ends[firsts[ends - 1] + window - 1])
-    packed = pa.record_batch(
-        [
-            *(texts[name].take(owners[starts]) for name in IDENTITY),
-            firsts[starts] - words.offsets[owners[starts]],
-            ends - starts,
-            [words.data[a:b] for a, b in zip(left.tolist(), right.tolist())],
-        ],
-        schema=_RUN,
-    )
-    lows, highs = runs(buckets)
-    return {"bucket": buckets[lows], "runs": [workers.pack_rows(packed[low:high]) for low, high in zip(lows, highs)]}
+    columns = [
+        *(texts[name].take(owners[starts]) for name in IDENTITY),
+        firsts[starts] + (offsets - words.offsets[:-1])[owners[starts]],
+        ends - starts,
+        [words.data[a:b] for a, b in zip(left.tolist(), right.tolist())],
+    ]
+    return pa.record_batch(columns, schema=_RUN), routes[starts]
+
+
+def _anywhere(rows: pa.RecordBatch) -> np.ndarray:
+    """Routes for runs that are settled, which differ even between copies of one text."""
+    return (workers.column(rows, "id") ^ workers.column(rows, "version")).view(np.uint64)
+
+
+def _packed(cut: pa.RecordBatch, buckets: np.ndarray, sender: int) -> workers.Columns:
+    order = np.argsort(buckets, kind="stable")
+    cut, (lows, highs) = cut.take(order), runs(buckets[order])
+    blocks = [workers.pack_rows(cut[low:high]) for low, high in zip(lows, highs)]
+    return {"bucket": buckets[order][lows], "sender": np.full(len(blocks), sender), "runs": blocks}
+
+
+def _arrived(blocks: pa.Table) -> pa.RecordBatch:
+    """The distinct runs in some blocks, in order of document and position."""
+    arrived = pa.concat_batches([workers.unpack_rows(block, _RUN) for block in blocks["runs"].to_pylist()])
+    arrived = arrived.sort_by([(name, "ascending") for name in _RUN.names])
+    return arrived.filter(changes(*(workers.column(arrived, name) for name in _RUN.names[:4])))
+
+
+def _in_earlier_document(arrived: pa.RecordBatch, words: Words, window: int) -> np.ndarray:
+    firsts = words.windows(window)
+    documents = np.cumsum(changes(*(workers.column(arrived, name) for name in IDENTITY)))[words.owners[firsts]]
+    return documents[_earliest_equal(words, firsts, window)] != documents
 
 
 def _settle(window: int, blocks: pa.Table) -> workers.Columns:
     """The spans of all windows in one bucket that an earlier document has as well."""
-    arrived = pa.concat_batches([workers.unpack_rows(block, _RUN) for block in blocks["runs"].to_pylist()])
-    arrived = arrived.sort_by([(name, "ascending") for name in IDENTITY])
+    arrived = _arrived(blocks)
     ids, versions, run_starts, run_windows = (workers.column(arrived, name) for name in _RUN.names[:4])
     words = split_words(arrived["text"])
-    firsts = words.windows(window)
-
-    documents = np.cumsum(changes(ids, versions))[words.owners[firsts]]
-    repeats = firsts[documents[_earliest_equal(words, firsts, window)] != documents]
+    repeats = words.windows(window)[_in_earlier_document(arrived, words, window)]
     lows, highs = runs(words.owners[repeats], repeats - np.arange(len(repeats)))
     found, known = words.owners[repeats[lows]], np.flatnonzero(words.counts == 0)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kilowatch.llm import counting
 from kilowatch.llm.interpolation import score_by_deleted_interpolation
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, fold, odd_rows, prose, words_of
@@ -83,6 +84,15 @@ def test_counts_are_exact_and_scores_follow_the_brute_force_model(spark):
     assert sum(row.score for row in held_out) > 0.6 * sum(row.base_score for row in held_out)
 
 
+def test_relays_change_no_score_even_of_very_long_texts(spark, monkeypatch):
+    rng = random.Random(1)
+    docs = documents(spark, [(at, prose(rng, 40)) for at in range(100)] + [row for row in odd_rows(rng) if row[0] != 9101])
+    direct = score_by_deleted_interpolation(docs, F.expr(TRAINING), order=2).collect()
+    monkeypatch.setattr(counting, "_MOST_FAN_OUT", 2)
+    assert_same_rows(score_by_deleted_interpolation(docs, F.expr(TRAINING), order=2), direct)
+    assert max(row.n_tokens for row in direct) == 60_001
+
+
 def test_the_probabilities_of_all_texts_do_not_exceed_one(spark):
     training = [(1, "a b"), (3, "a"), (5, "b b a"), (7, ""), (9, "a b"), (11, "b " * 300_000)]
     texts = [""]

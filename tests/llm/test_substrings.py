@@ -1,6 +1,7 @@
 """Substring deduplication against a dictionary of all windows."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from kilowatch.llm import substrings
 from kilowatch.llm.documents import identified_texts
+from kilowatch.llm.routing import Level
 from kilowatch.llm.substrings import remove_repeated_passages
 from kilowatch.llm.words import split_words
 from tests.compare import assert_same_rows
@@ -31,8 +33,9 @@ def outcome(result) -> list[tuple]:
     return [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result.collect()]
 
 
-@pytest.mark.parametrize("window", [3, 20])
-def test_exactly_the_words_of_earlier_windows_go(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(3, 100), (20, 100), (3, 3), (20, 2)])
+def test_exactly_the_words_of_earlier_windows_go(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(substrings, "_MOST_FAN_OUT", fan_out)
     rng = random.Random(window)
     passages = [prose(rng, count) for count in (19, 20, 21, 55, 200)]
     rows = [(at, "\n".join(rng.choice([*passages, prose(rng, 30)]) for _ in range(rng.randint(1, 4)))) for at in range(80)]
@@ -53,6 +56,15 @@ def test_a_line_in_every_document_is_spread_over_the_buckets(hostile_spark):
     assert_same_rows(outcome(remove_repeated_passages(docs)), brute_force(rows, 20))
 
 
+def test_a_relay_passes_on_one_copy_of_a_passage_that_every_slice_has():
+    routing, text = substrings._Routing(20, Level.first(10**6, 1000), np.zeros(0, np.uint64)), prose(random.Random(2), 20).encode()
+    sent = [pa.table(substrings._scatter(routing, pa.record_batch({"id": [at], "version": [7], "text": [text]}))) for at in range(200)]
+    blocks = pa.concat_tables(sent).append_column("relay", [[0] * 200])
+    relayed = pa.table(substrings._relay(replace(routing, level=routing.level.next()), blocks))
+    assert len(set(blocks["bucket"].to_pylist())) == 1 and len(relayed) > 150
+    assert [(run["id"], run["text"]) for run in substrings._arrived(relayed).to_pylist()] == [(0, text)] + [(at, b"") for at in range(1, 200)]
+
+
 def test_colliding_hashes_remove_nothing(monkeypatch):
     words = split_words(pa.array(["a b c a b d a b c"]))
     monkeypatch.setattr(substrings, "ngram_hashes", lambda hashes, size: np.zeros(len(hashes), np.uint64))
