@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from kilowatch.llm import bpe, mixing, near_duplicates, quality, substrings, topics
 from kilowatch.llm.documents import spread, unwrap, wrap
 from kilowatch.llm.queries import MIX_KEEP_SHARE, MIX_TARGETS, read_table
-from kilowatch.sources.sinks import write_snapshot
-from kilowatch.workspace import scratch_folder, stage, temporary_results
+from kilowatch.llm.scratch import Scratch
+from kilowatch.workspace import stage, temporary_results
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +70,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet``. Each result is written as Parquet and read back, and only the last is kept."""
-    *earlier, last = (apply for _, apply in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    with temporary_results(spark):
-        for apply in earlier:
-            docs = stage(apply(spark, docs, sf_dir))
-        return write_snapshot(last(spark, docs, sf_dir), scratch_folder(spark, "corpus"))
+    with Scratch(spark, "pipeline") as scratch:
+        for _, apply in STAGES[:-1]:
+            with temporary_results(spark):
+                docs = scratch.stage(apply(spark, docs, sf_dir))
+        _, encode = STAGES[-1]
+        return stage(encode(spark, docs, sf_dir))
