@@ -107,3 +107,6 @@ def test_odd_rows_pass_through_the_pipeline(spark, tmp_path, empty):
     assert [result.count() for result in results[1:4]] == [len(rows), *[max(len(rows) - 5, 0)] * 2]
     assert_passed_through(results[-2])
     assert all(row.round_trip for row in results[-1].collect())
+    if not empty:
+        results[0].write.parquet(str(tmp_path / "documents.parquet"))
+        assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), results[-1].collect())
