@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from kilowatch.llm import quality
 from kilowatch.llm.quality import ACCEPTED_FROM, fit_ranker, threshold_by_quantile, with_strength
 from tests.llm.corpora import assert_passed_through, documents, odd_rows, prose
 
@@ -51,3 +53,10 @@ def test_with_nothing_to_learn_everything_is_accepted(spark, rows, labels):
     docs = documents(spark, rows)
     ranker = fit_ranker(docs, spark.createDataFrame(labels, LABELS))
     assert [row.accepted for row in threshold_by_quantile(with_strength(docs, ranker), ranker).collect()] == [True] * len(rows)
+
+
+def test_the_weights_are_those_of_plain_gradient_descent():
+    differences, ridge, weights = np.random.default_rng(0).normal([1, 0, -0.5], 1, (500, 3)), 0.01, np.zeros(3)
+    for _ in range(3000):
+        weights -= ridge * weights - (differences / (1 + np.exp(differences @ weights))[:, None]).mean(axis=0)
+    assert quality._minimise_logistic_loss(differences, ridge) == pytest.approx(weights, abs=1e-6)
