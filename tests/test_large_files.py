@@ -76,6 +76,13 @@ def test_a_file_is_decompressed_only_on_request(spark, tmp_path):
         LandingFolder(spark, str(tmp_path), compressed=[".rar"])
 
 
+def test_files_that_hadoop_compressed_are_read(spark, tmp_path):
+    for codec in ("lz4", "snappy"):
+        spark.range(1, numPartitions=1).select(F.lit(f"a\n{codec}")).write.text(str(tmp_path / codec), compression=codec)
+    landing = LandingFolder(spark, str(tmp_path), compressed=COMPRESSIONS)
+    assert sorted(line[-1] for line in numbered_lines(landing.read(landing.paths()))) == [["lz4"], ["snappy"]]
+
+
 def test_a_bulk_load_numbers_all_lines_or_writes_nothing(spark, tmp_path, capsys):
     files = {"1.csv.bz2": bz2.compress(b'Path,nota\nx,"one\ntwo"\n\ny,NA'), "2.xlsx": workbook([["pais"], [None], ["Bolivia"]])}
     landing, output = land(tmp_path / "landing", files), str(tmp_path / "output")
