@@ -11,7 +11,7 @@ from kilowatch.operators import freshness
 from kilowatch.operators.conform import MissingColumns
 from kilowatch.profile import STANDARD_END
 from kilowatch.sources import sinks
-from kilowatch.sources.catalog import scan_table
+from kilowatch.sources.catalog import footer_count, scan_table
 from kilowatch.workspace import stage, temporary_results
 
 
@@ -23,25 +23,35 @@ def check_table(
     All expired rows are exported, and if there are any the outbox gets one alert. Returns one row
     with the status, the counts and the JSON ``payload``. A missing table, a table without end dates
     or a failed query raises; it is never taken for "up to date".
+
+    The lines of a published snapshot are counted from its footers. Its files are in order of end date,
+    so the one scan then reads little more than the expired and the undated lines.
     """
     rates = scan_table(spark, table)
     if STANDARD_END not in map(str.upper, rates.columns):
         raise MissingColumns(f"{table} has no {STANDARD_END}: no file has the column fin_tarifa")
-    return check_lines(rates, output_root, as_of, run_id)
+    counted = footer_count(spark, table)
+    return check_lines(rates, output_root, as_of, run_id, None if counted is None else counted.first()["count"])
 
 
-def check_lines(rates: DataFrame, output_root: str, as_of: date | None = None, run_id: str | None = None) -> DataFrame:
+def check_lines(
+    rates: DataFrame, output_root: str, as_of: date | None = None, run_id: str | None = None, line_count: int | None = None
+) -> DataFrame:
     """`check_table` for any standardised lines, which are scanned once.
 
     They are counted on their way to the filter, and only the expired ones are kept for the export and
-    the alert. So all three describe the same rows, even if the table is replaced meanwhile.
+    the alert. So all three describe the same rows. Where the ``line_count`` is known, the lines that are
+    still valid need no counting, and the scan may skip them.
     """
     as_of, run_id, outputs = resolve_as_of(as_of), run_id or new_run_id(), Outputs(output_root)
-    spark, counted = rates.sparkSession, Observation()
+    spark, counted, known = rates.sparkSession, Observation(), {}
+    if line_count is not None:
+        end = F.col(STANDARD_END)
+        rates, known = rates.where((end <= as_of) | end.isNull()), {"line_count": line_count}
     with temporary_results(spark):
         expired = stage(freshness.expired(rates.observe(counted, *freshness.expiry_counts(STANDARD_END, as_of)), STANDARD_END, as_of))
         sinks.export_result(expired, outputs.exports, run_id)
-        counts = {name: F.lit(count).cast("long") for name, count in counted.get.items()}
+        counts = {name: F.lit(count).cast("long") for name, count in (counted.get | known).items()}
         verdict = freshness.with_status(freshness.alert_results(expired, STANDARD_END).withColumns(counts), as_of).select(
             "as_of",
             "status_code",

@@ -1,5 +1,7 @@
 """A session for running the jobs from a command line. The library works with any other as well."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 
@@ -13,3 +15,11 @@ def session_builder(name: str = "kilowatch") -> SparkSession.Builder:
         # Recording the Python line of every column expression takes a dozen calls to the JVM each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like this one but for these settings. The caller's own stay as they are."""
+    session = spark.newSession()
+    for name, value in [*spark.conf.getAll.items() - session.conf.getAll.items(), *settings.items()]:
+        session.conf.set(name, value)
+    return session

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from kilowatch.functions.columns import quoted
+from kilowatch.session import with_settings
 from kilowatch.sources import filesystem
 
+# Only the newer of Spark's two Parquet sources can answer an aggregate from the footers.
+_FOOTERS_ONLY = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True}
+
 
 def register_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Create or update the external table ``database.table`` with the schema found in ``folder``.
@@ -86,6 +90,17 @@ def row_count(spark: SparkSession, name: str) -> int | None:
     return _details(spark, name).get("statistics", {}).get("num_rows")
 
 
+def footer_count(spark: SparkSession, name: str) -> DataFrame | None:
+    """A query for the ``count`` of a table's rows that opens only its files' footers. Unlike `row_count` it is never stale.
+
+    None unless the table is simply the Parquet files of one folder: not a view, and without partitions or options.
+    """
+    details = _details(spark, name)
+    if details.get("provider", "").lower() != "parquet" or details.get("partition_columns") or details.get("storage_properties"):
+        return None
+    return with_settings(spark, _FOOTERS_ONLY).read.schema(spark.table(name).schema).parquet(details["location"]).groupBy().count()
+
+
 def _is_defined(spark: SparkSession, name: str, folder: str, partition_by: list[str]) -> bool:
     """Whether the table exists at this folder with these partition columns. Any other external table of its name is dropped."""
     if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):

@@ -24,6 +24,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch.session import with_settings
 from kilowatch.sources import csv_files, filesystem, stores
 from kilowatch.workspace import materialize, stage
 
@@ -92,14 +93,9 @@ def _readable(read: Callable[[Sequence[str]], DataFrame], paths: Sequence[str])
 
 
 def _splitting_at(spark: SparkSession, split_bytes: int) -> SparkSession:
-    """A session like this one that splits files at exactly this size. The caller's own settings stay as they are."""
-    session = spark.newSession()
+    """A session like this one that splits files at exactly this size."""
     own = {"maxPartitionBytes": split_bytes, "openCostInBytes": split_bytes, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    for name, value in own.items():
-        session.conf.set(f"spark.sql.files.{name}", value)
-    return session
+    return with_settings(spark, {f"spark.sql.files.{name}": value for name, value in own.items()})
 
 
 def _is_visible(path: str) -> bool:
