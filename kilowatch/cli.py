@@ -66,6 +66,8 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         history.load(spark.read.parquet(args.load), load_aliases(spark, args.aliases))
     if args.compact:
         history.compact(args.lines_per_file)
+    elif args.compact_loads:
+        history.compact_loads(args.lines_per_file)
     return history.check(args.check, args.as_of) if args.check else history.files().orderBy("file_no")
 
 
@@ -171,7 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     history = jobs.add_parser("history", parents=[coded, dated], help="load, compact and check a history kept in order of end date")
     history.add_argument("--history", required=True, help="the folder of the history")
     history.add_argument("--load", metavar="LINES", help="first add the new drops in this Parquet table of lines")
-    history.add_argument("--compact", action="store_true", help="then rewrite it into even files")
+    extent = history.add_mutually_exclusive_group()
+    extent.add_argument("--compact", action="store_true", help="then rewrite it into even files")
+    extent.add_argument("--compact-loads", action="store_true", help="then rewrite only the loads that were never compacted")
     history.add_argument("--lines-per-file", type=int, default=LINES_PER_FILE, help="default: %(default)s")
     history.add_argument("--check", metavar="OUTPUT", help="then check it, and put the export and alert under this folder")
     history.set_defaults(job=_history)

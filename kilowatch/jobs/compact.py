@@ -20,13 +20,14 @@ LINES_PER_FILE = 2_000_000
 LEAST_FILES = 12
 # A history gets fewer than the least number of files rather than files of fewer lines than this.
 _LEAST_LINES = 120
-_COMPACTED, _INDEX, _LOADED = "part-*", "_index/files", "_loaded_"
-_INDEX_COLUMNS = "file_no int, file_name string, line_count long, undated_count long, first_end date, last_end date"
+_COMPACTED, _INDEX, _LOADED, _SORTED = "part-*", "_index/files", "_loaded_", "_sorted_"
+_INDEX_COLUMNS = "file_no int, file_name string, line_count long, undated_count long, first_end date, last_end date, tier int"
 
 
 class ClusteredHistory:
-    """Standardised lines in ``folder``: those of the last compaction in order of end date, later loads by day.
+    """Standardised lines in ``folder``: tiers of files in order of end date, and the newest loads by day.
 
+    `compact` makes all lines into tier 0, and `compact_loads` makes the loads since into one more tier.
     The compacted files have an index of their end dates and counts. An expiry check opens only those
     that hold an expired line, and any other reader's filter skips the rest by Parquet's own statistics.
     Run one load or compaction at a time.
@@ -53,18 +54,21 @@ class ClusteredHistory:
             return
         drop = F.struct(*DROP_KEY).alias("drop")
         with temporary_results(self.spark):
-            stored = materialize(self.lines().select(drop).distinct().intersect(lines.select(drop).distinct()))
+            given = materialize(lines.select(drop).distinct())
+            # New drops are mostly later than all stored ones, and Parquet's statistics then spare every row.
+            day, since = F.col("drop_date"), given.agg(F.min("drop.drop_date")).first()[0]
+            stored = materialize(self.lines().where((day >= since) | day.isNull()).select(drop).distinct().intersect(given))
             unseen = lookup(arrived.select(drop, F.struct("*").alias("line")), stored, "drop", "anti")
-            self._add_load(unseen.select("line.*"), current, len(self._loads(current)))
+            self._add_load(unseen.select("line.*"), current, len(self._marks(current, _LOADED)))
 
     def lines(self) -> DataFrame:
         current = self._current()
-        return self._read(self._loads(current) + [f"{current}/{_COMPACTED}"] * self._is_compacted(current))
+        return self._read(self._loads(current) + [f"{folder}/{_COMPACTED}" for folder in self._tiers(current).values()])
 
     def files(self) -> DataFrame:
-        """The index: each compacted file's ``file_no`` from 1, name, counts, ``first_end`` and ``last_end``."""
-        current = self._current()
-        return self.spark.read.schema(_INDEX_COLUMNS).parquet(*[f"{current}/{_INDEX}"] * self._is_compacted(current))
+        """The index: each compacted file's ``file_no`` from 1, name, counts, ``first_end``, ``last_end`` and ``tier``."""
+        indexes = [f"{folder}/{_INDEX}" for folder in self._tiers(self._current()).values()]
+        return self.spark.read.schema(_INDEX_COLUMNS).parquet(*indexes).fillna({"tier": 0})
 
     def lines_with_files(self) -> DataFrame:
         """The lines with the ``file_no`` of the compacted file that holds them, null for those loaded since."""
@@ -78,26 +82,30 @@ class ClusteredHistory:
         The new files are written aside and counted again before they take the place of the old ones.
         So a compaction that is interrupted, or loses a line, leaves the history as it was.
         """
+        lines = self.lines()
+        with self._lines.writing() as folder:
+            self._write_tier(lines, folder, lines_per_file, least_files)
+        return self.files()
 
-        def file_count(total: int) -> int:
-            return max(-(-total // lines_per_file), min(least_files, total // _LEAST_LINES), 1)
+    def compact_loads(self, lines_per_file: int = LINES_PER_FILE, least_files: int = LEAST_FILES) -> DataFrame:
+        """Like `compact`, for only the loads that are in no tier yet. They become a new one, and no other file is opened.
 
-        lines = self.lines()
-        source = lines.metadataColumn("_metadata")
-        with temporary_results(self.spark), self._lines.writing() as folder:
-            runs, total = in_even_runs(lines, STANDARD_END, file_count, F.xxhash64(source["file_path"], source["row_index"]), DROP_KEY)
-            runs.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
-            index = sinks.write_snapshot(_index_of(self._read([folder])), f"{folder}/{_INDEX}")
-            if (written := index.agg(F.sum("line_count")).first()[0] or 0) != total:
-                raise RuntimeError(f"{folder} holds {written} lines instead of {total}, and is not used")
-        return index
+        So the cost follows the new lines and not the history. A check opens at most one file per tier
+        that holds expired lines among others; `compact` when the tiers have grown too many for that.
+        """
+        current = self._current()
+        if loads := self._loads(current):
+            tier = len(self._marks(current, _SORTED)) + 1
+            self._write_tier(self._read(loads), f"{current}/tier={tier}", lines_per_file, least_files, tier, self.files().count())
+            filesystem.touch(self.spark, f"{current}/{_SORTED}{len(self._marks(current, _LOADED))}")
+        return self.files()
 
     def check(self, output_root: str, as_of: date | None = None, run_id: str | None = None) -> DataFrame:
         """`check_lines` on the whole history. ``lines_read`` tells how many lay in the files that it had to open."""
         as_of, current, index = resolve_as_of(as_of), self._current(), self.files()
         is_skipped = F.coalesce(F.col("first_end") > as_of, F.lit(True))
-        names = [row.file_name for row in index.where(~is_skipped).select("file_name").collect()]
-        opened = self._read([f"{current}/{name}" for name in names] + self._loads(current))
+        tiers, needed = self._tiers(current), index.where(~is_skipped).select("tier", "file_name").collect()
+        opened = self._read([f"{tiers[tier]}/{name}" for tier, name in needed] + self._loads(current))
         skipped = index.where(is_skipped).agg(*(F.sum(name).alias(name) for name in ("line_count", "undated_count"))).first().asDict()
         verdict = check_lines(opened, output_root, as_of, run_id)
         return verdict.withColumns({name: F.col(name) + (count or 0) for name, count in skipped.items()} | {"lines_read": F.col("line_count")})
@@ -107,12 +115,31 @@ class ClusteredHistory:
             raise FileNotFoundError(f"{self.folder} holds no history")
         return folder
 
-    def _is_compacted(self, current: str) -> bool:
-        return filesystem.exists(self.spark, f"{current}/{_INDEX}")
+    def _marks(self, current: str, kind: str) -> list[int]:
+        """The steps that have taken effect. A load's mark has its number from 0, and a tier's the number of loads before it."""
+        return [int(mark.removeprefix(kind)) for mark in filesystem.matching_names(self.spark, current, f"{kind}*")]
+
+    def _tiers(self, current: str) -> dict[int, str]:
+        first = {0: current} if filesystem.exists(self.spark, f"{current}/{_INDEX}") else {}
+        return first | {tier: f"{current}/tier={tier}" for tier in range(1, len(self._marks(current, _SORTED)) + 1)}
 
     def _loads(self, current: str) -> list[str]:
-        """The folders of the loads that have taken effect since the last compaction."""
-        return [f"{current}/load={mark.removeprefix(_LOADED)}" for mark in filesystem.matching_names(self.spark, current, f"{_LOADED}*")]
+        """The folders of the loads that are in no tier yet."""
+        first = max(self._marks(current, _SORTED), default=0)
+        return [f"{current}/load={number}" for number in self._marks(current, _LOADED) if number >= first]
+
+    def _write_tier(self, lines: DataFrame, folder: str, lines_per_file: int, least_files: int, tier: int = 0, files_before: int = 0) -> None:
+        def file_count(total: int) -> int:
+            return max(-(-total // lines_per_file), min(least_files, total // _LEAST_LINES), 1)
+
+        source = lines.metadataColumn("_metadata")
+        with temporary_results(self.spark):
+            runs, total = in_even_runs(lines, STANDARD_END, file_count, F.xxhash64(source["file_path"], source["row_index"]), DROP_KEY)
+            runs.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
+        index = _index_of(self._read([folder])).withColumns({"file_no": F.col("file_no") + files_before, "tier": F.lit(tier)})
+        stored = sinks.write_snapshot(index, f"{folder}/{_INDEX}")
+        if (written := stored.agg(F.sum("line_count")).first()[0] or 0) != total:
+            raise RuntimeError(f"{folder} holds {written} lines instead of {total}, and is not used")
 
     def _add_load(self, lines: DataFrame, current: str, number: int) -> None:
         """The folders are named after a copy of the day, so that the files have all columns, as compacted ones do."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilowatch.functions.dates import month_starts
 from kilowatch.jobs.compact import ClusteredHistory
@@ -62,6 +63,21 @@ def check_compacted_history(spark: SparkSession, data_dir: str, days: Sequence[d
     return union_by_name([stored.check(output_root, day) for day in days]).drop("payload", "lines_read")
 
 
+def compact_recent_loads(spark: SparkSession, data_dir: str, starts: Sequence[date] = (date(2023, 10, 1), date(2024, 1, 1))) -> DataFrame:
+    """Compact the early drops, then those from each of ``starts`` on as a tier of their own; each tier by the index."""
+    archive, stored = Archive(spark, data_dir), ClusteredHistory(spark, scratch_folder(spark, "tiered-history"))
+    period = sum(((F.col("drop_date") >= start).cast("int") for start in starts), F.lit(0))
+    for number, compact in enumerate([stored.compact, *[stored.compact_loads] * len(starts)]):
+        stored.load(archive.spread("rate_lines").where(period == number), archive.read("supplier_aliases"))
+        compact()
+    return stored.files().groupBy("tier").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("undated_count").alias("undated_count"),
+        F.min("first_end").alias("first_end"),
+        F.max("last_end").alias("last_end"),
+    )
+
+
 def snapshot_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 10, 1)) -> DataFrame:
     """The standardised snapshot as it stood just before ``moment``, in UTC."""
     archive = Archive(spark, data_dir)

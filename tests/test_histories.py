@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilowatch import cli
-from kilowatch.jobs import compact
+from kilowatch.jobs import check, compact
 from kilowatch.jobs.backfill import FIXED_COLUMNS, backfill_history
 from kilowatch.jobs.check import check_lines
 from kilowatch.jobs.compact import ClusteredHistory
@@ -103,6 +103,39 @@ def test_a_filter_on_the_end_date_skips_most_of_the_published_snapshot(site):
     assert 200 <= rows_scanned(freshness.expired(site.spark.table(site.settings.table), STANDARD_END, JUNE)) <= 1000
 
 
+def test_the_check_of_a_published_table_reads_few_of_its_lines_and_counts_all(site, monkeypatch, capsys):
+    spark, table, scanned = site.spark, site.settings.table, []
+    site.land({"hn_20240501.csv": drop(*(f"1/1/{2024 + number % 100}" for number in range(30_000)), "", "soon")}).run().execute()
+    stage = check.stage
+    monkeypatch.setattr(check, "stage", lambda rows: scanned.append(rows_scanned(rows)) or stage(rows))
+
+    verdict = check.check_table(spark, table, site.output, JUNE)
+    assert_same_rows(verdict.select("line_count", "expired_count", "undated_count"), [(30_002, 300, 2)])
+    assert len(scanned) == 1 and scanned[0] <= 2000
+    catalog.footer_count(spark, table).explain("formatted")
+    assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_tables_of_every_kind_are_counted_as_spark_reads_them(site):
+    spark, table, folder = site.spark, site.settings.table, f"{site.output}/año 100%"
+    rates = standardize(raw_lines(spark, 90).drop("a.b"), load_aliases(spark))
+    rates.write.parquet(folder)
+    catalog.register_table(spark, table, folder)
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+    rates.write.mode("append").parquet(folder, compression="gzip")
+    spark.sql(f"CREATE VIEW {table}_view AS SELECT * FROM {table} WHERE day(drop_date) = 1")
+    spark.sql(f"CREATE TABLE {table}_some USING parquet OPTIONS (pathGlobFilter '*.gz.parquet') LOCATION '{folder}'")
+    rates.write.saveAsTable(f"{table}_orc", "orc")
+    rates.write.saveAsTable(f"{table}_days", partitionBy="drop_date", path=f"{site.output}/days")
+    spark.sql(f"ALTER TABLE {table}_days DROP PARTITION (drop_date = '2024-01-02')")
+
+    for name in (table + kind for kind in ("", "_view", "_some", "_orc", "_days")):
+        verdict = check.check_table(spark, name, site.output, JUNE)
+        expected = freshness.verdict(spark.table(name), STANDARD_END, JUNE)
+        assert_same_rows(verdict.select(expected.columns), rows_of(expected))
+
+
 def assert_even_and_ordered(lines) -> None:
     files = defaultdict(list)
     for number, end in rows_of(lines.select("file_no", STANDARD_END)):
@@ -158,3 +191,31 @@ def test_a_compaction_that_stops_or_loses_a_line_changes_nothing(spark, tmp_path
     cli.main(["history", "--history", history.folder, "--compact", "--lines-per-file", "100", "--check", f"{tmp_path}/output"])
     assert "OUT OF DATE" in capsys.readouterr().out and history.files().count() == 20
     assert_same_rows(history.lines(), before)
+
+
+def test_later_loads_become_tiers_of_their_own_while_earlier_files_stay(spark, tmp_path, monkeypatch):
+    history, aliases, as_of = ClusteredHistory(spark, f"{tmp_path}/history"), load_aliases(spark), date(2024, 1, 20)
+    history.load(raw_lines(spark, 3000), aliases)
+    history.compact()
+    history.load(raw_lines(spark, 2000, first_day=5).withColumn("moneda", F.lit("HNL")), aliases)
+    before, stored = rows_of(history.lines()), files_in(history.folder)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(compact.filesystem, "touch", lambda *_: 1 / 0)
+        history.compact_loads()
+    assert_same_rows(history.lines(), before)
+    for _ in range(2):
+        cli.main(["history", "--history", history.folder, "--compact-loads"])
+        assert_same_rows(history.lines(), before)
+    assert stored.items() <= files_in(history.folder).items()
+
+    history.load(raw_lines(spark, 1500, first_day=10).union(raw_lines(spark, 3000)), aliases)
+    index = history.compact_loads()
+    tiers = index.groupBy("tier").agg(F.sum("line_count"), F.min("file_no"), F.max("file_no"))
+    assert_same_rows(tiers, [(0, 3000, 1, 12), (1, 2000, 13, 24), (2, 1500, 25, 36)])
+    verdict, expected = history.check(str(tmp_path), as_of), freshness.verdict(history.lines(), STANDARD_END, as_of)
+    assert_same_rows(verdict.select(expected.columns), rows_of(expected))
+    assert verdict.first().lines_read < 800
+
+    assert_same_rows(history.compact().groupBy("tier").agg(F.sum("line_count")), [(0, 6500)])
+    assert_even_and_ordered(history.lines_with_files())
