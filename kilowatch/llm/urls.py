@@ -4,24 +4,24 @@ The pages are read once for their links, which are counted per pair of hosts bef
 once more for their addresses alone. Everything here is a Spark expression.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.columns import named
+from kilowatch.llm.addresses import folded, host_of, path_of, site_of
 from kilowatch.llm.documents import unwrap, wrap
 from kilowatch.llm.link_graph import Propagation, propagate
+from kilowatch.llm.rule_lists import ALLOW, BLOCK, RULE_COLUMNS, RuleList
 from kilowatch.operators.joins import lookup
 from kilowatch.workspace import materialize
 
-ALLOW, BLOCK = "allow", "block"
 # Words that, between dots or hyphens of a host's name, announce advertising, adult content, gambling or spam.
 BLOCKED_WORDS = ("ads", "adserver", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx")
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_ADDRESS = r"://([^/?#]*+)([^?#]*+)"
 # Comments and scripts are matched too, so that the anchors inside them are passed over.
 _ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|(a\s[^<>]*+))"
 _ABSOLUTE_TARGET = r"""(?i)\shref\s*+=\s*+["']?+\s*+(?:https?:)?//([^/?#\\"'\s]++)"""
@@ -37,7 +37,7 @@ class Rule:
     path: str = "/"
 
     def __post_init__(self) -> None:
-        if self.verdict not in (ALLOW, BLOCK) or not self.host or set(self.host) & set(_CAPITALS):
+        if self.verdict not in (ALLOW, BLOCK) or not self.host or set(self.host) & set(ascii_uppercase):
             raise ValueError(f"A rule must {ALLOW} or {BLOCK} a host in lower case")
 
     @property
@@ -59,16 +59,6 @@ class UrlPolicy:
     propagation: Propagation = Propagation()
 
 
-def host_of(url: Column) -> Column:
-    """What stands after the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z folded. Else empty."""
-    return _folded(F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 1))
-
-
-def path_of(url: Column) -> Column:
-    """What follows the host up to ``?`` or ``#``, empty if there is no host."""
-    return F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 2)
-
-
 def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits, or null. In a tie blocking wins, then the longer host."""
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, -len(rule.host)))
@@ -89,16 +79,21 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """
 
     def target(anchor: Column) -> Column:
-        return F.when(~anchor.rlike(_DISOWNED), _site(_folded(F.regexp_extract(anchor, _ABSOLUTE_TARGET, 1))))
+        return F.when(~anchor.rlike(_DISOWNED), site_of(folded(F.regexp_extract(anchor, _ABSOLUTE_TARGET, 1))))
 
     anchors = F.filter(F.regexp_extract_all(named(html_col), F.lit(_ANCHOR), 1), lambda anchor: anchor.contains("//"))
     targets = F.explode(F.array_distinct(F.transform(anchors, target))).alias("target")
-    links = pages.where(named(html_col).contains("//")).select(_site(host_of(named(url_col))).alias("source"), targets, F.lit(1).alias("weight"))
+    links = pages.where(named(html_col).contains("//")).select(site_of(host_of(named(url_col))).alias("source"), targets, F.lit(1).alias("weight"))
     return links.where((F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target")))
 
 
 def filter_urls(
-    pages: DataFrame, policy: UrlPolicy = UrlPolicy(), seeds: DataFrame | None = None, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    policy: UrlPolicy = UrlPolicy(),
+    seeds: DataFrame | None = None,
+    url_col: str = "url",
+    html_col: str = "html",
+    rule_list: DataFrame | None = None,
 ) -> DataFrame:
     """Add each page's ``host``, ``path``, ``rule`` and ``verdict``, and its host's ``trust`` and ``distrust``.
 
@@ -108,15 +103,18 @@ def filter_urls(
     about a part of a host makes no seed. A blocked seed stays blocked however much trust it gets, and
     a seed that is only trusted stays allowed.
 
+    The policy's rules become one expression, which suits hundreds. Give any number of further ones
+    as ``rule_list``, with the rows that `RuleList` takes; all of them then compete alike.
+
     A null address, or one without ``://``, has an empty host and path and is allowed. A page without
     HTML has no links. A repeated row is judged again, and its links count again.
     """
-    url = named(url_col).cast("string")
+    url, with_rule = named(url_col).cast("string"), _matcher(policy.rules, rule_list)
     links = materialize(host_links(pages, url_col, html_col).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    sizes = materialize(pages.groupBy(_site(host_of(url)).alias("site")).count())
-    known = _seeds(sizes.select("site").union(links.select("target")).distinct().toDF("host"), policy)
+    sizes = materialize(pages.groupBy(site_of(host_of(url)).alias("site")).count())
+    known = _seeds(sizes.select("site").union(links.select("target")).distinct().toDF("host"), with_rule, policy.blocked_words)
     if seeds is not None:
-        known = known.union(seeds.select(_site(_folded(F.col("host"))), "trusted"))
+        known = known.union(seeds.select(site_of(folded(F.col("host"))), "trusted"))
     known = materialize(known.where(F.col("trusted").isNotNull() & (F.col("host") != "")))
 
     distrust = F.col("distrust")
@@ -125,7 +123,7 @@ def filter_urls(
     standing = materialize(scores.select(F.col("host").alias("site"), "trust", distrust, F.coalesce(~F.col("trusted"), suspect).alias("blocked")))
 
     addresses = wrap(pages, host_of(url).alias("host"), path_of(url).alias("path"))
-    ruled = addresses.withColumns({"site": _site(F.col("host")), "rule": longest_rule(policy.rules, F.col("host"), F.col("path"))})
+    ruled = with_rule(addresses).withColumn("site", site_of(F.col("host")))
     return unwrap(lookup(ruled, standing, "site", "left", sizes), {
         "host": F.col("host"),
         "path": F.col("path"),
@@ -136,16 +134,15 @@ def filter_urls(
     })
 
 
-def _seeds(hosts: DataFrame, policy: UrlPolicy) -> DataFrame:
-    by_rule = longest_rule(policy.rules, F.col("host"), F.lit("/"))["verdict"] == ALLOW
-    has_word = F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(policy.blocked_words)).cast("array<string>"))
-    return hosts.select("host", F.coalesce(by_rule, F.when(has_word, False)).alias("trusted"))
-
-
-def _site(host: Column) -> Column:
-    """The host without a user, a port or a closing dot, which do not make it another site."""
-    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::\d*+)?\z", "")
+def _matcher(rules: Sequence[Rule], rule_list: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the longest fitting ``rule`` to rows of ``host`` and ``path``."""
+    if rule_list is None:
+        return lambda addresses: addresses.withColumn("rule", longest_rule(rules, F.col("host"), F.col("path")))
+    own = rule_list.sparkSession.createDataFrame(list(map(astuple, rules)), RULE_COLUMNS)
+    return RuleList(own.union(rule_list.select(own.columns))).match
 
 
-def _folded(text: Column) -> Column:
-    return F.translate(text, _CAPITALS, _CAPITALS.lower())
+def _seeds(hosts: DataFrame, with_rule: Callable[[DataFrame], DataFrame], blocked_words: Sequence[str]) -> DataFrame:
+    roots = with_rule(hosts.withColumn("path", F.lit("/")))
+    has_word = F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(blocked_words)).cast("array<string>"))
+    return roots.select("host", F.coalesce(F.col("rule.verdict") == ALLOW, F.when(has_word, False)).alias("trusted"))
