@@ -22,7 +22,7 @@ from kilowatch.profile import DEFAULT_NAMING, Naming
 from kilowatch.session import session_builder
 from kilowatch.sources.landing import COMPRESSIONS, DEFAULT_COMPRESSIONS
 from kilowatch.sources.tables import load_aliases, load_feeds
-from kilowatch.streaming.mirror import LandingMirror
+from kilowatch.streaming.mirror import STEP_BYTES, LandingMirror
 from kilowatch.streaming.refresh import RefreshStream, refresh_incrementally
 
 _ROWS_SHOWN = 50
@@ -48,7 +48,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    mirror = LandingMirror(spark, args.landing, args.output, _settings(spark, args))
+    mirror = LandingMirror(spark, args.landing, args.output, _settings(spark, args), step_bytes=args.step_bytes)
     if args.follow:
         mirror.start(args.follow).awaitTermination()
     else:
@@ -121,6 +121,7 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
         strict=args.strict,
         date_formats=date_formats,
         compressed=tuple(args.compressed),
+        quiet_seconds=getattr(args, "quiet_seconds", 0),
     )
 
 
@@ -150,10 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--compressed", **endings, help="the endings of the files to decompress (default: .gz)")
     files.add_argument("--strict", action="store_true", help="abort if a feed fails, instead of reporting it")
 
+    watching = argparse.ArgumentParser(add_help=False)
+    watching.add_argument("--quiet-seconds", type=float, default=0, help="streams wait until a file has not changed for this long")
+
     parser = argparse.ArgumentParser(prog="kilowatch", description="Consolidate tariff lists and watch for expiry.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    daily = jobs.add_parser("daily", parents=[files, dated], help="refresh the snapshots and check them")
+    daily = jobs.add_parser("daily", parents=[files, dated, watching], help="refresh the snapshots and check them")
     mode = daily.add_mutually_exclusive_group()
     mode.add_argument("--resume", action="store_true", help="keep the snapshots that this run id has written")
     mode.add_argument("--incremental", action="store_true", help="refresh only if files or settings have changed")
@@ -161,8 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--follow", **following)
     daily.set_defaults(job=_daily)
 
-    mirror = jobs.add_parser("mirror", parents=[files], help="keep a table of lines equal to what the landing folder holds")
+    mirror = jobs.add_parser("mirror", parents=[files, watching], help="keep a table of lines equal to what the landing folder holds")
     mirror.add_argument("--follow", **following)
+    mirror.add_argument("--step-bytes", type=int, default=STEP_BYTES, help="store a backlog in steps of this size (default: %(default)s)")
     mirror.set_defaults(job=_mirror)
 
     bulk = jobs.add_parser("bulk", help="load an archive that comes as very large CSV files, plain or compressed")

@@ -28,6 +28,7 @@ class Settings:
     workbooks may spell dates. Where many feeds declare formats, give ``feeds`` an array column
     ``date_formats`` instead, which is joined to the files. Declared formats are tried first, in order.
     ``compressed`` lists the endings of the files that are decompressed; any other but a workbook is plain CSV.
+    The streams leave a file alone until it has not changed for ``quiet_seconds``, since half a CSV file reads like a whole one.
     """
 
     feeds: DataFrame
@@ -38,6 +39,7 @@ class Settings:
     strict: bool = False
     date_formats: Mapping[str, Sequence[str]] = field(default_factory=dict)
     compressed: tuple[str, ...] = DEFAULT_COMPRESSIONS
+    quiet_seconds: float = 0
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Settings":

@@ -10,6 +10,7 @@ As with Spark's own source, one process polls the folder. It holds a few folders
 
 import hashlib
 import sys
+import time
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -30,15 +31,23 @@ from kilowatch.sources import filesystem
 from kilowatch.sources.stores import ENTRY, ENTRY_COLUMNS, Store, entry_batches, store_at
 
 ADDED, OVERWRITTEN, REMOVED = "added", "overwritten", "removed"
+ARRIVING, ARRIVED = "arriving", "arrived"
 _FOLDERS_AT_ONCE = 32
+# A file is listed with this size while it is being written, so that its growth starts no batch.
+_UNSETTLED = -1
 
 
-def folder_changes(spark: SparkSession, folder: str, listings: str, pulse: str | None = None, buckets: int = 8) -> DataFrame:
+def folder_changes(
+    spark: SparkSession, folder: str, listings: str, pulse: str | None = None, buckets: int = 8, quiet_seconds: float = 0
+) -> DataFrame:
     """A stream of ``path``, ``size_bytes``, ``modified_at`` and ``change``, with each path at most once per batch.
 
     A file is overwritten if its size or its modification time differs, and a renamed one is removed
     and added. The folder ``listings`` belongs with the stream's checkpoint, and ``buckets`` must stay
     the same for both. A ``pulse`` starts a batch, empty if need be, whenever it or the day in UTC changes.
+
+    A file modified within ``quiet_seconds`` of now may be half written. It comes once as arriving, with
+    no real size or time, and then as arrived when it has been left alone for that long.
     """
     filesystem.make_folder(spark, listings)
     watched, kept = store_at(spark, folder), store_at(spark, listings)
@@ -56,7 +65,7 @@ def folder_changes(spark: SparkSession, folder: str, listings: str, pulse: str |
             return f"{ENTRY_COLUMNS}, change string"
 
         def streamReader(self, schema) -> DataSourceStreamReader:
-            return ChangeReader(watched, kept, pulse, buckets)
+            return ChangeReader(watched, kept, pulse, buckets, quiet_seconds)
 
     spark.dataSource.register(FolderChanges)
     return spark.readStream.format(source_name).load()
@@ -65,8 +74,9 @@ def folder_changes(spark: SparkSession, folder: str, listings: str, pulse: str |
 class ChangeReader(DataSourceStreamReader):
     """An offset has the names of the ``listings``, one per bucket and empty for a bucket without files."""
 
-    def __init__(self, watched: Store, kept: Store, pulse: str | None, buckets: int) -> None:
+    def __init__(self, watched: Store, kept: Store, pulse: str | None, buckets: int, quiet_seconds: float = 0) -> None:
         self._watched, self._kept, self._pulse, self._buckets = watched, kept, pulse, buckets
+        self._quiet_micros = quiet_seconds * 1e6
         self._made, self._latest = set(), []
 
     def initialOffset(self) -> dict:
@@ -86,7 +96,11 @@ class ChangeReader(DataSourceStreamReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         before, after = (pq.read_table(self._kept.open(name)) if name else ENTRY.empty_table() for name in partition.value)
         fresh, gone = after.join(before, ENTRY.names, join_type="left anti"), before.join(after, "path", join_type="left anti")
-        yield from fresh.append_column("change", pc.if_else(pc.is_in(fresh["path"], before["path"]), OVERWRITTEN, ADDED)).to_batches()
+        awaited = before.filter(pc.equal(before["size_bytes"], _UNSETTLED))
+        change = pc.if_else(pc.is_in(fresh["path"], before["path"]), OVERWRITTEN, ADDED)
+        change = pc.if_else(pc.is_in(fresh["path"], awaited["path"]), ARRIVED, change)
+        change = pc.if_else(pc.equal(fresh["size_bytes"], _UNSETTLED), ARRIVING, change)
+        yield from fresh.append_column("change", change).to_batches()
         yield from gone.append_column("change", pa.repeat(REMOVED, len(gone))).to_batches()
 
     def commit(self, end: dict) -> None:
@@ -124,7 +138,12 @@ class ChangeReader(DataSourceStreamReader):
             while waiting:
                 entries = list(chain.from_iterable(pool.map(self._watched.children, waiting[-_FOLDERS_AT_ONCE:])))
                 waiting[-_FOLDERS_AT_ONCE:] = [path for path, size, _ in entries if size is None]
-                yield [entry for entry in entries if entry[1] is not None]
+                yield [self._as_listed(*entry) for entry in entries if entry[1] is not None]
+
+    def _as_listed(self, path: str, size: int, modified_at: int) -> tuple:
+        """A time far in the future comes from a wrong clock, and must not hold its file back for ever."""
+        is_recent = abs(time.time_ns() // 1000 - modified_at) < self._quiet_micros
+        return (path, _UNSETTLED, 0) if is_recent else (path, size, modified_at)
 
     def _is_stored(self, name: str) -> bool:
         return self._kept.system.get_file_info(self._kept.locate(name)).type == fs.FileType.File

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilowatch.sources.changes import REMOVED, folder_changes
+from kilowatch.sources.changes import ARRIVING, REMOVED, folder_changes
 from kilowatch.streaming.runner import StreamHome
 
 
@@ -17,10 +17,13 @@ class FolderWatch:
     The step is also called once after every start and once a day, whether or not a file has changed.
     It gets the whole manifest so that it can compare that with what it has stored. A batch that is
     repeated after a crash then does no harm, and changed settings take effect with the next start.
+
+    A new or overwritten file enters the manifest only once it has not changed for ``quiet_seconds``.
     """
 
-    def __init__(self, spark: SparkSession, watched: str, folder: str, step: Callable[[DataFrame, int], None]):
+    def __init__(self, spark: SparkSession, watched: str, folder: str, step: Callable[[DataFrame, int], None], quiet_seconds: float = 0):
         self.spark, self._watched, self._folder, self._step = spark, watched, folder, step
+        self._quiet_seconds = quiet_seconds
 
     def start(self, interval: str) -> StreamingQuery:
         """Look at the folder at this interval, such as ``"5 minutes"``, until the query is stopped."""
@@ -42,11 +45,13 @@ class FolderWatch:
         manifest = home.table("manifest")
 
         def fold(changes: DataFrame, batch_id: int) -> None:
-            files = changes.select("path", F.struct("change", "size_bytes", "modified_at").alias("file"))
+            settled = changes.where(F.col("change") != ARRIVING)
+            files = settled.select("path", F.struct("change", "size_bytes", "modified_at").alias("file"))
             if (before := manifest.latest(before=batch_id)) is not None:
                 unchanged = F.struct(F.lit("").alias("change"), "size_bytes", "modified_at")
                 files = before.join(files, "path", "full").select("path", F.coalesce("file", unchanged).alias("file"))
             manifest.write(files.select("path", "file.*").where(F.col("change") != REMOVED).drop("change"), batch_id)
             self._step(manifest.latest(), batch_id)
 
-        return home.start(folder_changes(self.spark, self._watched, f"{self._folder}/listings", pulse), fold)
+        source = folder_changes(self.spark, self._watched, f"{self._folder}/listings", pulse, quiet_seconds=self._quiet_seconds)
+        return home.start(source, fold)

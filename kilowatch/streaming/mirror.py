@@ -13,9 +13,10 @@ from kilowatch.sources import sinks, stores
 from kilowatch.sources.sheets import Sheets
 from kilowatch.sources.versions import PartedTable
 from kilowatch.streaming.folders import FolderWatch
-from kilowatch.workspace import materialize
+from kilowatch.workspace import materialize, temporary_results
 
 PART_BYTES = 2**30
+STEP_BYTES = 2**39
 _IDENTITY = ("path", "size_bytes", "modified_at", "rules")
 _FILE_COLUMNS = (
     "path string, size_bytes long, modified_at timestamp, rules long, feed string, drop_date date,"
@@ -36,14 +37,29 @@ class LandingMirror:
 
     The lines are stored in parts, each from about ``part_bytes`` of files. New files go into the last
     part or into new ones, and a file that changes or vanishes has only its own part rewritten. All
-    parts of a batch take effect together, so readers never see half of one.
+    parts of a step take effect together, so readers never see half of one.
+
+    A batch is one step, unless it brings more than ``step_bytes`` of files, as the first start on a full
+    folder does. Such a backlog is worked off in steps of about that size, each of whole files. So the
+    scratch space stays bounded, and a crash costs one step and not the whole backlog.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, output_root: str, settings: Settings | None = None, part_bytes: int = PART_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        output_root: str,
+        settings: Settings | None = None,
+        part_bytes: int = PART_BYTES,
+        step_bytes: int = STEP_BYTES,
+    ):
+        if min(part_bytes, step_bytes) < 1:
+            raise ValueError("Parts and steps must hold at least one byte")
         self.spark, self.landing, self.settings = spark, landing, settings or Settings.default(spark)
-        self._folder, self._part_bytes = Outputs.apart_from(spark, landing, output_root).mirror, part_bytes
+        self._folder = Outputs.apart_from(spark, landing, output_root).mirror
+        self._part_bytes, self._step_bytes = part_bytes, step_bytes
         self._table = PartedTable(spark, f"{self._folder}/lines", _LINE_COLUMNS, "part")
-        self._watch = FolderWatch(spark, landing, self._folder, lambda manifest, _: self._update(manifest))
+        self._watch = FolderWatch(spark, landing, self._folder, lambda manifest, _: self._update(manifest), self.settings.quiet_seconds)
 
     def start(self, interval: str) -> StreamingQuery:
         return self._watch.start(interval)
@@ -68,11 +84,28 @@ class LandingMirror:
         return f"{self._folder}/files/slot={version % 2}"
 
     def _update(self, manifest: DataFrame) -> None:
-        known, version = self.files(), self._table.version() + 1
         drops = self.settings.with_reading_rules(find_drops(manifest, self.settings.feeds, self.settings.naming))
+        compared = self._compared(drops, F.lit(True))
+        count, size = compared.where("state = 'fresh'").agg(F.count("*"), F.sum("size_bytes")).first()
+        steps = min(count, -(-(size or 0) // self._step_bytes))
+        if steps <= 1:
+            self._take_step(manifest, compared)
+            return
+        # Not the hash that deals files out to parts, or a step would fill only some of its parts.
+        step = F.pmod(F.hash("path"), F.lit(steps))
+        for number in range(steps):
+            with temporary_results(self.spark):
+                self._take_step(manifest, self._compared(drops, step == number))
+
+    def _compared(self, drops: DataFrame, is_due: Column) -> DataFrame:
+        """Each present or stored drop with what it ``was`` and its ``state``. One that is not due stays as it was."""
         is_same = (F.struct(*_IDENTITY) == F.struct(*(f"was.{name}" for name in _IDENTITY))) & F.col("was.checksum").isNotNull()
-        state = F.when(F.col("feed").isNull(), "gone").when(is_same, "untouched").otherwise("fresh").alias("state")
-        compared = materialize(drops.join(known.select("path", F.struct("*").alias("was")), "path", "full").select("*", state))
+        state = F.when(F.col("feed").isNull(), "gone").when(is_same | ~is_due, "untouched").otherwise("fresh").alias("state")
+        paired = drops.join(self.files().select("path", F.struct("*").alias("was")), "path", "full")
+        return materialize(paired.where(is_due | F.col("was").isNotNull()).select("*", state))
+
+    def _take_step(self, manifest: DataFrame, compared: DataFrame) -> None:
+        version = self._table.version() + 1
         totals = compared.groupBy("state", "was.part").agg(F.sum("size_bytes").alias("size")).collect()
         if all(row.state == "untouched" for row in totals):
             return

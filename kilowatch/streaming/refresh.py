@@ -39,7 +39,7 @@ class RefreshStream:
     def __init__(self, run_for: Callable[[int], DailyRun]):
         first = run_for(0)
         self._run_for, self._outcome = run_for, RuntimeError("No batch has been checked yet")
-        self._watch = FolderWatch(first.spark, first.landing, first.outputs.incremental, self._step)
+        self._watch = FolderWatch(first.spark, first.landing, first.outputs.incremental, self._step, first.settings.quiet_seconds)
 
     def start(self, interval: str) -> StreamingQuery:
         return self._watch.start(interval)

@@ -65,6 +65,66 @@ def test_offsets_name_the_listing_and_any_two_give_the_changes_between_them(spar
         running.latestOffset()
 
 
+def test_a_growing_file_is_announced_once_and_arrives_when_it_has_been_quiet(spark, tmp_path):
+    folder, listings = tmp_path / "watched", tmp_path / "listings"
+    land(folder, {"growing": "1", "abandoned": "2", "old": "3", "from a wrong clock": "4"})
+    listings.mkdir()
+    os.utime(folder / "old", (0, 0))
+    os.utime(folder / "from a wrong clock", (0, time.time() + 86_400))
+    reader = ChangeReader(stores.store_at(spark, str(folder)), stores.store_at(spark, str(listings)), None, 2, quiet_seconds=3600)
+    offsets = [reader.initialOffset()]
+
+    def polled() -> dict[str, str]:
+        offsets.append(reader.latestOffset())
+        batches = [batch for part in reader.partitions(*offsets[-2:]) for batch in reader.read(part)]
+        return {row["path"]: row["change"] for batch in batches for row in batch.to_pylist()}
+
+    assert polled() == {"growing": "arriving", "abandoned": "arriving", "old": "added", "from a wrong clock": "added"}
+    (folder / "growing").write_text("12")
+    assert polled() == {} and offsets[-1] == offsets[-2]
+    os.utime(folder / "growing", (0, 0))
+    (folder / "abandoned").unlink()
+    (folder / "old").write_text("")
+    assert polled() == {"growing": "arrived", "abandoned": "removed", "old": "arriving"}
+
+
+def test_half_an_upload_does_not_silence_the_alert(site):
+    def status() -> int:
+        return refresh_incrementally(site.run(quiet_seconds=3600)).first().status_code
+
+    site.land({"hn_20240501.csv": drop("5/1/2030", "5/1/2024")})
+    file = site.landing / "rates_hn/rate_hn_20240501.csv"
+    os.utime(file, (0, 0))
+    assert status() == 200
+    file.write_text("\n".join(file.read_text().splitlines()[:2]))
+    assert status() == 200 and len(site.ends()) == 2
+    os.utime(file, (1, 1))
+    assert status() == 204
+
+
+def test_a_backlog_is_stored_in_steps_of_which_a_crash_repeats_only_one(site, opened, monkeypatch):
+    def mirror() -> LandingMirror:
+        return LandingMirror(site.spark, str(site.landing), site.output, site.settings, step_bytes=500)
+
+    site.land({f"hn_2024050{day}.csv": drop("1/1/2000") for day in (1, 2, 3, 9)})
+    mirror().catch_up()
+    (site.landing / "rates_hn/rate_hn_20240509.csv").unlink()
+    site.land({f"hn_2024050{day}.csv": drop(f"{day}/10/2030") for day in range(1, 9)})
+
+    attempts = iter([PartedTable.replace, lambda *_, **__: 1 / 0])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(PartedTable, "replace", lambda *given, **options: next(attempts)(*given, **options))
+        mirror().catch_up()
+    halfway = {Path(path).name: end for path, end in rows_of(mirror().lines().select("path", "fin_tarifa"))}
+    done = {name for name, end in halfway.items() if end.endswith("2030")}
+    assert 0 < len(done) < 8 and {f"rate_hn_2024050{day}.csv" for day in (1, 2, 3)} <= halfway.keys()
+
+    opened.clear()
+    mirror().catch_up()
+    assert len(opened) == 8 - len(done) and not done & set(opened)
+    assert_same_rows(mirror().lines().select("fin_tarifa", "rewritten"), [(f"{day}/10/2030", day <= 3) for day in range(1, 9)])
+
+
 def test_the_mirror_follows_every_kind_of_change_through_a_crash(site, opened, monkeypatch):
     def mirror() -> LandingMirror:
         return LandingMirror(site.spark, str(site.landing), site.output, site.settings, part_bytes=1)
