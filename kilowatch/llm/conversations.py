@@ -5,7 +5,8 @@ Python, where `edit_paths` chooses the edits; the texts are shuffled once and st
 
 A conversation longer than a piece is cut into many, which different tasks repair. Each piece is
 first reduced to the weights of the ways across it, and those settle the state in which the best
-repair enters it. So the result is the same however a conversation is cut.
+repair enters it. Where even those are too many for a task, blocks of pieces are reduced the same way,
+as often as needed. So the result is the same however a conversation is cut.
 """
 
 import hashlib
@@ -26,6 +27,7 @@ from kilowatch.workspace import materialize, stage
 COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _CONTEXT = "entry int, exit int, turn_before long, role_before string"
+_NO_CONTEXT = (f"{edit_paths.START} AS entry", "int(NULL) AS exit", "bigint(NULL) AS turn_before", "string(NULL) AS role_before")
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class Repairs:
     """Repaired conversations: those of one piece, and the pieces of the others if there are any.
 
     A piece has its ``conv_id``, a number ``piece`` that rises through the conversation, its share of
-    the `COUNTS` and of the ``audit``, and its repaired ``turns`` as an array of ``role`` and ``text``.
+    the `COUNTS` and of the ``audit``, the turns as ``given``, and the repaired ``turns`` as an array of
+    ``role`` and ``text``.
     """
 
     whole: DataFrame
@@ -41,8 +44,24 @@ class Repairs:
 
     def turns(self) -> DataFrame:
         """One row per repaired turn. Its conversation is in order by ``piece`` and then ``place``."""
-        pieces = self.whole if self.cut is None else self.whole.unionByName(self.cut)
-        return pieces.select("conv_id", "piece", F.posexplode("turns").alias("place", "turn")).select("conv_id", "piece", "place", "turn.*")
+        placed = self._pieces().select("conv_id", "piece", F.posexplode("turns").alias("place", "turn"))
+        return placed.select("conv_id", "piece", "place", "turn.*")
+
+    def edits(self) -> DataFrame:
+        """One row per letter of an audit, in order by ``piece`` and then ``step``, to see what became of each turn and why.
+
+        Beside that ``edit`` are the ``turn``, ``role``, ``text`` and ``fault`` as given, all null for an
+        insertion, and the ``new_role`` in the repaired conversation, null for a deletion.
+        """
+        edit, so_far = F.col("edit"), F.left("audit", F.col("step") + 1)
+
+        def counterpart(turns: str, lacking: str) -> Column:
+            return F.when(edit != lacking, F.element_at(turns, F.length(F.replace(so_far, F.lit(lacking)))))
+
+        steps = self._pieces().select("*", F.posexplode(F.split("audit", "")).alias("step", "edit"))
+        sides = counterpart("given", "I").alias("was"), counterpart("turns", "D").role.alias("new_role")
+        paired = steps.select("conv_id", "piece", "step", edit, *sides)
+        return paired.select("conv_id", "piece", "step", edit, "was.turn", "was.role", "was.text", "was.fault", "new_role")
 
     def report(self, expected: DataFrame | None = None) -> DataFrame:
         """Per ``conv_id``: the `COUNTS`, the ``audit``, and ``repaired_sha256`` of its lines of ``role:text``.
@@ -62,8 +81,11 @@ class Repairs:
         nothing = dict.fromkeys(COUNTS, 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
         return listed.select("key.conv_id", *report.columns[1:]).fillna(nothing)
 
+    def _pieces(self) -> DataFrame:
+        return self.whole if self.cut is None else self.whole.unionByName(self.cut)
+
 
-def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), piece_turns: int = 1000) -> Repairs:
+def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), piece_turns: int = 1000, block_pieces: int = 10_000) -> Repairs:
     """Find the cheapest repair of every conversation in rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns are taken in order of ``turn``, nulls first, and ties by role and then text. A null role or
@@ -77,16 +99,16 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), piece
     ``gaps`` counts the missing turn numbers, and ``illegal`` the neighbours whose roles may not follow
     each other. The ``audit`` has a letter per edit: Keep, Rerole, Delete, or Insert an empty turn. Of
     equally cheap repairs the one with the alphabetically first audit is made. No task gathers more
-    than ``piece_turns`` turns.
+    than ``piece_turns`` turns, or the weights of more than ``block_pieces`` pieces.
     """
-    if piece_turns < 1:
-        raise ValueError("A piece must hold at least one turn")
+    if piece_turns < 1 or block_pieces < 2:
+        raise ValueError("A piece must hold at least one turn, and a block two pieces")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(_key(), F.col("turn").cast("long"), role, text)
     long = materialize(rows.groupBy("key").count().where(F.col("count") > piece_turns).drop("count"))
     if long.isEmpty():
         return Repairs(_repaired(_whole_pieces(rows), costs), None)
-    pieces = _in_context(_cut_pieces(lookup(rows, long, "key", "semi"), piece_turns), costs)
+    pieces = _in_context(_cut_pieces(lookup(rows, long, "key", "semi"), piece_turns), costs, block_pieces)
     return Repairs(_repaired(_whole_pieces(lookup(rows, long, "key", "anti")), costs), _repaired(pieces, costs))
 
 
@@ -110,9 +132,7 @@ def _gathered() -> Column:
 def _whole_pieces(rows: DataFrame) -> DataFrame:
     repeats = F.row_number().over(Window.partitionBy("key", "role", "text").orderBy("turn")) > 1
     faulted = rows.repartition("key").withColumn("repeats", repeats).select("key", _faulted(F.col("repeats")))
-    return faulted.groupBy("key").agg(_gathered()).selectExpr(
-        "*", "0L AS piece", f"{edit_paths.START} AS entry", "int(NULL) AS exit", "bigint(NULL) AS turn_before", "string(NULL) AS role_before"
-    )
+    return faulted.groupBy("key").agg(_gathered()).selectExpr("*", "0L AS piece", *_NO_CONTEXT)
 
 
 def _cut_pieces(rows: DataFrame, piece_turns: int) -> DataFrame:
@@ -138,24 +158,41 @@ def _shape() -> Column:
     return F.array_join(F.transform("rows", letter), "")
 
 
-def _in_context(pieces: DataFrame, costs: EditCosts) -> DataFrame:
+def _in_context(pieces: DataFrame, costs: EditCosts, block_pieces: int) -> DataFrame:
     """Add the states in which the best repair enters and leaves each piece, and the turn before it."""
     last = F.element_at("rows", -1)
     outlines = pieces.select("key", "piece", _shape().alias("text"), last.turn.alias("turn"), F.left(last.role, F.lit(1)).alias("role"))
     weighed = workers.with_computed(outlines.repartition("piece"), {"text": F.col("text")}, partial(_weigh, costs), "crossings array<long>")
-    schema = f"key {pieces.schema['key'].dataType.simpleString()}, piece long, {_CONTEXT}"
-    return lookup(pieces, materialize(workers.map_groups(weighed.drop("text"), ["key"], _chain, schema)), ["key", "piece"])
+    return lookup(pieces, _contexts(stage(weighed.drop("text")), block_pieces), ["key", "piece"])
+
+
+def _contexts(weighed: DataFrame, block_pieces: int) -> DataFrame:
+    """The context of each piece follows from that of its block. A block is a piece of the level above."""
+    place = f"key {weighed.schema['key'].dataType.simpleString()}, piece long"
+    if weighed.groupBy("key").count().where(F.col("count") > block_pieces).isEmpty():
+        framed = weighed.selectExpr("*", "0L AS block", *_NO_CONTEXT)
+    else:
+        in_blocks = weighed.withColumn("block", F.expr(f"piece DIV {block_pieces}"))
+        blocks = workers.map_groups(in_blocks, ["key", "block"], _weigh_block, f"{place}, turn long, role string, crossings array<long>")
+        framed = in_blocks.join(_contexts(stage(blocks), block_pieces).withColumnRenamed("piece", "block"), ["key", "block"])
+    return materialize(workers.map_groups(framed, ["key", "block"], _chain, f"{place}, {_CONTEXT}"))
 
 
 def _weigh(costs: EditCosts, pieces: pa.RecordBatch) -> workers.Columns:
     return {"crossings": [edit_paths.crossings(shape, costs) for shape in pieces["text"].to_pylist()]}
 
 
-def _chain(pieces: pa.Table) -> workers.Columns:
-    pieces = pieces.sort_by("piece")
-    entries = edit_paths.entry_states(pieces["crossings"].to_pylist())
-    before = {f"{name}_before": [None, *pieces[name].to_pylist()[:-1]] for name in ("turn", "role")}
-    return {"key": pieces["key"], "piece": pieces["piece"], "entry": entries, "exit": [*entries[1:], None]} | before
+def _weigh_block(block: pa.Table) -> workers.Columns:
+    pieces = block.sort_by("piece").to_pydict()
+    last = {name: pieces[name][-1:] for name in ("key", "turn", "role")}
+    return last | {"piece": pieces["block"][-1:], "crossings": [edit_paths.joined_crossings(pieces["crossings"])]}
+
+
+def _chain(block: pa.Table) -> workers.Columns:
+    pieces = block.sort_by("piece").to_pydict()
+    entries = edit_paths.entry_states(pieces["crossings"], pieces["entry"][0], pieces["exit"][0])
+    before = {f"{name}_before": [pieces[f"{name}_before"][0], *pieces[name][:-1]] for name in ("turn", "role")}
+    return pieces | {"entry": entries, "exit": [*entries[1:], pieces["exit"][0]]} | before
 
 
 def _repaired(pieces: DataFrame, costs: EditCosts) -> DataFrame:
@@ -182,6 +219,7 @@ def _repaired(pieces: DataFrame, costs: EditCosts) -> DataFrame:
         F.size(F.filter("rows", is_illegal)).cast("long").alias("illegal"),
         "cost",
         "audit",
+        F.col("rows").alias("given"),
         F.transform("edited", turn).alias("turns"),
     )
 

@@ -9,11 +9,13 @@ the alphabetically first audit, and the least weight of all spells out the repai
 
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
+from itertools import accumulate, pairwise
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
 FINAL_STATES = (START, AFTER_ASSISTANT)
 # In a shape, each turn is the initial of its role, in capitals if it is truncated, or one of these.
 OTHER_ROLE, UNUSABLE = "o", "x"
+Runs = Sequence[Sequence[int | None]]
 
 # The state after a turn of each role that the grammar allows.
 _MOVES = {
@@ -24,7 +26,7 @@ _MOVES = {
 }
 _DELETE, _INSERT, _KEEP, _REROLE = 1, 2, 3, 4
 _LETTERS = str.maketrans("1234", "DIKR", "0")
-_DIGIT_BITS = 3
+_DIGIT_BITS, _DIGIT_MASK = 3, 0o7
 # A third insertion in a row would return to the state after the first, at a cost.
 _MOST_INSERTIONS = 2
 
@@ -105,19 +107,42 @@ def crossings(shape: str, costs: EditCosts) -> list[int | None]:
     return weights + [to_end[entry][0] << _DIGIT_BITS for entry in STATES]
 
 
-def entry_states(runs: Sequence[Sequence[int | None]]) -> list[int]:
-    """The state in which the best repair of a conversation enters each of its runs, given their `crossings`."""
-    count = len(STATES)
-    onwards, choices = runs[-1][count * count :], []
-    for weights in reversed(runs[:-1]):
-        ways = [enumerate(weights[entry * count : (entry + 1) * count]) for entry in STATES]
-        best = [min((weight + onwards[to]) * count + to for to, weight in way if weight is not None) for way in ways]
-        choices.append([weight % count for weight in best])
-        onwards = [weight // count >> _DIGIT_BITS << _DIGIT_BITS for weight in best]
-    states = [START]
-    for choice in reversed(choices):
-        states.append(choice[states[-1]])
-    return states
+def joined_crossings(runs: Runs) -> list[int | None]:
+    """The `crossings` of consecutive runs taken as one, from theirs alone."""
+    to_exit, weights = [_best_ways(runs, state) for state in STATES], []
+    for entry in STATES:
+        ways = {state: found[entry] for state, found in zip(STATES, to_exit) if entry in found}
+        ranks = {state: [_weight(run, *move) & _DIGIT_MASK for run, move in zip(runs, pairwise(way))] for state, (_, way) in ways.items()}
+        ranked = sorted(ways, key=ranks.get)
+        weights += [ways[state][0] | ranked.index(state) if state in ways else None for state in STATES]
+    to_end = _best_ways(runs, None)
+    return weights + [to_end[entry][0] for entry in STATES]
+
+
+def entry_states(runs: Runs, entry: int = START, exit_state: int | None = None) -> list[int]:
+    """The state in which the best repair enters each run, given their `crossings`. Without an exit the conversation ends."""
+    _, way = _best_ways(runs, exit_state)[entry]
+    return way[: len(runs)]
+
+
+def _best_ways(runs: Runs, exit_state: int | None) -> dict[int, tuple[int, list[int]]]:
+    """From each state that has a way across the runs: its weight without a rank, and the states that it passes."""
+    onwards, choices = {exit_state: 0}, []
+    if exit_state is None:
+        runs, onwards = runs[:-1], dict(enumerate(runs[-1][-len(STATES) :]))
+    for run in reversed(runs):
+        moves = [(state, to) for state in STATES for to in onwards if _weight(run, state, to) is not None]
+        best = _least((state, (_weight(run, state, to) + onwards[to]) * len(STATES) + to) for state, to in moves)
+        choices.append({state: weight % len(STATES) for state, weight in best.items()})
+        onwards = {state: weight // len(STATES) & ~_DIGIT_MASK for state, weight in best.items()}
+    return {
+        entry: (weight, list(accumulate(reversed(choices), lambda state, choice: choice[state], initial=entry)))
+        for entry, weight in onwards.items()
+    }
+
+
+def _weight(run: Sequence[int | None], entry: int, exit_state: int) -> int | None:
+    return run[entry * len(STATES) + exit_state]
 
 
 def _due(state: int) -> int:

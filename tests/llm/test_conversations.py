@@ -2,15 +2,17 @@
 
 import random
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from kilowatch.llm import workers
 from kilowatch.llm.conversations import repair_conversations
-from kilowatch.llm.edit_paths import START, EditCosts, cheapest_edits
+from kilowatch.llm.edit_paths import START, EditCosts, cheapest_edits, crossings, joined_crossings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import CLASHING
-from tests.llm.dialogues import best_repair, expected_report
+from tests.llm.dialogues import best_repair, expected_report, faults_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 CHEAP_INSERTS = EditCosts(rerole=2, delete=2, insert=1, truncated=1)
@@ -46,6 +48,41 @@ def test_the_report_is_the_same_however_conversations_are_cut(request, session,
     assert_same_rows(repair_conversations(turns, costs, piece_turns).report(expected), expected_report(rows, costs, (999,)))
 
 
+@pytest.mark.parametrize("costs", [EditCosts(), CHEAP_INSERTS, EditCosts(1, 1, 1, 0), EditCosts(0, 0, 1, 3)])
+def test_the_weights_of_runs_join_to_those_of_all_their_turns(costs):
+    rng = random.Random(2)
+    for _ in range(200):
+        shapes = ["".join(rng.choices("uuuaaasoxUAS", k=rng.randint(1, 4))) for _ in range(rng.randint(1, 5))]
+        assert joined_crossings([crossings(shape, costs) for shape in shapes]) == crossings("".join(shapes), costs)
+
+
+def test_no_task_gathers_more_than_a_block_of_pieces(spark, monkeypatch):
+    rows, map_groups, largest = tangled_rows(5, 40), workers.map_groups, []
+
+    def measuring(table, keys, *rest):
+        largest.append(table.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return map_groups(table, keys, *rest)
+
+    monkeypatch.setattr(workers, "map_groups", measuring)
+    repairs = repair_conversations(spark.createDataFrame(rows, SCHEMA), CHEAP_INSERTS, piece_turns=1, block_pieces=3)
+    assert_same_rows(repairs.report(), expected_report(rows, CHEAP_INSERTS))
+    assert max(largest) == 3 and len(largest) >= 5
+
+
+def test_the_edits_pair_each_given_turn_with_what_became_of_it(spark):
+    rows = tangled_rows(6, 40)
+    edits = repair_conversations(spark.createDataFrame(rows, SCHEMA), CHEAP_INSERTS, piece_turns=6).edits()
+    steps = edits.orderBy("conv_id", "piece", "step").collect()
+    given = [(step.conv_id, step.turn, step.role, step.text) for step in steps if step.edit != "I"]
+    assert_same_rows(given, [(conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows])
+    for own in (list(group) for _, group in groupby(steps, lambda step: step.conv_id)):
+        turns = [(step.role, step.text) for step in own if step.edit != "I"]
+        _, audit, repaired = best_repair(turns, CHEAP_INSERTS)
+        assert "".join(step.edit for step in own) == audit
+        assert [step.fault for step in own if step.edit != "I"] == faults_of(turns)
+        assert tuple((step.new_role, step.text or "") for step in own if step.new_role) == repaired
+
+
 def test_the_repaired_turns_come_in_order(spark):
     rows = [(1, 0, "system", "Be brief."), (1, 1, "assistant", "Hello?"), (1, 2, "assistant", "Hi."), (1, 3, "assistant", "Hi."), (1, 5, "user", "And")]
     for costs, ending in [(EditCosts(), []), (EditCosts(rerole=4, delete=20), [("user", "And"), ("assistant", "")])]:
@@ -73,6 +110,6 @@ def test_short_conversations_are_shuffled_once(spark, capsys):
 
 def test_an_empty_table_gives_no_rows_and_free_insertions_are_refused(spark):
     repairs = repair_conversations(spark.createDataFrame([], SCHEMA))
-    assert repairs.report().isEmpty() and repairs.turns().isEmpty()
+    assert repairs.report().isEmpty() and repairs.turns().isEmpty() and repairs.edits().isEmpty()
     with pytest.raises(ValueError, match="insertion"):
         EditCosts(insert=0)
