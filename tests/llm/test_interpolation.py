@@ -66,7 +66,7 @@ def test_counts_are_exact_and_scores_follow_the_brute_force_model(spark):
     rng = random.Random(0)
     phrases = [prose(rng, 4) for _ in range(40)]
     rows = [(at, " ".join(rng.choice([*phrases, prose(rng, 3).title()]) for _ in range(rng.randint(0, 12)))) for at in range(200)]
-    rows += [row for row in odd_rows(rng) if len(row[1] or "") < 200_000]
+    rows += odd_rows(rng)
     learned = [doc_id is not None and doc_id % 4 != 0 for doc_id, _ in rows]
     model = BruteForce([text for (_, text), used in zip(rows, learned) if used])
     result = score_by_deleted_interpolation(documents(spark, rows), F.expr(TRAINING)).collect()
