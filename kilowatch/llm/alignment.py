@@ -53,6 +53,22 @@ class Alignment:
         """Per ``text_key``, its ``copies`` and its ``groups`` in order, each with its ``ids_a`` and ``ids_b``."""
         return _map_texts(self.texts, _list_groups, "text_key binary, copies long, groups array<struct<ids_a array<int>, ids_b array<int>>>")
 
+    def sequences(self, pair: TokenizerPair) -> DataFrame:
+        """Per ``text_key``, what training needs: both whole sequences ``ids_a`` and ``ids_b``, and the ``links`` between them.
+
+        A link has its tokens' ``place_a`` and ``place_b`` from 0, at which both models have seen the same
+        bytes, and as ``end`` the number of those in the text without its added space. All three arrays
+        are empty for a text without tokens. ``pair`` must be the one that aligned the corpus.
+        """
+        lengths_a = pc.binary_length(pair.token_bytes[0]).to_numpy()
+        schema = "text_key binary, ids_a array<int>, ids_b array<int>, links array<struct<place_a int, place_b int, end long>>"
+        return _map_texts(self.texts, partial(_list_sequences, lengths_a), schema)
+
+    def partners(self) -> DataFrame:
+        """Each linked ``id_b`` with its commonest ``id_a``, the least in a tie, and that pair's ``share`` of its ``links``."""
+        best = F.min_by("id_a", F.struct(-F.col("count"), "id_a")).alias("id_a")
+        return self.pairs.groupBy("id_b").agg(best, F.sum("count").alias("links"), (F.max("count") / F.sum("count")).alias("share"))
+
     def measures(self) -> DataFrame:
         """Per ``text_key``, the `MEASURES` and the ``groups`` spelled out like ``a1,a2|b1;a3|b2,b3``.
 
@@ -143,6 +159,24 @@ def _list_groups(groups: _Groups) -> workers.Columns:
     return {"text_key": groups.rows["text_key"], "copies": groups.rows["copies"], "groups": workers.lists(sides, groups.text_groups)}
 
 
+def _list_sequences(lengths_a: np.ndarray, groups: _Groups) -> workers.Columns:
+    starts, ids = np.append(0, groups.ends)[:-1], groups.codes // MARKS
+    counts_a, counts_b = groups.middles - starts, groups.ends - groups.middles
+    ids_a, ids_b = ids[ranges(starts, counts_a)], ids[ranges(groups.middles, counts_b)]
+    before_a, before_b = offsets_of(counts_a), offsets_of(counts_b)
+
+    def within_text(before: np.ndarray) -> np.ndarray:
+        return before[1:] - np.repeat(before[groups.text_groups[:-1]], np.diff(groups.text_groups))
+
+    places = [within_text(before) - 1 for before in (before_a, before_b, offsets_of(lengths_a[ids_a])[before_a])]
+    return {
+        "text_key": groups.rows["text_key"],
+        "ids_a": workers.lists(ids_a, before_a[groups.text_groups]),
+        "ids_b": workers.lists(ids_b, before_b[groups.text_groups]),
+        "links": workers.lists(pa.StructArray.from_arrays(places, ["place_a", "place_b", "end"]), groups.text_groups),
+    }
+
+
 def _measure(shared: Broadcast, groups: _Groups) -> workers.Columns:
     (known, counts, best), (pairs, places) = shared.value, groups.links()
     entries, n_groups = np.searchsorted(known, pairs), np.diff(groups.text_groups)

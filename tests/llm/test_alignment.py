@@ -96,6 +96,25 @@ def test_each_group_spells_the_same_bytes_on_both_sides(spark, pair):
     assert row.copies == 2 and b"".join(spelled) == f" {text}".encode()
 
 
+def test_both_sequences_have_spelled_the_same_bytes_at_every_link(spark, pair):
+    rows = [(number, text) for number, (_, text) in enumerate(awkward_rows())]
+    aligned, vocabularies = alignment.align_tokenizers(documents(spark, rows), pair), [side.to_pylist() for side in pair.token_bytes]
+    found = sorted(aligned.by_document(aligned.sequences(pair)).collect())
+    assert [(doc_id, *map(len, arrays)) for doc_id, *arrays in found] == [measures[:4] for measures in expected_measures(rows)]
+    for doc_id, *sides, links in found:
+        tokens = [[vocabulary[number] for number in side] for side, vocabulary in zip(sides, vocabularies)]
+        assert not links or b"".join(tokens[0]) == b"".join(tokens[1]) == f" {rows[doc_id][1]}".encode()
+        ends_a, ends_b = ({end: place for place, end in enumerate(accumulate(map(len, side)))} for side in tokens)
+        assert list(map(tuple, links)) == [(ends_a[end], ends_b[end], end - 1) for end in sorted(ends_a.keys() & ends_b.keys())]
+
+
+def test_each_piece_has_one_partner_with_its_share_of_the_links(spark, pair):
+    aligned = alignment.align_tokenizers(documents(spark, list(enumerate(["27", "17", "27", "17", "37", None]))), pair)
+    of_a, of_b = pair.token_bytes
+    [seven] = [row for row in aligned.partners().collect() if of_b[row.id_b].as_py() == b"7"]
+    assert (of_a[seven.id_a].as_py(), seven.links, seven.share) == (b" 17", 5, 0.4)
+
+
 def test_bytes_that_are_not_utf8_and_an_empty_table_give_no_tokens(spark, pair):
     broken = spark.createDataFrame([(1, b"caf\xe9")], "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
     for docs, expected in [(broken, [(1, 0, 0, 0, 0, 0, 0, "")]), (broken.limit(0), [])]:
