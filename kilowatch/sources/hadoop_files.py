@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.session import with_settings
 from kilowatch.sources import csv_files, filesystem, stores
+from kilowatch.sources.bzip2_checksums import END_MARK
 from kilowatch.workspace import materialize, stage
 
 log = logging.getLogger(__name__)
@@ -33,8 +34,6 @@ log = logging.getLogger(__name__)
 SPLITTABLE = ".bz2"
 # The endings of the compressions that only Hadoop reads.
 OWN_CODECS = (".deflate", ".lz4", ".snappy")
-# The 48 bits that close a bzip2 stream. A checksum of 32 bits follows, then up to 7 of padding.
-_BZIP2_END = 0x177245385090
 _CHUNKS_PER_SPLIT = 2**32
 _FILE_ERRORS = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
 
@@ -110,7 +109,7 @@ def _looks_whole(spark: SparkSession, path: str) -> bool:
         first, last = filesystem.read_ends(spark, path, 11)
     except Py4JJavaError:
         return False
-    return first.startswith(b"BZh") and any(int.from_bytes(last) >> 32 + padding & 2**48 - 1 == _BZIP2_END for padding in range(8))
+    return first.startswith(b"BZh") and any(int.from_bytes(last) >> 32 + padding & 2**48 - 1 == END_MARK for padding in range(8))
 
 
 def _patterns(folder: str, paths: Sequence[str]) -> list[str]:

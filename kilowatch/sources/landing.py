@@ -12,6 +12,7 @@ from kilowatch.operators.conform import union_by_name
 from kilowatch.operators.joins import lookup
 from kilowatch.profile import DATE_FORMATS
 from kilowatch.sources import csv_files, hadoop_files, shared_strings, sheets, stores
+from kilowatch.sources.bzip2_checksums import incomplete_files
 from kilowatch.sources.csv_files import SPLIT_BYTES
 from kilowatch.sources.shared_strings import RESIDENT_BYTES
 from kilowatch.sources.workbooks import decode_workbooks
@@ -109,7 +110,7 @@ class LandingFolder:
         if _CHUNKED in files.kinds:
             chunks.append(streamed(files.of(_CHUNKED), _CHUNKED))
         if _TEXT_SOURCE in files.kinds:
-            shared, left = self._through_text_source(files.of(_TEXT_SOURCE))
+            shared, left = self._through_text_source(files.of(_TEXT_SOURCE), files.tasks(_TEXT_SOURCE))
             chunks += shared
             if not self._store.is_reachable:
                 pieces.append(csv_files.whole_files(left.withColumn("content", F.lit(None).cast("binary"))))
@@ -142,12 +143,17 @@ class LandingFolder:
             kind = F.when(is_workbook(path), _WORKBOOK).when(is_long, _TEXT_SOURCE)
         return files.withColumn("ending", F.when(suffix.isin(self._compressed), suffix)).withColumn("kind", kind.otherwise(_WHOLE))
 
-    def _through_text_source(self, files: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    def _through_text_source(self, files: DataFrame, tasks: int) -> tuple[list[DataFrame], DataFrame]:
         """The stored chunks of the files that Spark's text source reads beyond doubt, and the other files.
 
-        It does not tell whether the last line had an end, which matters if that lies inside quotes.
+        It does not tell whether the last line had an end, which matters if that lies inside quotes. Nor
+        does it miss a lost bzip2 block, so those are counted first where the executors can open the file.
         """
-        paths = sorted(row.path for row in files.select("path").collect())
+        trusted = files.select("path")
+        if self._store.is_reachable:
+            packed, cores = files.where(F.col("ending") == hadoop_files.SPLITTABLE), self.spark.sparkContext.defaultParallelism
+            trusted = trusted.join(incomplete_files(packed, self._store, max(tasks, cores)), "path", "anti")
+        paths = sorted(row.path for row in trusted.collect())
         stored = hadoop_files.stored_chunks(self.spark, self.root, paths, max(self._split_bytes // _BZIP2_RATIO, 64), self._split_bytes)
         if not stored:
             return [], files

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kilowatch import cli
 from kilowatch.jobs.bulk import UnreadableArchive, load_bulk
 from kilowatch.sources import csv_files, filesystem, hadoop_files, shared_strings, sheets, stores
+from kilowatch.sources.bzip2_checksums import find_marks, incomplete_files
 from kilowatch.sources.landing import COMPRESSIONS, LandingFolder
 from kilowatch.sources.workbooks import Workbook, decode_workbooks
 from tests.archives import BOM, csv_file, land, workbook, workbook_from_xml
@@ -63,6 +64,36 @@ def test_compression_changes_no_line_and_damage_fails_only_its_own_file(spark, t
     assert_same_rows(numbered_lines(read.lines), [(*line[:3], [*line[3], None, None][:3]) for line in expected_lines(plain)])
 
 
+def numbers_packed(count: int) -> bytes:
+    return bz2.compress("".join(f"{number:09}\n" for number in range(count)).encode(), 1)
+
+
+def without_third_mark(packed: bytes) -> bytes:
+    damaged = bytearray(packed)
+    damaged[sorted(find_marks(packed))[2][0] // 8 + 2] ^= 0xFF
+    return bytes(damaged)
+
+
+@pytest.mark.parametrize("range_bytes", [37, 2**20])
+def test_the_checksums_add_up_exactly_where_a_file_unpacks(spark, tmp_path, range_bytes):
+    long, short = numbers_packed(450_000), numbers_packed(30_000)
+    assert len(list(find_marks(long))) > 34
+    whole = {"long": long, "streams": short + bz2.compress(b"") + short}
+    damaged = {"mark": without_third_mark(short), "both marks": without_third_mark(short) * 2, "cut": short[:-20], "cut inside": short[:-20] + short}
+    for content in damaged.values():
+        with pytest.raises((OSError, ValueError)):
+            bz2.decompress(content)
+    root = land(tmp_path, whole | damaged)
+    found = incomplete_files(stores.list_files(spark, root), stores.store_at(spark, root), 4, range_bytes)
+    assert_same_rows(found, [(path,) for path in damaged])
+
+
+def test_a_bzip2_block_that_no_task_can_find_fails_the_load(spark, tmp_path):
+    landing = land(tmp_path / "landing", {"numbers.csv.bz2": without_third_mark(numbers_packed(60_000))})
+    with pytest.raises(UnreadableArchive, match="numbers.csv.bz2"):
+        load_bulk(spark, landing, str(tmp_path / "output"), 2 * SPLIT_BYTES)
+
+
 def test_only_the_edges_of_chunks_are_shuffled(spark, tmp_path, archive, capsys):
     landing = LandingFolder(spark, land(tmp_path, {"big.csv": archive}), SPLIT_BYTES)
     landing.read(landing.paths()).explain()
