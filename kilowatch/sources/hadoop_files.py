@@ -33,7 +33,10 @@ log = logging.getLogger(__name__)
 
 SPLITTABLE = ".bz2"
 # The endings of the compressions that only Hadoop reads.
-OWN_CODECS = (".deflate", ".lz4", ".snappy")
+FRAMED_CODECS = (".lz4", ".snappy")
+OWN_CODECS = (".deflate", *FRAMED_CODECS)
+# Far above the codecs' buffer, which bounds a frame and has 256 KB by default.
+_LARGEST_FRAME = 2**27
 _CHUNKS_PER_SPLIT = 2**32
 _FILE_ERRORS = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
 
@@ -78,6 +81,38 @@ def stored_chunks(spark: SparkSession, folder: str, paths: Sequence[str], split_
     return _readable(read, [path for path in paths if _is_visible(path) and _looks_whole(spark, posixpath.join(folder, path))])
 
 
+def cut_files(files: DataFrame, store: stores.Store) -> DataFrame:
+    """Of files in the `FRAMED_CODECS`, each ``path`` that ends inside a frame. The codecs take that for the end of the text."""
+
+    def is_cut(path: str) -> bool:
+        try:
+            with store.open(path) as file:
+                return not _ends_with_a_frame(file)
+        except (FileNotFoundError, PermissionError):
+            return True
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(pa.array(map(is_cut, batch["path"].to_pylist()), pa.bool_())) for batch in batches)
+
+    return files.select("path").mapInArrow(select, "path string")
+
+
+def _ends_with_a_frame(file: pa.NativeFile) -> bool:
+    """A block is its unpacked length and one or more frames, each led by its own length.
+
+    Only unpacking tells whether a block or a frame comes next, so both are followed. A wrong guess soon leads out of the file.
+    """
+    size, starts, seen = file.size(), [4], set()
+    while starts:
+        start = starts.pop()
+        if start not in seen and start + 4 <= size and (length := int.from_bytes(file.read_at(4, start))) <= _LARGEST_FRAME:
+            seen.add(start)
+            if (end := start + 4 + length) == size:
+                return True
+            starts += [end, end + 4] if length else []
+    return False
+
+
 def _readable(read: Callable[[Sequence[str]], DataFrame], paths: Sequence[str]) -> list[DataFrame]:
     """``read`` of all the paths. If a file fails it, of both halves, until that file is alone and can be left out."""
     try:

@@ -147,12 +147,13 @@ class LandingFolder:
         """The stored chunks of the files that Spark's text source reads beyond doubt, and the other files.
 
         It does not tell whether the last line had an end, which matters if that lies inside quotes. Nor
-        does it miss a lost bzip2 block, so those are counted first where the executors can open the file.
+        does it notice a lost block or a cut frame, so those are sought first where the executors can open the file.
         """
-        trusted = files.select("path")
+        trusted, ending, tasks = files.select("path"), F.col("ending"), max(tasks, self.spark.sparkContext.defaultParallelism)
         if self._store.is_reachable:
-            packed, cores = files.where(F.col("ending") == hadoop_files.SPLITTABLE), self.spark.sparkContext.defaultParallelism
-            trusted = trusted.join(incomplete_files(packed, self._store, max(tasks, cores)), "path", "anti")
+            incomplete = incomplete_files(files.where(ending == hadoop_files.SPLITTABLE), self._store, tasks)
+            cut = hadoop_files.cut_files(files.where(ending.isin(*hadoop_files.FRAMED_CODECS)).repartition(tasks, "path"), self._store)
+            trusted = trusted.join(incomplete.union(cut), "path", "anti")
         paths = sorted(row.path for row in trusted.collect())
         stored = hadoop_files.stored_chunks(self.spark, self.root, paths, max(self._split_bytes // _BZIP2_RATIO, 64), self._split_bytes)
         if not stored:

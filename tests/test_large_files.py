@@ -114,6 +114,20 @@ def test_files_that_hadoop_compressed_are_read(spark, tmp_path):
     assert sorted(line[-1] for line in numbered_lines(landing.read(landing.paths()))) == [["lz4"], ["snappy"]]
 
 
+def test_a_file_that_ends_inside_one_of_hadoops_frames_is_unreadable(spark, tmp_path):
+    # One line is longer than the codecs' buffer, and so makes a block of several frames.
+    lines = spark.range(20_000, numPartitions=1).selectExpr("repeat(sha(string(id)), IF(id = 9000, 20000, 1))")
+    whole = {}
+    for codec in ("lz4", "snappy", "deflate"):
+        lines.write.text(str(tmp_path / codec), compression=codec)
+        whole[f"whole.{codec}"] = next((tmp_path / codec).glob("part-*")).read_bytes()
+    cut = {path.replace("whole", "cut"): content[:-1000] for path, content in whole.items()}
+    landing = LandingFolder(spark, land(tmp_path / "landing", whole | cut), compressed=COMPRESSIONS)
+    read = sheets.Sheets.staged(landing.read(landing.paths()), sheets.BY_POSITION)
+    assert_same_rows(read.lines.groupBy("path").count(), [(path, 19_999) for path in whole])
+    assert dict(rows_of(read.files.select("path", "problem").dropna())) == dict.fromkeys(cut, csv_files.CANNOT_OPEN)
+
+
 def test_a_bulk_load_numbers_all_lines_or_writes_nothing(spark, tmp_path, capsys):
     files = {"1.csv.bz2": bz2.compress(b'Path,nota\nx,"one\ntwo"\n\ny,NA'), "2.xlsx": workbook([["pais"], [None], ["Bolivia"]])}
     landing, output = land(tmp_path / "landing", files), str(tmp_path / "output")
