@@ -6,6 +6,7 @@ import re
 from collections.abc import Collection
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -95,7 +96,12 @@ def footer_count(spark: SparkSession, name: str) -> DataFrame | None:
 
     None unless the table is simply the Parquet files of one folder: not a view, and without partitions or options.
     """
-    details = _details(spark, name)
+    try:
+        details = _details(spark, name)
+    except AnalysisException as error:
+        if error.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
+            raise
+        return None
     if details.get("provider", "").lower() != "parquet" or details.get("partition_columns") or details.get("storage_properties"):
         return None
     return with_settings(spark, _FOOTERS_ONLY).read.schema(spark.table(name).schema).parquet(details["location"]).groupBy().count()

@@ -129,8 +129,9 @@ def test_tables_of_every_kind_are_counted_as_spark_reads_them(site):
     rates.write.saveAsTable(f"{table}_orc", "orc")
     rates.write.saveAsTable(f"{table}_days", partitionBy="drop_date", path=f"{site.output}/days")
     spark.sql(f"ALTER TABLE {table}_days DROP PARTITION (drop_date = '2024-01-02')")
+    rates.createOrReplaceTempView("unstored_rates")
 
-    for name in (table + kind for kind in ("", "_view", "_some", "_orc", "_days")):
+    for name in ["unstored_rates", *(table + kind for kind in ("", "_view", "_some", "_orc", "_days"))]:
         verdict = check.check_table(spark, name, site.output, JUNE)
         expected = freshness.verdict(spark.table(name), STANDARD_END, JUNE)
         assert_same_rows(verdict.select(expected.columns), rows_of(expected))
