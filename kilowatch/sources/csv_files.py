@@ -16,8 +16,10 @@ from kilowatch.operators.joins import lookup, shuffle_partitions
 from kilowatch.workspace import materialize, stage
 
 SPLIT_BYTES = 16 * 1024 * 1024
+RECORD_BYTES = 4 * SPLIT_BYTES
 LINES_PER_PIECE = 25_000
 CANNOT_OPEN = "the file cannot be opened"
+RUNAWAY = "line %d does not end within %d bytes: a closing quote or the line ends are missing"
 # Writer options for very large rows, of which Parquet would hold a hundred before it first looked at their size.
 ROW_BY_ROW = {"parquet.block.size": 2**20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
@@ -79,11 +81,13 @@ def file_endings(chunks: DataFrame) -> DataFrame:
     return _with_quote_states(chunks).groupBy("path").agg(F.max_by("ends_inside", "chunk").alias("ends_inside"))
 
 
-def split_files(chunks: DataFrame) -> DataFrame:
+def split_files(chunks: DataFrame, record_bytes: int = RECORD_BYTES) -> DataFrame:
     """Like `whole_files`, in many pieces per file, from what `store_chunks` stored.
 
     A chunk that starts inside quotes is read with a quote put before it, so text in a cell is never
-    taken for a record. No task holds more than one chunk or one record.
+    taken for a record. No task holds more than one chunk or one record. After a quote that is never
+    closed, one record would be all the rest of the file. So records are measured before they are put
+    together, and one above ``record_bytes`` is the ``problem`` of its file. The header counts as line 0.
     """
     in_order, inside, size = Window.partitionBy("path").orderBy("chunk"), F.col("starts_inside"), F.array_size("records")
     states = _with_quote_states(chunks).select("path", "chunk", F.lag("ends_inside", 1, False).over(in_order).alias("starts_inside"))
@@ -100,19 +104,20 @@ def split_files(chunks: DataFrame) -> DataFrame:
         F.substr(F.get("records", 0), inside.cast("int") + 1).alias("opening"),
         F.when(size > 1, F.get("records", size - 1)).alias("closing"),
     )
-    first_row = F.sum("begun").over(in_order) - F.col("begun") - inside.cast("int")
-    outlines = materialize(outlines.withColumns({"first_row": first_row, "last_row": F.sum("begun").over(in_order) - 1}))
+    outlines = materialize(outlines)
+    places, runaways = _placed(outlines, record_bytes)
 
-    fragments = outlines.select("path", "chunk", F.expr("stack(2, first_row, opening, last_row, closing) AS (row, text)")).dropna(subset="text")
-    edges = materialize(fragments.groupBy("path", F.col("row").alias("first_row")).agg(F.array(_joined("chunk", F.col("text"))).alias("records")))
-    middles = with_records(outlines.select("path", "chunk", inside, "first_row")).select(
+    fragments = _fragments(lookup(outlines, places.drop("starts_inside"), ["path", "chunk"]))
+    edges = materialize(fragments.groupBy("path", F.col("row").alias("first_row")).agg(F.array(_joined("chunk", F.col("part"))).alias("records")))
+    middles = with_records(places).select(
         "path",
         (F.col("first_row") + 1).alias("first_row"),
         F.slice("records", 2, F.greatest(size - 2, F.lit(0))).alias("records"),
     )
     headers = edges.where(F.col("first_row") == 0).select("path", cells(F.get("records", 0)).alias("header"))
     problem = F.when(F.col("records").isNull(), CANNOT_OPEN).alias("problem")
-    return lookup(middles.unionByName(edges), headers, "path", "left").select("path", "header", problem, "first_row", "records")
+    pieces = lookup(middles.unionByName(edges), headers, "path", "left").select("path", "header", problem, "first_row", "records")
+    return pieces.unionByName(runaways, allowMissingColumns=True)
 
 
 def cells(record: ColumnOrName) -> Column:
@@ -153,6 +158,26 @@ def _records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def _placed(outlines: DataFrame, record_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The ``first_row`` and ``last_row`` of each chunk of the sound files, and the ``problem`` of each other file.
+
+    One task counts through a file's chunks, and gets only the sizes of their edges.
+    """
+    begun = F.sum("begun").over(Window.partitionBy("path").orderBy("chunk"))
+    sized = outlines.withColumns({edge: F.octet_length(edge) for edge in ("opening", "closing")})
+    places = materialize(sized.withColumns({"first_row": begun - F.col("begun") - F.col("starts_inside").cast("int"), "last_row": begun - 1}))
+    overlong = _fragments(places).groupBy("path", "row").agg(F.sum("part").alias("size")).where(F.col("size") > record_bytes)
+    problem = F.format_string(RUNAWAY, F.min("row"), F.lit(record_bytes)).alias("problem")
+    runaways = materialize(overlong.groupBy("path").agg(problem, F.lit(0).alias("first_row")))
+    sound = places if runaways.isEmpty() else materialize(places.join(runaways, "path", "anti"))
+    return sound.select("path", "chunk", "starts_inside", "first_row", "last_row"), runaways
+
+
+def _fragments(placed: DataFrame) -> DataFrame:
+    """Each chunk's ``opening`` and ``closing`` as a ``part`` of a ``row``."""
+    return placed.select("path", "chunk", F.expr("stack(2, first_row, opening, last_row, closing) AS (row, part)")).dropna(subset="part")
+
+
 def _joined(order: str, text: Column) -> Column:
     parts = F.collect_list(F.when(text.isNotNull(), F.struct(order, text.alias("text"))))
     return F.array_join(F.sort_array(parts)["text"], "")

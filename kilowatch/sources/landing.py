@@ -13,7 +13,7 @@ from kilowatch.operators.joins import lookup
 from kilowatch.profile import DATE_FORMATS
 from kilowatch.sources import csv_files, hadoop_files, shared_strings, sheets, stores
 from kilowatch.sources.bzip2_checksums import incomplete_files
-from kilowatch.sources.csv_files import SPLIT_BYTES
+from kilowatch.sources.csv_files import RECORD_BYTES, SPLIT_BYTES
 from kilowatch.sources.shared_strings import RESIDENT_BYTES
 from kilowatch.sources.workbooks import decode_workbooks
 from kilowatch.workspace import materialize
@@ -21,6 +21,8 @@ from kilowatch.workspace import materialize
 COMPRESSIONS = (*stores.CODECS, *hadoop_files.OWN_CODECS)
 DEFAULT_COMPRESSIONS = (".gz",)
 _FILES_PER_TASK = 100
+# More than a byte-order mark and a line end, which a line has beside its record.
+_LINE_MARGIN = 8
 # About how much bzip2 shrinks a tariff list.
 _BZIP2_RATIO = 16
 # How a file is read: whole, in blocks or as a stream, by Spark's text source, or as one of two kinds of workbook.
@@ -56,6 +58,9 @@ class LandingFolder:
     Two sizes change how a file is read and never its rows. Many tasks share a CSV file above
     ``split_bytes``, or a bzip2 file that would unpack to about that. A workbook with more than
     ``string_bytes`` of shared strings has them looked up by a join.
+
+    A shared file is unreadable if one record runs on for more than ``record_bytes`` and ``split_bytes``,
+    as after a quote that is never closed. It would otherwise exhaust one task, and fail all files with it.
     """
 
     def __init__(
@@ -66,12 +71,14 @@ class LandingFolder:
         compressed: Collection[str] = DEFAULT_COMPRESSIONS,
         string_bytes: int = RESIDENT_BYTES,
         manifest: DataFrame | None = None,
+        record_bytes: int = RECORD_BYTES,
     ):
         if unknown := set(compressed) - set(COMPRESSIONS):
             raise ValueError(f"Compressed files can end in {', '.join(COMPRESSIONS)}, not {', '.join(sorted(unknown))}")
         self.spark = spark
         self.root = root
         self._split_bytes, self._compressed, self._string_bytes = split_bytes, list(compressed), string_bytes
+        self._record_bytes = max(record_bytes, split_bytes)
         self._store = stores.store_at(spark, root)
         self._access = stores if self._store.is_reachable else hadoop_files
         self._manifest = self._access.list_files(spark, root) if manifest is None else manifest
@@ -102,7 +109,8 @@ class LandingFolder:
         def streamed(rows: DataFrame, kind: str) -> DataFrame:
             last = F.when(F.col("ending").isNull(), F.floor(F.col("size_bytes") / self._split_bytes)).otherwise(0)
             blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0), last))).repartition(files.tasks(kind), "path", "block")
-            return csv_files.store_chunks(stores.read_chunks(blocks, self.root, self._split_bytes), self.spark)
+            read = stores.read_chunks(blocks, self.root, self._split_bytes, self._record_bytes + _LINE_MARGIN)
+            return csv_files.store_chunks(read, self.spark)
 
         pieces, chunks = [], []
         if _WHOLE in files.kinds or not files.kinds:
@@ -117,7 +125,7 @@ class LandingFolder:
             elif not left.isEmpty():
                 chunks.append(streamed(left, _TEXT_SOURCE))
         if chunks:
-            pieces.append(csv_files.split_files(union_by_name(chunks)))
+            pieces.append(csv_files.split_files(union_by_name(chunks), self._record_bytes))
         return pieces
 
     def _decoded_workbooks(self, files: _SortedFiles, carry: list[str]) -> list[DataFrame]:

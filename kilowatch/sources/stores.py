@@ -150,26 +150,27 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
 
-def read_chunks(blocks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
+def read_chunks(blocks: DataFrame, folder: str, block_bytes: int, line_bytes: int) -> DataFrame:
     """Text files as numbered chunks of whole lines: ``path``, ``chunk`` and ``content``.
 
     Each row of ``blocks`` asks for the lines that start in one ``block`` of a file, or, if it names the
     ``ending`` of a compression, for the whole file streamed out. A file that is gone, may not be read
-    or does not decompress gives a chunk whose content is null.
+    or does not decompress gives a chunk whose content is null. No line is followed for more than
+    ``line_bytes`` past the end of its block, so the caller must refuse a file with a line of that length.
     """
     store = store_at(blocks.sparkSession, folder)
     schema = pa.schema([("path", pa.string()), ("chunk", pa.int64()), ("content", pa.binary())])
 
     def chunks(file: pa.NativeFile, block: int, ending: str | None) -> Iterator[tuple[int, bytes | None]]:
         if ending:
-            yield from _decompressed(file, CODECS[ending], block_bytes) if ending in CODECS else [(block, None)]
+            yield from _decompressed(file, CODECS[ending], block_bytes, line_bytes) if ending in CODECS else [(block, None)]
             return
         file.seek(min(max(block * block_bytes - 1, 0), file.size()))
         lines = io.BufferedReader(file)
         if block:
-            lines.readline()
+            lines.readline(block_bytes + 1)
         content = lines.read(max((block + 1) * block_bytes - lines.tell(), 0))
-        yield block, content if not content or content.endswith(b"\n") else content + lines.readline()
+        yield block, content if not content or content.endswith(b"\n") else content + lines.readline(line_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, block, ending in (row for batch in batches for row in zip(*batch.to_pydict().values())):
@@ -183,11 +184,11 @@ def read_chunks(blocks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     return blocks.select("path", "block", "ending").mapInArrow(read, "path string, chunk long, content binary")
 
 
-def _decompressed(file: pa.NativeFile, codec: str, chunk_bytes: int) -> Iterator[tuple[int, bytes | None]]:
+def _decompressed(file: pa.NativeFile, codec: str, chunk_bytes: int, line_bytes: int) -> Iterator[tuple[int, bytes | None]]:
     lines, number = io.BufferedReader(pa.CompressedInputStream(file, codec)), 0
     try:
         while (content := lines.read(chunk_bytes)) or not number:
-            yield number, content + lines.readline()
+            yield number, content + lines.readline(line_bytes)
             number += 1
     except OSError:
         yield number, None

@@ -3,6 +3,7 @@
 import bz2
 import gzip
 import io
+import os
 import random
 import re
 import tracemalloc
@@ -18,6 +19,7 @@ from kilowatch.sources import csv_files, filesystem, hadoop_files, shared_string
 from kilowatch.sources.bzip2_checksums import find_marks, incomplete_files
 from kilowatch.sources.landing import COMPRESSIONS, LandingFolder
 from kilowatch.sources.workbooks import Workbook, decode_workbooks
+from kilowatch.workspace import shared_folder
 from tests.archives import BOM, csv_file, land, workbook, workbook_from_xml
 from tests.compare import assert_same_rows, rows_of
 from tests.sites import files_in
@@ -94,6 +96,37 @@ def test_a_bzip2_block_that_no_task_can_find_fails_the_load(spark, tmp_path):
         load_bulk(spark, landing, str(tmp_path / "output"), 2 * SPLIT_BYTES)
 
 
+def test_a_record_that_does_not_end_fails_only_its_own_file(spark, tmp_path):
+    limit, rest = 5000, b"3,4\n" * 5000
+    sound = {"longest.csv": b'a,b\n"' + b"x\n" * (limit // 2 - 2) + b'",2\n3,4', "long line.csv": BOM.encode() + b"a" * (limit - 2) + b",b\r\n1,2"}
+    runaway = {
+        "quote.csv": (b'a,b\n1,2\n1,"2\n' + rest, 2),
+        "quote.csv.gz": (gzip.compress(b'a,b\n1,"2\n' + rest), 1),
+        "quote.csv.bz2": (bz2.compress(b'a,b\n1,"2\n' + rest + bytes(range(35, 127))), 1),
+        "one too long.csv": (b'a,b\n"' + b"x\n" * (limit // 2 - 2) + b'",23\n3,4', 1),
+        "no line feeds.csv": (BOM.encode() + rest.replace(b"\n", b"\r"), 0),
+        "no line feeds.csv.gz": (gzip.compress(rest.replace(b"\n", b"\r")), 0),
+    }
+    root = land(tmp_path, sound | {path: content for path, (content, _) in runaway.items()})
+    landing = LandingFolder(spark, root, 1000, COMPRESSIONS, record_bytes=limit)
+    read = sheets.Sheets.staged(landing.read(landing.paths()), sheets.BY_POSITION)
+    problems = {path: csv_files.RUNAWAY % (line, limit) for path, (_, line) in runaway.items()}
+    assert dict(rows_of(read.files.select("path", "problem"))) == dict.fromkeys(sound) | problems
+    assert_same_rows(numbered_lines(read.lines), expected_lines(sound))
+
+
+def test_no_task_reads_on_to_the_end_of_a_file_without_line_feeds(spark, tmp_path):
+    blocks = spark.range(100).selectExpr("'flat' AS path", "id AS block", "string(NULL) AS ending")
+    chunks = stores.read_chunks(blocks, land(tmp_path, {"flat": b"x" * 100_000}), 1000, 2000)
+    assert rows_of(chunks.select("chunk", F.length("content").alias("size")).where("size > 0")) == [(0, 3000)]
+
+
+def test_a_bulk_load_leaves_no_unpacked_text_behind(spark, tmp_path, archive):
+    scratch = set(os.listdir(shared_folder(spark)))
+    loaded = load_bulk(spark, land(tmp_path / "landing", {"big.csv.bz2": bz2.compress(archive, 1)}), str(tmp_path / "output"), 2 * SPLIT_BYTES)
+    assert set(os.listdir(shared_folder(spark))) == scratch and loaded.count() == 8001
+
+
 def test_only_the_edges_of_chunks_are_shuffled(spark, tmp_path, archive, capsys):
     landing = LandingFolder(spark, land(tmp_path, {"big.csv": archive}), SPLIT_BYTES)
     landing.read(landing.paths()).explain()
