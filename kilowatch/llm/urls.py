@@ -6,6 +6,7 @@ once more for their addresses alone. Everything here is a Spark expression.
 
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
 from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from kilowatch.functions.columns import named
 from kilowatch.llm.addresses import folded, host_of, path_of, site_of
 from kilowatch.llm.documents import unwrap, wrap
+from kilowatch.llm.host_edges import host_links, parent_links
 from kilowatch.llm.link_graph import Propagation, propagate
 from kilowatch.llm.rule_lists import ALLOW, BLOCK, RULE_COLUMNS, RuleList
 from kilowatch.operators.joins import lookup
@@ -22,11 +24,6 @@ from kilowatch.workspace import materialize
 # Words that, between dots or hyphens of a host's name, announce advertising, adult content, gambling or spam.
 BLOCKED_WORDS = ("ads", "adserver", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx")
 
-# Comments and scripts are matched too, so that the anchors inside them are passed over.
-_ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|(a\s[^<>]*+))"
-_ABSOLUTE_TARGET = r"""(?i)\shref\s*+=\s*+["']?+\s*+(?:https?:)?//([^/?#\\"'\s]++)"""
-_DISOWNED = r"""(?i)\srel\s*+=\s*+(?:"[^"]*?|'[^']*?)?\b(?:nofollow|sponsored|ugc)\b"""
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -49,7 +46,8 @@ class Rule:
 class UrlPolicy:
     """A host is blocked if its distrust is at least ``min_distrust``, and at least ``min_distrust_share`` of both scores.
 
-    Scores count in seeds: the only host that links to a blocked seed gets 0.85 from it.
+    Scores count in seeds: the only host that links to a blocked seed gets 0.85 from it. Being a subdomain
+    of another host counts as ``parent_weight`` pages that link to it; 0 leaves only the pages' own links.
     """
 
     rules: Sequence[Rule] = ()
@@ -57,6 +55,7 @@ class UrlPolicy:
     min_distrust: float = 0.05
     min_distrust_share: float = 0.5
     propagation: Propagation = Propagation()
+    parent_weight: float = 1.0
 
 
 def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
@@ -72,21 +71,6 @@ def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*found, F.lit(None).cast("struct<name string, verdict string>"))
 
 
-def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """A row of ``source``, ``target`` and a ``weight`` of 1 for each page and other host that it links to.
-
-    Links in comments and scripts do not count, nor those marked nofollow, sponsored or ugc.
-    """
-
-    def target(anchor: Column) -> Column:
-        return F.when(~anchor.rlike(_DISOWNED), site_of(folded(F.regexp_extract(anchor, _ABSOLUTE_TARGET, 1))))
-
-    anchors = F.filter(F.regexp_extract_all(named(html_col), F.lit(_ANCHOR), 1), lambda anchor: anchor.contains("//"))
-    targets = F.explode(F.array_distinct(F.transform(anchors, target))).alias("target")
-    links = pages.where(named(html_col).contains("//")).select(site_of(host_of(named(url_col))).alias("source"), targets, F.lit(1).alias("weight"))
-    return links.where((F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target")))
-
-
 def filter_urls(
     pages: DataFrame,
     policy: UrlPolicy = UrlPolicy(),
@@ -98,7 +82,7 @@ def filter_urls(
     """Add each page's ``host``, ``path``, ``rule`` and ``verdict``, and its host's ``trust`` and ``distrust``.
 
     The longest rule that fits decides. Without one, ``rule`` is null and the host's scores decide. The
-    seeds are the hosts, with pages or only linked to, whose root path has a rule, or else whose name has
+    seeds are the hosts, with pages or only named, whose root path has a rule, or else whose name has
     a blocked word, and those in ``seeds``: any number of rows of ``host`` and ``trusted``. A rule
     about a part of a host makes no seed. A blocked seed stays blocked however much trust it gets, and
     a seed that is only trusted stays allowed.
@@ -112,14 +96,16 @@ def filter_urls(
     url, with_rule = named(url_col).cast("string"), _matcher(policy.rules, rule_list)
     links = materialize(host_links(pages, url_col, html_col).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
     sizes = materialize(pages.groupBy(site_of(host_of(url)).alias("site")).count())
-    known = _seeds(sizes.select("site").union(links.select("target")).distinct().toDF("host"), with_rule, policy.blocked_words)
-    if seeds is not None:
-        known = known.union(seeds.select(site_of(folded(F.col("host"))), "trusted"))
+    listed = [] if seeds is None else [seeds.select(site_of(folded(F.col("host"))).alias("host"), "trusted")]
+    names = reduce(DataFrame.union, [given.select("host") for given in listed], sizes.select("site").union(links.select("target")))
+    hosts = materialize(names.toDF("host").dropna().distinct())
+    edges = links.union(parent_links(hosts, policy.parent_weight))
+    known = reduce(DataFrame.union, listed, _seeds(hosts, with_rule, policy.blocked_words))
     known = materialize(known.where(F.col("trusted").isNotNull() & (F.col("host") != "")))
 
     distrust = F.col("distrust")
     suspect = (distrust >= policy.min_distrust) & (distrust >= policy.min_distrust_share * (distrust + F.col("trust")))
-    scores = propagate(links, known, policy.propagation).join(known.groupBy("host").agg(F.bool_and("trusted").alias("trusted")), "host", "left")
+    scores = propagate(edges, known, policy.propagation).join(known.groupBy("host").agg(F.bool_and("trusted").alias("trusted")), "host", "left")
     standing = materialize(scores.select(F.col("host").alias("site"), "trust", distrust, F.coalesce(~F.col("trusted"), suspect).alias("blocked")))
 
     addresses = wrap(pages, host_of(url).alias("host"), path_of(url).alias("path"))

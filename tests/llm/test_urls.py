@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kilowatch.llm import link_graph, queries, sql, urls
+from kilowatch.llm import host_edges, link_graph, queries, sql, urls
 from kilowatch.llm.link_graph import Propagation, propagate
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import CLASHING, assert_passed_through, run_sql
@@ -93,7 +93,32 @@ def test_only_endorsed_links_to_other_hosts_are_edges(spark):
         <a rel="noopener nofollow" href="//five.net"> <a href="//six.net" rel=ugc> <!-- <a href="//seven.net"> -->
         <script>write('<a href="//eight.net">')</script> <link href="//nine.net"> <a rel="me" href="//ten.net/nofollow">"""
     rows = [("http://home.net/", html + "<a " * 100_000 + "<!--" * 100_000), (None, linking("one.net")), ("http://home.net/", "")]
-    assert_same_rows(urls.host_links(pages(spark, rows)), [("home.net", target, 1) for target in ("one.net", "two.net", "ten.net")])
+    assert_same_rows(host_edges.host_links(pages(spark, rows)), [("home.net", target, 1) for target in ("one.net", "two.net", "ten.net")])
+
+
+def test_a_page_that_forwards_without_an_anchor_has_an_edge(spark):
+    html = """<META HTTP-EQUIV="Refresh" content="0;URL='https://refresh.net/a'"> <frame name=all src="//frame.net">
+        <link href="http://canonical.net/a" rel=canonical> <base href="https://base.net/"> <area href="//map.net">
+        <meta property="og:url" content="url=//other.net"> <link rel="stylesheet" href="//other.net/canonical">
+        <iframe src="//other.net"></iframe> <img src="//other.net"> <article href="//other.net"> <area rel=nofollow href="//other.net">"""
+    found = host_edges.host_links(pages(spark, [("http://home.net/", html)])).select("target")
+    assert_same_rows(found, [(f"{name}.net",) for name in ("refresh", "frame", "canonical", "base", "map")])
+
+
+def test_a_host_links_to_the_nearest_known_host_above_it(hostile_spark):
+    deep = "x." * 50_000 + "site.net"
+    hosts = ["net", "site.net", "www.site.net", "a.b.site.net", "c.www.site.net", "website.net", "a.lone.org", "b.lone.org", deep, "", None]
+    found = host_edges.parent_links(hostile_spark.createDataFrame([(host,) for host in hosts], "host string"), 2.0)
+    parents = {"www.site.net": "site.net", "a.b.site.net": "site.net", "c.www.site.net": "www.site.net", deep: "site.net"}
+    assert_same_rows(found, [(*edge, 2.0) for edge in parents.items()])
+
+
+def test_distrust_descends_to_subdomains_and_never_rises_to_a_platform(spark):
+    sites = {"www.listed.net": "", "fan.net": linking("shop.listed.net"), "casino.blogs.net": "", "blogs.net": "", "baking.blogs.net": ""}
+    listed = spark.createDataFrame([("listed.net", False), (None, False)], "host string, trusted boolean")
+    judged = urls.filter_urls(pages(spark, [(f"http://{host}/", html) for host, html in sites.items()]), seeds=listed)
+    blocked = [("www.listed.net", 0.85 / 2), ("fan.net", 0.85**2 / 2), ("casino.blogs.net", 1.0)]
+    assert_same_rows(judged.where("verdict = 'block' OR distrust > 0").select("host", "distrust", "verdict"), [(*row, "block") for row in blocked])
 
 
 def test_distrust_reaches_those_who_link_to_bad_hosts_unless_trust_outweighs_it(spark):
