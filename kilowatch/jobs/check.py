@@ -1,5 +1,6 @@
 """The expiry check on the published table."""
 
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from kilowatch.functions.dates import resolve_as_of
 from kilowatch.jobs.settings import Outputs, new_run_id
 from kilowatch.operators import freshness
-from kilowatch.operators.conform import MissingColumns
+from kilowatch.operators.conform import MissingColumns, union_by_name
 from kilowatch.profile import STANDARD_END
 from kilowatch.sources import sinks
 from kilowatch.sources.catalog import footer_count, scan_table
 from kilowatch.workspace import stage, temporary_results
 
+_COUNTS = ("line_count", "expired_count", "undated_count")
+
 
 def check_table(
     spark: SparkSession, table: str, output_root: str, as_of: date | None = None, run_id: str | None = None
@@ -27,11 +30,22 @@ def check_table(
     The lines of a published snapshot are counted from its footers. Its files are in order of end date,
     so the one scan then reads little more than the expired and the undated lines.
     """
-    rates = scan_table(spark, table)
-    if STANDARD_END not in map(str.upper, rates.columns):
-        raise MissingColumns(f"{table} has no {STANDARD_END}: no file has the column fin_tarifa")
-    counted = footer_count(spark, table)
-    return check_lines(rates, output_root, as_of, run_id, None if counted is None else counted.first()["count"])
+    rates, line_count = _published(spark, table)
+    return check_lines(rates, output_root, as_of, run_id, line_count)
+
+
+def check_days(spark: SparkSession, table: str, output_root: str, days: Iterable[date], run_id: str | None = None) -> DataFrame:
+    """`check_table` for each of several days, such as those of an outage, with one scan for all of them.
+
+    The table is judged as it is now. Each distinct day has its own row, export and alert, under the run id
+    with ``-yyyy-MM-dd`` appended.
+    """
+    run_id = run_id or new_run_id()
+    runs = {day: f"{run_id}-{day}" for day in sorted(map(resolve_as_of, days))}
+    if not runs:
+        raise ValueError("There is no day to check")
+    rates, line_count = _published(spark, table)
+    return _check(rates, Outputs(output_root), runs, line_count)
 
 
 def check_lines(
@@ -43,25 +57,45 @@ def check_lines(
     the alert. So all three describe the same rows. Where the ``line_count`` is known, the lines that are
     still valid need no counting, and the scan may skip them.
     """
-    as_of, run_id, outputs = resolve_as_of(as_of), run_id or new_run_id(), Outputs(output_root)
-    spark, counted, known = rates.sparkSession, Observation(), {}
+    return _check(rates, Outputs(output_root), {resolve_as_of(as_of): run_id or new_run_id()}, line_count)
+
+
+def _published(spark: SparkSession, table: str) -> tuple[DataFrame, int | None]:
+    """The table's lines, and their number if its footers tell that."""
+    rates = scan_table(spark, table)
+    if STANDARD_END not in map(str.upper, rates.columns):
+        raise MissingColumns(f"{table} has no {STANDARD_END}: no file has the column fin_tarifa")
+    counted = footer_count(spark, table)
+    return rates, None if counted is None else counted.first()["count"]
+
+
+def _check(rates: DataFrame, outputs: Outputs, runs: Mapping[date, str], line_count: int | None) -> DataFrame:
+    """What has expired by any of the days has by the last, so the rows kept for that one serve all."""
+    spark, end, last, observed, known = rates.sparkSession, F.col(STANDARD_END), max(runs), Observation(), {}
     if line_count is not None:
-        end = F.col(STANDARD_END)
-        rates, known = rates.where((end <= as_of) | end.isNull()), {"line_count": line_count}
+        rates, known = rates.where((end <= last) | end.isNull()), {"line_count": line_count}
+    per_day = [F.count_if(end <= day).alias(str(day)) for day in runs]
+    counted, verdicts = rates.observe(observed, *freshness.expiry_counts(end, last), *per_day), []
     with temporary_results(spark):
-        expired = stage(freshness.expired(rates.observe(counted, *freshness.expiry_counts(STANDARD_END, as_of)), STANDARD_END, as_of))
-        sinks.export_result(expired, outputs.exports, run_id)
-        counts = {name: F.lit(count).cast("long") for name, count in (counted.get | known).items()}
-        verdict = freshness.with_status(freshness.alert_results(expired, STANDARD_END).withColumns(counts), as_of).select(
-            "as_of",
-            "status_code",
-            freshness.message(),
-            "line_count",
-            "expired_count",
-            "undated_count",
-            F.size("results").cast("long").alias("result_count"),
-            freshness.alert_payload("results"),
-        )
-        checked = spark.createDataFrame(verdict.toArrow(), verdict.schema)
-    sinks.write_alerts(checked, outputs.outbox, run_id)
-    return checked
+        kept = stage(freshness.expired(counted, STANDARD_END, last))
+        counts = observed.get | known
+        for day, run_id in runs.items():
+            expired = freshness.expired(kept, STANDARD_END, day)
+            sinks.export_result(expired, outputs.exports, run_id)
+            verdicts.append(_verdict(expired, day, counts | {"expired_count": counts[str(day)]}))
+            sinks.write_alerts(verdicts[-1], outputs.outbox, run_id)
+    return union_by_name(verdicts)
+
+
+def _verdict(expired: DataFrame, as_of: date, counts: Mapping[str, int]) -> DataFrame:
+    """The one row of a check, which no longer depends on the ``expired`` rows."""
+    sampled = freshness.alert_results(expired, STANDARD_END).withColumns({name: F.lit(counts[name]).cast("long") for name in _COUNTS})
+    verdict = freshness.with_status(sampled, as_of).select(
+        "as_of",
+        "status_code",
+        freshness.message(),
+        *_COUNTS,
+        F.size("results").cast("long").alias("result_count"),
+        freshness.alert_payload("results"),
+    )
+    return expired.sparkSession.createDataFrame(verdict.toArrow(), verdict.schema)

@@ -5,10 +5,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilowatch.jobs.check import check_table
+from kilowatch.jobs.check import check_days
 from kilowatch.jobs.settings import Outputs, new_run_id
 from kilowatch.operators import freshness
-from kilowatch.operators.conform import standard_view, standardize, union_by_name
+from kilowatch.operators.conform import standard_view, standardize
 from kilowatch.operators.tariffs import current_lines
 from kilowatch.plans import ARCHIVE_END, ARCHIVE_START
 from kilowatch.plans.landing import scratch_table
@@ -43,7 +43,7 @@ def check_freshness(spark: SparkSession, data_dir: str, days: Sequence[date] = (
     sinks.write_snapshot(_standardized(spark, data_dir), outputs.standardized)
     with scratch_table(spark) as table:
         register_table(spark, table, outputs.standardized)
-        return union_by_name([check_table(spark, table, outputs.root, day) for day in days]).drop("payload")
+        return check_days(spark, table, outputs.root, days).drop("payload")
 
 
 def expired_sample(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_END) -> DataFrame:

@@ -93,6 +93,30 @@ def test_a_check_scans_its_lines_once(spark, tmp_path):
     assert seen.value == 9000
 
 
+def test_several_days_are_checked_in_one_scan(site, monkeypatch):
+    spark, table, seen = site.spark, site.settings.table, site.spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    ends = spark.range(300).selectExpr(f"IF(id % 3 = 0, NULL, DATE '2024-05-02' + int(id % 3 DIV 2)) AS {STANDARD_END}")
+    sinks.write_snapshot(ends, f"{site.output}/standardized")
+    rates = catalog.register_table(spark, table, f"{site.output}/standardized")
+    monkeypatch.setattr(check, "scan_table", lambda *_: rates.mapInArrow(counting, rates.schema))
+    days = [date(2024, 5, day) for day in (3, 1, 2, 2)]
+    verdicts = check.check_days(spark, table, site.output, days, "late").select(F.day("as_of"), "status_code", "line_count", "expired_count", "undated_count")
+    assert_same_rows(verdicts, [(1, 204, 300, 0, 100), (2, 200, 300, 100, 100), (3, 200, 300, 200, 100)])
+    assert seen.value == 300 and sinks.read_csv(spark, f"{site.output}/exports/run_id=late-2024-05-02", rates.schema).count() == 100
+
+    cli.main(["check", "--table", table, "--output", site.output, "--run-id", "again", "--since", "2024-05-01", "--as-of", "2024-05-02"])
+    sizes = {run_id: len(alert["results"]) for run_id, alert in site.alerts().items()}
+    assert sizes == {"late-2024-05-02": 100, "late-2024-05-03": 200, "again-2024-05-02": 100}
+    with pytest.raises(ValueError, match="no day"):
+        check.check_days(spark, table, site.output, [])
+
+
 def rows_scanned(query) -> int:
     query.collect()
     return query._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
