@@ -3,13 +3,14 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilowatch.functions.dates import resolve_as_of
 from kilowatch.jobs.backfill import backfill_history
 from kilowatch.jobs.bulk import load_bulk
-from kilowatch.jobs.check import check_table
+from kilowatch.jobs.check import check_days, check_table
 from kilowatch.jobs.compact import LINES_PER_FILE, ClusteredHistory
 from kilowatch.jobs.convert import convert_workbooks
 from kilowatch.jobs.daily import DailyRun
@@ -20,6 +21,7 @@ from kilowatch.operators.vetting import feed_statuses
 from kilowatch.plans.registry import all_plans
 from kilowatch.profile import DEFAULT_NAMING, Naming
 from kilowatch.session import session_builder
+from kilowatch.sources.csv_files import RECORD_BYTES
 from kilowatch.sources.landing import COMPRESSIONS, DEFAULT_COMPRESSIONS
 from kilowatch.sources.tables import load_aliases, load_feeds
 from kilowatch.streaming.mirror import STEP_BYTES, LandingMirror
@@ -48,7 +50,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    mirror = LandingMirror(spark, args.landing, args.output, _settings(spark, args), step_bytes=args.step_bytes)
+    mirror = LandingMirror(spark, args.landing, args.output, _settings(spark, args), step_bytes=args.step_bytes, journal=args.journal)
     if args.follow:
         mirror.start(args.follow).awaitTermination()
     else:
@@ -57,7 +59,7 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _bulk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_bulk(spark, args.landing, args.output).groupBy("path").count()
+    return load_bulk(spark, args.landing, args.output, record_bytes=args.record_bytes).groupBy("path").count()
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,7 +82,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return check_table(spark, args.table, args.output, args.as_of, args.run_id)
+    if args.since is None:
+        return check_table(spark, args.table, args.output, args.as_of, args.run_id)
+    days = [args.since + timedelta(days=passed) for passed in range((resolve_as_of(args.as_of) - args.since).days + 1)]
+    return check_days(spark, args.table, args.output, days, args.run_id)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -168,11 +173,13 @@ def _parser() -> argparse.ArgumentParser:
     mirror = jobs.add_parser("mirror", parents=[files, watching], help="keep a table of lines equal to what the landing folder holds")
     mirror.add_argument("--follow", **following)
     mirror.add_argument("--step-bytes", type=int, default=STEP_BYTES, help="store a backlog in steps of this size (default: %(default)s)")
+    mirror.add_argument("--journal", action="store_true", help="from now on, keep a record of overwritten, renamed and withdrawn files and lines")
     mirror.set_defaults(job=_mirror)
 
     bulk = jobs.add_parser("bulk", help="load an archive that comes as very large CSV files, plain or compressed")
     bulk.add_argument("--landing", required=True, help="the folder with the archive's files and no others")
     bulk.add_argument("--output", required=True, help="the folder under which all outputs are kept")
+    bulk.add_argument("--record-bytes", type=int, default=RECORD_BYTES, help="refuse a file with a longer record (default: %(default)s)")
     bulk.set_defaults(job=_bulk)
 
     history = jobs.add_parser("history", parents=[coded, dated], help="load, compact and check a history kept in order of end date")
@@ -196,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.set_defaults(job=_backfill)
 
     check = jobs.add_parser("check", parents=[run, dated], help="check the published table for expired tariffs")
+    check.add_argument("--since", **day, help="check every day from this one on, all in one scan")
     check.set_defaults(job=_check)
 
     publish = jobs.add_parser("publish", parents=[coded, dated], help="publish each feed's last sound drop and hold the others")

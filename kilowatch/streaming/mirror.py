@@ -13,6 +13,7 @@ from kilowatch.sources import sinks, stores
 from kilowatch.sources.sheets import Sheets
 from kilowatch.sources.versions import PartedTable
 from kilowatch.streaming.folders import FolderWatch
+from kilowatch.streaming.journal import Journal
 from kilowatch.workspace import materialize, temporary_results
 
 PART_BYTES = 2**30
@@ -42,6 +43,9 @@ class LandingMirror:
     A batch is one step, unless it brings more than ``step_bytes`` of files, as the first start on a full
     folder does. Such a backlog is worked off in steps of about that size, each of whole files. So the
     scratch space stays bounded, and a crash costs one step and not the whole backlog.
+
+    With ``journal`` each step also notes its `events` and `amendments`, which take effect with its lines.
+    A journal that was once begun is kept up by every later run, so it has no gaps.
     """
 
     def __init__(
@@ -52,6 +56,7 @@ class LandingMirror:
         settings: Settings | None = None,
         part_bytes: int = PART_BYTES,
         step_bytes: int = STEP_BYTES,
+        journal: bool = False,
     ):
         if min(part_bytes, step_bytes) < 1:
             raise ValueError("Parts and steps must hold at least one byte")
@@ -59,6 +64,7 @@ class LandingMirror:
         self._folder = Outputs.apart_from(spark, landing, output_root).mirror
         self._part_bytes, self._step_bytes = part_bytes, step_bytes
         self._table = PartedTable(spark, f"{self._folder}/lines", _LINE_COLUMNS, "part")
+        self._journal, self._begins_journal = Journal(spark, f"{self._folder}/journal"), journal
         self._watch = FolderWatch(spark, landing, self._folder, lambda manifest, _: self._update(manifest), self.settings.quiet_seconds)
 
     def start(self, interval: str) -> StreamingQuery:
@@ -80,6 +86,17 @@ class LandingMirror:
         version = self._table.version()
         return self.spark.read.schema(_FILE_COLUMNS).parquet(*[self._files_folder(version)] * (version >= 0))
 
+    def events(self, first_step: int = 0) -> DataFrame:
+        """Per ``step`` and path, whether the file was added, overwritten, reread, renamed or withdrawn, and its lines before and after.
+
+        A rename whose two names fall into different steps shows as a withdrawal and an addition.
+        """
+        return self._journal.events(first_step, self._table.version())
+
+    def amendments(self, first_step: int = 0) -> DataFrame:
+        """Per ``step``, the lines that a file lost or gained after its first load, with the ``difference`` in their copies."""
+        return self._journal.amendments(first_step, self._table.version())
+
     def _files_folder(self, version: int) -> str:
         return f"{self._folder}/files/slot={version % 2}"
 
@@ -119,8 +136,12 @@ class LandingMirror:
 
         touched = {row.part for row in totals if row.state != "untouched"} | _parts(entries)
         added = lookup(read.numbered_lines(), entries.select("path", "feed", "drop_date", "rewritten", "part"), "path")
-        kept = lookup(self._table.read(touched), untouched.select("path", "part"), "path")
-        rows = kept.unionByName(added.withColumn("further", F.map_from_arrays("other_names", "other_values")).select(kept.columns))
+        stored, added = self._table.read(touched), added.withColumn("further", F.map_from_arrays("other_names", "other_values"))
+        if self._begins_journal or self._journal.is_begun():
+            replaced = compared.where("state != 'untouched' AND was IS NOT NULL").select("was.*")
+            self._journal.record(version, replaced, entries, stored, added)
+        kept = lookup(stored, untouched.select("path", "part"), "path")
+        rows = kept.unionByName(added.select(kept.columns))
         filled = _parts(files)
         self._table.replace(rows, F.col("part"), touched & filled, version, emptied=touched - filled)
         announce_failures(entries, self._files_folder(version), strict=False)
