@@ -89,7 +89,8 @@ class LandingMirror:
     def events(self, first_step: int = 0) -> DataFrame:
         """Per ``step`` and path, whether the file was added, overwritten, reread, renamed or withdrawn, and its lines before and after.
 
-        A rename whose two names fall into different steps shows as a withdrawal and an addition.
+        An undated or unreadable file has no lines here. A rename whose two names fall into different
+        steps shows as a withdrawal and an addition.
         """
         return self._journal.events(first_step, self._table.version())
 
