@@ -1,6 +1,5 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from kilowatch.functions.columns import named
+from kilowatch.session import size_setting
 from kilowatch.workspace import materialize
 
 _SLICES_PER_PARTITION = 4
@@ -33,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within the session's broadcast limit."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return False
     row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(16))
@@ -94,9 +94,3 @@ def _value_bytes(field: StructField) -> Column:
     elif not isinstance(field.dataType, StringType):
         return F.lit(16)
     return F.coalesce(F.octet_length(value), F.lit(0)) + 16
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

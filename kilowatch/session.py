@@ -1,5 +1,6 @@
 """A session for running the jobs from a command line. The library works with any other as well."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,3 +24,9 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
     for name, value in [*spark.conf.getAll.items() - session.conf.getAll.items(), *settings.items()]:
         session.conf.set(name, value)
     return session
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.profile import DATE_FORMATS, DEFAULT_FEEDS, DEFAULT_SUPPLIERS, TARIFF_COLUMNS
+from kilowatch.session import size_setting, with_settings
+
+# A line takes about 10 bytes in Parquet and 200 to 400 in a sort, so Spark's usual 128 MB would unpack to gigabytes.
+SPLIT_BYTES = 16 * 1024 * 1024
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 SCHEMAS = {
     "feeds": "feed string, workbook boolean",
@@ -31,10 +36,13 @@ class Archive:
     def spread(self, name: str) -> DataFrame:
         """Like `read`, for jobs that do much work on every row.
 
-        A table of fewer splits than there are cores is dealt out to all of them. Any larger table
-        is read in place, without a shuffle.
+        A task gets at most `SPLIT_BYTES` of the table, or one row group, so what it holds does not grow
+        with the table. A table of fewer splits than there are cores is dealt out to all of them. Any larger
+        table is read in place, without a shuffle.
         """
-        table = self.read(name)
+        splitting = with_settings(self.spark, {_SPLIT_SETTING: min(SPLIT_BYTES, size_setting(self.spark, _SPLIT_SETTING))})
+        # A scan is split by the session that made it, while a union belongs to the session of its first side.
+        table = self.read(name).limit(0).union(Archive(splitting, self.folder).read(name))
         cores = self.spark.sparkContext.defaultParallelism
         return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, table.columns[0])
 

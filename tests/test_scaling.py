@@ -1,6 +1,7 @@
 """What keeps the work of one task, and the shuffles, small as the archive grows. All lines here are made up for the tests."""
 
 import re
+import uuid
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from kilowatch.sources import stores
+from kilowatch.plans import history as history_plans
+from kilowatch.sources import stores, tables
 from kilowatch.sources.tables import SCHEMAS
 
 FILES = 61
@@ -45,6 +47,26 @@ def shuffle_keys(df: DataFrame, capsys) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", capsys.readouterr().out)]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        history_plans.upsert_rate_master,
+    ],
+)
+def test_a_larger_archive_gets_more_tasks_instead_of_larger_ones(spark, archive_dir, monkeypatch, query):
+    monkeypatch.setattr(tables, "SPLIT_BYTES", 2**20, raising=False)
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        result = query(spark, archive_dir)
+        result.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds]
+    assert FILES in [stage.numTasks for stage in stages if stage] and result.sparkSession is spark
+
+
 def test_many_tasks_write_one_large_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "write_files", None)
     parts = [(path, number, f"{path} {number},".encode() * (number % 4)) for path in ("a.csv", "deep/b.csv") for number in range(40)]
