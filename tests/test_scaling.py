@@ -51,6 +51,7 @@ def shuffle_keys(df: DataFrame, capsys) -> list[list[str]]:
     "query",
     [
         history_plans.upsert_rate_master,
+        history_plans.validity_gaps,
     ],
 )
 def test_a_larger_archive_gets_more_tasks_instead_of_larger_ones(spark, archive_dir, monkeypatch, query):
