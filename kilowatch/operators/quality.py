@@ -8,9 +8,10 @@ from kilowatch.functions.dates import parse_us_date
 from kilowatch.functions.names import country_code
 from kilowatch.functions.numbers import is_price
 from kilowatch.operators.conform import with_short_name
+from kilowatch.operators.grouping import within_groups
 from kilowatch.operators.joins import lookup
 from kilowatch.operators.ranking import aggregate_by, top_per_group
-from kilowatch.operators.tariffs import with_prices, with_validity
+from kilowatch.operators.tariffs import DROP_KEY, with_prices, with_validity
 from kilowatch.profile import PRICE_COLUMNS, TARIFF_COLUMNS, TARIFF_KEY
 from kilowatch.workspace import materialize
 
@@ -37,7 +38,9 @@ def deduplicate(lines: DataFrame) -> DataFrame:
     The drop date takes part in the comparison, so a line that a later drop lists again is no copy.
     """
     content = [name for name in lines.columns if name not in ("line_id", "arrived_at")]
-    kept = aggregate_by(lines, content, F.min(F.struct("arrived_at", "line_id")).alias("first"), F.count("*").alias("copies"))
+    first, copies = F.min(F.struct("arrived_at", "line_id")).alias("first"), F.count("*").alias("copies")
+    together = [name for name in DROP_KEY if name in content] or content
+    kept = within_groups(lines, together, lambda some: aggregate_by(some, content, first, copies))
     return kept.select("*", "first.*").select(*lines.columns, "copies")
 
 

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from kilowatch.operators import grouping, quality
 from kilowatch.plans import history as history_plans
 from kilowatch.sources import stores, tables
-from kilowatch.sources.tables import SCHEMAS
+from kilowatch.sources.tables import SCHEMAS, Archive
 
 FILES = 61
 
@@ -74,3 +75,12 @@ def test_many_tasks_write_one_large_file(spark, tmp_path, monkeypatch):
     stores.write_large_files(spark.createDataFrame(parts[::-1], "path string, chunk long, content binary").repartition(5), str(tmp_path))
     written = {str(file.relative_to(tmp_path)): file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
     assert written == {path: b"".join(part[2] for part in parts if part[0] == path) for path in ("a.csv", "deep/b.csv")}
+
+
+def test_deduplication_keeps_a_drop_together_unless_it_is_crowded(spark, archive_dir, monkeypatch, capsys):
+    lines = Archive(spark, archive_dir).read("rate_lines")
+    together = quality.deduplicate(lines)
+    assert shuffle_keys(together, capsys) == [["feed", "drop_date"]]
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 30)
+    apart = quality.deduplicate(lines)
+    assert len(shuffle_keys(apart, capsys)) == 2 and sorted(apart.collect()) == sorted(together.collect())
