@@ -228,13 +228,14 @@ def write_files(chunks: DataFrame, folder: str) -> None:
     store = store_at(chunks.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        # Written straight from Arrow's buffers, so that a task holds no second copy of its batch.
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
         for path, parts in groupby(rows, key=itemgetter(0)):
             target, partial = store.locate(path), store.locate(_partial_name(path))
             store.system.create_dir(posixpath.dirname(target))
             with store.system.open_output_stream(partial, compression=None) as stream:
                 for _, content in parts:
-                    stream.write(content)
+                    stream.write(content.as_buffer())
             store.system.move(partial, target)
         yield from ()
 

@@ -1,6 +1,7 @@
 """What keeps the work of one task, and the shuffles, small as the archive grows. All lines here are made up for the tests."""
 
 import re
+import tracemalloc
 import uuid
 from datetime import date, datetime
 
@@ -84,3 +85,17 @@ def test_deduplication_keeps_a_drop_together_unless_it_is_crowded(spark, archive
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", 30)
     apart = quality.deduplicate(lines)
     assert len(shuffle_keys(apart, capsys)) == 2 and sorted(apart.collect()) == sorted(together.collect())
+
+
+def test_writing_files_does_not_copy_their_contents(spark, tmp_path, monkeypatch):
+    chunks, tasks = spark.createDataFrame([], "path string, content binary"), []
+    monkeypatch.setattr(type(chunks), "mapInArrow", lambda df, task, schema: tasks.append(task) or df)
+    stores.write_files(chunks, str(tmp_path))
+    batch = pa.record_batch({"path": [f"{number}.csv" for number in range(16)], "content": [b"x" * 2**20] * 16})
+    tracemalloc.start()
+    try:
+        list(tasks[0](iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes / 4 and (tmp_path / "15.csv").stat().st_size == 2**20
