@@ -56,6 +56,7 @@ def shuffle_keys(df: DataFrame, capsys) -> list[list[str]]:
         history_plans.upsert_rate_master,
         history_plans.validity_gaps,
         prices.monthly_prices,
+        history_plans.rates_in_force,
     ],
 )
 def test_a_larger_archive_gets_more_tasks_instead_of_larger_ones(spark, archive_dir, monkeypatch, query):
