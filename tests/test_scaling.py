@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from kilowatch.operators import grouping, quality
 from kilowatch.plans import history as history_plans
-from kilowatch.plans import prices
+from kilowatch.plans import predictions, prices
 from kilowatch.sources import stores, tables
 from kilowatch.sources.tables import SCHEMAS, Archive
 
@@ -57,6 +57,7 @@ def shuffle_keys(df: DataFrame, capsys) -> list[list[str]]:
         history_plans.validity_gaps,
         prices.monthly_prices,
         history_plans.rates_in_force,
+        predictions.forecast_energy_prices,
     ],
 )
 def test_a_larger_archive_gets_more_tasks_instead_of_larger_ones(spark, archive_dir, monkeypatch, query):
