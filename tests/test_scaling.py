@@ -58,6 +58,7 @@ def shuffle_keys(df: DataFrame, capsys) -> list[list[str]]:
         prices.monthly_prices,
         history_plans.rates_in_force,
         predictions.forecast_energy_prices,
+        prices.price_changes,
     ],
 )
 def test_a_larger_archive_gets_more_tasks_instead_of_larger_ones(spark, archive_dir, monkeypatch, query):
