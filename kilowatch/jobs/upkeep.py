@@ -23,7 +23,7 @@ def export_feeds(lines: DataFrame, output_root: str) -> DataFrame:
     """Replace ``feed_lists``, a folder of CSV per feed with its current lines; return them as read back."""
     folder = f"{output_root}/feed_lists"
     current = current_lines(lines).select("line_id", "feed", *TARIFF_COLUMNS, "observaciones")
-    sinks.write_csv(sinks.in_ranges(current, "feed", "line_id"), folder, ["feed"])
+    sinks.write_csv_folders(current, folder, "feed", "line_id")
     return sinks.read_csv(lines.sparkSession, folder, current.schema).select(*current.columns)
 
 

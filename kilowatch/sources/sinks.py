@@ -3,13 +3,15 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilowatch.functions.dates import ISO_FORMAT
 from kilowatch.operators.joins import shuffle_partitions
-from kilowatch.sources.filesystem import listing_per_core
+from kilowatch.sources import stores
+from kilowatch.sources.csv_files import to_record
+from kilowatch.sources.filesystem import listing_per_core, touch
 
 # Quotes are doubled, as other programs expect, and no space is trimmed.
 _CSV_OPTIONS = {
@@ -23,6 +25,8 @@ _CSV_OPTIONS = {
 # A CSV file with line breaks in its cells is read by one task, so its size is bounded.
 _LINES_PER_CSV = 1_000_000
 _LINES_PER_PAGE = 1_000
+# What Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = [*range(1, 32), *b"\"#%'*/:=?\\\x7f{[]^"]
 
 
 def in_ranges(df: DataFrame, *order: str) -> DataFrame:
@@ -58,6 +62,37 @@ def write_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> N
     df.write.mode("overwrite").options(**options).partitionBy(*partition_by).csv(folder)
 
 
+def write_csv_folders(df: DataFrame, folder: str, key: str, order: str) -> None:
+    """`write_csv` partitioned by ``key``, for very many small partitions of text and whole numbers under plain column names.
+
+    Spark's writer spends far longer on a small file's permissions, checksum and move than on its lines, and one
+    process makes all the moves. So where the executors reach the folder, they put each file in its place
+    themselves. A file appears whole or not at all, and ``_SUCCESS`` appears once all are there.
+    """
+    spark, arranged = df.sparkSession, in_ranges(df, key, order)
+    if not stores.store_at(spark, folder).is_reachable:
+        write_csv(arranged, folder, [key])
+        return
+    unmarked = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    df.limit(0).write.mode("overwrite").options(**unmarked).partitionBy(key).csv(folder)
+    columns = [name for name in df.columns if name != key]
+    path = F.format_string("%s/part-%015d.csv", _partition_folder(key), F.expr(f"monotonically_increasing_id() DIV {_LINES_PER_CSV}"))
+    record = to_record(F.array(*(F.col(name).cast("string") for name in columns))).cast("binary")
+    # Null and empty keys share a folder, and are neighbours in this order.
+    records = arranged.sortWithinPartitions(key, order).select(path.alias("path"), record.alias("content"))
+    stores.write_files(records, folder, f"{','.join(columns)}\n".encode())
+    touch(spark, f"{folder}/_SUCCESS")
+
+
+def _partition_folder(key: str) -> Column:
+    def escaped(character: Column) -> Column:
+        return F.when(F.ascii(character).isin(_ESCAPED), F.format_string("%%%02X", F.ascii(character))).otherwise(character)
+
+    value = F.col(key).cast("string")
+    name = F.when(value.rlike(r"^[\w.-]+\z"), value).when(value != "", F.array_join(F.transform(F.split(value, ""), escaped), ""))
+    return F.concat(F.lit(f"{key}="), F.coalesce(name, F.lit("__HIVE_DEFAULT_PARTITION__")))
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """What `write_csv` wrote. Empty text comes back as null."""
     with listing_per_core(spark):

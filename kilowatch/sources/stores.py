@@ -217,12 +217,12 @@ def checksums(files: DataFrame, folder: str) -> DataFrame:
     return hashed.groupBy("path").agg(F.bit_xor("digest").alias("checksum"))
 
 
-def write_files(chunks: DataFrame, folder: str) -> None:
+def write_files(chunks: DataFrame, folder: str, header: bytes = b"") -> None:
     """Write rows of ``path`` and ``content`` as named files under ``folder``.
 
     Spark's writers choose their own file names, while a drop is known by its name. Consecutive
-    rows with one path make one file. It is written under a hidden name and then renamed, so a
-    lost or repeated task never leaves half a file in sight.
+    rows with one path make one file, after the ``header``. It is written under a hidden name and then
+    renamed, so a lost or repeated task never leaves half a file in sight.
     """
     filesystem.make_folder(chunks.sparkSession, folder)
     store = store_at(chunks.sparkSession, folder)
@@ -234,6 +234,7 @@ def write_files(chunks: DataFrame, folder: str) -> None:
             target, partial = store.locate(path), store.locate(_partial_name(path))
             store.system.create_dir(posixpath.dirname(target))
             with store.system.open_output_stream(partial, compression=None) as stream:
+                stream.write(header)
                 for _, content in parts:
                     stream.write(content.as_buffer())
             store.system.move(partial, target)

@@ -9,11 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kilowatch.jobs import upkeep
 from kilowatch.operators import grouping, quality
 from kilowatch.plans import history as history_plans
 from kilowatch.plans import predictions, prices
-from kilowatch.sources import stores, tables
+from kilowatch.sources import sinks, stores, tables
 from kilowatch.sources.tables import SCHEMAS, Archive
 
 FILES = 61
@@ -104,3 +106,15 @@ def test_writing_files_does_not_copy_their_contents(spark, tmp_path, monkeypatch
     finally:
         tracemalloc.stop()
     assert peak < batch.nbytes / 4 and (tmp_path / "15.csv").stat().st_size == 2**20
+
+
+def test_an_export_makes_one_file_per_feed_in_the_folder_that_spark_would_name(spark, tmp_path):
+    feeds = ["bo", "a b+c", "x/y:z=%41", "añ😀", "..", "q\"'#*?[]{}^\\\n", None, ""]
+    lines = spark.createDataFrame([line(6 * at, feed=feed, observaciones=' "a",\r\nb ') for at, feed in enumerate(feeds)], SCHEMAS["rate_lines"])
+    sinks.write_csv(lines, str(tmp_path / "by-spark"), ["feed"])
+    upkeep.export_feeds(lines.withColumn("feed", F.lit("earlier")), str(tmp_path))
+    exported = upkeep.export_feeds(lines, str(tmp_path)).select("feed", "observaciones").collect()
+    assert {tuple(row) for row in exported} == {(feed or None, ' "a",\r\nb ') for feed in feeds}
+    made = list((tmp_path / "feed_lists").glob("feed=*/*"))
+    assert sorted(file.parent.name for file in made) == sorted(folder.name for folder in (tmp_path / "by-spark").glob("feed=*"))
+    assert (tmp_path / "feed_lists/_SUCCESS").exists()
