@@ -135,7 +135,7 @@ class ClusteredHistory:
         source = lines.metadataColumn("_metadata")
         with temporary_results(self.spark):
             runs, total = in_even_runs(lines, STANDARD_END, file_count, F.xxhash64(source["file_path"], source["row_index"]), DROP_KEY)
-            runs.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
+            runs.write.mode("overwrite").options(maxRecordsPerFile=0, **sinks.SHAREABLE).parquet(folder)
         index = _index_of(self._read([folder])).withColumns({"file_no": F.col("file_no") + files_before, "tier": F.lit(tier)})
         stored = sinks.write_snapshot(index, f"{folder}/{_INDEX}")
         if (written := stored.agg(F.sum("line_count")).first()[0] or 0) != total:

@@ -25,6 +25,8 @@ _CSV_OPTIONS = {
 # A CSV file with line breaks in its cells is read by one task, so its size is bounded.
 _LINES_PER_CSV = 1_000_000
 _LINES_PER_PAGE = 1_000
+# Writer options for lines. Millions of them fit Parquet's usual row group, which no two tasks can share.
+SHAREABLE = {"parquet.block.row.count.limit": 100_000}
 # What Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = [*range(1, 32), *b"\"#%'*/:=?\\\x7f{[]^"]
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.jobs import upkeep
+from kilowatch.jobs.compact import ClusteredHistory
 from kilowatch.operators import grouping, quality
 from kilowatch.plans import history as history_plans
 from kilowatch.plans import predictions, prices
@@ -118,3 +119,11 @@ def test_an_export_makes_one_file_per_feed_in_the_folder_that_spark_would_name(s
     made = list((tmp_path / "feed_lists").glob("feed=*/*"))
     assert sorted(file.parent.name for file in made) == sorted(folder.name for folder in (tmp_path / "by-spark").glob("feed=*"))
     assert (tmp_path / "feed_lists/_SUCCESS").exists()
+
+
+def test_tasks_can_share_a_compacted_file(spark, tmp_path):
+    one = spark.createDataFrame([line(0)], SCHEMAS["rate_lines"]).drop("line_id")
+    stored = ClusteredHistory(spark, str(tmp_path))
+    stored.load(spark.range(250_000).toDF("line_id").crossJoin(F.broadcast(one)), spark.createDataFrame([], SCHEMAS["supplier_aliases"]))
+    [file] = stored.compact(least_files=1).collect()
+    assert pq.ParquetFile(next(tmp_path.rglob(file.file_name))).num_row_groups == 3
