@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.jobs import upkeep
 from kilowatch.jobs.compact import ClusteredHistory
-from kilowatch.operators import grouping, quality
+from kilowatch.operators import grouping, quality, repair
 from kilowatch.plans import history as history_plans
 from kilowatch.plans import predictions, prices
 from kilowatch.sources import sinks, stores, tables
@@ -86,6 +86,18 @@ def test_many_tasks_write_one_large_file(spark, tmp_path, monkeypatch):
     assert written == {path: b"".join(part[2] for part in parts if part[0] == path) for path in ("a.csv", "deep/b.csv")}
 
 
+@pytest.mark.parametrize("rows_per_task", [1000, 5])
+def test_repairs_are_found_by_supplier_whatever_its_size(spark, monkeypatch, capsys, rows_per_task):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", rows_per_task)
+    ends = ["12/5/2023", "12/5/2023", "5/12/2023", "12/5/2023", "12/5/2023", "12/5/2023"]
+    rows = [line(at, proveedor=None, categoria="R", fin_tarifa=end, inicio_tarifa=f"{at + 1}/15/2023", precio_kwh="20" if at == 3 else "0.2") for at, end in enumerate(ends)]
+    lines, stored = spark.createDataFrame([*rows, line(6)], SCHEMAS["rate_lines"]), []
+    monkeypatch.setattr(repair, "materialize", lambda df, store=repair.materialize: stored.append(shuffle_keys(df, capsys)) or store(df))
+    repaired = repair.repair_lines(lines, spark.createDataFrame([], SCHEMAS["supplier_aliases"])).where(F.size("repaired") > 0)
+    assert {row.line_id: (row.fin_tarifa, row.precio_kwh) for row in repaired.collect()} == {2: ("12/05/2023", "0.2"), 3: ("12/5/2023", "0.2")}
+    assert [keys == [["feed", "proveedor"]] for keys in stored[-2:]] == [rows_per_task > len(rows)] * 2
+
+
 def test_deduplication_keeps_a_drop_together_unless_it_is_crowded(spark, archive_dir, monkeypatch, capsys):
     lines = Archive(spark, archive_dir).read("rate_lines")
     together = quality.deduplicate(lines)
