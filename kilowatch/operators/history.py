@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.dates import parse_us_date
 from kilowatch.operators.conform import union_by_name
+from kilowatch.operators.grouping import within_groups
 from kilowatch.operators.joins import lookup
 from kilowatch.operators.ranking import aggregate_by
 from kilowatch.operators.tariffs import (
     DROP_KEY,
+    SUPPLIER_KEY,
     current_lines,
     drop_sequence,
     per_tariff,
@@ -68,7 +70,13 @@ def versions(lines: DataFrame) -> DataFrame:
     A version holds from ``valid_from`` up to but excluding ``valid_to``, which is null while it lasts.
     """
     drops = drop_sequence(lines)
-    stated = lookup(statements(lines), drops.drop("count"), DROP_KEY, sizes=drops).withColumn("state", F.struct(*_STATE))
+    # Joined while each drop's lines still lie together, which keeps a shuffle for the join small.
+    placed = lookup(lines, drops.drop("count"), DROP_KEY, sizes=drops)
+    return within_groups(placed, SUPPLIER_KEY, _versions, counted=lines)
+
+
+def _versions(placed: DataFrame) -> DataFrame:
+    stated = statements(placed, ["previous_drop", "next_drop"]).withColumn("state", F.struct(*_STATE))
     in_order = per_tariff("drop_date")
     continues = (F.lag("drop_date").over(in_order) == F.col("previous_drop")) & (F.lag("state").over(in_order) == F.col("state"))
     numbered = stated.withColumn("opens", F.when(continues, 0).otherwise(1)).withColumn(

@@ -1,6 +1,6 @@
 """Views of the line archive that many reports start from.
 
-Lines are only ever aggregated, with Spark's partial aggregation before each shuffle. Windows come
+Lines are only ever aggregated, so that Spark can aggregate partially before a shuffle. Windows come
 after that, over a feed's drops or a tariff's periods, of which there is at most one per day.
 """
 
@@ -89,8 +89,11 @@ def periods(lines: DataFrame, prices: Sequence[str] = (), further: Sequence[str]
     return with_prices(latest, prices)
 
 
-def statements(lines: DataFrame) -> DataFrame:
-    """How each drop states each tariff: by its line with the latest start, then the greatest id."""
+def statements(lines: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """How each drop states each tariff: by its line with the latest start, then the greatest id.
+
+    The ``further`` columns are carried along.
+    """
     started = lines.withColumn("start_date", parse_us_date("inicio_tarifa"))
-    stated = greatest_per_group(started, [*TARIFF_KEY, "drop_date"], ["start_date", "line_id", "fin_tarifa", *PRICE_COLUMNS])
+    stated = greatest_per_group(started, [*TARIFF_KEY, "drop_date"], ["start_date", "line_id", "fin_tarifa", *PRICE_COLUMNS, *further])
     return with_prices(with_end_date(stated)).drop("fin_tarifa")

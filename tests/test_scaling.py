@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.jobs import upkeep
 from kilowatch.jobs.compact import ClusteredHistory
-from kilowatch.operators import grouping, quality, repair
+from kilowatch.operators import grouping, history, quality, repair
 from kilowatch.plans import history as history_plans
 from kilowatch.plans import predictions, prices
 from kilowatch.sources import sinks, stores, tables
@@ -98,6 +98,14 @@ def test_repairs_are_found_by_supplier_whatever_its_size(spark, monkeypatch, cap
     assert [keys == [["feed", "proveedor"]] for keys in stored[-2:]] == [rows_per_task > len(rows)] * 2
 
 
+def test_versions_shuffle_the_lines_once(spark, archive_dir, monkeypatch, capsys):
+    lines = Archive(spark, archive_dir).read("rate_lines")
+    together = history.versions(lines)
+    assert shuffle_keys(together, capsys) == [["feed", "proveedor"]]
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 100)
+    assert sorted(history.versions(lines).collect()) == sorted(together.collect())
+
+
 def test_deduplication_keeps_a_drop_together_unless_it_is_crowded(spark, archive_dir, monkeypatch, capsys):
     lines = Archive(spark, archive_dir).read("rate_lines")
     together = quality.deduplicate(lines)
