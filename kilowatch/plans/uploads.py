@@ -62,7 +62,7 @@ def drop_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unchanged_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each drop merely resends the list before it under a new date."""
-    return deliveries.unchanged_drops(Archive(spark, data_dir).read("rate_lines"))
+    return deliveries.unchanged_drops(Archive(spark, data_dir).spread("rate_lines"))
 
 
 def detect_date_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.jobs import upkeep
 from kilowatch.jobs.compact import ClusteredHistory
-from kilowatch.operators import grouping, history, quality, repair
+from kilowatch.operators import deliveries, grouping, history, quality, repair
 from kilowatch.plans import history as history_plans
 from kilowatch.plans import predictions, prices
 from kilowatch.sources import sinks, stores, tables
@@ -147,3 +147,11 @@ def test_tasks_can_share_a_compacted_file(spark, tmp_path):
     stored.load(spark.range(250_000).toDF("line_id").crossJoin(F.broadcast(one)), spark.createDataFrame([], SCHEMAS["supplier_aliases"]))
     [file] = stored.compact(least_files=1).collect()
     assert pq.ParquetFile(next(tmp_path.rglob(file.file_name))).num_row_groups == 3
+
+
+def test_unchanged_drops_shuffle_the_lines_once(spark, archive_dir, monkeypatch, capsys):
+    lines = Archive(spark, archive_dir).read("rate_lines")
+    together = deliveries.unchanged_drops(lines)
+    assert [keys for keys in shuffle_keys(together, capsys) if "proveedor" in keys] == [["feed", "proveedor"]]
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 100)
+    assert sorted(deliveries.unchanged_drops(lines).collect()) == sorted(together.collect())
