@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from kilowatch.jobs import upkeep
 from kilowatch.jobs.compact import ClusteredHistory
-from kilowatch.operators import deliveries, grouping, history, quality, repair
+from kilowatch.operators import deliveries, grouping, history, quality, repair, validity
 from kilowatch.plans import history as history_plans
 from kilowatch.plans import predictions, prices
+from kilowatch.profile import TARIFF_KEY
 from kilowatch.sources import sinks, stores, tables
 from kilowatch.sources.tables import SCHEMAS, Archive
+from tests.archives import write_archive
+from tests.compare import assert_matches_sql
 
 FILES = 61
+TARIFFS = 120
 
 
 def line(number: int, **values) -> dict:
@@ -48,6 +52,17 @@ def archive_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def tariffs_dir(tmp_path_factory) -> str:
+    """`TARIFFS` tariffs of six lines each, all of one supplier, and a crowded one of 300 lines."""
+    rows = []
+    for at in range(6 * TARIFFS + 300):
+        start, end = [("6/1/2023", "7/20/2023"), ("9/1/2023", "12/31/2023"), ("2/1/2024", "3/31/2024")][at % 3]
+        category = f"R{at // 6}" if at < 6 * TARIFFS else None
+        rows.append(line(at, proveedor="Luz", categoria=category, precio_kwh=f"0.{at % 7 + 2}", inicio_tarifa=start, fin_tarifa=end))
+    return write_archive(tmp_path_factory.mktemp("many-tariffs"), rate_lines=rows)
+
+
 def shuffle_keys(df: DataFrame, capsys) -> list[list[str]]:
     df.explain()
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", capsys.readouterr().out)]
@@ -78,6 +93,35 @@ def test_a_larger_archive_gets_more_tasks_instead_of_larger_ones(spark, archive_
     assert FILES in [stage.numTasks for stage in stages if stage] and result.sparkSession is spark
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        history_plans.validity_gaps,
+    ],
+)
+def test_more_lines_get_more_sorting_tasks_whatever_the_shuffle_partitions(spark, tariffs_dir, monkeypatch, query):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 10)
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        result = query(spark, tariffs_dir)
+        assert result.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(context.defaultParallelism, 6 * TARIFFS // 10 + 1) in [stage.numTasks for stage in stages if stage]
+    assert_matches_sql(result, query.__name__, tariffs_dir)
+
+
+@pytest.mark.parametrize(("rows_per_task", "crowds"), [(1000, 0), (10, 1)])
+def test_gaps_shuffle_the_lines_once_and_reduce_a_crowded_tariff_before(spark, tariffs_dir, monkeypatch, capsys, rows_per_task, crowds):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", rows_per_task)
+    found = validity.gaps(Archive(spark, tariffs_dir).read("rate_lines"))
+    assert shuffle_keys(found, capsys) == [[*TARIFF_KEY]] + crowds * [["_groupingexpression", *TARIFF_KEY, "start_date"]]
+    assert_matches_sql(found, "validity_gaps", tariffs_dir)
+
+
 def test_many_tasks_write_one_large_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "write_files", None)
     parts = [(path, number, f"{path} {number},".encode() * (number % 4)) for path in ("a.csv", "deep/b.csv") for number in range(40)]
