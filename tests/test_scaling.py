@@ -20,7 +20,7 @@ from kilowatch.profile import TARIFF_KEY
 from kilowatch.sources import sinks, stores, tables
 from kilowatch.sources.tables import SCHEMAS, Archive
 from tests.archives import write_archive
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 FILES = 61
 TARIFFS = 120
@@ -116,6 +116,22 @@ def test_more_lines_get_more_sorting_tasks_whatever_the_shuffle_partitions(spark
     assert_matches_sql(result, query.__name__, tariffs_dir)
 
 
+def test_a_forecast_from_more_lines_gets_more_sorting_tasks(spark, tariffs_dir, monkeypatch):
+    in_few_tasks = rows_of(predictions.forecast_energy_prices(spark, tariffs_dir))
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 10)
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        rows = rows_of(predictions.forecast_energy_prices(spark, tariffs_dir))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(context.defaultParallelism, 6 * TARIFFS // 10 + 1) in [stage.numTasks for stage in stages if stage]
+    assert sorted(row[0] for row in rows) == [*range(5, 6 * TARIFFS, 6), 6 * TARIFFS + 299]
+    assert_same_rows(rows, in_few_tasks)
+
+
 @pytest.mark.parametrize(("rows_per_task", "crowds"), [(1000, 0), (10, 1)])
 def test_gaps_shuffle_the_lines_once_and_reduce_a_crowded_tariff_before(spark, tariffs_dir, monkeypatch, capsys, rows_per_task, crowds):
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", rows_per_task)
