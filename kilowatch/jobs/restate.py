@@ -36,7 +36,7 @@ class CodedHistory:
         spark = lines.sparkSession
         if filesystem.exists(spark, f"{folder}/index") and cls(spark, folder)._table.version() >= 0:
             raise FileExistsError(f"{folder} holds a history already")
-        standardized = standardize(lines, aliases)
+        standardized = standardize(lines, aliases, hashed=True)
         sinks.write_snapshot(standardized.limit(0), f"{folder}/columns")
         filesystem.make_folder(spark, f"{folder}/log")
         history = cls(spark, folder, part_lines)
@@ -58,7 +58,7 @@ class CodedHistory:
         new parts. Only parts with a replaced drop are rewritten, and loading the same lines again doubles none.
         """
         self.restate(aliases)
-        placed, version = self._in_new_parts(standardize(lines, aliases), 1), self._table.version() + 1
+        placed, version = self._in_new_parts(standardize(lines, aliases, hashed=True), 1), self._table.version() + 1
         if not (added := _parts(placed)):
             return
         # An interrupted update may have left a log under this number, which must not take effect now.
@@ -78,30 +78,30 @@ class CodedHistory:
         """
         version = self._table.version() + 1
         codes = self._table.read().select(_PART, "line_id", *DROP_KEY, F.col(_SPELLING).alias("spelling"), F.col(SHORT_NAME).alias("old_code"))
-        changes = with_short_name(codes, aliases, "spelling", "new_code").where(F.col("old_code") != F.col("new_code"))
+        changes = with_short_name(codes, aliases, "spelling", "new_code", hashed=True).where(F.col("old_code") != F.col("new_code"))
         if changes.isEmpty():
             return
         touched = _parts(sinks.write_snapshot(changes, f"{self._log}/version={version}"))
-        self._table.replace(with_short_name(self._table.read(touched), aliases, _SPELLING, SHORT_NAME), F.col(_PART), touched, version)
+        recoded = with_short_name(self._table.read(touched), aliases, _SPELLING, SHORT_NAME, hashed=True)
+        self._table.replace(recoded, F.col(_PART), touched, version)
 
     def _in_new_parts(self, lines: DataFrame, least_parts: int) -> DataFrame:
-        """Add each line's part, numbered after all that are stored."""
-        spelling = F.xxhash64(_SPELLING).alias("_spelling")
-        counts = materialize(lines.groupBy(spelling, (F.col(SHORT_NAME) == UNKNOWN_SUPPLIER).alias("unknown")).count())
+        """Add each line's part, numbered after all that are stored. It follows from the line itself unless its spelling is large."""
+        spelling, unknown = F.xxhash64(_SPELLING).alias("_spelling"), F.col(SHORT_NAME) == UNKNOWN_SUPPLIER
+        counts = materialize(lines.groupBy(spelling, unknown.alias("unknown")).count())
         is_large = F.col("count") > self._part_lines
         totals = dict(counts.where(~is_large).groupBy("unknown").sum("count").collect())
         first = max(self._table.parts(), default=-1) + 1
         for_known = max(totals.get(False, 0) // self._part_lines + 1, least_parts)
         for_unknown = max(totals.get(True, 0) // self._part_lines + 1, least_parts // _UNKNOWN_SHARE)
 
-        shared = F.when(F.col("unknown"), for_known + F.pmod("_spelling", F.lit(for_unknown))).otherwise(F.pmod("_spelling", F.lit(for_known)))
+        shared = F.when(unknown, for_known + F.pmod("_spelling", F.lit(for_unknown))).otherwise(F.pmod("_spelling", F.lit(for_known)))
         ways = F.ceil(F.col("count") / self._part_lines)
         # One task numbers the large spellings, of which there are fewer than parts.
         own = for_known + for_unknown + F.sum(ways).over(Window.orderBy("_spelling")) - ways
-        small = counts.where(~is_large).select("_spelling", shared.alias("_start"), ways.alias("_parts"))
-        large = counts.where(is_large).select("_spelling", own, ways)
-        part = first + F.col("_start") + F.pmod(F.xxhash64("line_id"), F.col("_parts"))
-        placed = lookup(lines.select("*", spelling), materialize(small.union(large)), "_spelling", sizes=counts)
+        large = materialize(counts.where(is_large).select("_spelling", own.alias("_start"), ways.alias("_parts")))
+        part = first + F.coalesce(F.col("_start") + F.pmod(F.xxhash64("line_id"), F.col("_parts")), shared)
+        placed = lookup(lines.select("*", spelling), large, "_spelling", "left", sizes=counts, hashed=True)
         return placed.withColumn(_PART, part.cast("int")).drop("_spelling", "_start", "_parts")
 
 

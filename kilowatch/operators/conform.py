@@ -46,16 +46,16 @@ def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def with_short_name(
-    df: DataFrame, aliases: DataFrame, name: ColumnOrName, into: str, default: str | None = UNKNOWN_SUPPLIER
+    df: DataFrame, aliases: DataFrame, name: ColumnOrName, into: str, default: str | None = UNKNOWN_SUPPLIER, hashed: bool = False
 ) -> DataFrame:
-    """Add the short name of each exactly matching supplier spelling, else ``default``."""
+    """Add the short name of each exactly matching supplier spelling, else ``default``. ``hashed`` goes to `lookup`."""
     dictionary = aliases.select(F.col("full_name").alias("_spelling"), F.col("short_name").alias("_short_name"))
     keyed = df.select("*", (named(name) if isinstance(name, str) else name).alias("_spelling"))
-    found = lookup(keyed, dictionary, "_spelling", "left")
+    found = lookup(keyed, dictionary, "_spelling", "left", hashed=hashed)
     return found.withColumn(into, F.coalesce("_short_name", F.lit(default))).drop("_spelling", "_short_name")
 
 
-def standardize(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def standardize(raw: DataFrame, aliases: DataFrame, hashed: bool = False) -> DataFrame:
     """Rename the tariff columns, parse the dates, code the country and add the short supplier name.
 
     Further columns pass through. One that already has the new name of a tariff column is kept with
@@ -67,7 +67,7 @@ def standardize(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     renamed = rename_columns(raw.drop(SHORT_NAME), {**{name: f"{name}_as_sent" for name in taken}, **STANDARD_NAMES})
     country = STANDARD_NAMES["pais"]
     typed = renamed.withColumns({**{name: parse_us_date(name) for name in _STANDARD_DATES}, country: country_code(country)})
-    return with_short_name(typed, aliases, STANDARD_NAMES["proveedor"], SHORT_NAME)
+    return with_short_name(typed, aliases, STANDARD_NAMES["proveedor"], SHORT_NAME, hashed=hashed)
 
 
 def standard_view(table: DataFrame, *leading: str) -> DataFrame:

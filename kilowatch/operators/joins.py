@@ -12,21 +12,25 @@ from kilowatch.workspace import materialize
 
 _SLICES_PER_PARTITION = 4
 _BITMAP_WORDS = 2**20
+HASHED_BYTES = 32 * 1024 * 1024
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", sizes: DataFrame | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", sizes: DataFrame | None = None, hashed: bool = False
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key: inner, left, semi or anti.
 
     The table is measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast
     and the rows stay where they are; beyond it both sides are shuffled and hot keys are salted.
     Since it is read twice, materialize a table that is costly to compute. Finding the hot keys reads
     the rows a second time too, unless ``sizes`` has the keys with about their ``count`` of rows.
+    Pass ``hashed`` if no later step needs shuffled rows in order of key; see `hashed_if_small`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
     else:
-        joined = salted_join(likely_matches(rows, table, keys) if how == "semi" else rows, table, keys, how, sizes)
+        joined = salted_join(likely_matches(rows, table, keys) if how == "semi" else rows, table, keys, how, sizes, hashed)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*map(named, rows.columns + added))
 
@@ -34,11 +38,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within the session's broadcast limit."""
     limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if limit <= 0:
-        return False
-    row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(16))
-    [(size,)] = table.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= limit
+    return limit > 0 and _measured_bytes(table) <= limit
+
+
+def hashed_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked so that a shuffle join holds only a task's share of it and sorts neither side.
+
+    A hash table cannot spill, so with more than `HASHED_BYTES` per shuffle partition it stays unmarked.
+    """
+    fits = _measured_bytes(table) <= HASHED_BYTES * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if fits else table
 
 
 def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,7 +63,9 @@ def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "semi")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None, hashed: bool = False
+) -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is spread over as many tasks as it needs.
 
     A key is hot if it holds more than one slice of the rows. There cannot be more hot keys than
@@ -75,7 +86,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     ways = F.coalesce("_ways", F.lit(1))
     left = salted(rows, F.pmod(F.spark_partition_id(), ways))
     right = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(hashed_if_small(right) if hashed else right, [*keys, "_salt"], how).drop("_salt")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -87,6 +98,12 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[named(name).try_cast(kind) for name, kind in rows.select(*keys).dtypes])
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(16))
+    [(size,)] = table.agg(F.sum(row_bytes)).collect()
+    return size or 0
+
+
 def _value_bytes(field: StructField) -> Column:
     value = named(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):

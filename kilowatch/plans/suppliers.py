@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kilowatch.jobs import upkeep
 from kilowatch.jobs.restate import CodedHistory
 from kilowatch.operators import suppliers
+from kilowatch.operators.joins import hashed_if_small
 from kilowatch.sources.tables import Archive
 from kilowatch.workspace import materialize, scratch_folder
 
@@ -44,7 +45,7 @@ def restate_supplier_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     history = CodedHistory.create(archive.spread("rate_lines"), aliases, scratch_folder(spark, "coded-history"))
     history.restate(materialize(suppliers.merged_dictionary(suppliers.apply_reviews(aliases, archive.read("spelling_reviews")))))
     previous = history.log().select("line_id", F.col("old_code").alias("previous_sply_nm"))
-    return history.lines().select("line_id", "feed", "drop_date", "sply_nm_full", "sply_nm").join(previous, "line_id", "left")
+    return history.lines().select("line_id", "feed", "drop_date", "sply_nm_full", "sply_nm").join(hashed_if_small(previous), "line_id", "left")
 
 
 def cluster_supplier_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

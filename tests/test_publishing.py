@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from kilowatch import cli
 from kilowatch.jobs.publish import publish_vetted, vetted_snapshot
 from kilowatch.jobs.restate import CodedHistory
+from kilowatch.operators import joins
 from kilowatch.operators.conform import standardize
+from kilowatch.session import with_settings
 from kilowatch.sources.tables import SCHEMAS
-from kilowatch.sources.versions import VersionedTable
+from kilowatch.sources.versions import PartedTable, VersionedTable
 from tests.compare import assert_same_rows, rows_of
 
 AS_OF = date(2024, 3, 31)
@@ -138,6 +140,28 @@ def test_parts_are_bounded_and_a_new_drop_rewrites_none(spark, tmp_path):
     assert history.lines().count() == 1052 and not list(tmp_path.glob("rows/*/slot=1"))
 
 
+def test_a_dictionary_too_large_to_broadcast_is_joined_without_sorting_the_lines(spark, tmp_path, monkeypatch, capsys):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100})
+    lines = lines_from(session, [("bo", 1, [OPEN] * 9), ("gt", 1, [OPEN]), ("", 1, [None]), (None, 1, [OPEN])])
+    lines = lines.union(lines.where("feed = 'gt'"))
+    old, new = dictionary(session, bo="B", gt="G", sv="S"), dictionary(session, bo="B", gt="G2", sv="S")
+    replace = PartedTable.replace
+    monkeypatch.setattr(PartedTable, "replace", lambda table, rows, *rest: rows.explain() or replace(table, rows, *rest))
+
+    history = CodedHistory.create(lines, old, str(tmp_path), part_lines=5)
+    history.restate(new)
+    plans = capsys.readouterr().out
+    assert plans.count("ShuffledHashJoin") == 2 and "Sort" not in plans
+    assert_same_rows(history.lines(), rows_of(standardize(lines, new)))
+    assert_same_rows(history.log().select("line_id", "old_code", "new_code"), [(9, "G", "G2")] * 2)
+
+
+def test_a_table_too_large_for_the_tasks_gets_a_join_that_can_spill(hostile_spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "HASHED_BYTES", 100)
+    hostile_spark.range(10_000).join(joins.hashed_if_small(hostile_spark.range(5_000)), "id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_both_jobs_run_from_the_command_line(spark, tmp_path, capsys):
     lines, old, new, history = (str(tmp_path / name) for name in ("lines", "old", "new", "history"))
     lines_from(spark, [("bo", 1, [OPEN]), ("bo", 2, [None])]).write.parquet(lines)
