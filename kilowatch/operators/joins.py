validate_rate_lines: look up spellings instead of shuffling lines

Symptom: With a dictionary too large to broadcast, every whole line was shuffled to learn whether its supplier is known, once for the sound table and again for the quarantine.
Evidence: At 5 million lines (0.04 GB) two exchanges of 275 MB each made up nearly all of the 552 MB shuffled.
Fix: The dictionary is joined to the distinct spellings. The existing fixed-size bitmap then lets lines with a known spelling stay in place, and the rest are looked up exactly among the few entries that could match them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1468 -> 1306 s, shuffle 5.33 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.79 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 38 -> 41 MB; at 6 GB of input CPU 7490 -> 6614 s, shuffle 31.99 -> 0.36 GB, spill 0.48 -> 0.00 GB, read 5.66 -> 10.76 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 940 -> 58 MB; with hot keys, at 1 GB of input CPU 1351 -> 1439 s, shuffle 6.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.97 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 38 -> 41 MB.

@@ -50,17 +50,18 @@ def hashed_if_small(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash") if fits else table
 
 
-def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
     """All ``rows`` that have a partner in ``table`` and few that do not, found without a shuffle.
 
     The table's keys are hashed into a bitmap of fixed size, which can be broadcast however many
     they are. With ten million keys it still stops six in seven of the rows that have no partner.
+    With ``how="anti"`` the stopped rows are returned instead.
     """
     key_hash = _key_hash(rows, keys)
     word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS)), F.pmod(key_hash, F.lit(64)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), how)
 
 
 def salted_join(

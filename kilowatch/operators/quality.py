@@ -9,7 +9,7 @@ from kilowatch.functions.names import country_code
 from kilowatch.functions.numbers import is_price
 from kilowatch.operators.conform import with_short_name
 from kilowatch.operators.grouping import within_groups
-from kilowatch.operators.joins import lookup
+from kilowatch.operators.joins import fits_broadcast, likely_matches, lookup
 from kilowatch.operators.ranking import aggregate_by, top_per_group
 from kilowatch.operators.tariffs import DROP_KEY, with_prices, with_validity
 from kilowatch.profile import PRICE_COLUMNS, TARIFF_COLUMNS, TARIFF_KEY
@@ -18,20 +18,41 @@ from kilowatch.workspace import materialize
 
 def with_reasons(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``reasons``, the sorted names of all the rules that a line breaks."""
-    known = with_validity(with_short_name(lines, aliases, "proveedor", "supplier", default=None))
+    known = with_validity(_with_known_supplier(lines, aliases))
     rules = {
         "bad_report_date": parse_us_date("fecha_de_reporte").isNull(),
         "bad_start": F.col("start_date").isNull(),
         "bad_end": F.col("end_date").isNull(),
         "end_before_start": F.col("end_date") < F.col("start_date"),
         "unknown_country": country_code("pais").isNull(),
-        "unknown_supplier": F.col("supplier").isNull(),
+        "unknown_supplier": ~F.col("_known"),
         "bad_price": F.greatest(*[~is_price(name) for name in PRICE_COLUMNS]),
         "no_price": F.coalesce(*PRICE_COLUMNS).isNull(),
     }
     return compute_once(known, {"reasons": labels_where(rules)}).select(*lines.columns, "reasons")
 
 
+def _with_known_supplier(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add ``_known``, whether the dictionary has a code for the line's supplier.
+
+    A dictionary too large to broadcast is joined to the distinct spellings instead of the lines. Only lines
+    whose spelling may lack a single code are then looked up, among the few entries that could match them.
+    """
+
+    def looked_up(rows: DataFrame, entries: DataFrame) -> DataFrame:
+        coded = with_short_name(rows, entries, "proveedor", "_code", default=None, hashed=True)
+        return coded.withColumn("_known", F.col("_code").isNotNull()).drop("_code")
+
+    if fits_broadcast(aliases):
+        return looked_up(lines, aliases)
+    spellings = looked_up(materialize(lines.select("proveedor").distinct()), aliases)
+    verdicts = spellings.groupBy("proveedor").agg((F.bool_and("_known") & (F.count("*") == 1)).alias("has_one_code"))
+    doubtful = materialize(verdicts.where(~F.col("has_one_code")).select("proveedor"))
+    suspects, cleared = (likely_matches(lines, doubtful, ["proveedor"], how) for how in ("semi", "anti"))
+    entries = likely_matches(aliases, doubtful.toDF("full_name"), ["full_name"])
+    return looked_up(suspects, entries).unionByName(cleared.withColumn("_known", F.lit(True)))
+
+
 def deduplicate(lines: DataFrame) -> DataFrame:
     """Keep the first of the lines that agree in all but id and arrival, and count its ``copies``.
 

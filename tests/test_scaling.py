@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from kilowatch.jobs import upkeep
 from kilowatch.jobs.compact import ClusteredHistory
-from kilowatch.operators import deliveries, grouping, history, quality, repair, validity
+from kilowatch.operators import deliveries, grouping, history, joins, quality, repair, validity
 from kilowatch.plans import history as history_plans
 from kilowatch.plans import predictions, prices
 from kilowatch.profile import TARIFF_KEY
+from kilowatch.session import with_settings
 from kilowatch.sources import sinks, stores, tables
 from kilowatch.sources.tables import SCHEMAS, Archive
 from tests.archives import write_archive
@@ -218,3 +219,24 @@ def test_unchanged_drops_shuffle_the_lines_once(spark, archive_dir, monkeypatch,
     assert [keys for keys in shuffle_keys(together, capsys) if "proveedor" in keys] == [["feed", "proveedor"]]
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", 100)
     assert sorted(deliveries.unchanged_drops(lines).collect()) == sorted(together.collect())
+
+
+def odd_suppliers(spark, broadcast_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Lines with null, empty and unknown spellings and a repeated id, and a dictionary with null and repeated entries."""
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    spellings = [None, "", "luz 1", "No code", "Twice", *(f"Luz {number}" for number in range(400))]
+    entries = [(None, "N"), ("No code", None), ("Twice", "A"), ("Twice", "B"), *((f"Luz {number}", "L") for number in range(300))]
+    lines = [line(at, proveedor=spelling) for at, spelling in enumerate(spellings)] + [line(0, proveedor="Luz 1")]
+    return session.createDataFrame(lines, SCHEMAS["rate_lines"]), session.createDataFrame(entries, SCHEMAS["supplier_aliases"])
+
+
+def test_judging_shuffles_no_line_for_a_dictionary_too_large_to_broadcast(spark, capsys):
+    judged = quality.with_reasons(*odd_suppliers(spark, 1_000))
+    assert shuffle_keys(judged, capsys) == []
+    assert_same_rows(judged, rows_of(quality.with_reasons(*odd_suppliers(spark, 10**7))))
+    assert judged.count() == 407 and judged.where(F.array_contains("reasons", "unknown_supplier")).count() == 104
+
+
+def test_judging_stays_exact_when_most_known_spellings_look_doubtful(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
+    assert_same_rows(quality.with_reasons(*odd_suppliers(spark, -1)), rows_of(quality.with_reasons(*odd_suppliers(spark, 10**7))))
