backfill_drop_history: do per-file work once, not on every line

Symptom: Scans of the decoded lines took far more CPU than their few columns need.
Evidence: The checkpointed file list kept its name rules, and Spark copied their regular expressions into the line side of each join by path. At 12,086 files two such scans took 15.8 JVM seconds in the event log.
Fix: The file list is stored as Parquet, which carries no rules. The report looks a spelling up once per file, and the two joins of whole lines no longer sort them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1371 -> 1234 s, shuffle 0.58 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.87 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 152 -> 151 MB; at 6 GB of input CPU 6119 -> 4812 s, shuffle 5.29 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 6.08 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 471 -> 470 MB; with hot keys, at 1 GB of input CPU 1288 -> 1197 s, shuffle 0.58 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 152 -> 151 MB.

@@ -47,24 +47,15 @@ def backfill_history(
     read = Sheets.staged(settings.read(folder, drops.where(F.col("outcome") == "ok"))).within_column_limit()
 
     outcome = F.when(F.col("problem").isNotNull(), "unreadable").when(F.col("outcome") == "ok", "loaded")
-    files = materialize(
-        drops.join(read.files.drop("header"), "path", "left").withColumn("outcome", outcome.otherwise(F.col("outcome")))
-    )
+    # A checkpoint would remember the rules for drop names, and every join by path would then test them again on each line.
+    files = stage(drops.join(read.files.drop("header"), "path", "left").withColumn("outcome", outcome.otherwise(F.col("outcome"))))
     loaded = files.where(F.col("outcome") == "loaded").select("path", *DROP_KEY)
-    lines = stage(standardize(lookup(read.lines, loaded, "path"), settings.aliases))
+    lines = stage(standardize(lookup(read.lines, loaded, "path", hashed=True), settings.aliases, hashed=True))
     days = _replace_drops(_with_further_columns(lines), loaded.drop("path"), outputs.history)
     if table:
         catalog.extend_table(spark, table, outputs.history, standard_view(lines, *DROP_KEY).schema, "drop_date", days)
     _update_quarantine(files, outputs.file_quarantine)
-
-    unknown = lookup(lines, settings.aliases.toDF(STANDARD_NAMES["proveedor"], "known"), STANDARD_NAMES["proveedor"], "left")
-    summary = unknown.groupBy("path").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.col("known").isNull()).alias("unknown_suppliers"),
-        F.min(STANDARD_NAMES["inicio_tarifa"]).alias("first_start"),
-        F.max(STANDARD_END).alias("last_end"),
-    )
-    return files.drop("problem").join(summary, "path", "left").fillna(0)
+    return files.drop("problem").join(_file_summaries(lines, settings.aliases), "path", "left").fillna(0)
 
 
 def first_day_with_lines(spark: SparkSession, landing: str, settings: Settings) -> date | None:
@@ -104,6 +95,22 @@ def describe_history(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def _file_summaries(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each file's numbers of lines and of unknown suppliers, and its span of validity. A spelling is looked up once per file."""
+    spelling = STANDARD_NAMES["proveedor"]
+    per_spelling = lines.groupBy("path", spelling).agg(
+        F.count("*").alias("line_count"),
+        F.min(STANDARD_NAMES["inicio_tarifa"]).alias("first_start"),
+        F.max(STANDARD_END).alias("last_end"),
+    )
+    return lookup(materialize(per_spelling), aliases.toDF(spelling, "known"), spelling, "left").groupBy("path").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum(F.when(F.col("known").isNull(), F.col("line_count"))).alias("unknown_suppliers"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_end").alias("last_end"),
+    )
+
+
 def _with_further_columns(lines: DataFrame) -> DataFrame:
     """The `FIXED_COLUMNS`, and one more for each name that the lines' files have sent beside the tariff columns."""
     headers = materialize(lines.select("other_names").distinct().withColumn("stored_names", sheets.apart_from("other_names", FIXED_COLUMNS)))

@@ -5,14 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from kilowatch.jobs import backfill
+from kilowatch.jobs.settings import Settings
 from kilowatch.operators import conform, freshness, history, joins, tariffs
 from kilowatch.plans import expiry
 from kilowatch.profile import STANDARD_END
 from kilowatch.sources import csv_files, sheets, sinks
 from kilowatch.sources.landing import LandingFolder
-from kilowatch.sources.tables import Archive
-from kilowatch.workspace import materialize
+from kilowatch.sources.tables import SCHEMAS, Archive
+from kilowatch.workspace import materialize, stage
 from tests.archives import land
+from tests.compare import assert_same_rows
 
 
 def plan_of(df: DataFrame, capsys) -> str:
@@ -61,3 +64,21 @@ def test_csv_files_are_cut_into_cells_without_python(spark, odd_dir, capsys):
 def test_a_report_reads_only_the_columns_that_it_needs(spark, odd_dir, capsys):
     read = re.findall("ReadSchema: (.*)", plan_of(expiry.replay_daily_checks(spark, odd_dir), capsys))
     assert read and set(re.findall(r"(\w+):", "".join(read))) == {"feed", "drop_date", "arrived_at", "fin_tarifa"}
+
+
+def test_a_backfill_tests_no_file_name_on_its_lines_and_sorts_none_for_a_join(hostile_spark, tmp_path, capsys, monkeypatch):
+    # Made-up files with a repeated line, a null and an unknown supplier, no lines and no header.
+    header = "proveedor,inicio_tarifa,fin_tarifa\n"
+    lines = "Luz,1/2/2024,3/1/2024\n" * 2 + ",1/1/2024,\nSol,,4/1/2024\nSol,x,x\n"
+    landing = land(tmp_path / "landing", {f"rates_bo/rate_bo_2024010{day}.csv": text for day, text in enumerate([header + lines, header, ""], 1)})
+    feeds = hostile_spark.createDataFrame([("bo", False)], SCHEMAS["feeds"])
+    aliases = hostile_spark.createDataFrame([("Luz", "L")], SCHEMAS["supplier_aliases"])
+    plans = []
+    monkeypatch.setattr(backfill, "stage", lambda df: plans.append(plan_of(df, capsys)) or stage(df))
+
+    report = backfill.backfill_history(hostile_spark, landing, str(tmp_path / "output"), settings=Settings(feeds, aliases))
+    assert not re.search("Condition : .*regexp", plans[-1] + plan_of(report, capsys)) and plans[-1].count("ShuffledHashJoin Inner") == 1
+    assert_same_rows(
+        report.select("outcome", "line_count", "unknown_suppliers", "first_start", "last_end"),
+        [("loaded", 5, 3, date(2024, 1, 1), date(2024, 4, 1)), ("loaded", 0, 0, None, None), ("unreadable", 0, 0, None, None)],
+    )
